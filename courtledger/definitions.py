@@ -1,0 +1,18 @@
+"""The queries stated a second time, in plain DuckDB SQL, for the tests to compare with.
+
+``NAME.sql`` lies beside the code of the query ``NAME``. It may use the input tables by name and
+the common table expressions in ``terms.sql``.
+"""
+
+from pathlib import Path
+
+_PACKAGE = Path(__file__).parent
+
+
+def sql_definitions() -> dict[str, str]:
+    """A complete statement for every query that has a definition."""
+    terms = (_PACKAGE / "terms.sql").read_text(encoding="utf-8")
+    return {
+        path.stem: f"{terms}SELECT * FROM (\n{path.read_text(encoding='utf-8')})"
+        for path in sorted(_PACKAGE.glob("*/**/*.sql"))
+    }

@@ -1,0 +1,77 @@
+"""The load of box scores and play-by-play, game by game."""
+
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from courtledger.functions.text import padded_game_id
+from courtledger.operators.rows import flag_matches
+from courtledger.plans.ingest.artifacts import BOX_SCORES, EVENTS, Artifact
+from courtledger.plans.ingest.load import LOADED, SKIPPED, Load, rows_of, with_response
+from courtledger.plans.ingest.warehouse import SOURCE_GAME, Warehouse
+from courtledger.plans.manifest.backlog import GAMES_DOMAIN, LEAGUE_GAME, marked_games
+from courtledger.plans.payloads.listings import listed_games, readable_listings
+from courtledger.plans.payloads.pulls import LEAGUE_SEASON, current_responses
+from courtledger.session import concurrently
+
+
+class GamesLoad(Load):
+    """Merges the listed games that have no mark into the box score and event tables.
+
+    A game loads only if both of its current responses are usable. A bad game never stops the
+    others; a league season fails only if its games cannot be listed.
+    """
+
+    def __init__(self, payloads: DataFrame, warehouse: Warehouse, league_seasons: DataFrame):
+        self._payloads = payloads
+        self._league_seasons = league_seasons
+        listed = listed_games(payloads).join(league_seasons, LEAGUE_SEASON, "left_semi")
+        games = flag_matches(listed, marked_games(warehouse.manifest.read()), LEAGUE_GAME, "done")
+        games = games.select(*LEAGUE_SEASON, F.col("game_id").alias("mark_key"), "done")
+        for artifact in (BOX_SCORES, EVENTS):
+            responses = current_responses(payloads, artifact.endpoint)
+            responses = responses.withColumnRenamed("subject", "mark_key")
+            games = with_response(games, responses, [*LEAGUE_SEASON, "mark_key"], artifact)
+        super().__init__(warehouse, GAMES_DOMAIN, (BOX_SCORES, EVENTS), games)
+
+    def write(self) -> None:
+        concurrently(
+            self.warehouse.spark, *(partial(self._merge, artifact) for artifact in self.artifacts)
+        )
+
+    def failed_seasons(self) -> DataFrame:
+        listings = readable_listings(self._payloads)
+        return self._league_seasons.join(listings, LEAGUE_SEASON, "left_anti")
+
+    def account(self) -> DataFrame:
+        """Every listed game with its outcome, the reason if it failed, and the rows it added."""
+        return self.items.select(
+            *LEAGUE_SEASON,
+            F.col("mark_key").alias("game_id"),
+            "outcome",
+            "reason",
+            rows_of(BOX_SCORES).alias("box_rows"),
+            rows_of(EVENTS).alias("event_rows"),
+        )
+
+    def _merge(self, artifact: Artifact) -> None:
+        rows = self.new_rows(
+            artifact,
+            source={SOURCE_GAME: "mark_key"},
+            defaults={"season": "season", "game_id": "mark_key"},
+        )
+        self.warehouse.table(artifact).replace(
+            rows.withColumn("game_id", padded_game_id()), clearing=self._stale_games()
+        )
+
+    def _stale_games(self) -> DataFrame:
+        """The unmarked games of every league season that loads any.
+
+        Their stored rows are left over from a stopped run, so they go even if the game fails.
+        """
+        return (
+            self.items.where(F.col("outcome") != SKIPPED)
+            .join(self.with_outcome(LOADED).select(*LEAGUE_SEASON).distinct(), LEAGUE_SEASON)
+            .select(F.col("mark_key").alias(SOURCE_GAME))
+        )

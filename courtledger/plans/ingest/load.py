@@ -1,0 +1,186 @@
+"""What all loads share: checking responses, shaping their rows and settling the manifest."""
+
+import logging
+from abc import ABC, abstractmethod
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import cached_property
+from typing import Self
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from courtledger.functions.text import quoted
+from courtledger.operators.cells import (
+    declared_columns,
+    lower_headers,
+    primary_rows,
+    with_extra_columns,
+)
+from courtledger.operators.envelope import HTTP_OK, answered, primary_set, validated, with_sets
+from courtledger.plans.ingest.artifacts import Artifact
+from courtledger.plans.ingest.warehouse import Warehouse
+from courtledger.plans.manifest.files import MARK
+from courtledger.plans.payloads.pulls import LEAGUE_SEASON
+from courtledger.plans.payloads.requests import HTTP_ERROR
+from courtledger.session import concurrently, stage
+
+LOG = logging.getLogger(__name__)
+
+SKIPPED, LOADED, FAILED = "skipped", "loaded", "failed"
+
+# More distinct headers than this means that values have ended up among them.
+MAX_HEADERS = 10_000
+
+
+def _failure_reason() -> Column:
+    """Why a validated response cannot be loaded, as the class of error a client would raise."""
+    verdict = F.col("fault.verdict")
+    return (
+        F.when(F.col("payload_id").isNull(), "Missing")
+        .when(~answered(), F.coalesce("error_class", F.lit(HTTP_ERROR)))
+        .when(verdict == "not_json", "JSONDecodeError")
+        .when(verdict == "not_object", "TypeError")
+        .when(verdict.isNotNull(), "ValueError")
+    )
+
+
+def with_response(
+    items: DataFrame, responses: DataFrame, on: Sequence[str], artifact: Artifact
+) -> DataFrame:
+    """Add each item's checked response as a struct that is named like the artifact.
+
+    Its ``reason`` is null if the response is usable. The bodies of items that are ``done`` are
+    never parsed.
+    """
+    joined = items.join(
+        responses.select(*on, "payload_id", "http_status", "error_class", "body"), list(on), "left"
+    )
+    response = F.struct(
+        _failure_reason().alias("reason"),
+        lower_headers().alias("headers"),
+        F.array_size(primary_set()["rows"]).cast("bigint").alias("n_rows"),
+        F.when(F.col("usable"), F.col("body")).alias("body"),
+    )
+    checked = validated(joined.withColumn("body", F.when(~F.col("done"), F.col("body"))))
+    return checked.select(*items.columns, response.alias(artifact.name))
+
+
+def rows_of(artifact: Artifact) -> Column:
+    """How many rows an item adds to an artifact."""
+    return F.when(F.col("outcome") == LOADED, F.col(f"{artifact.name}.n_rows")).otherwise(0)
+
+
+@dataclass(frozen=True)
+class Tally:
+    """What a load did: its items by outcome, failed ones by reason, and rows by artifact."""
+
+    items: Mapping[str, int]
+    failures: Mapping[str, int]
+    rows: Mapping[str, int]
+
+
+class Load(ABC):
+    """One pass over the work items, pulls or games, of many league seasons.
+
+    Creating a load decides the ``outcome`` of every item against the manifest and fixes that
+    decision in the shared folder, so that the rows written and the marks set always agree.
+    :meth:`write` can be repeated without doubling rows, and only :meth:`settle` marks anything.
+    """
+
+    def __init__(
+        self, warehouse: Warehouse, domain: str, artifacts: Sequence[Artifact], items: DataFrame
+    ):
+        """``items`` has a league season, ``mark_key``, ``done`` and a response per artifact."""
+        self.warehouse = warehouse
+        self.domain = domain
+        self.artifacts = artifacts
+        first_fault = F.coalesce(*(f"{artifact.name}.reason" for artifact in artifacts))
+        outcome = F.when(F.col("done"), SKIPPED).when(first_fault.isNull(), LOADED)
+        decisions = {
+            "domain": F.lit(domain),
+            "outcome": outcome.otherwise(FAILED),
+            "reason": F.when(~F.col("done"), first_fault),
+        }
+        self.items = stage(items.withColumns(decisions))
+
+    @abstractmethod
+    def write(self) -> None:
+        """Publish the rows of the items that load."""
+
+    @abstractmethod
+    def failed_seasons(self) -> DataFrame:
+        """The league seasons for which this load failed as a whole."""
+
+    def settle(self) -> None:
+        """Mark the loaded items, and put the failed ones, unmarked, in quarantine."""
+        now = F.date_trunc("second", F.current_timestamp()).alias("completed_at")
+        loaded = self.with_outcome(LOADED)
+        failed = self.with_outcome(FAILED).select(*LEAGUE_SEASON, "domain", "mark_key", "reason")
+        concurrently(
+            self.warehouse.spark,
+            lambda: self.warehouse.manifest.replace(loaded.select(*MARK, now)),
+            lambda: self.warehouse.quarantine.replace(failed, clearing=loaded),
+        )
+
+    def run(self) -> Self:
+        """Write, then settle, and log the tally."""
+        concurrently(self.warehouse.spark, self.write, lambda: self.tally)
+        self.settle()
+        level = logging.WARNING if self.tally.failures else logging.INFO
+        LOG.log(level, "job.complete domain=%s %s", self.domain, self.tally)
+        return self
+
+    def with_outcome(self, outcome: str) -> DataFrame:
+        """The items that are skipped, loaded or failed."""
+        return self.items.where(F.col("outcome") == outcome)
+
+    @cached_property
+    def tally(self) -> Tally:
+        """The counts over all league seasons."""
+        groups = (
+            self.items.groupBy("outcome", "reason")
+            .agg(
+                F.count("*").alias("n_items"),
+                *(F.sum(rows_of(artifact)).alias(artifact.name) for artifact in self.artifacts),
+            )
+            .collect()
+        )
+        return Tally(
+            items={
+                outcome: sum(group.n_items for group in groups if group.outcome == outcome)
+                for outcome in (LOADED, FAILED, SKIPPED)
+            },
+            failures={group.reason: group.n_items for group in groups if group.outcome == FAILED},
+            rows={
+                artifact.name: sum(group[artifact.name] for group in groups)
+                for artifact in self.artifacts
+            },
+        )
+
+    def new_rows(
+        self, artifact: Artifact, source: Mapping[str, str], defaults: Mapping[str, str]
+    ) -> DataFrame:
+        """The flat rows of the loaded responses, with a column for every header among them.
+
+        ``source`` maps the columns that name a row's pull to the items' columns. ``defaults``
+        does so for the columns that are taken from the pull where a set lacks the header.
+        """
+        responses = self.with_outcome(LOADED).select(
+            F.struct(*LEAGUE_SEASON, "mark_key").alias("pull"),
+            f"{artifact.name}.*",
+            F.lit(HTTP_OK).alias("http_status"),
+        )
+        headers = responses.select(F.explode("headers")).distinct().take(MAX_HEADERS + 1)
+        if len(headers) > MAX_HEADERS:
+            raise ValueError(f"The responses for {artifact.name} have over {MAX_HEADERS} headers.")
+        columns = with_extra_columns(
+            declared_columns(artifact.columns), (header for (header,) in headers), source
+        )
+        rows = primary_rows(
+            with_sets(responses),
+            [F.col(f"pull.{field}").alias(name) for name, field in source.items()],
+            columns,
+            {name: F.col(f"pull.{field}") for name, field in defaults.items()},
+        )
+        return rows.select(*(quoted(column.name) for column in columns), *source)

@@ -1,0 +1,49 @@
+"""The loads with one pull per league season: schedule, teams, players, tracking and lineups."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from courtledger.operators.rows import flag_matches
+from courtledger.plans.ingest.artifacts import SeasonArtifact
+from courtledger.plans.ingest.load import FAILED, LOADED, Load, with_response
+from courtledger.plans.ingest.warehouse import SOURCE_SEASON, Warehouse
+from courtledger.plans.payloads.pulls import LEAGUE_SEASON, current_responses
+
+
+class SeasonLoad(Load):
+    """Replaces a league season's rows with the primary set of its current response.
+
+    A pull that is marked as ``ENDPOINT:SEASON`` is skipped. One whose response is missing or
+    unusable fails and changes nothing, while the other league seasons go on.
+    """
+
+    def __init__(
+        self,
+        artifact: SeasonArtifact,
+        payloads: DataFrame,
+        warehouse: Warehouse,
+        league_seasons: DataFrame,
+    ):
+        self._artifact = artifact
+        mark_key = F.concat(F.lit(f"{artifact.endpoint}:"), "season")
+        pulls = flag_matches(
+            league_seasons.withColumn("mark_key", mark_key),
+            warehouse.manifest.read().where(F.col("domain") == artifact.domain),
+            ["league_id", "mark_key"],
+            "done",
+        )
+        responses = current_responses(payloads, artifact.endpoint, artifact.subject)
+        items = with_response(pulls, responses, LEAGUE_SEASON, artifact)
+        super().__init__(warehouse, artifact.domain, [artifact], items)
+
+    def write(self) -> None:
+        rows = self.new_rows(
+            self._artifact,
+            source={"league_id": "league_id", SOURCE_SEASON: "season"},
+            defaults={"season": "season"},
+        )
+        loaded = self.with_outcome(LOADED).withColumnRenamed("season", SOURCE_SEASON)
+        self.warehouse.table(self._artifact).replace(rows, clearing=loaded)
+
+    def failed_seasons(self) -> DataFrame:
+        return self.with_outcome(FAILED).select(*LEAGUE_SEASON)
