@@ -61,8 +61,9 @@ def primary_rows(
     defaults: Mapping[str, Column] | None = None,
     keep_empty: bool = False,
 ) -> DataFrame:
-    """One row per row of each response's primary set: ``keep``, ``row_pos`` and ``columns``.
+    """One row per row of each response's primary set, with ``keep`` and ``columns``.
 
+    ``keep`` may name the response's columns and ``row_pos``, the row's place from 0.
     A column is read under the first header that matches, case aside, which is looked up once
     per response. Where a set lacks the header the column is null, or its entry in ``defaults``.
     With ``keep_empty``, a set without rows gives one row of nulls.
@@ -83,4 +84,4 @@ def primary_rows(
             cell = F.when(F.col("_places")[number] < 0, defaults[column.name]).otherwise(cell)
         return cell.alias(column.name)
 
-    return rows.select(*keep, "row_pos", *(value(*entry) for entry in enumerate(columns)))
+    return rows.select(*keep, *(value(*entry) for entry in enumerate(columns)))

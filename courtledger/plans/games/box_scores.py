@@ -92,7 +92,7 @@ def landed_advanced(payloads: DataFrame) -> DataFrame:
     ratings = ", ".join(f"{name} double" for name in _PROVIDER_RATINGS)
     rows = primary_rows(
         usable(current_responses(payloads, ADVANCED_BOX_SCORE)),
-        [F.col("subject").alias("game_id"), "season", *ARRIVAL],
+        [F.col("subject").alias("game_id"), "season", *ARRIVAL, "row_pos"],
         declared_columns(f"player_id bigint, team_id bigint, {ratings}"),
     )
     preference = [*map(F.desc, ARRIVAL), "row_pos"]

@@ -94,4 +94,6 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     current = VersionedFolder(spark, path).current_path()
     if current is None:
         raise FileNotFoundError(f"No progress files have been saved in {path}.")
-    return spark.read.schema("body string, league_id bigint").text(current)
+    league_id = F.regexp_extract("_metadata.file_path", r"/league_id=(-?\d+)/[^/]*$", 1)
+    files = spark.read.text(current, wholetext=True, recursiveFileLookup=True)
+    return files.select(league_id.cast("bigint").alias("league_id"), F.col("value").alias("body"))

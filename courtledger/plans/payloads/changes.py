@@ -67,7 +67,7 @@ def _player_lines(responses: DataFrame) -> DataFrame:
     """Each usable response with ``lines``, a map from player to stats; the first row counts."""
     stats = ", ".join(f"{stat} int" for stat in CORRECTED_STATS)
     columns = declared_columns(f"player_id bigint, {stats}")
-    rows = primary_rows(usable(responses), [*PULL, *ARRIVAL], columns, keep_empty=True)
+    rows = primary_rows(usable(responses), [*PULL, *ARRIVAL, "row_pos"], columns, keep_empty=True)
     line = F.when(F.col("player_id").isNotNull(), F.struct("player_id", F.struct(*CORRECTED_STATS)))
     return (
         first_row(rows, ["payload_id", "player_id"], ["row_pos"])

@@ -72,5 +72,5 @@ class LiveBoxScores(StreamJob):
             .join(stored.select(*GAME, arrival.alias("stored")), GAME, "left")
             .where(F.col("stored").isNull() | (arrival > F.col("stored")))
         )
-        columns = declared_columns(_CELLS)
-        return primary_rows(with_sets(winners), [*GAME, *ARRIVAL], columns, keep_empty=True)
+        keep = [*GAME, "row_pos", *ARRIVAL]
+        return primary_rows(with_sets(winners), keep, declared_columns(_CELLS), keep_empty=True)
