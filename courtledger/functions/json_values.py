@@ -2,38 +2,12 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType
-
-_TEXT = "try_cast({cell} AS STRING)"
-_DECIMAL = f"try_cast({_TEXT} AS DECIMAL(38, 18))"
-_IS_NUMBER = rf"{_TEXT} RLIKE r'\A-?\d+(\.\d+)?([eE][-+]?\d+)?\z'"
-
-_AS_DOUBLE = f"CASE WHEN {_IS_NUMBER} THEN try_cast({_TEXT} AS DOUBLE) END"
-_AS_INTEGER = f"""CASE
-    WHEN schema_of_variant({{cell}}) = 'BIGINT' THEN try_cast({{cell}} AS {{type}})
-    WHEN {_IS_NUMBER} AND {_DECIMAL} % 1 = 0 THEN try_cast({_DECIMAL} AS {{type}})
-END"""
-_AS_STRING = rf"""CASE
-    WHEN schema_of_variant({{cell}}) = 'STRING' OR {_TEXT} RLIKE r'\A-?\d+\z' THEN {_TEXT}
-    WHEN {_DECIMAL} % 1 = 0 THEN CAST(try_cast({_DECIMAL} AS BIGINT) AS STRING)
-END"""
-
-
-def typed_cell(cell: str, data_type: DataType) -> Column:
-    """Read the cell that the SQL expression ``cell`` yields as a column of a declared type.
-
-    A quoted number serves as a number, ``12.0`` as the integer 12, and an integer as its digits
-    in a text column. Anything else that does not fit gives null; nothing is truncated.
-    """
-    if isinstance(data_type, IntegralType):
-        template = _AS_INTEGER
-    elif isinstance(data_type, DoubleType):
-        template = _AS_DOUBLE
-    elif isinstance(data_type, StringType):
-        template = _AS_STRING
-    else:
-        raise TypeError(f"Cells cannot be read as {data_type.simpleString()}.")
-    return F.expr(template.format(cell=cell, type=data_type.simpleString()))
+
+from courtledger.functions.text import matches
+
+BOOLEANS = ("true", "false")
+INTEGER = r"-?\d+"
+NUMBER = r"-?\d+(\.\d+)?([eE][-+]?\d+)?"
 
 
 def member(value: Column, name: str) -> Column:
@@ -56,15 +30,20 @@ def is_nested(value: Column) -> Column:
     return is_object(value) | is_list(value)
 
 
-def scalar_type(value: Column) -> Column:
-    """``string``, ``boolean``, ``null`` or ``number`` for a value that is not nested."""
-    stored_as = F.schema_of_variant(value)
-    return (
-        F.when(stored_as == "STRING", "string")
-        .when(stored_as == "VOID", "null")
-        .when(stored_as == "BOOLEAN", "boolean")
-        .otherwise("number")
-    )
+def list_length(value: Column) -> Column:
+    """The number of entries of a JSON list, else null. The entries are not decoded."""
+    return F.array_size(value.try_cast("array<struct<>>"))
+
+
+def has_nested_entry(value: Column) -> Column:
+    """Whether a JSON list holds an object or a list: in these casts all else becomes null."""
+    objects, lists = value.try_cast("array<struct<>>"), value.try_cast("array<array<struct<>>>")
+    return F.array_max(objects).isNotNull() | F.array_max(lists).isNotNull()
+
+
+def entries(value: Column) -> Column:
+    """The entries of a JSON list, else null."""
+    return value.try_cast("array<variant>")
 
 
 def string_value(value: Column) -> Column:
@@ -77,3 +56,36 @@ def integer_digits(value: Column) -> Column:
     stored_as = F.schema_of_variant(value)
     beyond_bigint = stored_as.like("DECIMAL(%,0)") & value.try_cast("bigint").isNull()
     return F.when((stored_as == "BIGINT") | beyond_bigint, value.try_cast("string"))
+
+
+def _unquoted(value: Column) -> Column:
+    return F.when(~F.is_variant_null(value), F.btrim(F.to_json(value), F.lit('"')))
+
+
+def _whole_number(text: Column) -> Column:
+    exact = text.try_cast("decimal(38, 18)")
+    return F.when(matches(text, INTEGER), text.try_cast("bigint")).when(
+        matches(text, NUMBER) & (exact % 1 == 0), exact.try_cast("bigint")
+    )
+
+
+def as_integers(values: Column) -> Column:
+    """An array of scalars as BIGINT. ``"12"`` and ``12.0`` fit; ``12.5`` and ``true`` give null."""
+    return F.transform(F.transform(values, _unquoted), _whole_number)
+
+
+def as_doubles(values: Column) -> Column:
+    """An array of scalars as DOUBLE. A quoted number fits; other text gives null."""
+    texts = F.transform(values, _unquoted)
+    return F.transform(texts, lambda text: F.when(matches(text, NUMBER), text.try_cast("double")))
+
+
+def as_strings(values: Column) -> Column:
+    """An array of scalars as STRING. A whole number gives its digits, any other number null."""
+
+    def as_string(value: Column) -> Column:
+        text = F.to_json(value)
+        digits = F.when(matches(text, INTEGER), text).otherwise(_whole_number(text).cast("string"))
+        return F.when(~F.is_variant_null(value), F.coalesce(string_value(value), digits))
+
+    return F.transform(values, as_string)

@@ -17,10 +17,14 @@ def label_set(labels: Column | str) -> Column:
     return F.coalesce(F.sort_array(F.array_distinct(complete)), F.array())
 
 
+def label(name: str, value: Column | str) -> Column:
+    """One pair of a label set."""
+    return F.struct(F.lit(name).alias("label_name"), F.lit(value).alias("label_value"))
+
+
 def with_label(labels: Column, name: str, value: Column) -> Column:
     """A label set with one more pair in its sorted place."""
-    pair = F.struct(F.lit(name).alias("label_name"), value.alias("label_value"))
-    return F.sort_array(F.concat(labels, F.array(pair)))
+    return F.sort_array(F.concat(labels, F.array(label(name, value))))
 
 
 def _pair_text(pair: Column) -> Column:

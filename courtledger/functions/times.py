@@ -1,5 +1,7 @@
 """Times in UTC, whatever the session's time zone."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,17 +13,30 @@ DAY = 24 * HOUR
 MICROS = 1_000_000
 
 UTC_OFFSET = "+00:00"
-UTC_TIME = r"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\+00:00"
+WALL_CLOCK = r"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d"
+_WALL_CLOCK_WIDTH = len("YYYY-MM-DDTHH:MM:SS")
+
+
+def _epoch() -> Column:
+    return F.expr("TIMESTAMP_NTZ '1970-01-01'")
+
+
+def leading_utc(text: Column) -> Column:
+    """The time with which a text is known to start, as ``WALL_CLOCK``; null if it is impossible.
+
+    Reading it without a zone is several times faster than having Spark look one up per row.
+    """
+    wall_clock = F.substring(text, 1, _WALL_CLOCK_WIDTH).try_cast("timestamp_ntz")
+    return F.timestamp_seconds((wall_clock - _epoch()).cast("bigint"))
 
 
 def parse_utc(text: Column) -> Column:
     """The time written as ``YYYY-MM-DDTHH:MM:SS+00:00``; null for other or impossible times."""
-    return F.when(matches(text, UTC_TIME), text.try_cast("timestamp"))
+    return F.when(matches(text, WALL_CLOCK + re.escape(UTC_OFFSET)), leading_utc(text))
 
 
 def _utc_wall_clock(time: Column) -> Column:
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return epoch + F.unix_micros(time) * F.expr("INTERVAL '0.000001' SECOND")
+    return _epoch() + F.unix_micros(time) * F.expr("INTERVAL '0.000001' SECOND")
 
 
 def format_utc(time: Column) -> Column:

@@ -5,15 +5,22 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType
+from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType, StringType
 
-from courtledger.functions.json_values import typed_cell
+from courtledger.functions.json_values import as_doubles, as_integers, as_strings, entries
 from courtledger.operators.envelope import primary_set
 from courtledger.operators.rows import with_costly_column
 
 # The columns that are named differently from the header they are read from.
 HEADER_OF = {"min_played": "min", "period_no": "period", "dnp_comment": "comment"}
 
+_READERS = {
+    IntegerType(): lambda cells: as_integers(cells).try_cast("array<int>"),
+    LongType(): as_integers,
+    DoubleType(): as_doubles,
+    StringType(): as_strings,
+}
+
 
 class CellColumn(NamedTuple):
     """A column and the header, in lower case, under which its cells are found."""
@@ -54,6 +61,10 @@ def lower_headers() -> Column:
     return F.transform(primary_set()["headers"], lambda header: F.lower(header))
 
 
+def _place_of(header: Column) -> Column:
+    return (F.array_position("_headers", header) - 1).cast("int")
+
+
 def primary_rows(
     responses: DataFrame,
     keep: Sequence[Column | str],
@@ -70,18 +81,32 @@ def primary_rows(
     """
     defaults = defaults or {}
     explode = F.posexplode_outer if keep_empty else F.posexplode
-    wanted = F.lit([column.header for column in columns])
-    places = F.transform(wanted, lambda header: F.array_position("_headers", header) - 1)
-    rows = (
-        with_costly_column(responses, "_headers", lower_headers())
-        .withColumn("_places", places.cast("array<int>"))
-        .select("*", explode(primary_set()["rows"]).alias("row_pos", "_cells"))
-    )
 
-    def value(number: int, column: CellColumn) -> Column:
-        cell = typed_cell(f"get(_cells, _places[{number}])", column.data_type)
+    # The columns of a type are read as one array, so a wide table needs no more code than a
+    # narrow one.
+    headers_by_type: dict[DataType, list[str]] = {}
+    for column in columns:
+        headers_by_type.setdefault(column.data_type, []).append(column.header)
+    places, values = {}, {}
+    for data_type, headers in headers_by_type.items():
+        kind = data_type.simpleString()
+        places[f"_{kind}_places"] = F.transform(F.lit(headers), _place_of)
+        cells = F.transform(f"_{kind}_places", lambda place: F.get("_cells", place))
+        values[f"_{kind}_values"] = _READERS[data_type](cells)
+
+    def value(column: CellColumn) -> Column:
+        kind = column.data_type.simpleString()
+        number = headers_by_type[column.data_type].index(column.header)
+        cell = F.expr(f"_{kind}_values[{number}]")
         if column.name in defaults:
-            cell = F.when(F.col("_places")[number] < 0, defaults[column.name]).otherwise(cell)
+            is_absent = F.expr(f"_{kind}_places[{number}] < 0")
+            cell = F.when(is_absent, defaults[column.name]).otherwise(cell)
         return cell.alias(column.name)
 
-    return rows.select(*keep, *(value(*entry) for entry in enumerate(columns)))
+    return (
+        with_costly_column(responses, "_headers", lower_headers())
+        .withColumns(places)
+        .select("*", explode(F.transform(primary_set()["rows"], entries)).alias("row_pos", "_cells"))
+        .withColumns(values)
+        .select(*keep, *map(value, columns))
+    )

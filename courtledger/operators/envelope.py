@@ -9,20 +9,26 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtledger.functions.json_values import is_nested, is_object, member
+from courtledger.functions.json_values import (
+    has_nested_entry,
+    is_nested,
+    is_object,
+    list_length,
+    member,
+)
 from courtledger.operators.documents import with_document
 from courtledger.operators.rows import with_costly_column
 
 HTTP_OK = 200
 
 # Whatever has the wrong JSON type becomes null in this cast; only strings pass as BINARY.
-_SET_AS_SENT = "struct<name: binary, headers: array<binary>, rowSet: array<array<variant>>>"
-_SET = "struct<name: string, headers: array<string>, rows: array<array<variant>>>"
+_SET_AS_SENT = "struct<name: binary, headers: array<binary>, rowSet: array<variant>>"
+_SET = "struct<name: string, headers: array<string>, rows: array<variant>>"
 
 
-def answered() -> Column:
+def answered(status: str = "http_status") -> Column:
     """Whether the service answered the request with status 200; never null."""
-    return F.col("http_status").eqNullSafe(HTTP_OK)
+    return F.col(status).eqNullSafe(HTTP_OK)
 
 
 def first_index(items: Column, condition: Callable[[Column], Column]) -> Column:
@@ -49,8 +55,8 @@ def with_body_document(responses: DataFrame) -> DataFrame:
 def with_sets(responses: DataFrame) -> DataFrame:
     """Add ``document`` and its ``sets``, sound or not.
 
-    A name or header that is no string is null, and so are headers, rows or a row that are no
-    list.
+    A name or header that is no string is null, and so are headers or rows that are no list. Each
+    row stays one JSON value, so that its cells are decoded only by whoever needs them.
     """
     lone_set = _container().try_cast(_SET_AS_SENT).cast(_SET)
     sets = F.coalesce(sets_in_list(_container()), F.array_compact(F.array(lone_set)))
@@ -69,10 +75,7 @@ def _set_fault(result_set: Column, set_pos: Column) -> Column:
     name, headers, rows = result_set["name"], result_set["headers"], result_set["rows"]
 
     def is_misshapen(row: Column) -> Column:
-        return ~F.array_size(row).eqNullSafe(F.array_size(headers))
-
-    def is_not_flat(row: Column) -> Column:
-        return F.exists(row, is_nested)
+        return ~list_length(row).eqNullSafe(F.array_size(headers))
 
     def row_fault(verdict: str, is_faulty: Callable[[Column], Column]) -> tuple[Column, Column]:
         return F.exists(rows, is_faulty), _fault(verdict, set_pos, first_index(rows, is_faulty))
@@ -82,7 +85,7 @@ def _set_fault(result_set: Column, set_pos: Column) -> Column:
         .when(headers.isNull() | rows.isNull(), _fault("bad_field", set_pos))
         .when(F.exists(headers, F.isnull), _fault("bad_header", set_pos))
         .when(*row_fault("bad_row", is_misshapen))
-        .when(*row_fault("nested_cell", is_not_flat))
+        .when(*row_fault("nested_cell", has_nested_entry))
     )
 
 

@@ -5,10 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtledger.operators.running import with_running
-
-# Values that differ by less than about one part in this many are ranked in the same task.
-_RESOLUTION = 64
+from courtledger.operators.hot_groups import HotGroups
+from courtledger.operators.running import BEFORE, running_total, walk
 
 
 def with_ranks(
@@ -27,13 +25,13 @@ def with_ranks(
         ),
     ).where(F.col("negated").isNotNull())
     tie = [*by, "measure", "negated"]
-    places = with_running(
+    places = walk(
         values.groupBy(*tie).agg(F.count("*").alias("tied")),
-        by=[*by, "measure"],
-        order=["negated"],
-        chunk=F.floor(F.signum("negated") * F.log1p(F.abs("negated")) * _RESOLUTION),
-        totals={"at_or_above": F.col("tied")},
-    ).select(*tie, (F.col("at_or_above") - F.col("tied") + 1).alias("rank"))
+        [*by, "measure"],
+        ["negated"],
+        {"above": running_total(F.col("tied"), BEFORE)},
+        hot=HotGroups.among(rows, by),
+    ).select(*tie, (F.col("above") + 1).alias("rank"))
     ranks = (
         values.join(places, tie)
         .groupBy(*by, *key)

@@ -1,59 +1,148 @@
-"""Running totals and look-backs over groups that may be too large for one task."""
+"""Running totals and look-backs over groups of any size."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_CHUNK = "_chunk"
+from courtledger.operators.hot_groups import HotGroups
+from courtledger.session import checkpoint
 
+# The rows of its group that a running value covers, seen from the current one.
+BEFORE = (Window.unboundedPreceding, -1)
+SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+WHOLE_GROUP = (Window.unboundedPreceding, Window.unboundedFollowing)
 
-def with_running(
+_POSITION, _PIECE, _CARRIED = "_position", "_piece", "_carried"
+
+
+class _Fold(NamedTuple):
+    """One way of reducing values: over sorted rows, over unsorted ones, and for two results."""
+
+    in_order: Callable[[Column], Column]
+    in_any_order: Callable[[Column], Column]
+    later_and_earlier: Callable[[Column, Column], Column]
+
+
+_SUM = _Fold(F.sum, F.sum, lambda later, earlier: F.zeroifnull(later) + F.zeroifnull(earlier))
+_MAX = _Fold(F.max, F.max, F.greatest)
+_LAST = _Fold(
+    lambda value: F.last(value, ignorenulls=True),
+    lambda value: F.max_by(value, F.when(value.isNotNull(), F.col(_POSITION))),
+    F.coalesce,
+)
+
+
+class Running(NamedTuple):
+    """A value that :func:`walk` works out for every row from the rows of its group."""
+
+    fold: _Fold
+    value: Column
+    span: tuple[int, int]
+    default: object = None
+
+
+def running_total(value: Column, span: tuple[int, int] = SO_FAR) -> Running:
+    """The sum of a value, 0 if there is nothing to add."""
+    return Running(_SUM, value, span, default=0)
+
+
+def running_count(condition: Column | bool = True, span: tuple[int, int] = SO_FAR) -> Running:
+    """The number of rows that meet a condition; without one, the row's place from 1."""
+    return running_total(F.lit(condition).cast("int"), span)
+
+
+def running_max(value: Column, span: tuple[int, int] = SO_FAR) -> Running:
+    """The greatest value."""
+    return Running(_MAX, value, span)
+
+
+def previous(value: Column, default: object = None) -> Running:
+    """The last value before this row that is not null."""
+    return Running(_LAST, value, BEFORE, default)
+
+
+def walk(
     rows: DataFrame,
-    *,
     by: Sequence[str],
     order: Sequence[str],
-    chunk: Column,
-    totals: Mapping[str, Column] | None = None,
-    previous: Mapping[str, Column] | None = None,
+    *steps: Mapping[str, Running],
+    hot: HotGroups | None = None,
 ) -> DataFrame:
-    """Walk each group in ``order`` and add what is known at every row.
+    """Take each group's rows once, in ``order``, and add a column per running value.
 
-    Each entry of ``totals`` becomes a column with the sum up to and including the row, and each
-    entry of ``previous`` a column with the last non-null value before the row.
+    Rows that agree in ``by`` and ``order`` must be copies, and the first column of ``order``
+    must not be null. Each of the ``steps`` may use the columns of those before it.
 
-    A plain window would send a whole group to one task. Here ``chunk``, which must never fall
-    as ``order`` rises, cuts it into pieces that are walked in parallel; only one summary row per
-    piece is brought together to work out what each piece starts from. The columns of ``by`` and
-    the chunk must not be null, and ``order`` must not tie within a group.
+    Ordinary groups cost one shuffle and one sort, and stay partitioned by ``by`` for whatever
+    follows. Hot groups are cut into pieces that are walked in parallel. They are looked for in
+    ``rows`` unless the caller has found them, by all or some of ``by``, in a cheaper table.
     """
-    totals, previous = totals or {}, previous or {}
-    rows = rows.withColumn(_CHUNK, chunk)
-    piece = [*by, _CHUNK]
-    position = F.struct(*order) if len(order) > 1 else F.col(order[0])
-
-    summaries = rows.groupBy(*piece).agg(
-        *(F.sum(value).alias(name) for name, value in totals.items()),
-        *(
-            F.max_by(value, F.when(value.isNotNull(), position)).alias(name)
-            for name, value in previous.items()
-        ),
-    )
-    earlier = Window.partitionBy(*by).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    carried = summaries.select(
-        *piece,
-        *(F.sum(name).over(earlier).alias(name) for name in totals),
-        *(F.last(name, ignorenulls=True).over(earlier).alias(name) for name in previous),
-    )
+    hot = hot or HotGroups.among(rows, by)
+    if not hot.hashes:
+        return _walk_whole(rows, by, order, steps)
+    ordinary = _walk_whole(rows.where(~hot.hold_row()), by, order, steps)
+    pieces = _in_pieces(rows.where(hot.hold_row()), by, order, hot.min_rows)
+    for step in steps:
+        pieces = _walk_pieces(pieces, step)
+    return ordinary.unionByName(pieces.drop(_POSITION, _PIECE))
+
+
+def _or_default(result: Column, running: Running) -> Column:
+    return result if running.default is None else F.coalesce(result, F.lit(running.default))
+
+
+def _walk_whole(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], steps: Sequence[Mapping[str, Running]]
+) -> DataFrame:
+    group = Window.partitionBy(*by).orderBy(*order)
+    is_copy = F.lit(True)
+    for name in order:
+        is_copy &= F.lag(name).over(group).eqNullSafe(F.col(name))
+    rows = rows.withColumn("_is_copy", is_copy).where("NOT _is_copy").drop("_is_copy")
+
+    def result(running: Running) -> Column:
+        frame = group.rowsBetween(*running.span)
+        return _or_default(running.fold.in_order(running.value).over(frame), running)
+
+    for step in steps:
+        rows = rows.withColumns({name: result(running) for name, running in step.items()})
+    return rows
 
-    walk = Window.partitionBy(*piece).orderBy(*order)
-    so_far = walk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = walk.rowsBetween(Window.unboundedPreceding, -1)
-    results = {
-        name: F.zeroifnull(name) + F.zeroifnull(F.sum(value).over(so_far))
-        for name, value in totals.items()
-    } | {
-        name: F.coalesce(F.last(value, ignorenulls=True).over(before), name)
-        for name, value in previous.items()
-    }
-    return rows.join(carried, piece).withColumns(results).drop(_CHUNK)
+
+def _in_pieces(rows: DataFrame, by: Sequence[str], order: Sequence[str], size: int) -> DataFrame:
+    """Each row once, with a rising position and a piece of at most ``size`` neighbouring rows.
+
+    Copies go before the range sort, which could not separate them. The checkpoint fixes the
+    positions, which depend on the ranges that the sort happened to draw.
+    """
+    in_order = rows.dropDuplicates([*by, *order]).orderBy(*by, *order)
+    placed = checkpoint(in_order.withColumn(_POSITION, F.monotonically_increasing_id()))
+    number = F.expr(f"{_POSITION} DIV {size}").alias("number")
+    return placed.withColumn(_PIECE, F.struct(F.struct(*by).alias("group"), number))
+
+
+def _walk_pieces(pieces: DataFrame, step: Mapping[str, Running]) -> DataFrame:
+    """Bring one summary per piece together, and let every piece go on from what it is carried."""
+    across = Window.partitionBy(f"{_PIECE}.group").orderBy(f"{_PIECE}.number")
+    within = Window.partitionBy(_PIECE).orderBy(_POSITION)
+
+    def carried(name: str, running: Running) -> Column:
+        frame = across.rowsBetween(*(WHOLE_GROUP if running.span == WHOLE_GROUP else BEFORE))
+        return running.fold.in_order(F.col(name)).over(frame).alias(name)
+
+    def result(name: str, running: Running) -> Column:
+        value = F.col(_CARRIED)[name]
+        if running.span != WHOLE_GROUP:
+            own = running.fold.in_order(running.value).over(within.rowsBetween(*running.span))
+            value = running.fold.later_and_earlier(own, value)
+        return _or_default(value, running)
+
+    carries = (
+        pieces.groupBy(_PIECE)
+        .agg(*(each.fold.in_any_order(each.value).alias(name) for name, each in step.items()))
+        .select(_PIECE, F.struct(*(carried(*entry) for entry in step.items())).alias(_CARRIED))
+    )
+    results = {name: result(name, running) for name, running in step.items()}
+    return pieces.join(carries, _PIECE).withColumns(results).drop(_CARRIED)

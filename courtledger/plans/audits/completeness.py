@@ -8,7 +8,7 @@ from courtledger.functions.arithmetic import total, total_if
 from courtledger.functions.basketball import is_starter
 from courtledger.functions.text import padded_game_id
 from courtledger.operators.rows import flag_matches
-from courtledger.plans.games.events import distinct_events
+from courtledger.plans.games.events import game_events
 from courtledger.plans.manifest.backlog import LEAGUE_GAME, marked_games
 from courtledger.plans.payloads.pulls import LEAGUE_SEASON
 from courtledger.plans.teams.games import TEAM_GAME, team_lines
@@ -54,7 +54,7 @@ def reconciliation(
         )
     )
     events = (
-        distinct_events(play_by_play, event.team(), event.points())
+        game_events(play_by_play, [event.team(), event.points()], where=event.team().isNotNull())
         .groupBy(*TEAM_GAME)
         .agg(F.sum("points").alias("event_pts"))
     )

@@ -1,25 +1,17 @@
 """Box scores beyond the published ones: for part of a game, advanced, and merged."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtledger.functions import events as event
 from courtledger.functions.arithmetic import total_if
-from courtledger.functions.basketball import (
-    PLAYERS_ON_COURT,
-    effective_fg_pct,
-    plays_x100,
-    true_shooting_pct,
-)
+from courtledger.functions.basketball import effective_fg_pct, plays_x100, true_shooting_pct
 from courtledger.operators.cells import declared_columns, primary_rows
 from courtledger.operators.envelope import usable
 from courtledger.operators.rows import first_row
-from courtledger.plans.games.events import distinct_events
+from courtledger.plans.games.events import game_events
 from courtledger.plans.payloads.pulls import ADVANCED_BOX_SCORE, ARRIVAL, current_responses
-from courtledger.plans.players.lines import played_lines
-from courtledger.plans.teams.games import TEAM_GAME
-
-PLAYER_GAME = ["game_id", "player_id"]
+from courtledger.plans.players.lines import PLAYER_GAME, lines_in_context
 
 _RANGE_COLUMNS = ("fgm", "fga", "fg3m", "ftm", "fta", "reb", "ast", "stl", "blk", "tov", "pf")
 _PROVIDER_RATINGS = ("off_rating", "def_rating", "pie")
@@ -50,11 +42,11 @@ def from_events(
     in_range = tenths >= start_range
     if end_range is not None:
         in_range &= tenths <= end_range
-    chosen = play_by_play.where(F.col("period_no").between(start_period, end_period) & in_range)
+    chosen = F.col("period_no").between(start_period, end_period) & in_range
     people = ("player1_id", "player2_id", "player3_id")
     credits = _credits(F.col("role"))
     return (
-        distinct_events(chosen, "eventmsgtype", event.points(), *people)
+        game_events(play_by_play, ["eventmsgtype", event.points(), *people], where=chosen)
         .select("*", F.posexplode(F.array(*people)).alias("role", "player_id"))
         .where(F.col("player_id").isNotNull())
         .groupBy(*PLAYER_GAME)
@@ -69,21 +61,17 @@ def from_events(
 def advanced(box_scores: DataFrame) -> DataFrame:
     """Shooting efficiency, and each player's share of the plays and rebounds while on court."""
     stats = ["pts", "fgm", "fga", "fg3m", "fta", "reb", "ast", "tov"]
-    team = Window.partitionBy(*TEAM_GAME)
-    floor_share = F.try_divide(PLAYERS_ON_COURT * F.col("seconds"), F.sum("seconds").over(team))
-    team_plays = F.sum(plays_x100()).over(team)
-    return (
-        played_lines(box_scores.fillna(0, stats), *stats)
-        .withColumn("game_reb", F.sum("reb").over(Window.partitionBy("game_id")))
-        .select(
-            *PLAYER_GAME,
-            "team_id",
-            effective_fg_pct().alias("efg_pct"),
-            true_shooting_pct().alias("ts_pct"),
-            F.try_divide("ast", "tov").alias("ast_tov"),
-            F.try_divide(plays_x100(), floor_share * team_plays).alias("usg_pct"),
-            F.try_divide("reb", floor_share * F.col("game_reb")).alias("reb_pct"),
-        )
+    floor_share = F.col("floor_share")
+    return lines_in_context(
+        box_scores, stats, {"team_plays": plays_x100()}, {"game_reb": F.col("reb")}
+    ).select(
+        *PLAYER_GAME,
+        "team_id",
+        effective_fg_pct().alias("efg_pct"),
+        true_shooting_pct().alias("ts_pct"),
+        F.try_divide("ast", "tov").alias("ast_tov"),
+        F.try_divide(plays_x100(), floor_share * F.col("team_plays")).alias("usg_pct"),
+        F.try_divide("reb", floor_share * F.col("game_reb")).alias("reb_pct"),
     )
 
 

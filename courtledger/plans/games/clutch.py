@@ -2,14 +2,14 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtledger.functions import events as event
 from courtledger.functions.basketball import true_shooting_pct
-from courtledger.plans.games.box_scores import PLAYER_GAME
-from courtledger.plans.games.events import EVENT, distinct_events, margin_before
-from courtledger.plans.players.lines import ROSTER_SPOT
+from courtledger.operators.running import WHOLE_GROUP, running_total, walk
+from courtledger.plans.games.events import EVENT, game_events, hot_games, margin_before
+from courtledger.plans.players.lines import PLAYER_GAME, ROSTER_SPOT
 from courtledger.plans.teams.games import TEAM_GAME
 
 EITHER_WAY, AHEAD_OR_TIED, BEHIND_OR_TIED = "Ahead or Behind", "Ahead or Tied", "Behind or Tied"
@@ -36,9 +36,12 @@ class Clutch:
 
         Of the earlier events only those that show a margin are shuffled.
         """
-        needed = play_by_play.where(F.col("scoremargin").isNotNull() | self.is_late(event.clock()))
-        events = distinct_events(needed, "period_no", event.clock(), event.margin(), *columns)
-        return events.select("*", margin_before()).where(self.applies())
+        return game_events(
+            play_by_play,
+            ["period_no", event.clock(), event.margin(), *columns],
+            margin_before(),
+            where=F.col("scoremargin").isNotNull() | self.is_late(event.clock()),
+        ).where(self.applies())
 
 
 def _shooter() -> Column:
@@ -57,10 +60,15 @@ def _while_standing(play_by_play: DataFrame, clutch: Clutch, standing: str, *col
         return clutch.events(play_by_play, *columns)
     if standing not in (AHEAD_OR_TIED, BEHIND_OR_TIED):
         raise ValueError(f"Choose from {[EITHER_WAY, AHEAD_OR_TIED, BEHIND_OR_TIED]}.")
-    side = F.signum(F.sum("side").over(Window.partitionBy(*TEAM_GAME)))
-    events = clutch.events(play_by_play, *columns, _side())
-    with_lead = events.withColumn("lead", side * F.col("margin_before"))
-    return with_lead.where(F.col("lead") >= 0 if standing == AHEAD_OR_TIED else F.col("lead") <= 0)
+    events = walk(
+        clutch.events(play_by_play, *columns, _side()),
+        TEAM_GAME,
+        ["eventnum"],
+        {"sides": running_total(F.col("side"), WHOLE_GROUP)},
+        hot=hot_games(play_by_play),
+    )
+    lead = F.signum("sides") * F.col("margin_before")
+    return events.where(lead >= 0 if standing == AHEAD_OR_TIED else lead <= 0)
 
 
 def player_table(

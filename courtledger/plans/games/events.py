@@ -1,42 +1,40 @@
-"""A game's events in order.
+"""A game's events in order."""
 
-Windows in this package span one game, a few hundred events once copies are removed. Copies are
-removed first, in every task before the shuffle, so a much repeated row burdens no task either.
-"""
+from collections.abc import Mapping, Sequence
+from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtledger.functions import events as event
 from courtledger.functions.arithmetic import total, total_if
+from courtledger.operators.hot_groups import HotGroups
+from courtledger.operators.running import Running, previous, running_count, walk
 
 EVENT = ["game_id", "eventnum"]
 
 
-def distinct_events(play_by_play: DataFrame, *columns: Column | str) -> DataFrame:
-    """Each event once, with the given columns."""
-    return play_by_play.select(*EVENT, *columns).distinct()
+@lru_cache(maxsize=1)
+def hot_games(play_by_play: DataFrame) -> HotGroups:
+    """The games with too many rows for one task; a report measures them only once."""
+    return HotGroups.among(play_by_play, ["game_id"])
 
 
-def in_game_order() -> WindowSpec:
-    """A game's events by event number."""
-    return Window.partitionBy("game_id").orderBy("eventnum")
-
-
-def earlier_events() -> WindowSpec:
-    """The game's events before this one."""
-    return in_game_order().rowsBetween(Window.unboundedPreceding, -1)
-
-
-def events_so_far() -> WindowSpec:
-    """The game's events up to and including this one."""
-    return in_game_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def game_events(
+    play_by_play: DataFrame,
+    columns: Sequence[Column | str],
+    *steps: Mapping[str, Running],
+    where: Column | None = None,
+) -> DataFrame:
+    """Each event that meets ``where`` once, with ``columns`` and running values over its game."""
+    chosen = play_by_play if where is None else play_by_play.where(where)
+    events = chosen.select(*EVENT, *columns)
+    return walk(events, ["game_id"], ["eventnum"], *steps, hot=hot_games(play_by_play))
 
 
-def margin_before() -> Column:
-    """``margin_before``: the last ``margin`` of the earlier events, 0 if there is none."""
-    last_shown = F.last("margin", ignorenulls=True).over(earlier_events())
-    return F.zeroifnull(last_shown).alias("margin_before")
+def margin_before() -> dict[str, Running]:
+    """The step that adds ``margin_before``: the last earlier ``margin``, 0 if there is none."""
+    return {"margin_before": previous(F.col("margin"), default=0)}
 
 
 def narrative(
@@ -45,27 +43,26 @@ def narrative(
     """The events of a range of periods in order, with game time, running score and date."""
     in_range = F.col("period_no").between(start_period, end_period)
     text = F.concat_ws(" | ", "homedescription", "neutraldescription", "visitordescription")
-    events = distinct_events(
-        play_by_play.where(in_range | F.col("score").isNotNull()),
-        "period_no",
-        "eventmsgtype",
-        event.elapsed(),
-        F.when(in_range, text).alias("description"),
-        event.score(),
+    description = F.when(in_range, text).alias("description")
+    events = game_events(
+        play_by_play,
+        ["period_no", "eventmsgtype", event.elapsed(), description, event.score()],
+        {"seq": running_count(in_range), "score_before": previous(F.col("score"))},
+        where=in_range | F.col("score").isNotNull(),
     )
+    score = F.coalesce("score", "score_before")
     dates = team_games.groupBy("game_id").agg(F.min("game_date").alias("game_date"))
     return (
-        events.withColumn("score", F.last("score", ignorenulls=True).over(events_so_far()))
-        .where(in_range)
+        events.where(in_range)
         .select(
             *EVENT,
-            F.row_number().over(in_game_order()).alias("seq"),
+            F.col("seq").cast("int"),
             "period_no",
             "eventmsgtype",
             F.col("elapsed").alias("elapsed_seconds"),
             "description",
-            F.zeroifnull(F.get("score", 0)).alias("away_score"),
-            F.zeroifnull(F.get("score", 1)).alias("home_score"),
+            F.zeroifnull(F.get(score, 0)).alias("away_score"),
+            F.zeroifnull(F.get(score, 1)).alias("home_score"),
         )
         .join(dates, "game_id", "left")
     )
@@ -77,7 +74,7 @@ def points_by_period(play_by_play: DataFrame) -> DataFrame:
     quarters = range(1, event.QUARTERS + 1)
     last_period = F.max("last_period").over(Window.partitionBy("game_id"))
     return (
-        distinct_events(play_by_play.where(period >= 1), period, event.team(), event.points())
+        game_events(play_by_play, [period, event.team(), event.points()], where=period >= 1)
         .groupBy("game_id", "team_id")
         .agg(
             *(total_if(period == number, "points").alias(f"pts_q{number}") for number in quarters),

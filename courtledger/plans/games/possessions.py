@@ -1,11 +1,12 @@
 """Possessions, and what happens when the ball changes hands."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtledger.functions import events as event
-from courtledger.functions.arithmetic import total
-from courtledger.plans.games.events import distinct_events, events_so_far, in_game_order
+from courtledger.functions.arithmetic import total_if
+from courtledger.operators.running import WHOLE_GROUP, previous, running_count
+from courtledger.plans.games.events import game_events
 
 POSSESSION = ["game_id", "possession_no"]
 FAST_BREAK_SECONDS = 7
@@ -14,42 +15,52 @@ FAST_BREAK_SECONDS = 7
 def possession_events(play_by_play: DataFrame, *columns: str) -> DataFrame:
     """Shots, free throws and turnovers with their ``possession_no`` and the given columns.
 
-    A possession is an unbroken run of these by one club in one period. Its first event has
-    ``opens`` set and, unless it starts the period, the event before it in ``after``.
+    A possession is an unbroken run of these by one club in one period. Unless it starts the
+    period, its first event has the type and the clock of the event before in ``after_type`` and
+    ``after_clock``.
     """
-    plays = play_by_play.where(
-        event.is_type(*event.SHOTS, event.FREE_THROW, event.TURNOVER) & event.team().isNotNull()
-    )
-    events = distinct_events(
-        plays, "period_no", "eventmsgtype", event.team(), event.clock(), event.points(), *columns
-    )
-    before = F.lag(F.struct("team_id", "period_no", "eventmsgtype", "clock")).over(in_game_order())
     same_period = F.col("before.period_no").eqNullSafe(F.col("period_no"))
-    opens = ~(same_period & (F.col("before.team_id") == F.col("team_id")))
-    return (
-        events.withColumn("before", before)
-        .withColumns({"opens": opens, "after": F.when(opens & same_period, F.col("before"))})
-        .withColumn("possession_no", F.count_if("opens").over(events_so_far()).cast("int"))
-        .drop("before")
+    same_team = F.col("before.team_id") == F.col("team_id")
+    events = game_events(
+        play_by_play,
+        ["period_no", "eventmsgtype", event.team(), event.clock(), event.points(), *columns],
+        {"before": previous(F.struct("team_id", "period_no", "eventmsgtype", "clock"))},
+        {"possession_no": running_count(~(same_period & same_team))},
+        where=event.is_type(*event.SHOTS, event.FREE_THROW, event.TURNOVER)
+        & event.team().isNotNull(),
     )
+    takes_over = same_period & ~same_team
+    return events.withColumns(
+        {
+            "possession_no": F.col("possession_no").cast("int"),
+            "after_type": F.when(takes_over, F.col("before.eventmsgtype")),
+            "after_clock": F.when(takes_over, F.col("before.clock")),
+        }
+    ).drop("before")
 
 
 def sequences(play_by_play: DataFrame) -> DataFrame:
     """One row per possession: its events, its points, and the seconds it took."""
-    types_in_order = F.sort_array(F.collect_list(F.struct("eventnum", "eventmsgtype")))
-    path = F.array_join(types_in_order["eventmsgtype"].cast("array<string>"), "-")
-    seconds = F.max("after.clock") - F.max_by("clock", "eventnum")
+    # A window keeps the events in order for the path, which an aggregation would not.
+    whole = Window.partitionBy(*POSSESSION).orderBy("eventnum").rowsBetween(*WHOLE_GROUP)
+    types = F.collect_list(F.col("eventmsgtype").cast("string")).over(whole)
+    seconds = F.first("after_clock").over(whole) - F.col("clock")
     return (
         possession_events(play_by_play)
-        .groupBy(*POSSESSION, "team_id", "period_no")
-        .agg(
-            F.min("eventnum").alias("first_eventnum"),
-            F.max("eventnum").alias("last_eventnum"),
-            F.count("*").alias("n_events"),
-            F.sum("points").alias("points"),
-            path.alias("event_path"),
+        .select(
+            *POSSESSION,
+            "team_id",
+            "period_no",
+            F.first("eventnum").over(whole).alias("first_eventnum"),
+            F.last("eventnum").over(whole).alias("last_eventnum"),
+            F.count("*").over(whole).alias("n_events"),
+            F.sum("points").over(whole).alias("points"),
+            F.array_join(types, "-").alias("event_path"),
             F.when(seconds >= 0, seconds).alias("seconds"),
+            "eventnum",
         )
+        .where(F.col("eventnum") == F.col("last_eventnum"))
+        .drop("eventnum")
     )
 
 
@@ -58,37 +69,39 @@ def fast_breaks_conceded(play_by_play: DataFrame, seconds: int = FAST_BREAK_SECO
 
     The ball is lost to a ``steal`` or to the other side's ``rebound`` of a miss.
     """
-    events = distinct_events(
-        play_by_play,
-        "season",
-        "period_no",
-        "eventmsgtype",
-        event.team(),
-        event.clock(),
-        event.points(),
-        (event.is_type(event.TURNOVER) & F.col("player2_id").isNotNull()).alias("is_steal"),
-    )
-    team, giver, shot = F.col("team_id"), F.col("giver"), F.col("next_shot")
-    as_miss = F.when(event.is_type(event.MISSED_SHOT), team)
-    as_shot = F.when(event.is_type(*event.SHOTS), F.struct(team, "period_no", "clock", "points"))
-    missed_by = F.lag(as_miss).over(in_game_order())
-    lost_by = F.when(F.col("is_steal"), team).when(
-        event.is_type(event.REBOUND) & (missed_by != team), missed_by
+    team, chance = F.col("team_id"), F.col("before.chance")
+    is_steal = event.is_type(event.TURNOVER) & F.col("player2_id").isNotNull()
+    is_lost_rebound = event.is_type(event.REBOUND) & (F.col("last.missed_by") != team)
+    missed_by = F.when(event.is_type(event.MISSED_SHOT), team).alias("missed_by")
+
+    def given_by(giver: Column, origin: str) -> Column:
+        return F.struct("season", giver.alias("team_id"), F.lit(origin).alias("origin"))
+
+    starts = F.when(F.col("is_steal") & team.isNotNull(), given_by(team, "steal")).when(
+        is_lost_rebound, given_by(F.col("last.missed_by"), "rebound")
     )
     is_break = (
-        (shot["team_id"] != giver)
-        & (shot["period_no"] == F.col("period_no"))
-        & (F.col("clock") - shot["clock"]).between(0, seconds)
+        event.is_type(*event.SHOTS)
+        & (team != chance["team_id"])
+        & (F.col("before.period_no") == F.col("period_no"))
+        & (F.col("before.clock") - F.col("clock")).between(0, seconds)
+    )
+    columns = ["season", "period_no", "eventmsgtype", event.team(), event.clock(), event.points()]
+    events = game_events(
+        play_by_play,
+        [*columns, is_steal.alias("is_steal")],
+        {"last": previous(F.struct(missed_by))},
+        {"before": previous(F.struct(starts.alias("chance"), "period_no", "clock"))},
     )
-    origin = F.when(F.col("is_steal"), "steal").otherwise("rebound")
+    # A chance is counted at the event that starts it, and a break at the shot that follows.
     return (
-        events.withColumns({"giver": lost_by, "next_shot": F.lead(as_shot).over(in_game_order())})
-        .where(giver.isNotNull())
-        .groupBy("season", giver.alias("team_id"), origin.alias("origin"))
+        events.withColumns({"is_break": is_break, "chance": starts.when(is_break, chance)})
+        .where(F.col("chance").isNotNull())
+        .groupBy("chance.season", "chance.team_id", "chance.origin")
         .agg(
-            F.count("*").alias("chances"),
-            F.count_if(is_break).alias("breaks"),
-            total(F.when(is_break, shot["points"])).alias("break_points"),
+            (F.count("*") - F.count_if("is_break")).alias("chances"),
+            F.count_if("is_break").alias("breaks"),
+            total_if(F.col("is_break"), "points").alias("break_points"),
         )
         .withColumn("points_per_chance", F.col("break_points") / F.col("chances"))
     )

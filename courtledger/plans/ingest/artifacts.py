@@ -1,69 +1,95 @@
-"""The seven published tables and the responses that feed them."""
+"""The seven published tables, the pulls that feed them, and the order in which they load."""
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
+from courtledger.plans.manifest.backlog import GAMES_DOMAIN
 from courtledger.plans.payloads import pulls
 from courtledger.sources import schemas
 
+# Every published row names the pull it came from. Its cells may name another season or game,
+# so only these columns let a repeated load replace exactly what the earlier one wrote.
+SOURCE_SEASON = "source_season"
+SOURCE_GAME = "source_game_id"
+
 
 @dataclass(frozen=True)
 class Artifact:
     """A published table: the ``columns`` read from the responses of an ``endpoint``.
 
-    Headers that ``columns`` does not declare are published too, as text.
+    It has one pull per game or else one per league season. Headers that ``columns`` does not
+    declare are published too, as text.
     """
 
     name: str
     endpoint: str
     columns: str
+    per_game: bool = False
 
-
-@dataclass(frozen=True)
-class SeasonArtifact(Artifact):
-    """A table fed by one pull per league season, which is marked in the manifest's ``domain``."""
-
-    domain: str
-    subject: str = ""
+    @property
+    def key(self) -> dict[str, str]:
+        """The columns by which rows are replaced, each with the pull's column that fills it."""
+        if self.per_game:
+            return {SOURCE_GAME: "mark_key"}
+        return {"league_id": "league_id", SOURCE_SEASON: "season"}
 
 
-BOX_SCORES = Artifact("games", pulls.BOX_SCORE, schemas.BOX_SCORES)
-EVENTS = Artifact("play_by_play", pulls.PLAY_BY_PLAY, schemas.PLAY_BY_PLAY)
+BOX_SCORES = Artifact("games", pulls.BOX_SCORE, schemas.BOX_SCORES, per_game=True)
+EVENTS = Artifact("play_by_play", pulls.PLAY_BY_PLAY, schemas.PLAY_BY_PLAY, per_game=True)
 
-SCHEDULE = SeasonArtifact(
+SCHEDULE = Artifact(
     "schedule",
     pulls.GAME_FINDER,
     f"""season string, season_id string, game_id string, team_id bigint, game_date string,
     matchup string, wl string, min_played int, {schemas.STAT_COLUMNS}""",
-    domain="schedule",
 )
-TEAMS = SeasonArtifact(
+TEAMS = Artifact(
     "teams",
     pulls.TEAM_STATS,
     """season string, team_id bigint, team_name string, gp int, w int, l int, w_pct double,
     min_played double, pts double, reb double, ast double, plus_minus double""",
-    domain="teams",
 )
-PLAYERS = SeasonArtifact(
+PLAYERS = Artifact(
     "players",
     pulls.PLAYER_STATS,
     """season string, player_id bigint, player_name string, team_id bigint, age double, gp int,
     min_played double, pts double, reb double, ast double, fg_pct double""",
-    domain="players",
 )
-PLAYER_TRACKING = SeasonArtifact(
+PLAYER_TRACKING = Artifact(
     "player_tracking",
     pulls.PLAYER_TRACKING,
     """season string, player_id bigint, player_name string, team_id bigint, gp int,
     min_played double, dist_miles double, dist_miles_def double, avg_speed double""",
-    domain="players",
-    subject="SpeedDistance",
 )
-LINEUPS = SeasonArtifact(
+LINEUPS = Artifact(
     "lineups",
     pulls.LINEUPS,
     """season string, group_set string, group_id string, team_id bigint, gp int,
     min_played double, pts double, plus_minus double""",
-    domain="lineups",
 )
 
-ARTIFACTS = (SCHEDULE, BOX_SCORES, EVENTS, TEAMS, PLAYERS, PLAYER_TRACKING, LINEUPS)
+ARTIFACTS = {
+    artifact.name: artifact
+    for artifact in (SCHEDULE, BOX_SCORES, EVENTS, TEAMS, PLAYERS, PLAYER_TRACKING, LINEUPS)
+}
+
+
+class Stage(NamedTuple):
+    """A pull that every league season has to pass before it goes on to the next."""
+
+    domain: str
+    endpoint: str
+    artifact: str | None
+    subject: str = ""
+
+
+# The games domain publishes nothing per league season: its stage only lists the games.
+STAGES = (
+    Stage("schedule", SCHEDULE.endpoint, SCHEDULE.name),
+    Stage(GAMES_DOMAIN, pulls.GAME_FINDER, None),
+    Stage("teams", TEAMS.endpoint, TEAMS.name),
+    Stage("players", PLAYERS.endpoint, PLAYERS.name),
+    Stage("players", PLAYER_TRACKING.endpoint, PLAYER_TRACKING.name, subject="SpeedDistance"),
+    Stage("lineups", LINEUPS.endpoint, LINEUPS.name),
+)
+DOMAINS = tuple(dict.fromkeys(stage.domain for stage in STAGES))

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtledger.plans.ingest import artifacts
 from courtledger.plans.ingest.artifacts import Artifact
-from courtledger.plans.ingest.games import GamesLoad
-from courtledger.plans.ingest.run import ingest, league_seasons_in
+from courtledger.plans.ingest.counters import counter_increments
+from courtledger.plans.ingest.run import Run, ingest
 from courtledger.plans.ingest.warehouse import Warehouse
+from courtledger.plans.metrics.events import worker_counters
 from courtledger.session import scratch_folder
 from courtledger.sources import schemas
 from courtledger.sources.csv_artifacts import CsvArtifacts
@@ -83,7 +84,14 @@ def ingest_lineups(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_all_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each of the five domains fared for every league season in one full run."""
     data = Dataset(spark, data_dir)
-    return ingest(data.payloads, _new_warehouse(data)).report()
+    return ingest(data.payloads, _new_warehouse(data)).domain_report()
+
+
+def ingest_run_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What one full run adds to the counters of rows written, failed games and run outcomes."""
+    data = Dataset(spark, data_dir)
+    increments = counter_increments(ingest(data.payloads, _new_warehouse(data)))
+    return worker_counters(increments).select("metric", "label_text", "total")
 
 
 def games_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,9 +100,9 @@ def games_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the restarted load's account of every listed game.
     """
     data = Dataset(spark, data_dir)
-    warehouse, league_seasons = _new_warehouse(data), league_seasons_in(data.payloads)
-    GamesLoad(data.payloads, warehouse, league_seasons).write()
-    return GamesLoad(data.payloads, warehouse, league_seasons).run().account()
+    warehouse = _new_warehouse(data)
+    Run.start(data.payloads, warehouse, "games").write()
+    return ingest(data.payloads, warehouse, "games").game_report()
 
 
 def csv_artifact_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,97 +1,133 @@
-"""Running the loads in their fixed order."""
+"""A run of the loads: decide, write, and only then mark."""
 
+import logging
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property
+from typing import Self
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from courtledger.functions.arithmetic import total
-from courtledger.operators.rows import stacked
-from courtledger.plans.ingest import artifacts
-from courtledger.plans.ingest.games import GamesLoad
-from courtledger.plans.ingest.load import FAILED, SKIPPED, Load, rows_of
-from courtledger.plans.ingest.seasons import SeasonLoad
+from courtledger.functions.arithmetic import total_if
+from courtledger.plans.ingest.artifacts import BOX_SCORES, DOMAINS, EVENTS, STAGES
+from courtledger.plans.ingest.decisions import FAILED, LOADED, NOT_RUN, SKIPPED, decide
+from courtledger.plans.ingest.publishing import publish_pulls
 from courtledger.plans.ingest.warehouse import Warehouse
+from courtledger.plans.manifest.files import MARK
 from courtledger.plans.payloads.pulls import LEAGUE_SEASON, in_season
-from courtledger.session import checkpoint
-
-# The domains in running order, each with its loads.
-DOMAINS = {
-    "schedule": [partial(SeasonLoad, artifacts.SCHEDULE)],
-    "games": [GamesLoad],
-    "teams": [partial(SeasonLoad, artifacts.TEAMS)],
-    "players": [
-        partial(SeasonLoad, artifacts.PLAYERS),
-        partial(SeasonLoad, artifacts.PLAYER_TRACKING),
-    ],
-    "lineups": [partial(SeasonLoad, artifacts.LINEUPS)],
-}
+from courtledger.session import concurrently
+
+LOG = logging.getLogger(__name__)
+
 ALL_DOMAINS = "all"
+JOBS = (*DOMAINS, ALL_DOMAINS)
+SUCCESS, ERROR = "success", "error"
+
+
+def _is_game() -> Column:
+    return F.coalesce(F.col("artifact").isin(BOX_SCORES.name, EVENTS.name), F.lit(False))
+
+
+def _has_failed_stage() -> Column:
+    """Aggregate: whether any pull failed other than a game's, which never stops the rest."""
+    return F.bool_or((F.col("outcome") == FAILED) & ~_is_game())
 
 
 @dataclass(frozen=True)
 class Run:
-    """A finished run of one domain or all."""
+    """One pass over all league seasons, with the decided ``pulls`` of one domain or all."""
 
-    run_id: str
+    warehouse: Warehouse
     job: str
-    league_seasons: DataFrame
-    loads: Sequence[Load]
+    run_id: str
+    pulls: DataFrame
+
+    @classmethod
+    def start(
+        cls,
+        payloads: DataFrame,
+        warehouse: Warehouse,
+        job: str = ALL_DOMAINS,
+        season: str | None = None,
+        run_id: str | None = None,
+    ) -> Self:
+        """Decide against the manifest as it is now what to load. Nothing is published yet."""
+        if job not in JOBS:
+            raise ValueError(f"Unknown job {job!r}; choose from {JOBS}.")
+        stages = [stage for stage in STAGES if job in (stage.domain, ALL_DOMAINS)]
+        pulls = decide(in_season(payloads, season), warehouse.manifest.read(), stages)
+        return cls(warehouse, job, run_id or uuid.uuid4().hex, pulls)
+
+    def write(self) -> None:
+        """Publish the new rows. A run that stops after this can simply be started again."""
+        publish_pulls(self.pulls, self.warehouse)
+
+    def settle(self) -> None:
+        """Mark what was loaded, quarantine what failed, and record the run."""
+        now = F.date_trunc("second", F.current_timestamp())
+        loaded, failed = (self.pulls.where(F.col("outcome") == each) for each in (LOADED, FAILED))
+        marks = loaded.select(*MARK).distinct().withColumn("completed_at", now)
+        failures = failed.select(*LEAGUE_SEASON, "domain", "mark_key", "reason").distinct()
+        concurrently(
+            self.warehouse.spark,
+            lambda: self.warehouse.manifest.replace(marks),
+            lambda: self.warehouse.quarantine.replace(failures, clearing=loaded),
+            lambda: self.warehouse.runs.replace(self.outcomes().withColumn("finished_at", now)),
+            self._log_tally,
+        )
 
-    def report(self) -> DataFrame:
-        """Per league season and domain: ``step``, ``outcome`` and ``rows_written``.
+    @cached_property
+    def tally(self) -> Sequence[Row]:
+        """``n_pulls`` and ``n_rows`` per ``domain``, ``artifact``, ``outcome`` and ``reason``."""
+        groups = self.pulls.groupBy("domain", "artifact", "outcome", "reason")
+        return groups.agg(F.count("*").alias("n_pulls"), F.sum("n_rows").alias("n_rows")).collect()
 
-        The outcome is ``not_run`` after a failed domain, ``failed``, ``skipped`` if everything
+    def outcomes(self) -> DataFrame:
+        """One ``success`` or ``error`` per league season, with the rows that it wrote."""
+        run = [F.lit(self.run_id).alias("run_id"), F.lit(self.job).alias("job")]
+        return self.pulls.groupBy(*run, *LEAGUE_SEASON).agg(
+            F.when(_has_failed_stage(), ERROR).otherwise(SUCCESS).alias("outcome"),
+            F.sum("n_rows").alias("rows_written"),
+        )
+
+    def domain_report(self) -> DataFrame:
+        """Per league season and domain: its ``step``, ``outcome`` and ``rows_written``.
+
+        The outcome is ``failed``, ``not_run`` after a failed domain, ``skipped`` if everything
         was marked already, or ``success``.
         """
-        domains = F.lit(list(dict.fromkeys(load.domain for load in self.loads)))
-        facts = [self.league_seasons.withColumn("domain", F.explode(domains))]
-        for load in self.loads:
-            rows = sum(rows_of(artifact) for artifact in load.artifacts)
-            tried = load.items.where(F.col("outcome") != SKIPPED)
-            facts.append(tried.select(*LEAGUE_SEASON, "domain", rows.alias("n_rows")))
-            failed = {"domain": F.lit(load.domain), "failed": F.lit(True)}
-            facts.append(load.failed_seasons().withColumns(failed))
-        steps = (
-            stacked(facts)
-            .groupBy(*LEAGUE_SEASON, "domain")
-            .agg(
-                F.bool_or("failed").alias("failed"),
-                F.count("n_rows").alias("tried"),
-                total("n_rows").alias("rows_written"),
-            )
-            .withColumn("step", F.array_position(domains, F.col("domain")).cast("int"))
-        )
-        in_order = Window.partitionBy(*LEAGUE_SEASON).orderBy("step")
-        stopped = F.bool_or("failed").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        was_tried = F.col("outcome").isin(LOADED, FAILED)
         outcome = (
-            F.when(stopped, "not_run")
-            .when(F.col("failed"), FAILED)
-            .when(F.col("tried") == 0, SKIPPED)
-            .otherwise("success")
+            F.when(_has_failed_stage(), FAILED)
+            .when(F.bool_or(F.col("outcome") == NOT_RUN), NOT_RUN)
+            .when(F.bool_or(was_tried), SUCCESS)
+            .otherwise(SKIPPED)
         )
-        return steps.select(
-            *LEAGUE_SEASON, "domain", "step", outcome.alias("outcome"), "rows_written"
+        return self.pulls.groupBy(*LEAGUE_SEASON, "domain").agg(
+            F.array_position(F.lit(list(DOMAINS)), F.col("domain")).cast("int").alias("step"),
+            outcome.alias("outcome"),
+            F.sum("n_rows").alias("rows_written"),
         )
 
-    def history_rows(self) -> DataFrame:
-        """One ``success`` or ``error`` per league season, for the warehouse's run history."""
-        outcome = F.when(F.bool_or(F.col("outcome") == FAILED), "error").otherwise("success")
-        run = [F.lit(self.run_id).alias("run_id"), F.lit(self.job).alias("job")]
+    def game_report(self) -> DataFrame:
+        """Every listed game with its outcome, the reason if it failed, and the rows it added."""
+        artifact = F.col("artifact")
         return (
-            self.report()
-            .groupBy(*run, *LEAGUE_SEASON)
-            .agg(outcome.alias("outcome"), F.sum("rows_written").alias("rows_written"))
-            .withColumn("finished_at", F.current_timestamp())
+            self.pulls.where(_is_game())
+            .groupBy(*LEAGUE_SEASON, F.col("mark_key").alias("game_id"), "outcome", "reason")
+            .agg(
+                total_if(artifact == BOX_SCORES.name, "n_rows").alias("box_rows"),
+                total_if(artifact == EVENTS.name, "n_rows").alias("event_rows"),
+            )
         )
 
-
-def league_seasons_in(payloads: DataFrame) -> DataFrame:
-    """The league seasons for which anything has landed."""
-    return payloads.select(*LEAGUE_SEASON).distinct()
+    def _log_tally(self) -> None:
+        for group in self.tally:
+            facts = (f"{name}={fact}" for name, fact in group.asDict().items() if fact is not None)
+            level = logging.WARNING if group.outcome == FAILED else logging.INFO
+            LOG.log(level, "job.complete %s", " ".join(facts))
 
 
 def ingest(
@@ -101,22 +137,8 @@ def ingest(
     season: str | None = None,
     run_id: str | None = None,
 ) -> Run:
-    """Load one domain or all, for one season or all, and record the run.
-
-    Each load handles all league seasons at once. A league season that fails one load takes no
-    part in the later ones. Running again does only the work that is still unmarked.
-    """
-    if job != ALL_DOMAINS and job not in DOMAINS:
-        raise ValueError(f"Unknown job {job!r}; choose from {[*DOMAINS, ALL_DOMAINS]}.")
-    payloads = in_season(payloads, season)
-    everyone = running = checkpoint(league_seasons_in(payloads))
-    loads: list[Load] = []
-    for domain in DOMAINS if job == ALL_DOMAINS else [job]:
-        for new_load in DOMAINS[domain]:
-            if loads:
-                running = running.join(loads[-1].failed_seasons(), LEAGUE_SEASON, "left_anti")
-                running = checkpoint(running)
-            loads.append(new_load(payloads, warehouse, running).run())
-    run = Run(run_id or uuid.uuid4().hex, job, everyone, loads)
-    warehouse.runs.replace(run.history_rows())
+    """Load one domain or all, for one season or all. Running again does only unmarked work."""
+    run = Run.start(payloads, warehouse, job, season, run_id)
+    run.write()
+    run.settle()
     return run

@@ -1,22 +1,25 @@
 """The folder that the loads write to."""
 
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtledger.functions.text import padded_game_id
-from courtledger.plans.ingest.artifacts import BOX_SCORES, SCHEDULE, Artifact, SeasonArtifact
+from courtledger.plans.ingest.artifacts import (
+    ARTIFACTS,
+    BOX_SCORES,
+    SCHEDULE,
+    SOURCE_GAME,
+    SOURCE_SEASON,
+    Artifact,
+)
 from courtledger.plans.manifest.files import MARK, MARK_SCHEMA, current_marks
+from courtledger.sources import schemas
+from courtledger.sources.csv_artifacts import CsvArtifacts
 from courtledger.sources.dataset import Dataset
 from courtledger.sources.table import Table
 
-# Every published row names the pull it came from. Its cells may name another season or game,
-# so only these columns let a repeated load replace exactly what the earlier one wrote.
-SOURCE_SEASON = "source_season"
-SOURCE_GAME = "source_game_id"
-
 _QUARANTINE = "league_id bigint, season string, domain string, mark_key string, reason string"
 _RUNS = """
     run_id string, job string, league_id bigint, season string, outcome string,
@@ -28,46 +31,66 @@ class Warehouse:
     """The published tables with their manifest, quarantine and run history.
 
     With ``adopting``, the warehouse starts from the schedule, box scores, events and progress
-    files of that dataset. They are neither copied nor changed.
+    files of that dataset. They are never changed, and not copied until :meth:`compact`.
     """
 
     spark: SparkSession
     path: str
     adopting: Dataset | None = None
 
-    @cached_property
+    @property
     def manifest(self) -> Table:
         """One mark per loaded pull or game."""
-        initial = current_marks(self.adopting.checkpoint_files) if self.adopting else MARK_SCHEMA
-        return Table(self.spark, f"{self.path}/manifest", initial, key=MARK)
+        initial = (lambda: current_marks(self.adopting.checkpoint_files)) if self.adopting else None
+        return self._table("manifest", MARK_SCHEMA, MARK, initial=initial)
 
-    @cached_property
+    @property
     def quarantine(self) -> Table:
         """The pulls and games whose last load failed, and why."""
-        return Table(self.spark, f"{self.path}/quarantine", _QUARANTINE, key=[*MARK, "season"])
+        return self._table("quarantine", _QUARANTINE, [*MARK, "season"])
 
-    @cached_property
+    @property
     def runs(self) -> Table:
         """One success or error per run and league season."""
-        return Table(self.spark, f"{self.path}/runs", _RUNS, key=["run_id"])
+        return self._table("runs", _RUNS, ["run_id"])
+
+    @property
+    def metric_events(self) -> Table:
+        """What the runs have added to the monitoring counters."""
+        return self._table("metric_events", schemas.METRIC_EVENTS, ["worker"])
 
     def table(self, artifact: Artifact) -> Table:
         """The published table of an artifact, partitioned by season."""
-        if isinstance(artifact, SeasonArtifact):
-            key, initial = ["league_id", SOURCE_SEASON], self._initial_seasons(artifact)
-        else:
-            key, initial = [SOURCE_GAME], self._initial_games(artifact)
-        return Table(self.spark, f"{self.path}/{artifact.name}", initial, key, "season")
-
-    def _initial_seasons(self, artifact: SeasonArtifact) -> DataFrame | str:
-        if self.adopting and artifact == SCHEDULE:
+        source = f"league_id bigint, {SOURCE_SEASON} string"
+        if artifact.per_game:
+            source = f"{SOURCE_GAME} string"
+        is_adopted = self.adopting and (artifact.per_game or artifact == SCHEDULE)
+        return self._table(
+            artifact.name,
+            f"{artifact.columns}, {source}",
+            list(artifact.key),
+            initial=(lambda: self._adopted_rows(artifact)) if is_adopted else None,
+            partition_by="season",
+        )
+
+    def export(self, artifact: Artifact, exports: CsvArtifacts) -> str:
+        """Write a published table as the CSV artifact of its name; return that one's folder."""
+        rows = self.table(artifact).read().drop(SOURCE_GAME, SOURCE_SEASON)
+        return exports.write(rows, artifact.name)
+
+    def compact(self) -> None:
+        """Fold every table into one version, after which nothing adopted is read any more."""
+        published = map(self.table, ARTIFACTS.values())
+        for table in (*published, self.manifest, self.quarantine, self.runs, self.metric_events):
+            table.compact()
+
+    def _table(self, name: str, schema: str, key: list[str], **options) -> Table:
+        return Table(self.spark, f"{self.path}/{name}", schema, key, **options)
+
+    def _adopted_rows(self, artifact: Artifact) -> DataFrame:
+        if artifact == SCHEDULE:
             return self.adopting.team_games.withColumns(
                 {"game_date": F.col("game_date").cast("string"), SOURCE_SEASON: F.col("season")}
             )
-        return f"league_id bigint, {artifact.columns}, {SOURCE_SEASON} string"
-
-    def _initial_games(self, artifact: Artifact) -> DataFrame | str:
-        if not self.adopting:
-            return f"{artifact.columns}, {SOURCE_GAME} string"
         rows = self.adopting.box_scores if artifact == BOX_SCORES else self.adopting.play_by_play
         return rows.withColumns({"game_id": padded_game_id(), SOURCE_GAME: padded_game_id()})

@@ -12,15 +12,17 @@ from courtledger.functions import events as event
 from courtledger.functions.arithmetic import total_if
 from courtledger.functions.basketball import PLAYERS_ON_COURT, is_starter
 from courtledger.functions.lineup_ids import group_id_of
-from courtledger.plans.games.clutch import Clutch
-from courtledger.plans.games.events import (
-    EVENT,
-    distinct_events,
-    earlier_events,
-    events_so_far,
-    in_game_order,
-    margin_before,
+from courtledger.operators.running import (
+    BEFORE,
+    WHOLE_GROUP,
+    Running,
+    previous,
+    running_count,
+    running_max,
+    walk,
 )
+from courtledger.plans.games.clutch import Clutch
+from courtledger.plans.games.events import EVENT, game_events, hot_games, margin_before
 from courtledger.plans.lineups.units import full_units
 from courtledger.plans.teams.games import TEAM_GAME, TEAM_SEASON
 
@@ -31,9 +33,9 @@ def _is_substitution() -> Column:
     return event.is_type(event.SUBSTITUTION)
 
 
-def _segment() -> Column:
-    """The segment in force once an event has happened."""
-    return F.count_if(_is_substitution()).over(events_so_far()).alias("segment")
+def _segment() -> dict[str, Running]:
+    """The step that adds the ``segment`` in force once an event has happened."""
+    return {"segment": running_count(_is_substitution())}
 
 
 def _moves(play_by_play: DataFrame, box_scores: DataFrame) -> DataFrame:
@@ -45,14 +47,12 @@ def _moves(play_by_play: DataFrame, box_scores: DataFrame) -> DataFrame:
     starts = (
         box_scores.where(is_starter())
         .select(*TEAM_GAME, F.explode(F.array("player_id", F.lit(None))).alias("player_id"))
-        .distinct()
         .withColumns({"segment": F.lit(0), "enters": F.lit(True)})
     )
     leaving, entering = F.nullif("player1_id", "player2_id"), F.col("player2_id")
-    changes = play_by_play.where(_is_substitution())
+    named = ["eventmsgtype", event.team(), "player1_id", "player2_id"]
     substitutions = (
-        distinct_events(changes, event.team(), "player1_id", "player2_id")
-        .withColumn("segment", F.row_number().over(in_game_order()))
+        game_events(play_by_play, named, _segment(), where=_is_substitution())
         .select("*", F.posexplode(F.array(leaving, entering)).alias("role", "player_id"))
         .withColumn("enters", F.when(F.col("player_id").isNotNull(), F.col("role") == 1))
     )
@@ -61,31 +61,39 @@ def _moves(play_by_play: DataFrame, box_scores: DataFrame) -> DataFrame:
 
 def presence(play_by_play: DataFrame, box_scores: DataFrame) -> DataFrame:
     """One row per game, club, player and segment in which the player is on court."""
-    stay = Window.partitionBy(*TEAM_GAME, "player_id").orderBy("segment")
-    until = F.coalesce(F.lead("segment").over(stay) - 1, "last_segment")
-    return (
-        _moves(play_by_play, box_scores)
-        .withColumn("last_segment", F.max("segment").over(Window.partitionBy("game_id")))
-        .where(F.col("enters").isNotNull())
-        .withColumn("until", until)
-        .where("enters")
-        .withColumn("segment", F.explode(F.sequence("segment", "until")))
-        .select(*SEGMENT, "team_id", "player_id")
+    segment, hot = F.col("segment"), hot_games(play_by_play)
+    moves = walk(
+        _moves(play_by_play, box_scores),
+        ["game_id"],
+        ["segment", "team_id", "player_id"],
+        {"last_segment": running_max(segment, WHOLE_GROUP)},
+        hot=hot,
     )
+    stays = walk(
+        moves.where(F.col("enters").isNotNull()).withColumn("backwards", -segment),
+        [*TEAM_GAME, "player_id"],
+        ["backwards"],
+        {"next_move": previous(segment)},
+        hot=hot,
+    )
+    until = F.coalesce(F.col("next_move") - 1, "last_segment")
+    on_court = F.explode(F.sequence(segment, until)).alias("segment")
+    return stays.where("enters").select(*TEAM_GAME, "player_id", on_court)
 
 
 def segment_units(play_by_play: DataFrame, box_scores: DataFrame) -> DataFrame:
     """``group_id`` and ``n_players`` per game, segment and club that has a starter."""
+    members = F.collect_list("player_id").over(Window.partitionBy(*TEAM_GAME, "segment"))
     return (
         presence(play_by_play, box_scores)
-        .groupBy(*SEGMENT, "team_id")
-        .agg(
-            group_id_of(F.sort_array(F.collect_list("player_id"))),
-            F.count("player_id").cast("int").alias("n_players"),
-            F.bool_or(F.col("player_id").isNull()).alias("has_starter"),
+        .withColumn("members", members)
+        .where(F.col("player_id").isNull())
+        .select(
+            *SEGMENT,
+            "team_id",
+            group_id_of(F.sort_array("members")),
+            F.array_size("members").alias("n_players"),
         )
-        .where("has_starter")
-        .drop("has_starter")
     )
 
 
@@ -101,29 +109,29 @@ def units_at_events(
     units = segment_units(play_by_play, box_scores).join(listed, ["team_id", "group_id"], "left")
     in_lineups = F.coalesce(F.array_contains("listed_in", F.col("season")), F.lit(False))
     return (
-        distinct_events(play_by_play, "season", "eventmsgtype")
-        .select("*", _segment())
+        game_events(play_by_play, ["season", "eventmsgtype"], _segment())
         .join(units, SEGMENT)
         .select(*EVENT, "team_id", "group_id", "n_players", in_lineups.alias("in_lineups"))
     )
 
 
-def timed_events(play_by_play: DataFrame, *columns: Column | str) -> DataFrame:
+def timed_events(play_by_play: DataFrame, *columns: Column | str, **running: Running) -> DataFrame:
     """Events with the ``seconds`` since the one before, and the ``segment`` they were spent in.
 
     Events entered late lie earlier in game time than their numbers say; they take no time.
     """
-    reached = F.greatest(F.max("elapsed").over(earlier_events()), F.lit(0))
     scorer = event.team().alias("scorer")
-    events = distinct_events(
-        play_by_play, "eventmsgtype", scorer, event.points(), event.elapsed(), *columns
-    )
-    return events.withColumns(
-        {
-            "seconds": F.greatest(F.col("elapsed") - reached, F.lit(0)),
-            "segment": F.count_if(_is_substitution()).over(earlier_events()),
-        }
+    earlier = {
+        "reached": running_max(F.col("elapsed"), BEFORE),
+        "segment": running_count(_is_substitution(), BEFORE),
+    }
+    events = game_events(
+        play_by_play,
+        ["eventmsgtype", scorer, event.points(), event.elapsed(), *columns],
+        earlier | running,
     )
+    gained = F.col("elapsed") - F.greatest("reached", F.lit(0))
+    return events.withColumn("seconds", F.greatest(gained, F.lit(0)))
 
 
 def unit_totals(events: DataFrame, units: DataFrame, *by: str) -> DataFrame:
@@ -154,8 +162,7 @@ def _clutch_scoring(play_by_play: DataFrame, clutch: Clutch) -> DataFrame:
     scorer = event.team().alias("scorer")
     columns = ("period_no", "eventmsgtype", scorer, event.points(), event.clock(), event.margin())
     return (
-        distinct_events(play_by_play.where(needed), *columns)
-        .select("*", _segment(), margin_before())
+        game_events(play_by_play, columns, _segment() | margin_before(), where=needed)
         .where(clutch.applies() & F.col("scorer").isNotNull() & (F.col("points") > 0))
         .groupBy(*SEGMENT, "scorer")
         .agg(F.sum("points").alias("points"))

@@ -25,9 +25,9 @@ def unit_contexts(
     """Each unit's minutes and plus-minus of a season by location, by period and in the clutch."""
     period = F.col("period_no")
     quarter = F.when(period.between(1, event.QUARTERS), F.concat(F.lit("Q"), period))
+    columns = ("season", period, event.clock(), event.margin())
     events = (
-        timed_events(play_by_play, "season", period, event.clock(), event.margin())
-        .select("*", margin_before())
+        timed_events(play_by_play, *columns, **margin_before())
         .withColumn("Period", quarter.when(period > event.QUARTERS, "OT"))
         .withColumn("Clutch", F.when(Clutch().applies(), "Clutch").otherwise("Other"))
     )

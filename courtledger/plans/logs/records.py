@@ -7,8 +7,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtledger.functions.times import UTC_OFFSET, parse_utc, utc_date
-from courtledger.operators.running import with_running
+from courtledger.functions.times import WALL_CLOCK, leading_utc, utc_date
+from courtledger.operators.hot_groups import HotGroups
+from courtledger.operators.rows import with_costly_column
+from courtledger.operators.running import previous, walk
 from courtledger.session import checkpoint, concurrently
 from courtledger.sources.table import publish
 
@@ -20,41 +22,51 @@ NO_RUN = "-"
 LINE = ["log_id", "line_no"]
 LOG_ORDER = ["logged_at", *LINE]
 
-_RECORD_START = rf"\A[^ ]+ (?:{'|'.join(LEVELS)}) {RUN_PREFIX}[^ ]+ [^ ]+ "
-_LINES_PER_CHUNK = 100_000
+_RECORD_START = rf"\A{WALL_CLOCK} (?:{'|'.join(LEVELS)}) {RUN_PREFIX}[^ ]+ [^ ]+ "
 
 
 def _logged_at() -> Column:
     """A line's time if it is a record, else null."""
-    stamp = F.concat(F.substring_index("log_line", " ", 1), F.lit(UTC_OFFSET))
-    return F.when(F.col("log_line").rlike(_RECORD_START), parse_utc(stamp))
+    line = F.col("log_line")
+    return F.when(line.rlike(_RECORD_START), leading_utc(line))
 
 
-def parsed_records(lines: DataFrame) -> DataFrame:
-    """The lines that are records, split into their fields; ``run_id`` is null outside a run."""
+def _fields() -> Column:
+    return F.split("log_line", " ", 5)
+
+
+def _run(fields: Column) -> Column:
+    return F.substr(F.get(fields, 2), F.lit(len(RUN_PREFIX) + 1))
+
+
+def hot_runs(lines: DataFrame) -> HotGroups:
+    """The runs with too many lines for one task, found without checking any line."""
+    return HotGroups.among(lines.select(_run(_fields()).alias("run_id")), ["run_id"])
+
+
+def parsed_records(lines: DataFrame, containing: Sequence[str] = ()) -> DataFrame:
+    """The lines that are records, split into their fields; ``run_id`` is null outside a run.
+
+    With ``containing``, only the lines that hold one of these texts are parsed.
+    """
+    if containing:
+        lines = lines.where(reduce(operator.or_, map(F.col("log_line").contains, containing)))
+    records = with_costly_column(lines, "logged_at", _logged_at()).dropna(subset="logged_at")
     fields = F.col("fields")
-    run = F.substr(F.get(fields, 2), F.lit(len(RUN_PREFIX) + 1))
-    return (
-        lines.withColumn("logged_at", _logged_at())
-        .where(F.col("logged_at").isNotNull())
-        .withColumn("fields", F.split("log_line", " ", 5))
-        .select(
-            *LINE,
-            "league_id",
-            "logged_at",
-            F.get(fields, 1).alias("level"),
-            F.nullif(run, F.lit(NO_RUN)).alias("run_id"),
-            F.get(fields, 3).alias("logger"),
-            F.get(fields, 4).alias("message"),
-        )
+    return with_costly_column(records, "fields", _fields()).select(
+        *LINE,
+        "league_id",
+        "logged_at",
+        F.get(fields, 1).alias("level"),
+        F.when(F.get(fields, 2) != RUN_PREFIX + NO_RUN, _run(fields)).alias("run_id"),
+        F.get(fields, 3).alias("logger"),
+        F.get(fields, 4).alias("message"),
     )
 
 
 def log_records(lines: DataFrame, containing: Sequence[str] = ()) -> DataFrame:
-    """Every record once; with ``containing``, only those whose line holds one of these texts."""
-    if containing:
-        lines = lines.where(reduce(operator.or_, map(F.col("log_line").contains, containing)))
-    return parsed_records(lines).distinct()
+    """Each of the :func:`parsed_records` once."""
+    return parsed_records(lines, containing).distinct()
 
 
 def is_problem() -> Column:
@@ -69,12 +81,11 @@ def continuation_lines(lines: DataFrame) -> DataFrame:
     """
     text = F.when(_logged_at().isNull(), F.col("log_line"))
     is_record = F.col("log_line").isNull()
-    followed = with_running(
-        lines.select(*LINE, text.alias("log_line")).distinct(),
-        by=["log_id"],
-        order=["line_no"],
-        chunk=F.floor(F.col("line_no") / _LINES_PER_CHUNK),
-        previous={"record_line_no": F.when(is_record, F.col("line_no"))},
+    followed = walk(
+        lines.select(*LINE, text.alias("log_line")),
+        ["log_id"],
+        ["line_no"],
+        {"record_line_no": previous(F.when(is_record, F.col("line_no")))},
     )
     return followed.where(~is_record)
 

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtledger.functions.text import captured, matches
-from courtledger.functions.times import MINUTE, floor_time, seconds_between
-from courtledger.operators.running import with_running
-from courtledger.plans.logs.records import LINE, LOG_ORDER, is_problem, log_records, parsed_records
+from courtledger.functions.times import seconds_between
+from courtledger.operators.hot_groups import HotGroups
+from courtledger.operators.running import Running, previous, running_count, walk
+from courtledger.plans.logs.records import LINE, LOG_ORDER, hot_runs, is_problem, parsed_records
 
 # The lines that a trace shows: requests, warnings and errors.
 TRACED_TEXTS = ("GET ", "status=", "WARNING", "ERROR")
@@ -25,26 +26,20 @@ COUNTED_TAGS = {
 STALL_SECONDS = 60
 
 
-def _walk_runs(records: DataFrame, **running) -> DataFrame:
+def _walk_runs(records: DataFrame, hot: HotGroups, **running: Running) -> DataFrame:
     """Each run's records in order, with ``gap_seconds`` since the one before."""
-    walked = with_running(
-        records.where(F.col("run_id").isNotNull()),
-        by=["run_id"],
-        order=LOG_ORDER,
-        chunk=floor_time(F.col("logged_at"), MINUTE),
-        previous={"previous_at": F.col("logged_at")},
-        **running,
-    )
+    step = {"previous_at": previous(F.col("logged_at")), **running}
+    walked = walk(records.dropna(subset="run_id"), ["run_id"], LOG_ORDER, step, hot=hot)
     return walked.withColumn("gap_seconds", seconds_between("previous_at", "logged_at"))
 
 
 def traces(lines: DataFrame, run_id: str | None = None) -> DataFrame:
     """The requests, warnings and errors of one run or of all, numbered in order."""
-    records = log_records(lines, containing=TRACED_TEXTS)
+    records = parsed_records(lines, containing=TRACED_TEXTS)
     if run_id is not None:
         records = records.where(F.col("run_id") == run_id)
-    totals = {"seq": F.lit(1), "problems_so_far": is_problem().cast("int")}
-    return _walk_runs(records, totals=totals).select(
+    counts = {"seq": running_count(), "problems_so_far": running_count(is_problem())}
+    return _walk_runs(records, hot_runs(lines), **counts).select(
         "run_id", "seq", *LINE, "logged_at", "level", "message", "gap_seconds", "problems_so_far"
     )
 
@@ -66,7 +61,7 @@ def summaries(lines: DataFrame, stall_seconds: int = STALL_SECONDS) -> DataFrame
         .otherwise("unfinished")
     )
     return (
-        _walk_runs(tagged.distinct())
+        _walk_runs(tagged, hot_runs(lines))
         .groupBy("run_id")
         .agg(
             captured(start, START_MESSAGE, 1).alias("subcommand"),

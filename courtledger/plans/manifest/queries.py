@@ -1,5 +1,7 @@
 """Manifest jobs and reports on a folder of input tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +22,9 @@ def manifest_import(spark: SparkSession, data_dir: str) -> DataFrame:
 def manifest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each league's manifest after merging in the completions that its logs record."""
     data, folder = Dataset(spark, data_dir), scratch_folder(spark, "manifest")
-    stored = files.current_marks(data.checkpoint_files)
+    stored = partial(files.current_marks, data.checkpoint_files)
     merged = maintenance.merge_marks(
-        Table(spark, f"{folder}/manifest", stored, key=files.MARK),
+        Table(spark, f"{folder}/manifest", key=files.MARK, initial=stored),
         maintenance.logged_marks(data.run_logs),
         quarantine=Table(spark, f"{folder}/rejected_marks"),
     )

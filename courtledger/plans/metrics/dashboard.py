@@ -6,16 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtledger.functions.arithmetic import is_finite, total_if
-from courtledger.functions.times import (
-    DAY,
-    HOUR,
-    MINUTE,
-    add_seconds,
-    ceil_time,
-    floor_time,
-    seconds_between,
-)
-from courtledger.operators.running import with_running
+from courtledger.functions.times import DAY, HOUR, MINUTE, add_seconds, ceil_time, seconds_between
+from courtledger.operators.running import previous, walk
 from courtledger.plans.metrics import registry
 
 SERIES = ["worker", "metric", "endpoint", "reason", "job", "artifact", "outcome"]
@@ -34,13 +26,8 @@ def rises(samples: DataFrame, metrics: Sequence[str] | None = None) -> DataFrame
     if metrics is not None:
         samples = samples.where(F.col("metric").isin(*metrics))
     reading, before = F.col("reading"), F.col("reading_before")
-    followed = with_running(
-        samples.where(is_finite("reading")).select(*SERIES, "scraped_at", "reading").distinct(),
-        by=SERIES,
-        order=["scraped_at"],
-        chunk=floor_time(F.col("scraped_at"), HOUR),
-        previous={"reading_before": reading},
-    )
+    readable = samples.where(is_finite("reading"))
+    followed = walk(readable, SERIES, ["scraped_at"], {"reading_before": previous(reading)})
     rise = F.when(reading < before, reading).otherwise(F.zeroifnull(reading - before))
     return followed.withColumn("rise", rise).drop("reading_before")
 

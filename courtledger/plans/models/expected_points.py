@@ -32,7 +32,7 @@ def possessions(play_by_play: DataFrame) -> DataFrame:
         .groupBy(*POSSESSION, "team_id")
         .agg(
             F.min_by("season", "eventnum").alias("season"),
-            F.zeroifnull(F.max("after.eventmsgtype")).alias("start_type"),
+            F.zeroifnull(F.max("after_type")).alias("start_type"),
             F.sum("points").alias("points"),
         )
     )

@@ -85,7 +85,7 @@ def award_candidates(
     """
     rated = checkpoint(
         _per_36(
-            played_lines(box_scores, *FEATURES)
+            played_lines(box_scores, *FEATURES, by=TEAM_GAME)
             .join(team_lines(team_games, "league_id", "game_date", "wl"), TEAM_GAME)
             .groupBy(*LEAGUE_SEASON, "player_id")
             .agg(

@@ -67,11 +67,10 @@ def shot_quality_model(
     spark: SparkSession, data_dir: str, test_season: str = CURRENT_SEASON
 ) -> DataFrame:
     """The chance of every shot of the test season, learned from the other seasons."""
-    shots = shot_quality.shots(Dataset(spark, data_dir).play_by_play)
-    is_test = F.col("season") == test_season
-    model = shot_quality.fit(shots.where(~is_test))
+    events, is_test = Dataset(spark, data_dir).play_by_play, F.col("season") == test_season
+    model = shot_quality.fit(shot_quality.shots(events.where(~is_test)))
     model.save(spark, scratch_folder(spark, "shot-quality"))
-    return shot_quality.predict(shots.where(is_test), model).drop("season")
+    return shot_quality.predict(shot_quality.shots(events.where(is_test)), model).drop("season")
 
 
 def win_probability_model(

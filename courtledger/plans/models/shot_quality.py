@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from courtledger.functions import events as event
 from courtledger.operators.linear_models import LinearModel, fit_logistic
 from courtledger.operators.rows import stacked
-from courtledger.plans.games.events import EVENT, distinct_events
+from courtledger.plans.games.events import EVENT, game_events
 from courtledger.sources.literals import literal_rows
 
 # Values of eventmsgactiontype; everything else is treated like a jump shot.
@@ -28,8 +28,7 @@ _SITUATION = ["shot_value", "distance", "eventmsgactiontype", "at_buzzer"]
 
 def shots(play_by_play: DataFrame) -> DataFrame:
     """Every field goal attempt with its situation and whether it was ``made``."""
-    return distinct_events(
-        play_by_play.where(event.is_type(*event.SHOTS)),
+    columns = [
         "season",
         F.col("player1_id").alias("player_id"),
         event.shot_value(),
@@ -37,7 +36,8 @@ def shots(play_by_play: DataFrame) -> DataFrame:
         "eventmsgactiontype",
         (event.clock() <= BUZZER_SECONDS).alias("at_buzzer"),
         event.is_type(event.MADE_SHOT).alias("made"),
-    )
+    ]
+    return game_events(play_by_play, columns, where=event.is_type(*event.SHOTS))
 
 
 def _features() -> dict[str, Column]:

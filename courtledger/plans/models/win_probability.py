@@ -13,7 +13,7 @@ from courtledger.functions import events as event
 from courtledger.functions.basketball import location, lost, won
 from courtledger.operators.linear_models import LinearModel, fit_logistic
 from courtledger.operators.rows import stacked
-from courtledger.plans.games.events import EVENT, distinct_events, margin_before
+from courtledger.plans.games.events import EVENT, game_events, margin_before
 from courtledger.plans.teams.games import team_lines
 from courtledger.sources.literals import literal_rows
 
@@ -39,9 +39,9 @@ def moments(play_by_play: DataFrame, team_games: DataFrame) -> DataFrame:
     period = F.col("period_no")
     quarters_to_come = event.QUARTERS - F.least(period, F.lit(event.QUARTERS))
     seconds_left = (F.col("clock") + quarters_to_come * event.QUARTER_SECONDS).alias("seconds_left")
+    columns = ["season", period, event.clock(), event.margin()]
     return (
-        distinct_events(play_by_play, "season", period, event.clock(), event.margin())
-        .select("*", margin_before())
+        game_events(play_by_play, columns, margin_before())
         .where(F.col("clock").isNotNull() & (period >= 1))
         .join(results, "game_id")
         .select(*EVENT, "season", "margin_before", seconds_left, won().alias("home_won"))

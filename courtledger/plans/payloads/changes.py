@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtledger.functions.times import HOUR, floor_time
 from courtledger.operators.cells import declared_columns, primary_rows
 from courtledger.operators.envelope import primary_set, usable
+from courtledger.operators.hot_groups import HotGroups
 from courtledger.operators.rows import first_row
-from courtledger.operators.running import with_running
+from courtledger.operators.running import previous, walk
 from courtledger.plans.payloads.pulls import ARRIVAL, BOX_SCORE, PLAYER_TRACKING, PULL, answers
 from courtledger.session import checkpoint
 
@@ -78,13 +78,13 @@ def _player_lines(responses: DataFrame) -> DataFrame:
 
 def box_score_corrections(payloads: DataFrame) -> DataFrame:
     """The players that each usable box score added, removed or changed against the one before."""
-    versions = checkpoint(_player_lines(answers(payloads.where(F.col("endpoint") == BOX_SCORE))))
-    steps = with_running(
-        versions,
-        by=PULL,
-        order=ARRIVAL,
-        chunk=floor_time(F.col("received_at"), HOUR),
-        previous={"previous_payload_id": F.col("payload_id"), "previous_lines": F.col("lines")},
+    box_scores = payloads.where(F.col("endpoint") == BOX_SCORE)
+    steps = walk(
+        _player_lines(answers(box_scores)),
+        PULL,
+        ARRIVAL,
+        {f"previous_{name}": previous(F.col(name)) for name in ("payload_id", "lines")},
+        hot=HotGroups.among(box_scores, PULL),
     )
     everyone = F.array_union(F.map_keys("previous_lines"), F.map_keys("lines"))
     sides = {

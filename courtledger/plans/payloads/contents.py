@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtledger.functions.json_values import integer_digits, member, scalar_type, string_value
+from courtledger.functions.json_values import (
+    BOOLEANS,
+    entries,
+    integer_digits,
+    member,
+    string_value,
+)
 from courtledger.functions.text import snake_case
 from courtledger.operators.envelope import usable, with_body_document
 from courtledger.plans.payloads.pulls import PULL, answers, newest
@@ -48,12 +54,20 @@ def catalog(payloads: DataFrame) -> DataFrame:
 
 def cells(payloads: DataFrame) -> DataFrame:
     """One row per cell of each pull's current response, with its header and its JSON type."""
-    cell, cell_type = F.col("cell"), F.col("cell_type")
+    cell, text, literal = F.col("cell"), F.col("text"), F.col("literal")
+    is_boolean, is_null = literal.isin(*BOOLEANS), F.is_variant_null(cell)
+    cell_type = (
+        F.when(text.isNotNull(), "string")
+        .when(is_null, "null")
+        .when(is_boolean, "boolean")
+        .otherwise("number")
+    )
     return (
         _sets(newest(payloads, PULL))
-        .select("*", F.posexplode("rows").alias("row_pos", "cells"))
-        .select("*", F.posexplode("cells").alias("col_pos", "cell"))
-        .withColumn("cell_type", scalar_type(cell))
+        .select("*", F.posexplode("rows").alias("row_pos", "row"))
+        .select("*", F.posexplode(entries(F.col("row"))).alias("col_pos", "cell"))
+        .withColumn("text", string_value(cell))
+        .withColumn("literal", F.when(text.isNull() & ~is_null, F.to_json(cell)))
         .select(
             "payload_id",
             "set_pos",
@@ -61,9 +75,9 @@ def cells(payloads: DataFrame) -> DataFrame:
             "col_pos",
             "set_name",
             F.get("headers", "col_pos").alias("header"),
-            cell_type,
-            F.when(cell_type.isin("string", "boolean"), cell.cast("string")).alias("text_value"),
-            F.when(cell_type == "number", cell.try_cast("double")).alias("number_value"),
+            cell_type.alias("cell_type"),
+            F.when(is_boolean, literal).otherwise(text).alias("text_value"),
+            F.when(~is_boolean, literal.try_cast("double")).alias("number_value"),
         )
     )
 
@@ -75,7 +89,7 @@ def parameter_usage(payloads: DataFrame) -> DataFrame:
     text = F.coalesce(
         string_value(value),
         integer_digits(value),
-        F.when(scalar_type(value) == "boolean", value.cast("string")),
+        F.when(F.to_json(value).isin(*BOOLEANS), F.to_json(value)),
         F.when(F.is_variant_null(value), ""),
     )
     return (

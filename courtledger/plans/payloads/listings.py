@@ -1,9 +1,9 @@
 """The games that a league season's schedule response names."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtledger.functions.json_values import integer_digits, is_object, member, string_value
+from courtledger.functions.json_values import entries, integer_digits, member, string_value
 from courtledger.operators.envelope import sets_in_list, with_body_document
 from courtledger.operators.rows import with_costly_column
 from courtledger.plans.payloads.pulls import GAME_FINDER, LEAGUE_SEASON, current_responses
@@ -11,30 +11,39 @@ from courtledger.plans.payloads.pulls import GAME_FINDER, LEAGUE_SEASON, current
 GAME_ID_HEADER = "GAME_ID"
 
 
-def readable_listings(payloads: DataFrame) -> DataFrame:
-    """The current schedule responses that are JSON objects, with their ``document``."""
-    responses = with_body_document(current_responses(payloads, GAME_FINDER, subject=""))
-    return responses.where(is_object(F.col("document"))).select(*LEAGUE_SEASON, "document")
-
-
-def listed_games(payloads: DataFrame) -> DataFrame:
-    """Each league season's distinct game ids, numbered in the order of their first rows.
+def _with_ids(responses: DataFrame) -> DataFrame:
+    """Add ``game_ids``, the id in each row of the listing; null where a row has none.
 
     Listing is more lenient than loading: the ids come from the first set that has the header,
-    whatever else is wrong with the response, and rows without a readable id are passed over.
+    whatever else is wrong with the response.
     """
     sets = sets_in_list(member(F.col("document"), "resultSets"))
     with_ids = F.filter(sets, lambda entry: F.array_contains(entry["headers"], GAME_ID_HEADER))
-    listings = with_costly_column(readable_listings(payloads), "listing", F.get(with_ids, 0))
-    id_place = (F.array_position("listing.headers", GAME_ID_HEADER) - 1).cast("int")
-    cell = F.get("cells", "id_place")
+    place = (F.array_position("listing.headers", GAME_ID_HEADER) - 1).cast("int")
+    cells = F.transform("listing.rows", lambda row: F.get(entries(row), place))
+
+    def as_id(cell: Column) -> Column:
+        return F.coalesce(string_value(cell), integer_digits(cell))
+
+    listings = with_costly_column(with_body_document(responses), "listing", F.get(with_ids, 0))
+    return with_costly_column(listings, "game_ids", F.transform(cells, as_id))
+
+
+def games_in(responses: DataFrame) -> DataFrame:
+    """Each ``game_id`` once for every schedule response that names it, with its league season."""
+    game_id = F.explode(F.array_distinct(F.array_compact("game_ids"))).alias("game_id")
+    return _with_ids(responses).select(*LEAGUE_SEASON, game_id)
+
+
+def listed_games(payloads: DataFrame) -> DataFrame:
+    """The games of each league season's current schedule, numbered by their first rows."""
     first_seen = (
-        listings.select(*LEAGUE_SEASON, id_place.alias("id_place"), "listing.rows")
-        .select("*", F.posexplode("rows").alias("row_pos", "cells"))
-        .withColumn("game_id", F.coalesce(string_value(cell), integer_digits(cell)))
+        _with_ids(current_responses(payloads, GAME_FINDER, subject=""))
+        .select(*LEAGUE_SEASON, F.posexplode("game_ids").alias("row_pos", "game_id"))
         .where(F.col("game_id").isNotNull())
         .groupBy(*LEAGUE_SEASON, "game_id")
         .agg(F.min("row_pos").alias("first_row"))
     )
+    # The window holds the games of one response, which has fitted into one row already.
     game_pos = F.row_number().over(Window.partitionBy(*LEAGUE_SEASON).orderBy("first_row"))
     return first_seen.select(*LEAGUE_SEASON, "game_id", game_pos.alias("game_pos"), "first_row")

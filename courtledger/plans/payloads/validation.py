@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtledger.functions.json_values import is_nested
+from courtledger.functions.json_values import entries, has_nested_entry, is_nested, list_length
 from courtledger.operators.envelope import first_index, validated, with_sets
 from courtledger.plans.payloads.pulls import answers
 from courtledger.sources.table import Table
@@ -44,10 +44,11 @@ def row_violations(payloads: DataFrame) -> DataFrame:
         F.array_size("result_set.headers").alias("expected_width"),
         "result_set.rows",
     )
-    measured = rows.select("*", F.posexplode("rows").alias("row_pos", "cells")).withColumns(
+    row = F.col("row")
+    measured = rows.select("*", F.posexplode("rows").alias("row_pos", "row")).withColumns(
         {
-            "actual_width": F.array_size("cells"),
-            "first_nested_pos": first_index(F.col("cells"), is_nested),
+            "actual_width": list_length(row),
+            "first_nested_pos": F.when(has_nested_entry(row), first_index(entries(row), is_nested)),
         }
     )
     actual, expected = F.col("actual_width"), F.col("expected_width")

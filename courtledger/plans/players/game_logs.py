@@ -1,30 +1,38 @@
 """Players' games in date order. A player's clubs of one season are taken together."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtledger.functions.arithmetic import per_row
 from courtledger.functions.basketball import percentage
-from courtledger.operators.rows import top_rows
-from courtledger.operators.running import with_running
-from courtledger.plans.players.lines import PLAYER_SEASON, ROSTER_SPOT, played_lines, roster
+from courtledger.operators.hot_groups import HotGroups
+from courtledger.operators.running import WHOLE_GROUP, Running, running_count, running_total, walk
+from courtledger.plans.players.lines import PLAYER_SEASON, ROSTER_SPOT, played_rows, roster
 from courtledger.plans.teams.games import GAME_ORDER, TEAM_GAME, team_lines
 
 
+def _in_date_order(
+    box_scores: DataFrame, stats: Sequence[str], schedule: DataFrame, **running: Running
+) -> DataFrame:
+    """Each played line that the schedule has once, with ``game_no`` and other running values."""
+    return walk(
+        played_rows(box_scores, *stats, "fgm", "fga").join(schedule, TEAM_GAME),
+        ["player_id", "season"],
+        GAME_ORDER,
+        {"game_no": running_count(), **running},
+        hot=HotGroups.among(box_scores, PLAYER_SEASON),
+    )
+
+
 def game_log(
     box_scores: DataFrame, team_games: DataFrame, teams: DataFrame, players: DataFrame
 ) -> DataFrame:
     """Every scheduled game that a player played, numbered within the season, with its context."""
     stats, context = ("pts", "reb", "ast", "plus_minus"), ("game_date", "matchup", "wl")
     identity = ("player_name", "player_position")
-    lines = played_lines(box_scores, *stats, "fgm", "fga")
-    numbered = with_running(
-        lines.join(team_lines(team_games, *context), TEAM_GAME),
-        by=PLAYER_SEASON,
-        order=GAME_ORDER,
-        chunk=F.col("game_date"),
-        totals={"game_no": F.lit(1)},
-    )
+    numbered = _in_date_order(box_scores, stats, team_lines(team_games, *context))
     return (
         numbered.join(teams.select("team_id", "team_abbreviation"), "team_id", "left")
         .join(roster(players, *identity), ROSTER_SPOT, "left")
@@ -47,12 +55,15 @@ def game_log(
 def recent_form(box_scores: DataFrame, team_games: DataFrame, last_n: int = 5) -> DataFrame:
     """Each player's averages over their last games of a season, beside the season's scoring."""
     stats = ("pts", "reb", "ast")
-    lines = played_lines(box_scores, *stats, "fgm", "fga").join(
-        team_lines(team_games, "game_date"), TEAM_GAME
+    lines = _in_date_order(
+        box_scores,
+        stats,
+        team_lines(team_games, "game_date"),
+        season_games=running_count(span=WHOLE_GROUP),
+        season_total=running_total(F.col("pts"), WHOLE_GROUP),
     )
-    whole_season = lines.groupBy(*PLAYER_SEASON).agg(per_row("pts").alias("season_pts"))
     return (
-        top_rows(lines, PLAYER_SEASON, [F.desc(name) for name in GAME_ORDER], last_n)
+        lines.where(F.col("game_no") > F.col("season_games") - last_n)
         .groupBy(*PLAYER_SEASON)
         .agg(
             F.count("*").alias("gp"),
@@ -60,6 +71,6 @@ def recent_form(box_scores: DataFrame, team_games: DataFrame, last_n: int = 5) -
             F.max("game_date").alias("last_date"),
             *map(per_row, stats),
             percentage("fg_pct"),
+            F.max(F.col("season_total") / F.col("season_games")).alias("season_pts"),
         )
-        .join(whole_season, PLAYER_SEASON)
     )

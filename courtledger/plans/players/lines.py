@@ -1,20 +1,58 @@
 """A player's line in a game's box score."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtledger.functions.arithmetic import total
-from courtledger.functions.basketball import clock_seconds
+from courtledger.functions.basketball import PLAYERS_ON_COURT, clock_seconds
+from courtledger.operators.hot_groups import HotGroups
+from courtledger.operators.running import WHOLE_GROUP, running_total, walk
+from courtledger.plans.teams.games import TEAM_GAME
 
+PLAYER_GAME = ["game_id", "player_id"]
 PLAYER_SEASON = ["season", "player_id"]
 ROSTER_SPOT = ["season", "player_id", "team_id"]
 
 
-def played_lines(box_scores: DataFrame, *columns: Column | str) -> DataFrame:
-    """Each line with readable minutes once, with its ``seconds`` and the given columns."""
+def played_rows(box_scores: DataFrame, *columns: Column | str) -> DataFrame:
+    """The rows with readable minutes, copies included, with ``seconds`` and the given columns."""
     seconds = clock_seconds("min_played").alias("seconds")
-    lines = box_scores.select("game_id", *ROSTER_SPOT, seconds, *columns)
-    return lines.where(F.col("seconds").isNotNull()).distinct()
+    rows = box_scores.select("game_id", *ROSTER_SPOT, seconds, *columns)
+    return rows.where(F.col("seconds").isNotNull())
+
+
+def played_lines(
+    box_scores: DataFrame, *columns: Column | str, by: Sequence[str] = ("player_id",)
+) -> DataFrame:
+    """Each of the :func:`played_rows` once, partitioned for a following step on ``by``."""
+    order = [name for name in PLAYER_GAME if name not in by]
+    return walk(played_rows(box_scores, *columns), by, order, hot=HotGroups.among(box_scores, by))
+
+
+def lines_in_context(
+    box_scores: DataFrame,
+    stats: Sequence[str],
+    team_sums: Mapping[str, Column],
+    game_sums: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Played lines, with null stats as 0, beside sums over their club's and their game's lines.
+
+    ``floor_share`` is the part of the club's game for which the player was on court.
+    """
+    hot = HotGroups.among(box_scores, ["game_id"])
+
+    def with_sums(lines: DataFrame, by: Sequence[str], sums: Mapping[str, Column]) -> DataFrame:
+        step = {name: running_total(value, WHOLE_GROUP) for name, value in sums.items()}
+        return walk(lines, by, ["player_id"], step, hot=hot)
+
+    lines = played_rows(box_scores.fillna(0, list(stats)), *stats)
+    if game_sums:
+        lines = with_sums(lines, ["game_id"], game_sums)
+    lines = with_sums(lines, TEAM_GAME, {**team_sums, "team_seconds": F.col("seconds")})
+    floor_share = F.try_divide(PLAYERS_ON_COURT * F.col("seconds"), "team_seconds")
+    return lines.withColumn("floor_share", floor_share)
 
 
 def minutes() -> Column:

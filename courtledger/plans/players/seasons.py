@@ -2,20 +2,26 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtledger.functions.arithmetic import per_row, total
 from courtledger.functions.basketball import (
     PERCENTAGES,
-    PLAYERS_ON_COURT,
     percentage,
     possessions_x100,
     record,
     season_type,
 )
 from courtledger.operators.ranking import with_ranks
-from courtledger.plans.players.lines import ROSTER_SPOT, minutes, played_lines, roster, summed_lines
+from courtledger.plans.players.lines import (
+    ROSTER_SPOT,
+    lines_in_context,
+    minutes,
+    played_lines,
+    roster,
+    summed_lines,
+)
 from courtledger.plans.teams.games import TEAM_GAME, team_lines
 from courtledger.plans.teams.seasons import AVERAGED, SHOOTING
 from courtledger.session import checkpoint
@@ -33,7 +39,7 @@ def season_table(box_scores: DataFrame, team_games: DataFrame) -> DataFrame:
     """Record, averages per game, shooting percentages, double-doubles and triple-doubles."""
     doubles = sum(F.when(F.col(stat) >= 10, 1).otherwise(0) for stat in DOUBLE_STATS)
     return (
-        played_lines(box_scores, *AVERAGED, *SHOOTING)
+        played_lines(box_scores, *AVERAGED, *SHOOTING, by=TEAM_GAME)
         .join(team_lines(team_games, "wl"), TEAM_GAME, "left")
         .groupBy(*ROSTER_SPOT)
         .agg(
@@ -59,8 +65,6 @@ def scaled_table(
     if unknown := set(modes) - set(PER_MODES):
         raise ValueError(f"Unknown modes {sorted(unknown)}; choose from {PER_MODES}.")
     needed = list(dict.fromkeys([*stats, *_POSSESSION_STATS]))
-    team = Window.partitionBy(*TEAM_GAME)
-    share = F.try_divide(PLAYERS_ON_COURT * F.col("seconds"), F.sum("seconds").over(team))
     divisors = {
         "Totals": F.lit(1.0),
         "PerGame": F.count("*"),
@@ -70,8 +74,8 @@ def scaled_table(
     }
     chosen = F.map_from_arrays(F.lit(list(modes)), F.array(*(divisors[mode] for mode in modes)))
     return (
-        played_lines(box_scores.fillna(0, needed), *needed)
-        .withColumn("possessions", share * F.sum(possessions_x100()).over(team) / 100)
+        lines_in_context(box_scores, needed, {"team_possessions": possessions_x100()})
+        .withColumn("possessions", F.col("floor_share") * F.col("team_possessions") / 100)
         .groupBy(*ROSTER_SPOT)
         .agg(chosen.alias("divisors"), *(F.sum(stat).alias(stat) for stat in stats))
         .select("*", F.explode("divisors").alias("per_mode", "divisor"))

@@ -15,7 +15,7 @@ from courtledger.functions.basketball import (
     won,
 )
 from courtledger.operators.rows import stacked
-from courtledger.operators.running import with_running
+from courtledger.operators.running import previous, running_count, walk
 from courtledger.plans.teams.games import GAME_ORDER, TEAM_SEASON, team_lines, with_team_names
 
 AVERAGED = ("pts", "reb", "ast", "stl", "blk", "tov", "plus_minus")
@@ -34,29 +34,20 @@ def season_table(team_games: DataFrame, teams: DataFrame) -> DataFrame:
     return with_team_names(seasons, teams)
 
 
-def _walk_seasons(lines: DataFrame, **running) -> DataFrame:
-    return with_running(
-        lines, by=TEAM_SEASON, order=GAME_ORDER, chunk=F.col("game_date"), **running
-    )
-
-
 def game_log(team_games: DataFrame) -> DataFrame:
     """Each club's games, numbered within the season, with its record after each."""
     own = ("game_date", "matchup", "wl", "pts")
-    totals = {"game_no": F.lit(1), "w": won().cast("int"), "l": lost().cast("int")}
-    return _walk_seasons(team_lines(team_games, "season", *own), totals=totals).select(
+    lines = team_games.select(*TEAM_SEASON, "game_id", *own)
+    so_far = {"game_no": running_count(), "w": running_count(won()), "l": running_count(lost())}
+    return walk(lines, TEAM_SEASON, GAME_ORDER, so_far).select(
         "team_id", "game_id", "season", F.col("game_no").cast("int"), *own, "w", "l", win_pct()
     )
 
 
 def general_splits(team_games: DataFrame) -> DataFrame:
     """Each club's season overall, and by location, result, month, All-Star break and rest."""
-    lines = _walk_seasons(
-        team_lines(
-            team_games, "season", "game_date", "matchup", "wl", "pts", "plus_minus", "fgm", "fga"
-        ),
-        previous={"previous_date": F.col("game_date")},
-    )
+    last_game = {"previous_date": previous(F.col("game_date"))}
+    lines = walk(team_games, TEAM_SEASON, GAME_ORDER, last_game)
     free_days = F.datediff("game_date", "previous_date") - 1
     short_rest = F.when(free_days < FULL_REST_DAYS, F.greatest(free_days, F.lit(0)).cast("string"))
     splits = {

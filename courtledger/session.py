@@ -60,15 +60,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def checkpoint_as_table(rows: DataFrame) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet: for wide rows of which most readers need little."""
-    path = scratch_folder(rows.sparkSession, "stage")
+    path = scratch_folder(rows.sparkSession, "checkpoint")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side, wait for all, and return their results."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in started]

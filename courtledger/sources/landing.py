@@ -1,4 +1,4 @@
-"""Landing folders: where collectors drop what they receive, as JSON Lines."""
+"""Landing folders: where collectors drop what they receive."""
 
 import uuid
 from collections.abc import Iterator
@@ -17,24 +17,25 @@ _READ = {"recursiveFileLookup": True, "mode": "FAILFAST"}
 
 @dataclass(frozen=True)
 class Landing:
-    """A folder of JSON Lines files, at any depth, whose records have a declared schema."""
+    """A folder of JSON Lines or Parquet files, at any depth, with a declared schema."""
 
     spark: SparkSession
     path: str
     schema: str
+    file_format: str = "json"
 
     def read(self) -> DataFrame:
         """Everything that has landed so far."""
-        return self.spark.read.schema(self.schema).options(**_READ).json(self.path)
+        return self.spark.read.schema(self.schema).load(self.path, self.file_format, **_READ)
 
     def stream(self, max_bytes_per_batch: int = 256 << 30) -> DataFrame:
         """The records as a stream that takes every file once."""
-        reader = self.spark.readStream.schema(self.schema)
-        return reader.options(**_READ, maxBytesPerTrigger=max_bytes_per_batch).json(self.path)
+        reader = self.spark.readStream.schema(self.schema).options(**_READ)
+        return reader.load(self.path, self.file_format, maxBytesPerTrigger=max_bytes_per_batch)
 
     def deliver(self, rows: DataFrame) -> None:
         """Land rows as new files."""
-        rows.write.mode("append").options(**_FORMAT).json(self.path)
+        rows.write.save(self.path, self.file_format, mode="append", **_FORMAT)
 
     def deliver_in_parts(self, rows: DataFrame, parts: int) -> Iterator[int]:
         """Land all rows in several deliveries, pausing after each one.
@@ -45,7 +46,7 @@ class Landing:
         held_back = f"_held-{uuid.uuid4().hex}"
         delivery = F.pmod(F.xxhash64(*rows.columns), F.lit(parts)).alias("delivery")
         writer = rows.select("*", delivery).write.partitionBy("delivery").options(**_FORMAT)
-        writer.json(f"{self.path}/{held_back}")
+        writer.save(f"{self.path}/{held_back}", self.file_format)
         folder = Folder(self.spark, self.path)
         written = Folder(self.spark, f"{self.path}/{held_back}").names()
         for part in range(parts):

@@ -3,11 +3,15 @@
 import json
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def literal_array(rows: Sequence[Mapping], schema: str) -> Column:
+    """A few rows as a constant array of structs."""
+    return F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")
+
+
 def literal_rows(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:
     """A few rows as part of the plan; unlike ``createDataFrame`` this starts no Python worker."""
-    parsed = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")
-    return spark.range(0, 1, 1, 1).select(F.inline(parsed))
+    return spark.range(0, 1, 1, 1).select(F.inline(literal_array(rows, schema)))

@@ -1,6 +1,12 @@
-"""Published Parquet tables."""
+"""Published Parquet tables.
 
-from collections.abc import Sequence
+Plain Parquet folders cannot have rows replaced while readers look on, and a job cannot overwrite
+a folder that it reads. So each change is a Parquet folder of its own, and reading is a union
+and an anti-join.
+"""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,42 +22,39 @@ REMOVED = "_removed"
 _EMPTY_PARTITION = "__EMPTY_STRING__"
 
 
+@dataclass(frozen=True)
 class Table:
-    """A Parquet table whose rows are replaced key by key, all in one step.
+    """A Parquet table whose rows are replaced by ``key``, all in one step.
 
     A change writes only its own rows, so its cost does not grow with the table. Reading keeps,
-    for each key, the rows of the newest version that names it; a key may have many rows.
-    :meth:`compact` folds the versions into one when reading has become too costly.
+    for each key, the rows of the newest version that names it; a key may have many rows. Once
+    there are ``max_versions``, they are folded into one.
 
-    ``initial`` is what the table holds before its first change: existing rows, which are read
-    where they lie, or the schema of an empty table.
+    Before its first change the table has the rows that ``initial`` returns, which are read
+    where they lie, or else is empty with ``schema``.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        initial: DataFrame | str | None = None,
-        key: Sequence[str] = (),
-        partition_by: str | None = None,
-    ):
-        self._spark = spark
-        self._folder = VersionedFolder(spark, path)
-        self._initial = initial
-        self._key = list(key)
-        self._partition_by = partition_by
+    spark: SparkSession
+    path: str
+    schema: str | None = None
+    key: Sequence[str] = ()
+    partition_by: str | None = None
+    initial: Callable[[], DataFrame] | None = None
+    max_versions: int = 32
 
     def read(self) -> DataFrame:
         """The rows as of now. Later changes do not alter the returned DataFrame."""
-        commit = self._folder.last_commit()
+        commit = self._folder().last_commit()
         if commit is None:
-            return self._initial_rows()
+            return self._unchanged_rows()
         versions = [*commit["builds_on"], commit["version"]]
         changes = self._scan(versions, StructType.fromJson(commit["schema"]))
         rows = changes.where(~F.col(REMOVED)).drop(REMOVED)
-        if commit["keeps_initial"] and isinstance(self._initial, DataFrame):
+        if commit["keeps_initial"]:
+            if self.initial is None:
+                raise ValueError(f"{self.path} builds on initial rows, but none were given.")
             versions.insert(0, 0)
-            initial = self._initial.withColumn(VERSION, F.lit(0))
+            initial = self.initial().withColumn(VERSION, F.lit(0))
             rows = initial.unionByName(rows, allowMissingColumns=True)
         if len(versions) > 1:
             rows = self._without_replaced(rows, changes.where(F.col(VERSION) > versions[0]))
@@ -65,29 +68,32 @@ class Table:
         Columns that the table lacks are added. A stream passes its ``batch_id``, and a batch
         that the table has seen is ignored.
         """
-        if not self._key:
+        if not self.key:
             raise ValueError("Only a table with a key can have rows replaced.")
-        last = self._folder.last_commit()
+        last = self._folder().last_commit()
         seen = last["batch_id"] if last else -1
         if batch_id is not None and batch_id <= seen:
             return
         changes = rows.withColumn(REMOVED, F.lit(False))
         if clearing is not None:
-            removals = clearing.select(*self._key, F.lit(True).alias(REMOVED))
+            removals = clearing.select(*self.key, F.lit(True).alias(REMOVED))
             changes = changes.unionByName(removals, allowMissingColumns=True)
         stored = StructType.fromJson(last["schema"]) if last else StructType()
         added = [field for field in changes.schema if field.name not in stored.names]
+        earlier = [*last["builds_on"], last["version"]] if last else []
         self._commit(
             changes,
             schema=StructType([*stored, *added]).jsonValue(),
-            builds_on=[*last["builds_on"], last["version"]] if last else [],
-            keeps_initial=last["keeps_initial"] if last else True,
+            builds_on=earlier,
+            keeps_initial=last["keeps_initial"] if last else self.initial is not None,
             batch_id=seen if batch_id is None else batch_id,
         )
+        if len(earlier) + 1 >= self.max_versions:
+            self.compact()
 
     def overwrite(self, rows: DataFrame) -> None:
         """Let ``rows``, which may be computed from this table, replace all of it."""
-        last = self._folder.last_commit()
+        last = self._folder().last_commit()
         changes = rows.withColumn(REMOVED, F.lit(False))
         self._commit(
             changes,
@@ -99,45 +105,53 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite the table as one version, after which the older folders are not read."""
-        self.overwrite(self.read())
+        self.overwrite(_rebalanced(self.read(), self.partition_by))
+
+    def _folder(self) -> VersionedFolder:
+        return VersionedFolder(self.spark, self.path)
 
-    def _initial_rows(self) -> DataFrame:
-        if self._initial is None:
-            raise FileNotFoundError(f"Nothing has been published in {self._folder.path}.")
-        if isinstance(self._initial, str):
-            return literal_rows(self._spark, [], self._initial).limit(0)
-        return self._initial
+    def _unchanged_rows(self) -> DataFrame:
+        if self.initial is not None:
+            return self.initial()
+        if self.schema is None:
+            raise FileNotFoundError(f"Nothing has been published in {self.path}.")
+        return literal_rows(self.spark, [], self.schema).limit(0)
 
     def _without_replaced(self, rows: DataFrame, later: DataFrame) -> DataFrame:
-        newest = later.groupBy(*self._key).agg(F.max(VERSION).alias(VERSION))
-        same_key = [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in self._key]
+        newest = later.groupBy(*self.key).agg(F.max(VERSION).alias(VERSION))
+        same_key = [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in self.key]
         is_older = F.col(f"old.{VERSION}") < F.col(f"new.{VERSION}")
         return rows.alias("old").join(newest.alias("new"), [*same_key, is_older], "left_anti")
 
     def _scan(self, versions: list[int], schema: StructType) -> DataFrame:
+        folder = self._folder()
         changes = (
-            self._spark.read.schema(StructType(list(schema)).add(VERSION, "integer"))
-            .option("basePath", self._folder.path)
-            .parquet(*map(self._folder.path_of, versions))
+            self.spark.read.schema(StructType(list(schema)).add(VERSION, "integer"))
+            .option("basePath", folder.path)
+            .parquet(*map(folder.path_of, versions))
         )
-        in_written_order = changes.select(*map(quoted, schema.names), VERSION)
+        in_written_order = changes.selectExpr(*map(quoted, schema.names), VERSION)
         return self._rename_partition(in_written_order, _EMPTY_PARTITION, "")
 
     def _commit(self, changes: DataFrame, **notes) -> None:
-        folders = [REMOVED, self._partition_by] if self._partition_by else [REMOVED]
+        folders = [REMOVED, self.partition_by] if self.partition_by else [REMOVED]
         writer = self._rename_partition(changes, "", _EMPTY_PARTITION).write.partitionBy(*folders)
-        self._folder.commit(writer.parquet, **notes)
+        self._folder().commit(writer.parquet, **notes)
 
     def _rename_partition(self, rows: DataFrame, old: str, new: str) -> DataFrame:
-        name = self._partition_by
+        name = self.partition_by
         if name is None or not isinstance(rows.schema[name].dataType, StringType):
             return rows
         return rows.withColumn(name, F.when(F.col(name) == old, new).otherwise(F.col(name)))
 
 
+def _rebalanced(rows: DataFrame, partition_by: str | None) -> DataFrame:
+    """Gather small partitions into few files and split large ones over many tasks."""
+    return rows.hint("rebalance", partition_by) if partition_by else rows
+
+
 def publish(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Replace the table at ``path`` with ``rows`` and return what it then holds."""
     table = Table(rows.sparkSession, path, partition_by=partition_by)
-    # Rebalancing gathers small partitions into few files and splits large ones over many tasks.
-    table.overwrite(rows.hint("rebalance", partition_by) if partition_by else rows)
+    table.overwrite(_rebalanced(rows, partition_by))
     return table.read()

@@ -48,7 +48,7 @@ class StreamJob(ABC):
 
     def replay(self, stored: DataFrame, deliveries: int = 3) -> DataFrame:
         """Backfill from stored records, stopping after each delivery, and return the result."""
-        landing = Landing(self.spark, f"{self.path}/landing", self.SCHEMA)
+        landing = Landing(self.spark, f"{self.path}/landing", self.SCHEMA, "parquet")
         for _ in landing.deliver_in_parts(stored, deliveries):
             self.catch_up(landing)
         return self.result()
