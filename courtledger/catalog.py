@@ -23,14 +23,18 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+def with_sql_terms(statement: str) -> str:
+    """A DuckDB query together with the common table expressions of ``terms.sql``."""
+    terms = (_PACKAGE / "terms.sql").read_text(encoding="utf-8")
+    return f"{terms}SELECT * FROM (\n{statement})"
+
+
 def sql_definitions() -> dict[str, str]:
     """The queries stated a second time, in DuckDB SQL, for the tests to compare with.
 
-    ``NAME.sql`` lies beside the code of the query ``NAME``. It may use the input tables by name
-    and the common table expressions in ``terms.sql``.
+    ``NAME.sql`` lies beside the code of the query ``NAME`` and uses the input tables by name.
     """
-    terms = (_PACKAGE / "terms.sql").read_text(encoding="utf-8")
     return {
-        path.stem: f"{terms}SELECT * FROM (\n{path.read_text(encoding='utf-8')})"
+        path.stem: with_sql_terms(path.read_text(encoding="utf-8"))
         for path in sorted(_PACKAGE.glob("*/**/*.sql"))
     }

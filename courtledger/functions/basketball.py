@@ -104,6 +104,11 @@ def possessions_x100() -> Column:
     return plays_x100() - 100 * F.col("oreb").cast("bigint")
 
 
+def pace(possessions: Column, player_minutes: Column) -> Column:
+    """Possessions per whole game, from the minutes of all of a club's players."""
+    return F.try_divide(PLAYERS_ON_COURT * GAME_MINUTES * possessions, player_minutes)
+
+
 def effective_fg_pct() -> Column:
     """Field goal percentage in which a three counts one and a half times."""
     return F.try_divide(F.col("fgm") + 0.5 * F.col("fg3m"), "fga")

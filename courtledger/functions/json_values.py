@@ -3,11 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from courtledger.functions.text import matches
+from courtledger.functions.text import INTEGER, NUMBER, matches, whole_number
 
 BOOLEANS = ("true", "false")
-INTEGER = r"-?\d+"
-NUMBER = r"-?\d+(\.\d+)?([eE][-+]?\d+)?"
 
 
 def member(value: Column, name: str) -> Column:
@@ -62,16 +60,9 @@ def _unquoted(value: Column) -> Column:
     return F.when(~F.is_variant_null(value), F.btrim(F.to_json(value), F.lit('"')))
 
 
-def _whole_number(text: Column) -> Column:
-    exact = text.try_cast("decimal(38, 18)")
-    return F.when(matches(text, INTEGER), text.try_cast("bigint")).when(
-        matches(text, NUMBER) & (exact % 1 == 0), exact.try_cast("bigint")
-    )
-
-
 def as_integers(values: Column) -> Column:
     """An array of scalars as BIGINT. ``"12"`` and ``12.0`` fit; ``12.5`` and ``true`` give null."""
-    return F.transform(F.transform(values, _unquoted), _whole_number)
+    return F.transform(F.transform(values, _unquoted), whole_number)
 
 
 def as_doubles(values: Column) -> Column:
@@ -80,12 +71,21 @@ def as_doubles(values: Column) -> Column:
     return F.transform(texts, lambda text: F.when(matches(text, NUMBER), text.try_cast("double")))
 
 
+def as_texts(values: Column) -> Column:
+    """An array of scalars as STRING with nothing lost: what is no string is written as JSON."""
+
+    def as_text(value: Column) -> Column:
+        return F.when(~F.is_variant_null(value), F.coalesce(string_value(value), F.to_json(value)))
+
+    return F.transform(values, as_text)
+
+
 def as_strings(values: Column) -> Column:
     """An array of scalars as STRING. A whole number gives its digits, any other number null."""
 
     def as_string(value: Column) -> Column:
         text = F.to_json(value)
-        digits = F.when(matches(text, INTEGER), text).otherwise(_whole_number(text).cast("string"))
+        digits = F.when(matches(text, INTEGER), text).otherwise(whole_number(text).cast("string"))
         return F.when(~F.is_variant_null(value), F.coalesce(string_value(value), digits))
 
     return F.transform(values, as_string)

@@ -1,10 +1,13 @@
-"""Names and identifiers."""
+"""Patterns, names and identifiers."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 GAME_ID_WIDTH = 10
 
+INTEGER = r"-?\d+"
+NUMBER = r"-?\d+(\.\d+)?([eE][-+]?\d+)?"
+
 # The two kinds of word boundary in a mixed-case name, in the order in which they are split.
 WORD_BOUNDARIES = (r"([^\n])([A-Z][a-z]+)", r"([a-z0-9])([A-Z])")
 
@@ -23,6 +26,14 @@ def captured(text: Column, pattern: str, group: int) -> Column:
     return F.regexp_extract(text, _whole(pattern), group)
 
 
+def whole_number(text: Column) -> Column:
+    """The BIGINT that a text such as ``12``, ``12.0`` or ``1e2`` stands for; nothing is rounded."""
+    exact = text.try_cast("decimal(38, 18)")
+    return F.when(matches(text, INTEGER), text.try_cast("bigint")).when(
+        matches(text, NUMBER) & (exact % 1 == 0), exact.try_cast("bigint")
+    )
+
+
 def snake_case(name: Column) -> Column:
     """``GPSFeed2Info`` becomes ``gps_feed2_info``."""
     for boundary in WORD_BOUNDARIES:

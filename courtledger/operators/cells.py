@@ -5,35 +5,39 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType, StringType
+from pyspark.sql.types import DataType
 
-from courtledger.functions.json_values import as_doubles, as_integers, as_strings, entries
+from courtledger.functions.json_values import as_doubles, as_integers, as_strings, as_texts, entries
 from courtledger.operators.envelope import primary_set
 from courtledger.operators.rows import with_costly_column
 
 # The columns that are named differently from the header they are read from.
 HEADER_OF = {"min_played": "min", "period_no": "period", "dnp_comment": "comment"}
 
+# The kind of a column whose header is not declared: text that may stand for any scalar.
+ANY_SCALAR = "any"
+
 _READERS = {
-    IntegerType(): lambda cells: as_integers(cells).try_cast("array<int>"),
-    LongType(): as_integers,
-    DoubleType(): as_doubles,
-    StringType(): as_strings,
+    "int": lambda cells: as_integers(cells).try_cast("array<int>"),
+    "bigint": as_integers,
+    "double": as_doubles,
+    "string": as_strings,
+    ANY_SCALAR: as_texts,
 }
 
 
 class CellColumn(NamedTuple):
-    """A column and the header, in lower case, under which its cells are found."""
+    """A column, the header in lower case under which its cells are found, and their type."""
 
     name: str
     header: str
-    data_type: DataType
+    kind: str
 
 
 def declared_columns(schema: str) -> list[CellColumn]:
     """The columns of a schema with their headers."""
     return [
-        CellColumn(field.name, HEADER_OF.get(field.name, field.name), field.dataType)
+        CellColumn(field.name, HEADER_OF.get(field.name, field.name), field.dataType.simpleString())
         for field in DataType.fromDDL(schema)
     ]
 
@@ -52,7 +56,7 @@ def with_extra_columns(
         while name in taken or name.startswith("_"):
             name = f"header_{name}"
         taken.add(name)
-        columns.append(CellColumn(name, header, StringType()))
+        columns.append(CellColumn(name, header, ANY_SCALAR))
     return columns
 
 
@@ -84,29 +88,28 @@ def primary_rows(
 
     # The columns of a type are read as one array, so a wide table needs no more code than a
     # narrow one.
-    headers_by_type: dict[DataType, list[str]] = {}
+    headers_by_kind: dict[str, list[str]] = {}
     for column in columns:
-        headers_by_type.setdefault(column.data_type, []).append(column.header)
+        headers_by_kind.setdefault(column.kind, []).append(column.header)
     places, values = {}, {}
-    for data_type, headers in headers_by_type.items():
-        kind = data_type.simpleString()
+    for kind, headers in headers_by_kind.items():
         places[f"_{kind}_places"] = F.transform(F.lit(headers), _place_of)
         cells = F.transform(f"_{kind}_places", lambda place: F.get("_cells", place))
-        values[f"_{kind}_values"] = _READERS[data_type](cells)
+        values[f"_{kind}_values"] = _READERS[kind](cells)
 
     def value(column: CellColumn) -> Column:
-        kind = column.data_type.simpleString()
-        number = headers_by_type[column.data_type].index(column.header)
+        kind, number = column.kind, headers_by_kind[column.kind].index(column.header)
         cell = F.expr(f"_{kind}_values[{number}]")
         if column.name in defaults:
             is_absent = F.expr(f"_{kind}_places[{number}] < 0")
             cell = F.when(is_absent, defaults[column.name]).otherwise(cell)
         return cell.alias(column.name)
 
+    rows = explode(F.transform(primary_set()["rows"], entries))
     return (
         with_costly_column(responses, "_headers", lower_headers())
         .withColumns(places)
-        .select("*", explode(F.transform(primary_set()["rows"], entries)).alias("row_pos", "_cells"))
+        .select("*", rows.alias("row_pos", "_cells"))
         .withColumns(values)
         .select(*keep, *map(value, columns))
     )

@@ -5,6 +5,7 @@ Everything here works within one row, so reading envelopes never needs a shuffle
 """
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -89,21 +90,25 @@ def _set_fault(result_set: Column, set_pos: Column) -> Column:
     )
 
 
-def validated(responses: DataFrame) -> DataFrame:
-    """Add ``document``, ``sets``, ``fault`` and ``usable``.
-
-    ``fault`` is the first thing wrong with the body, as a ``verdict`` with the ``set_pos`` and
-    ``row_pos`` where they apply. A response is usable if it has status 200 and no fault.
-    """
+@cache
+def _first_fault() -> Column:
     document, sets = F.col("document"), F.col("sets")
-    fault = (
+    return (
         F.when(F.array_size(sets) > 0, F.get(F.array_compact(F.transform(sets, _set_fault)), 0))
         .when(document.isNull(), _fault("not_json"))
         .when(~is_object(document), _fault("not_object"))
         .when(_container().isNotNull() & ~is_nested(_container()), _fault("bad_container"))
         .otherwise(_fault("no_sets"))
     )
-    checked = with_costly_column(with_sets(responses), "fault", fault)
+
+
+def validated(responses: DataFrame) -> DataFrame:
+    """Add ``document``, ``sets``, ``fault`` and ``usable``.
+
+    ``fault`` is the first thing wrong with the body, as a ``verdict`` with the ``set_pos`` and
+    ``row_pos`` where they apply. A response is usable if it has status 200 and no fault.
+    """
+    checked = with_costly_column(with_sets(responses), "fault", _first_fault())
     return checked.withColumn("usable", F.col("fault").isNull())
 
 

@@ -7,6 +7,8 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtledger.session import shuffle_partitions
+
 MIN_ROWS_SETTING = "spark.courtledger.hotGroupMinRows"
 DEFAULT_MIN_ROWS = 50_000
 
@@ -32,9 +34,8 @@ class HotGroups:
 
         There cannot be more hot groups than shuffle partitions, which bounds what is collected.
         """
-        settings = rows.sparkSession.conf
-        min_rows = int(settings.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
-        tasks = int(settings.get("spark.sql.shuffle.partitions"))
+        min_rows = int(rows.sparkSession.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
+        tasks = shuffle_partitions(rows.sparkSession)
         fraction = min(1.0, _EXPECTED_IN_SAMPLE / min_rows)
         largest = dict(
             rows.select(*by)

@@ -2,28 +2,31 @@
 
 MLlib keeps all coefficients in one vector on one machine. Here they stay rows of a DataFrame,
 and the normal equations ``A x = b`` are solved by conjugate gradients in the form of
-Chronopoulos and Gear (1989), which needs one join and one aggregation per step. Small blocks of
-closely tied unknowns are inverted exactly and serve as the preconditioner ``M``, so the steps
-only have to settle what goes on between blocks, and few are needed.
+Chronopoulos and Gear (1989), which needs one aggregation per step. The preconditioner solves
+small blocks of closely tied unknowns exactly, each in a task, so the steps only have to settle
+what goes on between blocks. Where nothing does, one step is enough.
 """
 
 import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtledger.functions.arithmetic import total
-from courtledger.operators.rows import stacked
 from courtledger.operators.salting import SALT, salted
 from courtledger.session import checkpoint
 
-BLOCK_SIZE = 64
+# A block is solved as a dense matrix, which takes 18 MB at this size.
+BLOCK_SIZE = 1_500
 MAX_STEPS = 1_000
 
+_MERGE_HOPS = 5
 _UNKNOWN = ["problem", "unknown"]
 _OTHER = ["problem", "other"]
+_CLUSTER = ["problem", "cluster"]
+_BLOCK = ["problem", "block"]
 
 
 def sparse_ridge(
@@ -32,8 +35,8 @@ def sparse_ridge(
     """Minimise the weighted squared errors plus ``penalty`` times the squared values.
 
     An observation says that its ``terms``, a small map from unknown to coefficient, add up to
-    ``target``, and has a ``weight``. Each ``problem`` has unknowns of its own. ``cluster`` hints
-    at which observations share unknowns; it affects only the speed.
+    ``target``, and has a ``weight``. Each ``problem`` has unknowns of its own. ``cluster``, a
+    number, hints at which observations share unknowns; it affects only the speed.
 
     Returns ``problem``, ``unknown`` and ``value``. Every value is within ``tolerance`` of the
     exact one: no eigenvalue of A is below ``penalty``, so the residual bounds the error.
@@ -41,35 +44,65 @@ def sparse_ridge(
     terms = observations.select("*", F.explode("terms").alias("unknown", "coefficient"))
     terms = terms.withColumn("pull", F.col("weight") * F.col("coefficient"))
     unknowns = checkpoint(_unknowns(terms, block_size))
-    products = checkpoint(_products(checkpoint(_normal_matrix(terms, unknowns, penalty))))
+    matrix = checkpoint(_normal_matrix(terms, unknowns, penalty))
 
-    state = unknowns.select(*_UNKNOWN, "r", *(F.lit(0.0).alias(name) for name in "xps"))
+    # The usual names: solution x, residual r, preconditioned residual u with w = A u, and
+    # search direction p with s = A p.
+    x, r, u, w, p, s = map(F.col, "xruwps")
+    state = unknowns.withColumns({name: F.lit(0.0) for name in "xps"})
     alpha, last_gamma = 1.0, math.inf
     for _ in range(MAX_STEPS):
-        state = checkpoint(_with_products(state, products))
-        squares, gamma, delta = state.agg(
-            *(total(F.col(left) * F.col(right)) for left, right in ("rr", "ru", "wu"))
-        ).first()
+        state = _with_product(checkpoint(_with_block_solutions(state, matrix)), matrix)
+        squares, gamma, delta = state.agg(total((r - w) ** 2), total(r * u), total(w * u)).first()
         if math.sqrt(squares) <= tolerance * penalty:
-            return state.select(*_UNKNOWN, F.col("x").alias("value"))
+            return state.select(*_UNKNOWN, (x + u).alias("value"))
         if not math.isfinite(squares):
             break
         beta = gamma / last_gamma
         alpha, last_gamma = gamma / (delta - beta * gamma / alpha), gamma
-        p, s = F.col("u") + beta * F.col("p"), F.col("w") + beta * F.col("s")
-        x, r = F.col("x") + alpha * p, F.col("r") - alpha * s
-        state = state.withColumns({"p": p, "s": s, "x": x, "r": r})
+        state = state.withColumns({"p": u + beta * p, "s": w + beta * s})
+        state = state.withColumns({"x": x + alpha * p, "r": r - alpha * s}).drop("u", "w")
     raise ArithmeticError(f"The regression did not converge; the residual is {squares**0.5}.")
 
 
+def _merged_clusters(memberships: DataFrame, unknowns: DataFrame) -> DataFrame:
+    """Each cluster with the lowest one, ``merged``, that shared unknowns link it to closely."""
+
+    def link(one: str, other: str) -> Column:
+        return F.struct(F.col(one).alias("cluster"), F.col(other).alias("neighbour"))
+
+    links = checkpoint(
+        memberships.join(unknowns.select(*_UNKNOWN, F.col("cluster").alias("home")), _UNKNOWN)
+        .select("problem", F.inline(F.array(link("cluster", "home"), link("home", "cluster"))))
+        .distinct()
+    )
+    labels = links.groupBy(*_CLUSTER).agg(F.min("neighbour").alias("merged"))
+    for _ in range(_MERGE_HOPS - 1):
+        heard = links.join(labels.toDF("problem", "neighbour", "merged"), ["problem", "neighbour"])
+        labels = heard.groupBy(*_CLUSTER).agg(F.min("merged").alias("merged"))
+    return labels
+
+
 def _unknowns(terms: DataFrame, block_size: int) -> DataFrame:
-    """Each unknown with its ``block`` and its entry of b, which is the first residual ``r``."""
-    clustered = terms.groupBy(*_UNKNOWN).agg(
-        F.sum(F.col("pull") * F.col("target")).alias("r"),
-        F.max_by("cluster", F.struct("weight", "cluster")).alias("cluster"),
+    """Each unknown with its ``block`` and its entry of b, which is the first residual ``r``.
+
+    Linked clusters make one block if they fit into it. Otherwise each cluster has its own, or
+    several if it is too large itself.
+    """
+    memberships = checkpoint(
+        terms.groupBy(*_UNKNOWN, "cluster").agg(F.sum(F.col("pull") * F.col("target")).alias("r"))
+    )
+    unknowns = memberships.groupBy(*_UNKNOWN).agg(
+        F.min("cluster").alias("cluster"), F.sum("r").alias("r")
+    )
+    unknowns = checkpoint(unknowns.join(_merged_clusters(memberships, unknowns), _CLUSTER))
+    sizes = unknowns.groupBy("problem", "merged").count()
+    block = F.when(F.col("count") <= block_size, F.col("merged"))
+    return (
+        salted(unknowns, _CLUSTER, "unknown", block_size)
+        .join(sizes, ["problem", "merged"])
+        .select(*_UNKNOWN, "r", block.otherwise(F.xxhash64("cluster", SALT)).alias("block"))
     )
-    blocks = salted(clustered, ["problem", "cluster"], "unknown", block_size)
-    return blocks.select(*_UNKNOWN, "r", F.xxhash64("cluster", SALT).alias("block"))
 
 
 def _normal_matrix(terms: DataFrame, unknowns: DataFrame, penalty: float) -> DataFrame:
@@ -87,46 +120,28 @@ def _normal_matrix(terms: DataFrame, unknowns: DataFrame, penalty: float) -> Dat
     )
 
 
-def _products(matrix: DataFrame) -> DataFrame:
-    """The entries of M, as ``to_u``, and those of ``A M - I``, as ``to_w``.
-
-    M undoes A within a block, so the second matrix comes from the ties between blocks alone.
-    """
+def _with_block_solutions(state: DataFrame, matrix: DataFrame) -> DataFrame:
+    """Add ``u``, which solves each block's own equations for ``r``."""
 
-    def invert(block: pa.Table) -> pa.Table:
-        ids, rows = np.unique(block["unknown"], return_inverse=True)
+    def solve(block: pa.Table, entries: pa.Table) -> pa.Table:
+        block = block.sort_by("unknown")
+        ids = block["unknown"].to_numpy()
         dense = np.zeros((len(ids), len(ids)))
-        dense[rows, np.searchsorted(ids, block["other"])] = block["entry"]
-        return pa.table(
-            {
-                "problem": pa.repeat(block["problem"][0], dense.size),
-                "unknown": np.repeat(ids, len(ids)),
-                "other": np.tile(ids, len(ids)),
-                "to_u": np.linalg.inv(dense).ravel(),
-            }
-        )
-
-    inverse = (
-        matrix.where(F.col("block").isNotNull())
-        .groupBy("problem", "block")
-        .applyInArrow(invert, "problem string, unknown bigint, other bigint, to_u double")
-    )
-    ties = matrix.where(F.col("block").isNull()).withColumnRenamed("other", "between")
-    leftover = ties.join(inverse.withColumnRenamed("unknown", "between"), ["problem", "between"])
-    to_w = (F.col("entry") * F.col("to_u")).alias("to_w")
-    return stacked([inverse, leftover.select(*_UNKNOWN, "other", to_w)])
+        places = ids.searchsorted(entries["unknown"]), ids.searchsorted(entries["other"])
+        dense[places] = entries["entry"]
+        return block.append_column("u", pa.array(np.linalg.solve(dense, block["r"].to_numpy())))
 
+    own_entries = matrix.where(F.col("block").isNotNull())
+    together = state.groupBy(*_BLOCK).cogroup(own_entries.groupBy(*_BLOCK))
+    return together.applyInArrow(solve, state.schema.toNullable().add("u", "double"))
 
-def _with_products(state: DataFrame, products: DataFrame) -> DataFrame:
-    """The state with ``u = M r`` and ``w = A u``. Its own columns ride along on M's diagonal."""
-    is_own = (F.col("unknown") == F.col("other")) & F.col("to_u").isNotNull()
-    own = {name: F.sum(F.when(is_own, F.col(name))) for name in "xrps"}
-    return (
-        products.join(state.withColumnRenamed("unknown", "other"), _OTHER)
+
+def _with_product(state: DataFrame, matrix: DataFrame) -> DataFrame:
+    """Add ``w = A u``. Within the blocks that is ``r``, so only the ties are multiplied out."""
+    from_ties = (
+        matrix.where(F.col("block").isNull())
+        .join(state.select(*_UNKNOWN, "u").toDF(*_OTHER, "u"), _OTHER)
         .groupBy(*_UNKNOWN)
-        .agg(
-            *(value.alias(name) for name, value in own.items()),
-            total(F.col("to_u") * F.col("r")).alias("u"),
-            (own["r"] + total(F.col("to_w") * F.col("r"))).alias("w"),
-        )
+        .agg(F.sum(F.col("entry") * F.col("u")).alias("w"))
     )
+    return state.join(from_ties, _UNKNOWN, "left").withColumn("w", F.col("r") + F.zeroifnull("w"))

@@ -1,17 +1,27 @@
-"""Box scores beyond the published ones: for part of a game, advanced, and merged."""
+"""Box scores beyond the published ones: for part of a game, per club, advanced, and merged."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtledger.functions import events as event
-from courtledger.functions.arithmetic import total_if
-from courtledger.functions.basketball import effective_fg_pct, plays_x100, true_shooting_pct
+from courtledger.functions.arithmetic import total, total_if
+from courtledger.functions.basketball import (
+    PERCENTAGES,
+    effective_fg_pct,
+    pace,
+    percentage,
+    plays_x100,
+    possessions_x100,
+    true_shooting_pct,
+)
 from courtledger.operators.cells import declared_columns, primary_rows
 from courtledger.operators.envelope import usable
 from courtledger.operators.rows import first_row
 from courtledger.plans.games.events import game_events
 from courtledger.plans.payloads.pulls import ADVANCED_BOX_SCORE, ARRIVAL, current_responses
-from courtledger.plans.players.lines import PLAYER_GAME, lines_in_context
+from courtledger.plans.players.lines import PLAYER_GAME, lines_in_context, minutes, played_lines
+from courtledger.plans.teams.games import TEAM_GAME
+from courtledger.sources.schemas import COUNTED_STATS
 
 _RANGE_COLUMNS = ("fgm", "fga", "fg3m", "ftm", "fta", "reb", "ast", "stl", "blk", "tov", "pf")
 _PROVIDER_RATINGS = ("off_rating", "def_rating", "pie")
@@ -58,6 +68,35 @@ def from_events(
     )
 
 
+def team_totals(box_scores: DataFrame) -> DataFrame:
+    """Each club's line of a box score: its players' sums, its pace, and its ratings.
+
+    Ratings are points per 100 of the club's possessions. The defensive one needs the box score
+    to have just one other club.
+    """
+    game = Window.partitionBy("game_id")
+    conceded = F.when(F.count("*").over(game) == 2, F.sum("pts").over(game) - F.col("pts"))
+    possessions = F.when(possessions_x100() > 0, possessions_x100() / 100)
+    return (
+        played_lines(box_scores, *COUNTED_STATS, by=["game_id"])
+        .groupBy(*TEAM_GAME)
+        .agg(
+            minutes(),
+            *(total(stat).alias(stat) for stat in COUNTED_STATS),
+            *map(percentage, PERCENTAGES),
+        )
+        .withColumns(
+            {
+                "efg_pct": effective_fg_pct(),
+                "ts_pct": true_shooting_pct(),
+                "pace": pace(possessions, F.col("min_played")),
+                "off_rating": 100 * F.col("pts") / possessions,
+                "def_rating": 100 * conceded / possessions,
+            }
+        )
+    )
+
+
 def advanced(box_scores: DataFrame) -> DataFrame:
     """Shooting efficiency, and each player's share of the plays and rebounds while on court."""
     stats = ["pts", "fgm", "fga", "fg3m", "fta", "reb", "ast", "tov"]

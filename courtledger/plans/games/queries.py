@@ -4,8 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from courtledger.plans.filters import GameFilter, PlayerFilter
 from courtledger.plans.games import box_scores, clutch, events, possessions, schedule
-from courtledger.plans.teams.games import GameFilter, regular_season
+from courtledger.plans.teams.games import regular_season
 from courtledger.session import scratch_folder
 from courtledger.sources.dataset import Dataset
 from courtledger.sources.table import publish
@@ -29,6 +30,20 @@ def game_finder(spark: SparkSession, data_dir: str) -> DataFrame:
     return schedule.find_games(regular_season(data.team_games), data.teams, SAVED_SEARCHES)
 
 
+def player_game_finder(
+    spark: SparkSession,
+    data_dir: str,
+    games: GameFilter = GameFilter(outcome="W"),
+    players: PlayerFilter = PlayerFilter(starter=False),
+    min_points: int = 15,
+) -> DataFrame:
+    """A search over players' games: by default, 15 points or more off the bench in a win."""
+    data = Dataset(spark, data_dir)
+    lines = players.restrict(data.box_scores, data.players)
+    lines = games.restrict(lines, data.team_games, data.teams)
+    return schedule.find_player_games(lines, data.team_games, {"pts": min_points})
+
+
 def home_away_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the schedule by season with one row per game."""
     games = schedule.home_and_away(Dataset(spark, data_dir).team_games)
@@ -71,6 +86,11 @@ def box_score_range(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def team_box_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both clubs' totals, pace and ratings in every box score."""
+    return box_scores.team_totals(Dataset(spark, data_dir).box_scores)
+
+
 def advanced_box_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shooting efficiency, usage and rebound shares for every player and game."""
     return box_scores.advanced(Dataset(spark, data_dir).box_scores)

@@ -7,13 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtledger.functions.basketball import clock_seconds, location, record, won
+from courtledger.plans.filters import FILTERED_COLUMNS, GameFilter, in_context
+from courtledger.plans.players.lines import PLAYER_GAME, played_rows
 from courtledger.plans.teams.games import (
-    FILTERED_COLUMNS,
     GAME_ORDER,
     TEAM_GAME,
     TEAM_SEASON,
-    GameFilter,
-    in_context,
     paired_lines,
     regular_season,
     team_lines,
@@ -72,6 +71,22 @@ def find_games(
     )
 
 
+def find_player_games(
+    box_scores: DataFrame, team_games: DataFrame, at_least: Mapping[str, int]
+) -> DataFrame:
+    """The played lines that reach a minimum in some stats, with their date, matchup and result."""
+    stats, context = ("pts", "reb", "ast", "plus_minus"), ("game_date", "matchup", "wl")
+    for stat, minimum in at_least.items():
+        box_scores = box_scores.where(F.col(stat) >= minimum)
+    min_played = (F.col("seconds") / 60).alias("min_played")
+    return (
+        played_rows(box_scores, "player_name", *stats)
+        .distinct()
+        .join(team_lines(team_games, *context), TEAM_GAME)
+        .select(*PLAYER_GAME, "player_name", *TEAM_SEASON, *context, min_played, *stats)
+    )
+
+
 def scoreboard(
     team_games: DataFrame, teams: DataFrame, game_date: date, day_offset: int = 0
 ) -> DataFrame:

@@ -7,13 +7,19 @@ from courtledger.functions.labels import label
 from courtledger.operators.rows import stacked
 from courtledger.plans.ingest.artifacts import BOX_SCORES
 from courtledger.plans.ingest.decisions import FAILED, LOADED
-from courtledger.plans.ingest.run import Run
-from courtledger.plans.metrics import registry
+from courtledger.plans.ingest.run import ALL_DOMAINS, Run
 from courtledger.plans.metrics.events import INCREMENT
+from courtledger.plans.metrics.registry import GAMES_FAILED, ROWS_WRITTEN, RUNS
 
 
-def _counter(rows: DataFrame, metric: str, amount: Column, **labelled_by: str) -> DataFrame:
-    labels = F.array(*(label(name, F.col(column)) for name, column in labelled_by.items()))
+def _job_label(job: str) -> Column:
+    """The dashboards know a domain's load as ``ingest_DOMAIN``."""
+    name = F.col(job)
+    return F.when(name == ALL_DOMAINS, name).otherwise(F.concat(F.lit("ingest_"), name))
+
+
+def _counter(rows: DataFrame, metric: str, amount: Column, **values: Column) -> DataFrame:
+    labels = F.array(*(label(name, value) for name, value in values.items()))
     return rows.groupBy(F.lit(metric).alias("metric"), labels.alias("labels")).agg(
         amount.cast("double").alias("amount")
     )
@@ -24,11 +30,11 @@ def counter_increments(run: Run) -> DataFrame:
     outcome, artifact = F.col("outcome"), F.col("artifact")
     written = run.pulls.where(outcome == LOADED)
     failed_games = run.pulls.where((outcome == FAILED) & (artifact == BOX_SCORES.name))
-    n_rows = F.sum("n_rows")
+    n_rows, count = F.sum("n_rows"), F.count("*")
     counters = [
-        _counter(written, registry.ROWS_WRITTEN, n_rows, job="domain", artifact="artifact"),
-        _counter(failed_games, registry.GAMES_FAILED, F.count("*"), reason="reason"),
-        _counter(run.outcomes(), registry.RUNS, F.count("*"), job="job", outcome="outcome"),
+        _counter(written, ROWS_WRITTEN, n_rows, job=_job_label("domain"), artifact=artifact),
+        _counter(failed_games, GAMES_FAILED, count, reason=F.col("reason")),
+        _counter(run.outcomes(), RUNS, count, job=_job_label("job"), outcome=outcome),
     ]
     return stacked(counters).select(
         F.xxhash64(F.lit(run.run_id), "metric", "labels").alias("event_id"),

@@ -26,6 +26,10 @@ JOBS = (*DOMAINS, ALL_DOMAINS)
 SUCCESS, ERROR = "success", "error"
 
 
+def _now() -> Column:
+    return F.date_trunc("second", F.current_timestamp())
+
+
 def _is_game() -> Column:
     return F.coalesce(F.col("artifact").isin(BOX_SCORES.name, EVENTS.name), F.lit(False))
 
@@ -66,18 +70,22 @@ class Run:
 
     def settle(self) -> None:
         """Mark what was loaded, quarantine what failed, and record the run."""
-        now = F.date_trunc("second", F.current_timestamp())
         loaded, failed = (self.pulls.where(F.col("outcome") == each) for each in (LOADED, FAILED))
-        marks = loaded.select(*MARK).distinct().withColumn("completed_at", now)
+        marks = loaded.select(*MARK).distinct().withColumn("completed_at", _now())
         failures = failed.select(*LEAGUE_SEASON, "domain", "mark_key", "reason").distinct()
         concurrently(
             self.warehouse.spark,
             lambda: self.warehouse.manifest.replace(marks),
             lambda: self.warehouse.quarantine.replace(failures, clearing=loaded),
-            lambda: self.warehouse.runs.replace(self.outcomes().withColumn("finished_at", now)),
+            lambda: self._record(self.outcomes()),
             self._log_tally,
         )
 
+    def record_abort(self) -> None:
+        """Record an error for every league season, none of which has had anything marked."""
+        aborted = {"outcome": F.lit(ERROR), "rows_written": F.lit(None).cast("bigint")}
+        self._record(self.outcomes().withColumns(aborted))
+
     @cached_property
     def tally(self) -> Sequence[Row]:
         """``n_pulls`` and ``n_rows`` per ``domain``, ``artifact``, ``outcome`` and ``reason``."""
@@ -123,6 +131,9 @@ class Run:
             )
         )
 
+    def _record(self, outcomes: DataFrame) -> None:
+        self.warehouse.runs.replace(outcomes.withColumn("finished_at", _now()))
+
     def _log_tally(self) -> None:
         for group in self.tally:
             facts = (f"{name}={fact}" for name, fact in group.asDict().items() if fact is not None)
@@ -139,6 +150,10 @@ def ingest(
 ) -> Run:
     """Load one domain or all, for one season or all. Running again does only unmarked work."""
     run = Run.start(payloads, warehouse, job, season, run_id)
-    run.write()
+    try:
+        run.write()
+    except Exception:
+        run.record_abort()
+        raise
     run.settle()
     return run

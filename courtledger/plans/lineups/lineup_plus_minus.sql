@@ -1,4 +1,6 @@
-WITH starters AS (SELECT game_id, NULL AS eventnum, team_id, player_id FROM box_lines WHERE started),
+WITH starters AS (
+    SELECT game_id, NULL AS eventnum, team_id, player_id FROM box_lines WHERE started
+),
 units AS (
     SELECT game_id, eventnum, team_id,
         '-' || string_agg(player_id, '-' ORDER BY player_id) || '-' AS group_id

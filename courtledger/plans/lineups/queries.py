@@ -23,6 +23,11 @@ def top_lineups(spark: SparkSession, data_dir: str) -> DataFrame:
     return units.best_units(Dataset(spark, data_dir).lineups)
 
 
+def lineup_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every five-man unit's offensive, defensive and net rating."""
+    return units.ratings(Dataset(spark, data_dir).lineups)
+
+
 def player_on_off(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each club did with every player on and off the court."""
     return units.on_off(Dataset(spark, data_dir).lineups)

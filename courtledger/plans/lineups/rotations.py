@@ -70,7 +70,7 @@ def overachievers(
     listed, plus what the context does to its whole club.
     """
     contexts = checkpoint(contexts)
-    season_rates = merged_units(lineups).select(
+    season_rates = merged_units(lineups, "plus_minus").select(
         *TEAM_SEASON, "group_id", _surplus_over(F.lit(0)).alias("season_rate")
     )
     surplus = F.col("surplus_per_48")

@@ -7,7 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtledger.functions.arithmetic import finite, total
-from courtledger.functions.basketball import GAME_MINUTES, PLAYERS_ON_COURT, percentage
+from courtledger.functions.basketball import (
+    GAME_MINUTES,
+    PLAYERS_ON_COURT,
+    percentage,
+    possessions_x100,
+)
 from courtledger.functions.lineup_ids import group_id_of, members_of
 from courtledger.operators.ridge import sparse_ridge
 from courtledger.operators.rows import top_rows, with_costly_column
@@ -78,23 +83,22 @@ def groups(lineups: DataFrame, sizes: Sequence[int] = (2, 3, 4, 5)) -> DataFrame
     )
 
 
-def merged_units(lineups: DataFrame) -> DataFrame:
+def merged_units(lineups: DataFrame, *stats: str) -> DataFrame:
     """Each five-man unit once, under the standard ``group_id``, with its spellings added up."""
     return (
-        full_units(lineups, "pts", "plus_minus")
+        full_units(lineups, *stats)
         .groupBy(*TEAM_SEASON, group_id_of(F.col("members")))
         .agg(
             # The order of addition must not decide a threshold or a tie.
             F.round(total("min_played"), 6).alias("min_played"),
-            total("pts").alias("pts"),
-            total("plus_minus").alias("plus_minus"),
+            *(total(stat).alias(stat) for stat in stats),
         )
     )
 
 
 def best_units(lineups: DataFrame, count: int = 3, min_minutes: float = 20) -> DataFrame:
     """Each club's best units of a season by plus-minus; fewer minutes win a tie."""
-    qualified = merged_units(lineups).where(F.col("min_played") >= min_minutes)
+    qualified = merged_units(lineups, "pts", "plus_minus").where(F.col("min_played") >= min_minutes)
     order = [F.desc("plus_minus"), "min_played", "group_id"]
     return top_rows(qualified, TEAM_SEASON, order, count).select(
         *TEAM_SEASON, "place", "group_id", "min_played", "pts", "plus_minus",
@@ -102,6 +106,25 @@ def best_units(lineups: DataFrame, count: int = 3, min_minutes: float = 20) -> D
     )
 
 
+def ratings(lineups: DataFrame) -> DataFrame:
+    """The points that each five-man unit scored and allowed per 100 of its possessions."""
+    possessions, scored, margin = F.col("possessions"), F.col("pts"), F.col("plus_minus")
+    return (
+        merged_units(lineups, "pts", "plus_minus", "fga", "fta", "oreb", "tov")
+        .withColumn("possessions", possessions_x100() / 100)
+        .where(possessions > 0)
+        .select(
+            *TEAM_SEASON,
+            "group_id",
+            "min_played",
+            possessions,
+            (100 * scored / possessions).alias("off_rating"),
+            (100 * (scored - margin) / possessions).alias("def_rating"),
+            (100 * margin / possessions).alias("net_rating"),
+        )
+    )
+
+
 def on_off(lineups: DataFrame) -> DataFrame:
     """A club's minutes and plus-minus with each player on the court, and with them off it."""
     units = full_units(lineups, "plus_minus").where(F.col("min_played") > 0)

@@ -1,4 +1,4 @@
-"""The games that the manifest does not have yet."""
+"""What the manifest has, and the games that it does not have yet."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +13,12 @@ LEAGUE_GAME = ["league_id", "game_id"]
 FAILURE_MESSAGE = "game ([^ ]+) failed: (.*)"
 
 
+def is_completed(marks: DataFrame, league_id: int, domain: str, mark_key: str) -> bool:
+    """Whether one pull or game of a league is marked as loaded."""
+    in_domain = (F.col("league_id") == league_id) & (F.col("domain") == domain)
+    return not marks.where(in_domain & (F.col("mark_key") == mark_key)).isEmpty()
+
+
 def marked_games(marks: DataFrame) -> DataFrame:
     """The ``league_id`` and ``game_id`` of the games that are marked as loaded."""
     in_domain = marks.where(F.col("domain") == GAMES_DOMAIN)

@@ -1,6 +1,6 @@
 """Counters and histograms, built from single increments and observations."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from courtledger.functions.labels import METRIC_NAME, label_set, label_text
 from courtledger.functions.text import matches
 from courtledger.functions.times import utc_date
 from courtledger.plans.metrics.registry import BUCKET_BOUNDS, REQUEST_DURATION
+from courtledger.sources.literals import literal_rows
 
 INCREMENT, OBSERVATION = "inc", "observe"
 
@@ -64,6 +65,28 @@ def worker_counters(events: DataFrame) -> DataFrame:
     )
 
 
+def lookup(
+    events: DataFrame, series: Sequence[tuple[str, Mapping[str, object]]], kind: str = INCREMENT
+) -> DataFrame:
+    """The ``total`` of each metric under exactly these labels; 0 if it was never reported.
+
+    With the kind ``observe`` this is the sum of a histogram.
+    """
+    rows = [
+        {"metric": metric, "labels": {name: str(value) for name, value in labels.items()}}
+        for metric, labels in series
+    ]
+    pairs = F.map_entries("labels").cast(events.schema["labels"].dataType)
+    wanted = literal_rows(events.sparkSession, rows, "metric string, labels map<string, string>")
+    reported = accepted(events.where(F.col("metric").isin([row["metric"] for row in rows])))
+    totals = events_of(reported, kind, "metric").groupBy("metric", "labels").sum("amount")
+    return (
+        wanted.withColumn("labels", label_set(pairs))
+        .join(totals.toDF("metric", "labels", "total"), ["metric", "labels"], "left")
+        .select("metric", label_text(F.col("labels")), F.zeroifnull("total").alias("total"))
+    )
+
+
 def histogram_totals() -> list[Column]:
     """Aggregates: ``cumulative`` counts, one per bucket, ``total_count`` and ``total_sum``."""
     up_to = (F.count_if(F.col("amount") <= float(bound)) for bound in BUCKET_BOUNDS)

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtledger.plans.metrics import alerts, dashboard, events, exposition
+from courtledger.plans.metrics import alerts, dashboard, events, exposition, registry
+from courtledger.plans.payloads import pulls
 from courtledger.session import scratch_folder
 from courtledger.sources.dataset import Dataset
 from courtledger.sources.table import Table
@@ -22,6 +23,18 @@ def counter_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.worker_counters(metric_events)
 
 
+def counter_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The series to check after a games load: its requests, retries and outcomes, 0 if unseen."""
+    traffic = [
+        (metric, {"endpoint": endpoint})
+        for metric in (registry.REQUESTS, registry.RETRIES)
+        for endpoint in (pulls.GAME_FINDER, pulls.BOX_SCORE, pulls.PLAY_BY_PLAY)
+    ]
+    outcomes = ("success", "error")
+    runs = [(registry.RUNS, {"job": "ingest_games", "outcome": outcome}) for outcome in outcomes]
+    return events.lookup(Dataset(spark, data_dir).metric_events, traffic + runs)
+
+
 def latency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The request latency histogram of every endpoint."""
     return events.histogram(Dataset(spark, data_dir).metric_events)

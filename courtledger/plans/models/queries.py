@@ -63,14 +63,25 @@ def expected_points_model(
     return predicted.select(*POSSESSION, "start_type", "is_test", "points", "expected_points")
 
 
+def _rated_shots(data: Dataset, test_season: str) -> DataFrame:
+    is_test = F.col("season") == test_season
+    model = shot_quality.fit(shot_quality.shots(data.play_by_play.where(~is_test)))
+    model.save(data.spark, scratch_folder(data.spark, "shot-quality"))
+    return shot_quality.predict(shot_quality.shots(data.play_by_play.where(is_test)), model)
+
+
 def shot_quality_model(
     spark: SparkSession, data_dir: str, test_season: str = CURRENT_SEASON
 ) -> DataFrame:
     """The chance of every shot of the test season, learned from the other seasons."""
-    events, is_test = Dataset(spark, data_dir).play_by_play, F.col("season") == test_season
-    model = shot_quality.fit(shot_quality.shots(events.where(~is_test)))
-    model.save(spark, scratch_folder(spark, "shot-quality"))
-    return shot_quality.predict(shot_quality.shots(events.where(is_test)), model).drop("season")
+    return _rated_shots(Dataset(spark, data_dir), test_season).drop("season")
+
+
+def player_shot_making(
+    spark: SparkSession, data_dir: str, test_season: str = CURRENT_SEASON
+) -> DataFrame:
+    """Every shooter of the test season: how good their shots were, and how well they made them."""
+    return shot_quality.selection_and_making(_rated_shots(Dataset(spark, data_dir), test_season))
 
 
 def win_probability_model(

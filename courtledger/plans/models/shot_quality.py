@@ -70,3 +70,20 @@ def predict(attempts: DataFrame, model: LinearModel) -> DataFrame:
     return attempts.withColumns(_features()).select(
         *EVENT, "season", "player_id", "shot_value", "made", probability.alias("make_probability")
     )
+
+
+def selection_and_making(predicted: DataFrame) -> DataFrame:
+    """Each shooter's points per shot, split into what the shots promised and what they added."""
+    value = F.col("shot_value")
+    expected = F.avg(value * F.col("make_probability"))
+    actual = F.avg(value * F.col("made").cast("int"))
+    return (
+        predicted.dropna(subset="player_id")
+        .groupBy("season", "player_id")
+        .agg(
+            F.count("*").alias("fga"),
+            actual.alias("pts_per_shot"),
+            expected.alias("shot_selection"),
+            (actual - expected).alias("shot_making"),
+        )
+    )

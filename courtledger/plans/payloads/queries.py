@@ -61,3 +61,8 @@ def request_failure_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 def retry_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which endpoints use up the retries."""
     return requests.retry_usage(Dataset(spark, data_dir).payloads)
+
+
+def request_pacing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether every league's collector keeps to the service's rate limit."""
+    return requests.pacing(Dataset(spark, data_dir).payloads)

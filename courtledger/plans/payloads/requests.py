@@ -1,13 +1,19 @@
-"""Failures and retries of the requests behind the responses."""
+"""Failures, retries and pacing of the requests behind the responses."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtledger.functions.times import MICROS
+from courtledger.operators.running import previous, walk
+
 HTTP_ERROR = "HTTPError"
 NO_ANSWER_ERRORS = ("Timeout", "ConnectionError")
 TOO_MANY_REQUESTS = 429
 FIRST_SERVER_ERROR = 500
 
+# The pause that a collector must leave between two requests.
+MIN_GAP_SECONDS = 1.0
+
 
 def _attempts(payloads: DataFrame) -> DataFrame:
     columns = ("payload_id", "request_id", "attempt", "endpoint", "http_status", "error_class")
@@ -76,3 +82,29 @@ def retry_usage(payloads: DataFrame) -> DataFrame:
     )
     all_retries = _attempts(payloads).agg(F.count_if(is_retry)).scalar()
     return endpoints.withColumn("retry_share", F.try_divide("retries", all_retries))
+
+
+def pacing(payloads: DataFrame, min_gap_seconds: float = MIN_GAP_SECONDS) -> DataFrame:
+    """Per league: whether its collector kept the pause between requests, and was throttled.
+
+    Only the arrival of an answer is recorded, so the gaps are those between arrivals.
+    """
+    arrival, gap = F.unix_micros("received_at"), F.col("gap")
+    is_too_soon = gap < min_gap_seconds
+    attempts = walk(
+        payloads.select("league_id", "received_at", "payload_id", "http_status"),
+        ["league_id"],
+        ["received_at", "payload_id"],
+        {"arrival_before": previous(arrival)},
+    )
+    return (
+        attempts.withColumn("gap", (arrival - F.col("arrival_before")) / MICROS)
+        .groupBy("league_id")
+        .agg(
+            F.count("*").alias("attempts"),
+            F.min(gap).alias("shortest_gap"),
+            F.count_if(is_too_soon).alias("too_soon"),
+            F.count_if(_was_rate_limited()).alias("rate_limited"),
+            F.count_if(_was_rate_limited() & is_too_soon).alias("limited_when_too_soon"),
+        )
+    )

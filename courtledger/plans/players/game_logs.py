@@ -6,9 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtledger.functions.arithmetic import per_row
-from courtledger.functions.basketball import percentage
+from courtledger.functions.basketball import clock_seconds, is_starter, percentage
 from courtledger.operators.hot_groups import HotGroups
-from courtledger.operators.running import WHOLE_GROUP, Running, running_count, running_total, walk
+from courtledger.operators.running import (
+    WHOLE_GROUP,
+    Running,
+    running_count,
+    running_max,
+    running_total,
+    walk,
+)
 from courtledger.plans.players.lines import PLAYER_SEASON, ROSTER_SPOT, played_rows, roster
 from courtledger.plans.teams.games import GAME_ORDER, TEAM_GAME, team_lines
 
@@ -74,3 +81,29 @@ def recent_form(box_scores: DataFrame, team_games: DataFrame, last_n: int = 5) -
             F.max(F.col("season_total") / F.col("season_games")).alias("season_pts"),
         )
     )
+
+
+def availability(box_scores: DataFrame, team_games: DataFrame) -> DataFrame:
+    """How many of the games that list a player they played, and the most they missed in a row."""
+    game_no, played = F.col("game_no"), F.col("played")
+    listed = box_scores.select(
+        "game_id",
+        *ROSTER_SPOT,
+        clock_seconds("min_played").isNotNull().alias("played"),
+        is_starter().alias("started"),
+    )
+    games = walk(
+        listed.join(team_lines(team_games, "game_date"), TEAM_GAME),
+        ["player_id", "season"],
+        GAME_ORDER,
+        {"game_no": running_count()},
+        {"last_played": running_max(F.when(played, game_no).otherwise(0))},
+        hot=HotGroups.among(box_scores, PLAYER_SEASON),
+    )
+    return games.groupBy(*PLAYER_SEASON).agg(
+        F.count("*").alias("listed"),
+        F.count_if(played).alias("gp"),
+        F.count_if(played & F.col("started")).alias("starts"),
+        (F.count_if(played) / F.count("*")).alias("availability"),
+        F.max(game_no - F.col("last_played")).alias("longest_absence"),
+    )

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtledger.plans.players import game_logs, seasons, tracking
+from courtledger.plans.filters import GameFilter, PlayerFilter
+from courtledger.plans.players import efficiency, game_logs, seasons, tracking
 from courtledger.plans.teams.games import regular_season
 from courtledger.sources.dataset import Dataset
 
@@ -13,6 +14,35 @@ def player_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasons.season_table(regular_season(data.box_scores), data.team_games)
 
 
+def player_filtered_stats(
+    spark: SparkSession,
+    data_dir: str,
+    games: GameFilter = GameFilter(location="Road", vs_conference="East", last_n_games=3),
+    players: PlayerFilter = PlayerFilter(position="G"),
+) -> DataFrame:
+    """The season table under filters: guards in their clubs' last three road games in the East."""
+    data = Dataset(spark, data_dir)
+    lines = games.restrict(data.box_scores, data.team_games, data.teams)
+    return seasons.season_table(players.restrict(lines, data.players), data.team_games)
+
+
+def player_advanced_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every player's regular-season efficiency, usage and sources of points."""
+    return efficiency.advanced_table(regular_season(Dataset(spark, data_dir).box_scores))
+
+
+def player_position_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every player's regular season beside the usual one at their position."""
+    data = Dataset(spark, data_dir)
+    return efficiency.against_position(regular_season(data.box_scores), data.players)
+
+
+def player_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How reliably every player was on court in a regular season."""
+    data = Dataset(spark, data_dir)
+    return game_logs.availability(regular_season(data.box_scores), data.team_games)
+
+
 def player_per_mode_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player's regular season in all five scalings."""
     return seasons.scaled_table(regular_season(Dataset(spark, data_dir).box_scores))

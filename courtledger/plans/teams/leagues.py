@@ -4,10 +4,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtledger.functions.arithmetic import per_row
-from courtledger.functions.basketball import record, win_pct, won
+from courtledger.functions.basketball import lost, record, win_pct, won
+from courtledger.operators.hot_groups import HotGroups
 from courtledger.operators.rows import stacked
+from courtledger.operators.running import running_count, walk
 from courtledger.operators.salting import SALT, salted_pair
-from courtledger.plans.teams.games import TEAM_SEASON, paired_lines, team_lines
+from courtledger.plans.teams.games import (
+    GAME_ORDER,
+    TEAM_GAME,
+    TEAM_SEASON,
+    paired_lines,
+    team_lines,
+)
 from courtledger.session import checkpoint
 
 _COMPARED = ("pts", "reb", "w_pct")
@@ -54,6 +62,19 @@ def standings(team_games: DataFrame, teams: DataFrame) -> DataFrame:
     )
 
 
+def series_standings(team_games: DataFrame) -> DataFrame:
+    """How the season series against the opponent stands after each of a club's games."""
+    lines = paired_lines(team_games, "season", "game_date", "wl").select(
+        *TEAM_GAME, "season", "game_date", F.col("opponent.team_id").alias("opponent_id"), "wl"
+    )
+    so_far = {"meeting_no": running_count(), "w": running_count(won()), "l": running_count(lost())}
+    hot = HotGroups.among(team_games, TEAM_SEASON)
+    lead = F.col("w") - F.col("l")
+    leader = F.when(lead > 0, F.col("team_id")).when(lead < 0, F.col("opponent_id"))
+    series = walk(lines, [*TEAM_SEASON, "opponent_id"], GAME_ORDER, so_far, hot=hot)
+    return series.withColumn("leader_id", leader).drop("wl")
+
+
 def season_series(team_games: DataFrame) -> DataFrame:
     """The meetings and wins of every two clubs that met in a season, the lower id first."""
     return (

@@ -36,6 +36,11 @@ def team_pace_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.pace_and_efficiency(regular_season(Dataset(spark, data_dir).team_games))
 
 
+def team_four_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every club's shooting, free throws, turnovers and rebounding, and its opponents'."""
+    return ratings.four_factors(regular_season(Dataset(spark, data_dir).team_games))
+
+
 def strength_of_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strong each club's opponents were."""
     return ratings.schedule_strength(regular_season(Dataset(spark, data_dir).team_games))
@@ -52,6 +57,11 @@ def team_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return leagues.side_by_side(regular_season(data.team_games), data.teams)
 
 
+def season_series_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The state of the season series after every game."""
+    return leagues.series_standings(regular_season(Dataset(spark, data_dir).team_games))
+
+
 def standings_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The conference standings of every league on each of its game days."""
     data = Dataset(spark, data_dir)

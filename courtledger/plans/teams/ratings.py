@@ -3,14 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtledger.functions.arithmetic import weighted_mean
-from courtledger.functions.basketball import (
-    GAME_MINUTES,
-    PLAYERS_ON_COURT,
-    lost,
-    possessions_x100,
-    won,
-)
+from courtledger.functions.arithmetic import ratio_of_sums, weighted_mean
+from courtledger.functions.basketball import lost, pace, plays_x100, possessions_x100, won
 from courtledger.operators.ridge import sparse_ridge
 from courtledger.plans.teams.games import TEAM_SEASON, paired_lines
 from courtledger.session import checkpoint
@@ -43,7 +37,7 @@ def pace_and_efficiency(team_games: DataFrame) -> DataFrame:
         .groupBy(*TEAM_SEASON)
         .agg(
             F.count("*").alias("gp"),
-            (PLAYERS_ON_COURT * GAME_MINUTES * possessions / F.sum("min_played")).alias("pace"),
+            pace(possessions, F.sum("min_played")).alias("pace"),
             (100 * F.sum("pts") / possessions).alias("off_rating"),
             (100 * F.sum("opponent.pts") / possessions).alias("def_rating"),
             (100 * F.sum(_margin()) / possessions).alias("net_rating"),
@@ -54,6 +48,32 @@ def pace_and_efficiency(team_games: DataFrame) -> DataFrame:
     return clubs.join(means, "season").withColumns(indexes)
 
 
+def four_factors(team_games: DataFrame) -> DataFrame:
+    """Shooting, free throws, turnovers and offensive rebounds of each club and of its opponents."""
+    stats = ["pts", "fgm", "fga", "fg3m", "fta", "oreb", "dreb", "tov"]
+
+    def factors(side: str, other_side: str, prefix: str) -> list[Column]:
+        own = {name: F.col(f"{side}{name}") for name in (*stats, "plays")}
+        figures = {
+            "pts": F.avg(own["pts"]),
+            "efg_pct": ratio_of_sums(own["fgm"] + 0.5 * own["fg3m"], own["fga"]),
+            "fta_rate": ratio_of_sums(own["fta"], own["fga"]),
+            "tov_pct": 100 * ratio_of_sums(own["tov"], own["plays"]),
+            "oreb_pct": ratio_of_sums(own["oreb"], own["oreb"] + F.col(f"{other_side}dreb")),
+        }
+        return [figure.alias(f"{prefix}{name}") for name, figure in figures.items()]
+
+    return (
+        paired_lines(team_games.fillna(0, stats), "season", *stats, plays_x100().alias("plays"))
+        .groupBy(*TEAM_SEASON)
+        .agg(
+            F.count("*").alias("gp"),
+            *factors(side="", other_side="opponent.", prefix=""),
+            *factors(side="opponent.", other_side="", prefix="opp_"),
+        )
+    )
+
+
 def schedule_strength(team_games: DataFrame) -> DataFrame:
     """Each club's record and net rating, and the means of its opponents' over its games."""
     filled = team_games.fillna(0, ["pts", "fga", "fta", "oreb", "tov"])

@@ -1,9 +1,10 @@
 """The declared schemas of the input tables. Nothing is ever inferred from data."""
 
-STATS = (
+COUNTED_STATS = (
     "fgm", "fga", "fg3m", "fg3a", "ftm", "fta", "oreb", "dreb", "reb",
-    "ast", "stl", "blk", "tov", "pf", "pts", "plus_minus",
+    "ast", "stl", "blk", "tov", "pf", "pts",
 )
+STATS = (*COUNTED_STATS, "plus_minus")
 STAT_COLUMNS = ", ".join(f"{stat} int" for stat in STATS)
 
 PAYLOADS = """

@@ -42,6 +42,10 @@ class Table:
     initial: Callable[[], DataFrame] | None = None
     max_versions: int = 32
 
+    def exists(self) -> bool:
+        """Whether anything has been written."""
+        return self._folder().last_commit() is not None
+
     def read(self) -> DataFrame:
         """The rows as of now. Later changes do not alter the returned DataFrame."""
         commit = self._folder().last_commit()

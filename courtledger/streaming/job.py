@@ -7,6 +7,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from courtledger.sources.landing import Landing
 
+_POLL_SECONDS = 5
+
 
 class StreamJob(ABC):
     """Follows a stream of records of ``SCHEMA``, with its tables and progress under ``path``.
@@ -36,12 +38,14 @@ class StreamJob(ABC):
             for name, sink in self.sinks(records).items()
         ]
 
-    def catch_up(self, landing: Landing) -> None:
-        """Process what has landed since the last time, then stop."""
-        queries = self.start(landing.stream(), availableNow=True)
+    def follow(self, landing: Landing, every: str | None = None) -> None:
+        """Process what has landed since the last time, and stop; with ``every``, keep going."""
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        queries = self.start(landing.stream(), **trigger)
         try:
-            for query in queries:
-                query.awaitTermination()
+            # Each query is asked in turn, so that the failure of any one is raised promptly.
+            while not all([query.awaitTermination(_POLL_SECONDS) for query in queries]):
+                pass
         finally:
             for query in queries:
                 query.stop()
@@ -50,5 +54,5 @@ class StreamJob(ABC):
         """Backfill from stored records, stopping after each delivery, and return the result."""
         landing = Landing(self.spark, f"{self.path}/landing", self.SCHEMA, "parquet")
         for _ in landing.deliver_in_parts(stored, deliveries):
-            self.catch_up(landing)
+            self.follow(landing)
         return self.result()

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from courtledger.operators.hot_groups import MIN_ROWS_SETTING
 from courtledger.session import build_session
 from tests.support.hostile import write_empty_copy, write_hostile_copy
 
@@ -12,47 +13,35 @@ def spark(tmp_path_factory):
     """A session in a time zone with an odd offset and summer time, which no result may show."""
     settings = {
         "spark.driver.memory": "6g",
+        # Short jobs are over before the optimising compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
     session = build_session("local[*]", settings)
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def splitting_spark(spark):
+    """A session in which even a small table's largest groups are hot and cut into tiny pieces."""
+    session = spark.newSession()
+    session.conf.set(MIN_ROWS_SETTING, "5")
+    return session
 
 
 @pytest.fixture(scope="session")
-def tiny_dir(data_root) -> str:
-    return str(data_root / "sf0.001")
-
-
-@pytest.fixture(scope="session")
-def small_dir(data_root) -> str:
-    return str(data_root / "sf0.01")
-
-
-@pytest.fixture(scope="session")
-def medium_dir(data_root) -> str:
-    return str(data_root / "sf0.1")
-
-
-@pytest.fixture(scope="session")
-def hostile_dir(small_dir, tmp_path_factory) -> str:
-    return write_hostile_copy(small_dir, tmp_path_factory.mktemp("hostile"))
-
-
-@pytest.fixture(scope="session")
-def empty_dir(tiny_dir, tmp_path_factory) -> str:
-    return write_empty_copy(tiny_dir, tmp_path_factory.mktemp("empty"))
-
-
-@pytest.fixture(scope="session", params=["small", "hostile"])
-def data_dir(request) -> str:
-    """The usual tables, and then a copy of them that is full of odd rows."""
-    return request.getfixturevalue(f"{request.param}_dir")
+def folders(tmp_path_factory) -> dict[str, str]:
+    """The input tables in three sizes, a copy that is full of odd rows, and one without rows."""
+    root = Path(os.environ["TEST_DATA_DIR"])
+    tiny, small, medium = (str(root / scale) for scale in ("sf0.001", "sf0.01", "sf0.1"))
+    return {
+        "tiny": tiny,
+        "small": small,
+        "medium": medium,
+        "hostile": write_hostile_copy(small, tmp_path_factory.mktemp("hostile")),
+        "empty": write_empty_copy(tiny, tmp_path_factory.mktemp("empty")),
+    }

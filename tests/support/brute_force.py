@@ -14,12 +14,13 @@ from tests.support.tables import stored_rows
 
 NOT_JSON, ABSENT = object(), object()
 BOX, EVENTS, FINDER = "boxscoretraditionalv2", "playbyplayv2", "leaguegamefinder"
+ADVANCED, TRACKING = "boxscoreadvancedv2", "leaguedashptstats"
 HEADERS = {"min_played": "min", "period_no": "period", "dnp_comment": "comment"}
 PULLS = {
     "schedule": [(FINDER, "")],
     "games": [],
     "teams": [("leaguedashteamstats", "")],
-    "players": [("leaguedashplayerstats", ""), ("leaguedashptstats", "SpeedDistance")],
+    "players": [("leaguedashplayerstats", ""), (TRACKING, "SpeedDistance")],
     "lineups": [("leaguedashlineups", "")],
 }
 RECORD = re.compile(r"(\S+) (?:DEBUG|INFO|WARNING|ERROR|CRITICAL) corr=([^ ]+) [^ ]+ (.*)", re.S)
@@ -282,6 +283,40 @@ class BruteForce:
                     rows_written=n,
                 )
 
+    def ingest_run_counters(self):
+        names = {
+            "schedule": ["schedule"], "teams": ["teams"], "lineups": ["lineups"], "games": [],
+            "players": ["players", "player_tracking"],
+        }
+        totals, failed = Counter(), set()
+
+        def wrote(domain, artifact, n_rows):
+            labels = f'{{artifact="{artifact}",job="ingest_{domain}"}}'
+            totals["job_rows_written_total", labels] += n_rows
+
+        for step in self.ingest_all_domains():
+            place, domain = (step["league_id"], step["season"]), step["domain"]
+            if step["outcome"] == "failed":
+                failed.add(place)
+            for artifact, pull in zip(names[domain], PULLS[domain]):
+                outcome, response = self._pull_outcome(*place, domain, *pull)
+                if outcome == "failed" or step["outcome"] == "not_run":
+                    break
+                if response:
+                    wrote(domain, artifact, response.n_rows())
+            if (domain, step["outcome"]) == ("games", "success"):
+                for game in self._games(*place):
+                    if game["outcome"] == "loaded":
+                        wrote(domain, "games", game["box_rows"])
+                        wrote(domain, "play_by_play", game["event_rows"])
+                    elif game["outcome"] == "failed":
+                        totals["games_failed_total", f'{{reason="{game["reason"]}"}}'] += 1
+        for place in self._seasons:
+            outcome = "error" if place in failed else "success"
+            totals["job_runs_total", f'{{job="all",outcome="{outcome}"}}'] += 1
+        for (metric, labels), total in totals.items():
+            yield dict(metric=metric, label_text=labels, total=float(total))
+
     def games_resume_after_stop(self):
         return (game for league_season in self._seasons for game in self._games(*league_season))
 
@@ -371,7 +406,7 @@ class BruteForce:
 
     def schema_drift(self):
         by_id = sorted(self._usable, key=lambda response: response.payload_id)
-        families = grouped(by_id, lambda r: (r.endpoint, r.endpoint.endswith("ptstats") * r.subject))
+        families = grouped(by_id, lambda r: (r.endpoint, r.endpoint == TRACKING and r.subject))
         for family in families.values():
             lists = [tuple(response.sets[0]["headers"]) for response in family]
             usual = Counter(lists).most_common(1)[0][0]
@@ -414,7 +449,7 @@ class BruteForce:
         advanced = {
             (response.subject, row["player_id"]): row | {"season": response.season}
             for response in self._usable
-            if response.endpoint == "boxscoreadvancedv2" and self._current[response.pull] is response
+            if response.endpoint == ADVANCED and self._current[response.pull] is response
             for row in reversed(response.table(types))
             if row["player_id"] is not None
         }

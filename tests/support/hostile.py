@@ -108,7 +108,9 @@ MESSAGES = (
     "marked completed domain=games key=0020000002", "run.start subcommand= season=",
     "run.start subcommand=a season=b c", "run.failed", "retrying\tnow",
 )
-STAMPS = ("2026-02-29T00:00:00", "2026-04-13T24:00:00", "2026-04-13T10:00:60", "2026-03-08T02:30:00")
+STAMPS = (
+    "2026-02-29T00:00:00", "2026-04-13T24:00:00", "2026-04-13T10:00:60", "2026-03-08T02:30:00",
+)
 
 
 def _damage_set(result_set: dict, rng: random.Random) -> None:

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable
+from functools import partial
 
 import duckdb
 import pyarrow.parquet as pq
@@ -27,6 +28,11 @@ def tuples_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def physical_plan(frame: DataFrame, mode: str = "simple") -> str:
+    """What ``explain`` prints."""
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), mode)
+
+
 def run_sql(data_dir: str, statement: str) -> list[dict]:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
@@ -48,13 +54,12 @@ def _same(left, right) -> bool:
     return left == right
 
 
-def assert_same_rows(frame: DataFrame, expected: Iterable[dict]) -> None:
-    """The frame holds just the expected rows, in any order, judged by the frame's columns."""
-    columns = frame.columns
-    actual, expected = (
-        sorted(rows, key=lambda row: _sort_key(row, columns)) for rows in (rows_of(frame), expected)
-    )
-    for got, wanted in zip(actual, expected):
+def assert_same_rows(actual: DataFrame | list[dict], expected: Iterable[dict]) -> None:
+    """Just the expected rows are there, in any order, judged by the actual rows' columns."""
+    actual, expected = rows_of(actual) if isinstance(actual, DataFrame) else actual, list(expected)
+    assert len(actual) == len(expected)
+    columns = list(actual[0]) if actual else []
+    order = partial(_sort_key, columns=columns)
+    for got, wanted in zip(sorted(actual, key=order), sorted(expected, key=order)):
         wrong = [name for name in columns if not _same(got[name], wanted[name])]
         assert not wrong, f"{wrong} differ:\n got    {got}\n wanted {wanted}"
-    assert len(actual) == len(expected)

@@ -1,32 +1,73 @@
 """Every query with an exact result against an independent statement of it."""
 
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
+
 import pytest
 
 from courtledger.catalog import named_queries, sql_definitions
 from tests.support.brute_force import BruteForce
-from tests.support.tables import assert_same_rows, run_sql
+from tests.support.tables import assert_same_rows, physical_plan, rows_of, run_sql
 
 QUERIES = named_queries()
 DEFINITIONS = sql_definitions()
+BRUTE_FORCED = [name for name in QUERIES if hasattr(BruteForce, name)]
+
+
+class Result(NamedTuple):
+    types: dict[str, str]
+    plan: str
+    rows: list[dict]
+
+
+@pytest.fixture(scope="module")
+def started(request, spark, splitting_spark, folders):
+    """The selected tests' queries, run side by side: one small query leaves most cores idle."""
+
+    def run(name: str, tables: str) -> Result:
+        frame = QUERIES[name](splitting_spark if tables == "hostile" else spark, folders[tables])
+        return Result(dict(frame.dtypes), physical_plan(frame), rows_of(frame))
 
+    selected = [item.callspec for item in request.session.items if "started" in item.fixturenames]
+    cases = dict.fromkeys((test.params["name"], test.params["tables"]) for test in selected)
+    pool = ThreadPoolExecutor(6)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
+
+@pytest.fixture
+def result(started, name, tables) -> Result:
+    return started[name, tables].result()
+
+
+@pytest.mark.parametrize("tables", ["small", "hostile"])
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_query_equals_its_sql_definition(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
-    expected = run_sql(data_dir, DEFINITIONS[name])
-    assert result.columns == list(expected[0])
-    assert_same_rows(result, expected)
+def test_query_equals_its_sql_definition(result, folders, name, tables):
+    expected = run_sql(folders[tables], DEFINITIONS[name])
+    assert list(result.types) == list(expected[0])
+    assert_same_rows(result.rows, expected)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if hasattr(BruteForce, name)])
-def test_query_equals_its_brute_force_version(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
-    expected = list(getattr(BruteForce(data_dir, result.dtypes), name)())
+@pytest.mark.parametrize("tables", ["small", "hostile"])
+@pytest.mark.parametrize("name", BRUTE_FORCED)
+def test_query_equals_its_brute_force_version(result, folders, name, tables):
+    expected = list(getattr(BruteForce(folders[tables], result.types), name)())
     assert expected
-    assert_same_rows(result, expected)
+    assert_same_rows(result.rows, expected)
+
+
+@pytest.mark.parametrize("tables", ["small"])
+@pytest.mark.parametrize("name", [*DEFINITIONS, *BRUTE_FORCED])
+def test_query_has_no_cross_join_and_stays_in_the_jvm(result, name, tables):
+    for operator in ("CartesianProduct", "NestedLoopJoin", "EvalPython"):
+        assert operator not in result.plan
 
 
+@pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_runs_on_empty_tables(spark, empty_dir, name):
-    rows = QUERIES[name](spark, empty_dir).collect()
-    assert all(row.asDict().get("sample_value") == 0 for row in rows)
+def test_query_runs_on_empty_tables(result, name, tables):
+    shown_as_zero = {"metrics_exposition": "sample_value", "counter_lookup": "total"}
+    if name in shown_as_zero:
+        assert {row[shown_as_zero[name]] for row in result.rows} == {0}
+    else:
+        assert result.rows == []
