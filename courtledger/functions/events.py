@@ -63,12 +63,12 @@ def clock() -> Column:
     return clock_seconds("pctimestring").alias("clock")
 
 
-def elapsed() -> Column:
-    """``elapsed``: the seconds played since the tip-off, null if clock or period is unknown."""
+def elapsed(seconds_left: Column) -> Column:
+    """``elapsed``: the seconds since the tip-off at a :func:`clock`; null without a period."""
     period = F.col("period_no").cast("bigint")
     quarters = F.least(period, F.lit(QUARTERS))
     period_end = quarters * QUARTER_SECONDS + (period - quarters) * OVERTIME_SECONDS
-    return F.when(period >= 1, period_end - clock()).alias("elapsed")
+    return F.when(period >= 1, period_end - seconds_left).alias("elapsed")
 
 
 def margin() -> Column:

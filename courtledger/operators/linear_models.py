@@ -4,12 +4,12 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtledger.functions.arithmetic import ratio_of_sums
 from courtledger.session import checkpoint
 from courtledger.sources.literals import literal_rows
 from courtledger.sources.table import Table
@@ -68,7 +68,14 @@ def fit_logistic(
 ) -> LinearModel:
     """Fit a boolean ``label``, of which both values must occur, by ``weight``.
 
-    The fit reads its examples many times, so callers count equal examples into one row first.
+    Equal situations become one row with their share of successes, which the few passes of the
+    fit then read.
     """
-    estimator = LogisticRegression(regParam=penalty, fitIntercept=constant, tol=1e-5)
-    return _fit(estimator, checkpoint(examples), features)
+    shares = examples.groupBy(*features).agg(
+        ratio_of_sums(F.col("weight") * F.col("label").cast("int"), "weight").alias("label"),
+        F.sum("weight").alias("weight"),
+    )
+    estimator = GeneralizedLinearRegression(
+        family="binomial", regParam=penalty, fitIntercept=constant, tol=1e-4
+    )
+    return _fit(estimator, checkpoint(shares), features)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtledger.functions.arithmetic import total
+from courtledger.operators.rows import join_summary
 from courtledger.operators.salting import SALT, salted
 from courtledger.session import checkpoint
 
@@ -26,6 +27,7 @@ _MERGE_HOPS = 5
 _UNKNOWN = ["problem", "unknown"]
 _OTHER = ["problem", "other"]
 _CLUSTER = ["problem", "cluster"]
+_NEIGHBOUR = ["problem", "neighbour"]
 _BLOCK = ["problem", "block"]
 
 
@@ -71,14 +73,15 @@ def _merged_clusters(memberships: DataFrame, unknowns: DataFrame) -> DataFrame:
     def link(one: str, other: str) -> Column:
         return F.struct(F.col(one).alias("cluster"), F.col(other).alias("neighbour"))
 
+    homes = unknowns.select(*_UNKNOWN, F.col("cluster").alias("home"))
     links = checkpoint(
-        memberships.join(unknowns.select(*_UNKNOWN, F.col("cluster").alias("home")), _UNKNOWN)
+        join_summary(memberships, homes, _UNKNOWN)
         .select("problem", F.inline(F.array(link("cluster", "home"), link("home", "cluster"))))
         .distinct()
     )
     labels = links.groupBy(*_CLUSTER).agg(F.min("neighbour").alias("merged"))
     for _ in range(_MERGE_HOPS - 1):
-        heard = links.join(labels.toDF("problem", "neighbour", "merged"), ["problem", "neighbour"])
+        heard = join_summary(links, labels.toDF(*_NEIGHBOUR, "merged"), _NEIGHBOUR)
         labels = heard.groupBy(*_CLUSTER).agg(F.min("merged").alias("merged"))
     return labels
 
@@ -100,7 +103,7 @@ def _unknowns(terms: DataFrame, block_size: int) -> DataFrame:
     block = F.when(F.col("count") <= block_size, F.col("merged"))
     return (
         salted(unknowns, _CLUSTER, "unknown", block_size)
-        .join(sizes, ["problem", "merged"])
+        .transform(join_summary, sizes, ["problem", "merged"])
         .select(*_UNKNOWN, "r", block.otherwise(F.xxhash64("cluster", SALT)).alias("block"))
     )
 

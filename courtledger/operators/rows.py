@@ -1,4 +1,4 @@
-"""Picking, flagging and stacking rows."""
+"""Picking, matching and stacking rows."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtledger.session import shuffle_partitions
+
 
 def top_rows(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], count: int
@@ -23,6 +25,17 @@ def first_row(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str])
     return top_rows(rows, by, order, 1).drop("place")
 
 
+def join_summary(
+    rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to a table that was grouped by ``on``, so that Spark can split a hot key's rows.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle. The summary would
+    not need one, so ``coalesce`` makes the planner forget how it is partitioned.
+    """
+    return rows.join(summary.coalesce(shuffle_partitions(rows.sparkSession)), list(on), how)
+
+
 def flag_matches(rows: DataFrame, others: DataFrame, on: Sequence[str], name: str) -> DataFrame:
     """Add the column ``name``: whether ``others`` has a row that is equal in the columns ``on``."""
     keys = others.select(*on).distinct().withColumn(name, F.lit(True))

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtledger.operators.rows import join_summary
+
 SALT = "_salt"
 _PARTS = "_parts"
 
@@ -19,7 +21,7 @@ def salted(rows: DataFrame, by: Sequence[str], row_id: str, part_size: int) -> D
     A group that is small enough stays whole. The salt is a hash of ``row_id``, so a task that
     is run again gives every row the same one.
     """
-    counted = rows.join(_part_counts(rows, by, part_size), list(by))
+    counted = join_summary(rows, _part_counts(rows, by, part_size), by)
     return counted.withColumn(SALT, F.pmod(F.xxhash64(row_id), _PARTS)).drop(_PARTS)
 
 
@@ -31,5 +33,5 @@ def salted_pair(
     Matched on ``by`` and the salt, every row still meets every partner of its group once.
     """
     every_salt = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(_PARTS) - 1))
-    counted = partners.join(_part_counts(rows, by, part_size), list(by))
+    counted = join_summary(partners, _part_counts(rows, by, part_size), by)
     return salted(rows, by, row_id, part_size), counted.withColumn(SALT, every_salt).drop(_PARTS)

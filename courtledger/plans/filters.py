@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from courtledger.functions import basketball
 from courtledger.functions.basketball import REGULAR_SEASON, in_season_type
-from courtledger.operators.rows import top_rows
+from courtledger.operators.rows import join_summary, top_rows
 from courtledger.plans.players.lines import ROSTER_SPOT, roster
 from courtledger.plans.teams.games import (
     GAME_ORDER,
@@ -131,4 +131,4 @@ class PlayerFilter:
         if self.position is None:
             return box_scores
         in_position = players.where(F.col("player_position") == self.position)
-        return box_scores.join(roster(in_position), ROSTER_SPOT, "left_semi")
+        return join_summary(box_scores, roster(in_position), ROSTER_SPOT, "left_semi")

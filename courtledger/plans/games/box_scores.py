@@ -48,7 +48,7 @@ def from_events(
 
     The range is in tenths of a second since the tip-off and includes both ends.
     """
-    tenths = event.elapsed() * 10
+    tenths = event.elapsed(event.clock()) * 10
     in_range = tenths >= start_range
     if end_range is not None:
         in_range &= tenths <= end_range

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from courtledger.functions import events as event
 from courtledger.functions.arithmetic import total, total_if
 from courtledger.operators.hot_groups import HotGroups
+from courtledger.operators.rows import join_summary
 from courtledger.operators.running import Running, previous, running_count, walk
 
 EVENT = ["game_id", "eventnum"]
@@ -46,7 +47,7 @@ def narrative(
     description = F.when(in_range, text).alias("description")
     events = game_events(
         play_by_play,
-        ["period_no", "eventmsgtype", event.elapsed(), description, event.score()],
+        ["period_no", "eventmsgtype", event.clock(), description, event.score()],
         {"seq": running_count(in_range), "score_before": previous(F.col("score"))},
         where=in_range | F.col("score").isNotNull(),
     )
@@ -59,12 +60,12 @@ def narrative(
             F.col("seq").cast("int"),
             "period_no",
             "eventmsgtype",
-            F.col("elapsed").alias("elapsed_seconds"),
+            event.elapsed(F.col("clock")).alias("elapsed_seconds"),
             "description",
             F.zeroifnull(F.get(score, 0)).alias("away_score"),
             F.zeroifnull(F.get(score, 1)).alias("home_score"),
         )
-        .join(dates, "game_id", "left")
+        .transform(join_summary, dates, ["game_id"], "left")
     )
 
 

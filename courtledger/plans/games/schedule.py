@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtledger.functions.basketball import clock_seconds, location, record, won
+from courtledger.operators.rows import join_summary
 from courtledger.plans.filters import FILTERED_COLUMNS, GameFilter, in_context
 from courtledger.plans.players.lines import PLAYER_GAME, played_rows
 from courtledger.plans.teams.games import (
@@ -111,8 +112,8 @@ def scoreboard(
     return (
         with_team_names(board, teams)
         .join(meetings.where(played_on == day), TEAM_GAME, "left")
-        .join(last_meetings, ["team_id", "opponent_id"], "left")
-        .join(records, TEAM_SEASON, "left")
+        .transform(join_summary, last_meetings, ["team_id", "opponent_id"], "left")
+        .transform(join_summary, records, TEAM_SEASON, "left")
         .fillna(0, ["w", "l"])
         .select(
             *TEAM_GAME, "league_id", "team_name", "matchup", "wl", "pts",

@@ -19,7 +19,7 @@ from courtledger.plans.manifest.files import MARK
 from courtledger.plans.payloads.listings import games_in
 from courtledger.plans.payloads.pulls import LEAGUE_SEASON, PULL, current_responses, newest
 from courtledger.plans.payloads.requests import HTTP_ERROR
-from courtledger.session import checkpoint_as_table, shuffle_partitions
+from courtledger.session import checkpoint_as_table
 from courtledger.sources.literals import literal_array
 
 LOADED, FAILED, SKIPPED, NOT_RUN = "loaded", "failed", "skipped", "not_run"
@@ -50,9 +50,9 @@ def _with_response(pulls: DataFrame, responses: DataFrame, on: list[str], name:
     The bodies of pulls that are ``done`` are neither parsed nor kept.
     """
     is_due = ~F.col("done")
-    joined = pulls.join(
-        responses.select(*on, "payload_id", "http_status", "error_class", "body"), on, "left"
-    )
+    # Were the bodies broadcast, the few tasks that hold the pulls would have to parse them all.
+    bodies = responses.select(*on, "payload_id", "http_status", "error_class", "body").hint("merge")
+    joined = pulls.join(bodies, on, "left")
     response = F.struct(
         "http_status",
         "body",
@@ -107,11 +107,8 @@ def _game_pulls(payloads: DataFrame, marks: DataFrame, listings: DataFrame) -> D
     game = [*LEAGUE_SEASON, "subject"]
     games = flag_matches(games_in(listings), marked_games(marks), LEAGUE_GAME, "done")
     games = games.withColumnRenamed("game_id", "subject").select(*game, "done")
-    # Parsing costs far more per byte than Spark assumes when it sizes tasks, so the games are
-    # spread over all of them and the bodies are kept from being broadcast.
-    games = games.repartition(shuffle_partitions(payloads.sparkSession), *game)
     for artifact in artifacts:
-        responses = current_responses(payloads, artifact.endpoint).hint("merge")
+        responses = current_responses(payloads, artifact.endpoint)
         games = _with_response(games, responses, game, artifact.name)
     first_fault = F.coalesce(*(f"{artifact.name}_reason" for artifact in artifacts))
     decided = checkpoint_as_table(

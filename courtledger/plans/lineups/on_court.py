@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtledger.functions import events as event
-from courtledger.functions.arithmetic import total_if
+from courtledger.functions.arithmetic import total, total_if
 from courtledger.functions.basketball import PLAYERS_ON_COURT, is_starter
 from courtledger.functions.lineup_ids import group_id_of
+from courtledger.operators.rows import join_summary
 from courtledger.operators.running import (
     BEFORE,
     WHOLE_GROUP,
@@ -25,9 +26,12 @@ from courtledger.plans.games.clutch import Clutch
 from courtledger.plans.games.events import EVENT, game_events, hot_games, margin_before
 from courtledger.plans.lineups.units import full_units
 from courtledger.plans.teams.games import TEAM_GAME, TEAM_SEASON
+from courtledger.session import checkpoint
 
 SEGMENT = ["game_id", "segment"]
 
+_CLUB_PLAYER = [*TEAM_GAME, "player_id"]
+
 
 def _is_substitution() -> Column:
     return event.is_type(event.SUBSTITUTION)
@@ -59,8 +63,8 @@ def _moves(play_by_play: DataFrame, box_scores: DataFrame) -> DataFrame:
     return starts.unionByName(substitutions.select(*starts.columns))
 
 
-def presence(play_by_play: DataFrame, box_scores: DataFrame) -> DataFrame:
-    """One row per game, club, player and segment in which the player is on court."""
+def _stays(play_by_play: DataFrame, box_scores: DataFrame) -> DataFrame:
+    """The stretches of segments, ``since`` and ``until``, for which a player is on court."""
     segment, hot = F.col("segment"), hot_games(play_by_play)
     moves = walk(
         _moves(play_by_play, box_scores),
@@ -71,21 +75,31 @@ def presence(play_by_play: DataFrame, box_scores: DataFrame) -> DataFrame:
     )
     stays = walk(
         moves.where(F.col("enters").isNotNull()).withColumn("backwards", -segment),
-        [*TEAM_GAME, "player_id"],
+        _CLUB_PLAYER,
         ["backwards"],
         {"next_move": previous(segment)},
         hot=hot,
     )
-    until = F.coalesce(F.col("next_move") - 1, "last_segment")
-    on_court = F.explode(F.sequence(segment, until)).alias("segment")
-    return stays.where("enters").select(*TEAM_GAME, "player_id", on_court)
+    until = F.coalesce(F.col("next_move") - 1, "last_segment").alias("until")
+    return stays.where("enters").select(*_CLUB_PLAYER, segment.alias("since"), until)
+
+
+def _by_segment(stays: DataFrame) -> DataFrame:
+    return stays.select(*_CLUB_PLAYER, F.explode(F.sequence("since", "until")).alias("segment"))
 
 
 def segment_units(play_by_play: DataFrame, box_scores: DataFrame) -> DataFrame:
     """``group_id`` and ``n_players`` per game, segment and club that has a starter."""
+    stays = walk(
+        _stays(play_by_play, box_scores),
+        TEAM_GAME,
+        ["since", "player_id"],
+        {"starters": running_count(F.col("since") == 0)},
+        hot=hot_games(play_by_play),
+    )
     members = F.collect_list("player_id").over(Window.partitionBy(*TEAM_GAME, "segment"))
     return (
-        presence(play_by_play, box_scores)
+        _by_segment(stays.where(F.col("starters") > 0))
         .withColumn("members", members)
         .where(F.col("player_id").isNull())
         .select(
@@ -106,7 +120,8 @@ def units_at_events(
         .groupBy("team_id", group_id_of(F.col("members")))
         .agg(F.collect_set("season").alias("listed_in"))
     )
-    units = segment_units(play_by_play, box_scores).join(listed, ["team_id", "group_id"], "left")
+    units = segment_units(play_by_play, box_scores)
+    units = join_summary(units, listed, ["team_id", "group_id"], "left")
     in_lineups = F.coalesce(F.array_contains("listed_in", F.col("season")), F.lit(False))
     return (
         game_events(play_by_play, ["season", "eventmsgtype"], _segment())
@@ -115,22 +130,23 @@ def units_at_events(
     )
 
 
+def _scoring_columns() -> list[Column | str]:
+    scorer = event.team().alias("scorer")
+    return ["period_no", event.clock(), "eventmsgtype", scorer, event.points()]
+
+
 def timed_events(play_by_play: DataFrame, *columns: Column | str, **running: Running) -> DataFrame:
     """Events with the ``seconds`` since the one before, and the ``segment`` they were spent in.
 
     Events entered late lie earlier in game time than their numbers say; they take no time.
     """
-    scorer = event.team().alias("scorer")
+    elapsed = event.elapsed(F.col("clock"))
     earlier = {
-        "reached": running_max(F.col("elapsed"), BEFORE),
+        "reached": running_max(elapsed, BEFORE),
         "segment": running_count(_is_substitution(), BEFORE),
     }
-    events = game_events(
-        play_by_play,
-        ["eventmsgtype", scorer, event.points(), event.elapsed(), *columns],
-        earlier | running,
-    )
-    gained = F.col("elapsed") - F.greatest("reached", F.lit(0))
+    events = game_events(play_by_play, [*_scoring_columns(), *columns], earlier | running)
+    gained = elapsed - F.greatest("reached", F.lit(0))
     return events.withColumn("seconds", F.greatest(gained, F.lit(0)))
 
 
@@ -159,8 +175,7 @@ def plus_minus(play_by_play: DataFrame, box_scores: DataFrame) -> DataFrame:
 def _clutch_scoring(play_by_play: DataFrame, clutch: Clutch) -> DataFrame:
     """The clutch ``points`` per game, segment and ``scorer``."""
     needed = F.col("scoremargin").isNotNull() | _is_substitution() | clutch.is_late(event.clock())
-    scorer = event.team().alias("scorer")
-    columns = ("period_no", "eventmsgtype", scorer, event.points(), event.clock(), event.margin())
+    columns = [*_scoring_columns(), event.margin()]
     return (
         game_events(play_by_play, columns, _segment() | margin_before(), where=needed)
         .where(clutch.applies() & F.col("scorer").isNotNull() & (F.col("points") > 0))
@@ -172,20 +187,38 @@ def _clutch_scoring(play_by_play: DataFrame, clutch: Clutch) -> DataFrame:
 def clutch_splits(
     play_by_play: DataFrame, box_scores: DataFrame, clutch: Clutch = Clutch()
 ) -> DataFrame:
-    """A club's clutch points, for and against, with each of its players on and off the court."""
-    on_court = presence(play_by_play, box_scores).withColumn("on_court", F.lit(True))
-    is_on, is_own = F.col("on_court").isNotNull(), F.col("scorer") == F.col("team_id")
+    """A club's clutch points, for and against, with each of its players on and off the court.
+
+    Only the players on court are matched with segments; off court is the rest of the game's total.
+    """
+    scoring = checkpoint(_clutch_scoring(play_by_play, clutch))
+    games = scoring.groupBy("game_id").agg(
+        F.sum("points").alias("all_pts"), F.min("segment").alias("first_segment")
+    )
+    clubs = scoring.groupBy("game_id", F.col("scorer").alias("team_id")).agg(
+        F.sum("points").alias("own_pts")
+    )
+    lines = join_summary(box_scores.select(*_CLUB_PLAYER, "season"), games, ["game_id"]).distinct()
+    is_own = F.col("scorer") == F.col("team_id")
+    while_on = (
+        _stays(play_by_play, box_scores)
+        .join(lines, _CLUB_PLAYER)
+        .where(F.col("until") >= F.col("first_segment"))
+        .withColumn("since", F.greatest("since", "first_segment"))
+        .transform(_by_segment)
+        .join(scoring, SEGMENT)
+        .groupBy(*_CLUB_PLAYER)
+        .agg(total_if(is_own, "points").alias("for"), total_if(~is_own, "points").alias("against"))
+    )
     return (
-        box_scores.select("game_id", *TEAM_SEASON, "player_id")
-        .distinct()
-        .join(_clutch_scoring(play_by_play, clutch), "game_id")
-        .join(on_court, [*SEGMENT, "team_id", "player_id"], "left")
+        lines.join(while_on, _CLUB_PLAYER, "left")
+        .transform(join_summary, clubs, TEAM_GAME, "left")
         .groupBy(*TEAM_SEASON, "player_id")
         .agg(
-            F.count_distinct("game_id").alias("gp"),
-            total_if(is_on & is_own, "points").alias("on_pts_for"),
-            total_if(is_on & ~is_own, "points").alias("on_pts_against"),
-            total_if(~is_on & is_own, "points").alias("off_pts_for"),
-            total_if(~is_on & ~is_own, "points").alias("off_pts_against"),
+            F.count("*").alias("gp"),
+            total("for").alias("on_pts_for"),
+            total("against").alias("on_pts_against"),
+            (total("own_pts") - total("for")).alias("off_pts_for"),
+            (total("all_pts") - total("own_pts") - total("against")).alias("off_pts_against"),
         )
     )

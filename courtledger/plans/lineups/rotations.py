@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from courtledger.functions import events as event
 from courtledger.functions.basketball import GAME_MINUTES, location
-from courtledger.operators.rows import top_rows
+from courtledger.operators.rows import join_summary, top_rows
 from courtledger.plans.games.clutch import Clutch
 from courtledger.plans.games.events import margin_before
 from courtledger.plans.lineups.on_court import segment_units, timed_events, unit_totals
@@ -25,9 +25,8 @@ def unit_contexts(
     """Each unit's minutes and plus-minus of a season by location, by period and in the clutch."""
     period = F.col("period_no")
     quarter = F.when(period.between(1, event.QUARTERS), F.concat(F.lit("Q"), period))
-    columns = ("season", period, event.clock(), event.margin())
     events = (
-        timed_events(play_by_play, *columns, **margin_before())
+        timed_events(play_by_play, "season", event.margin(), **margin_before())
         .withColumn("Period", quarter.when(period > event.QUARTERS, "OT"))
         .withColumn("Clutch", F.when(Clutch().applies(), "Clutch").otherwise("Other"))
     )
@@ -77,7 +76,7 @@ def overachievers(
     rated = (
         contexts.where(F.col("min_played") >= min_minutes)
         .join(season_rates, [*TEAM_SEASON, "group_id"], "left")
-        .join(_context_effects(contexts), [*TEAM_SEASON, *CONTEXT])
+        .transform(join_summary, _context_effects(contexts), [*TEAM_SEASON, *CONTEXT])
         .withColumn("expected_per_48", F.zeroifnull("season_rate") + F.col("context_effect"))
         .withColumn("surplus_per_48", F.round(_surplus_over(F.col("expected_per_48")), 9))
     )

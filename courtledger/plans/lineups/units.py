@@ -15,7 +15,8 @@ from courtledger.functions.basketball import (
 )
 from courtledger.functions.lineup_ids import group_id_of, members_of
 from courtledger.operators.ridge import sparse_ridge
-from courtledger.operators.rows import top_rows, with_costly_column
+from courtledger.operators.rows import join_summary, top_rows, with_costly_column
+from courtledger.operators.running import walk
 from courtledger.plans.players.lines import PLAYER_SEASON, ROSTER_SPOT, roster
 from courtledger.plans.teams.games import TEAM_SEASON
 from courtledger.session import checkpoint
@@ -27,7 +28,7 @@ IMPACT_TOLERANCE = 0.01
 
 def unit_rows(lineups: DataFrame, *columns: Column | str) -> DataFrame:
     """Each row once, with the ``members`` that its id names and the given columns."""
-    rows = lineups.select(*TEAM_SEASON, "group_id", *columns).distinct()
+    rows = walk(lineups.select(*TEAM_SEASON, "group_id", *columns), TEAM_SEASON, ["group_id"])
     return with_costly_column(rows, "members", members_of("group_id"))
 
 
@@ -141,7 +142,7 @@ def on_off(lineups: DataFrame) -> DataFrame:
         units.withColumn("player_id", F.explode("members"))
         .groupBy(*TEAM_SEASON, "player_id")
         .agg(totals("on"))
-        .join(units.groupBy(*TEAM_SEASON).agg(totals("club")), TEAM_SEASON)
+        .transform(join_summary, units.groupBy(*TEAM_SEASON).agg(totals("club")), TEAM_SEASON)
         .select(
             *TEAM_SEASON,
             "player_id",

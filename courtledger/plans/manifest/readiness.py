@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtledger.operators.rows import join_summary
 from courtledger.plans.manifest.files import file_health, newest_files
 from courtledger.sources.folders import Folder
 
@@ -34,7 +35,7 @@ def check_readiness(files: DataFrame, output_path: str) -> Readiness:
     )
     report = (
         file_health(files)
-        .join(leagues, "league_id")
+        .transform(join_summary, leagues, ["league_id"])
         .select(
             "file_id",
             "league_id",

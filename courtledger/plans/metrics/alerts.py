@@ -2,11 +2,13 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtledger.functions.arithmetic import total_if
-from courtledger.functions.times import DAY, HOUR, MICROS, MINUTE, add_seconds, floor_time
+from courtledger.functions.times import DAY, HOUR, MINUTE, add_seconds
+from courtledger.operators.hot_groups import HotGroups
+from courtledger.operators.running import running_total, walk
 from courtledger.plans.metrics import registry
 from courtledger.plans.metrics.dashboard import RATE_SECONDS, rises
 
@@ -40,9 +42,8 @@ _INCREASES = {
 def _recent_increases(samples: DataFrame) -> DataFrame:
     """Every entry of ``_INCREASES`` per worker and scrape.
 
-    No span is longer than a day, so a task needs only one day of one worker and the day before.
-    An increase is the difference of two running totals, which takes linear time however dense
-    the scrapes are; the totals are decimals so that the difference is exact.
+    A rise is added when it is scraped and taken away again when its span is over, so an increase
+    is a running total. The totals are decimals, so that taking away is exact.
     """
     scrapes = (
         rises(samples)
@@ -54,20 +55,26 @@ def _recent_increases(samples: DataFrame) -> DataFrame:
             )
         )
     )
-    own_day = floor_time(F.col("scraped_at"), DAY)
-    lent = scrapes.withColumn("day", F.explode(F.array(own_day, add_seconds(own_day, F.lit(DAY)))))
-    in_time = Window.partitionBy("worker", "day").orderBy("micros")
-
-    def total_until(name: str, seconds_ago: int) -> Column:
-        frame = in_time.rangeBetween(Window.unboundedPreceding, -seconds_ago * MICROS)
-        return F.zeroifnull(F.sum(name).over(frame))
-
-    recent = {
-        name: total_until(name, 0) - total_until(name, increase.seconds)
-        for name, increase in _INCREASES.items()
-    }
-    timed = lent.withColumn("micros", F.unix_micros("scraped_at"))
-    return timed.withColumns(recent).where(F.col("day") == own_day)
+    age = F.col("age")
+    ages = F.lit([0, *sorted({increase.seconds for increase in _INCREASES.values()})])
+    changes = scrapes.withColumn("age", F.explode(ages)).select(
+        "worker",
+        add_seconds(F.col("scraped_at"), age).alias("moment"),
+        "scraped_at",
+        *(
+            F.when(age == 0, F.col(name)).when(age == increase.seconds, -F.col(name)).alias(name)
+            for name, increase in _INCREASES.items()
+        ),
+    )
+    is_scrape = F.col("moment") == F.col("scraped_at")
+    is_change = F.greatest(*map(F.abs, _INCREASES)) > 0
+    return walk(
+        changes.where(is_scrape | is_change),
+        ["worker"],
+        ["moment", "scraped_at"],
+        {name: running_total(F.col(name)) for name in _INCREASES},
+        hot=HotGroups.among(samples, ["worker"]),
+    ).where(is_scrape)
 
 
 def flags(samples: DataFrame) -> DataFrame:

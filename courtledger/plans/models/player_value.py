@@ -1,12 +1,12 @@
 """What a player is worth: box plus-minus, and wins over a replacement player."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtledger.functions.arithmetic import total
 from courtledger.functions.basketball import lost, record, won
 from courtledger.operators.linear_models import LinearModel, fit_least_squares
-from courtledger.operators.rows import top_rows
+from courtledger.operators.rows import join_summary, top_rows
 from courtledger.plans.payloads.pulls import LEAGUE_SEASON
 from courtledger.plans.players.lines import (
     PLAYER_SEASON,
@@ -16,12 +16,13 @@ from courtledger.plans.players.lines import (
     roster,
     summed_lines,
 )
-from courtledger.plans.teams.games import GAME_ORDER, TEAM_GAME, TEAM_SEASON, team_lines
-from courtledger.session import checkpoint
+from courtledger.plans.teams.games import TEAM_GAME, TEAM_SEASON, team_lines
 
 FEATURES = ("pts", "fga", "fta", "oreb", "dreb", "ast", "stl", "blk", "tov", "pf")
 MIN_MINUTES = 100
 
+_RATED = (*FEATURES, "plus_minus")
+
 # A player who averages fewer minutes than this could be replaced at no cost.
 RESERVE_MINUTES_PER_GAME = 15
 
@@ -30,22 +31,26 @@ USUAL_REPLACEMENT_LEVEL = -1.5
 USUAL_POINTS_PER_WIN = 30.0
 
 
+def _sums(*names: str) -> list[Column]:
+    return [total(name).alias(name) for name in names]
+
+
 def _per_36(sums: DataFrame) -> DataFrame:
-    return sums.withColumns({name: 36 * F.try_divide(name, "min_played") for name in FEATURES})
+    rates = {name: 36 * F.try_divide(name, "min_played") for name in _RATED}
+    return sums.withColumns(rates).withColumnRenamed("plus_minus", "plus_minus_per_36")
 
 
-def season_rates(box_scores: DataFrame, min_minutes: float = MIN_MINUTES) -> DataFrame:
-    """Player seasons with their ``FEATURES`` and their plus-minus per 36 minutes."""
-    sums = summed_lines(box_scores, PLAYER_SEASON, *FEATURES, "plus_minus")
-    return _per_36(sums.where(F.col("min_played") >= min_minutes)).withColumn(
-        "plus_minus_per_36", 36 * F.try_divide("plus_minus", "min_played")
-    )
+def season_rates(box_scores: DataFrame) -> DataFrame:
+    """Player seasons of ``MIN_MINUTES`` with their ``FEATURES`` and plus-minus per 36 minutes."""
+    sums = summed_lines(box_scores, PLAYER_SEASON, *_RATED)
+    return _per_36(sums.where(F.col("min_played") >= MIN_MINUTES))
 
 
 def fit_box_plus_minus(rates: DataFrame) -> LinearModel:
-    """Explain the plus-minus of :func:`season_rates` by the features, weighted by minutes."""
+    """Explain plus-minus by the features, over the rates of ``MIN_MINUTES``, weighted by them."""
     columns = {"label": F.col("plus_minus_per_36"), "weight": F.col("min_played")}
-    return fit_least_squares(rates.withColumns(columns), FEATURES)
+    examples = rates.where(F.col("min_played") >= MIN_MINUTES).withColumns(columns)
+    return fit_least_squares(examples, FEATURES)
 
 
 def points_per_win(team_games: DataFrame) -> float:
@@ -70,38 +75,38 @@ def _replacement_levels(rated: DataFrame) -> DataFrame:
     return rated.groupBy(*LEAGUE_SEASON).agg(level.alias("replacement_level"))
 
 
-def award_candidates(
-    box_scores: DataFrame,
-    team_games: DataFrame,
-    players: DataFrame,
-    model: LinearModel,
-    count: int = 10,
-) -> DataFrame:
-    """Each league season's players who added the most wins over a replacement player.
+def league_rates(box_scores: DataFrame, team_games: DataFrame) -> DataFrame:
+    """Like :func:`season_rates`, for all players, by the league that hosted their games.
 
-    A player's games count in the league that hosted them, and ``team_id`` is their last club
-    there. Wins added are box plus-minus above the replacement level, times the minutes played,
-    over the points that a win costs.
+    ``team_id`` is the player's last club there.
     """
-    rated = checkpoint(
-        _per_36(
-            played_lines(box_scores, *FEATURES, by=TEAM_GAME)
-            .join(team_lines(team_games, "league_id", "game_date", "wl"), TEAM_GAME)
-            .groupBy(*LEAGUE_SEASON, "player_id")
-            .agg(
-                F.max_by("team_id", F.struct(*GAME_ORDER)).alias("team_id"),
-                *record(),
-                minutes(),
-                *(total(name).alias(name) for name in FEATURES),
-            )
-            .where(F.col("min_played") > 0)
+    return _per_36(
+        played_lines(box_scores, *_RATED, by=TEAM_GAME)
+        .join(team_lines(team_games, "league_id", "game_date", "wl"), TEAM_GAME)
+        .groupBy(*LEAGUE_SEASON, "player_id", "team_id")
+        .agg(F.max("game_date").alias("last_date"), *record(), *_sums("seconds", *_RATED))
+        .groupBy(*LEAGUE_SEASON, "player_id")
+        .agg(
+            F.max_by("team_id", F.struct("last_date", "team_id")).alias("team_id"),
+            minutes(),
+            *_sums("gp", "w", "l", *_RATED),
         )
-        .withColumn("box_plus_minus", model.value())
-        .drop(*FEATURES)
+        .where(F.col("min_played") > 0)
     )
+
+
+def award_candidates(
+    rates: DataFrame, team_games: DataFrame, players: DataFrame, model: LinearModel, count: int = 10
+) -> DataFrame:
+    """Of the :func:`league_rates`, those who added most wins over a replacement player.
+
+    Wins added are box plus-minus above the league season's replacement level, times the minutes
+    played, over the points that a win costs.
+    """
+    rated = rates.withColumn("box_plus_minus", model.value())
     edge = F.col("box_plus_minus") - F.col("replacement_level")
     wins_added = edge * F.col("min_played") / 36 / points_per_win(team_games)
-    valued = rated.join(_replacement_levels(rated), LEAGUE_SEASON).withColumn(
+    valued = join_summary(rated, _replacement_levels(rated), LEAGUE_SEASON).withColumn(
         "wins_added", F.round(wins_added, 6)
     )
     return (

@@ -46,9 +46,10 @@ def award_ranking_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each league season's ten candidates for most valuable player."""
     data = Dataset(spark, data_dir)
     box_scores, team_games = regular_season(data.box_scores), regular_season(data.team_games)
-    model = player_value.fit_box_plus_minus(checkpoint(player_value.season_rates(box_scores)))
+    rates = checkpoint(player_value.league_rates(box_scores, team_games))
+    model = player_value.fit_box_plus_minus(rates)
     model.save(spark, scratch_folder(spark, "box-plus-minus"))
-    return player_value.award_candidates(box_scores, team_games, data.players, model)
+    return player_value.award_candidates(rates, team_games, data.players, model)
 
 
 def expected_points_model(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from courtledger.functions import events as event
 from courtledger.functions.basketball import location, lost, won
 from courtledger.operators.linear_models import LinearModel, fit_logistic
-from courtledger.operators.rows import stacked
+from courtledger.operators.rows import join_summary, stacked
 from courtledger.plans.games.events import EVENT, game_events, margin_before
 from courtledger.plans.teams.games import team_lines
 from courtledger.sources.literals import literal_rows
@@ -43,7 +43,7 @@ def moments(play_by_play: DataFrame, team_games: DataFrame) -> DataFrame:
     return (
         game_events(play_by_play, columns, margin_before())
         .where(F.col("clock").isNotNull() & (period >= 1))
-        .join(results, "game_id")
+        .transform(join_summary, results, ["game_id"])
         .select(*EVENT, "season", "margin_before", seconds_left, won().alias("home_won"))
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from courtledger.operators.cells import declared_columns, primary_rows
 from courtledger.operators.envelope import primary_set, usable
 from courtledger.operators.hot_groups import HotGroups
-from courtledger.operators.rows import first_row
+from courtledger.operators.rows import first_row, join_summary
 from courtledger.operators.running import previous, walk
 from courtledger.plans.payloads.pulls import ARRIVAL, BOX_SCORE, PLAYER_TRACKING, PULL, answers
 from courtledger.session import checkpoint
@@ -51,7 +51,7 @@ def header_drift(payloads: DataFrame) -> DataFrame:
         .otherwise("changed")
     )
     return (
-        responses.join(baselines, family)
+        join_summary(responses, baselines, family)
         .where(F.col("headers") != F.col("baseline"))
         .select(
             "payload_id",

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from courtledger.functions.arithmetic import ratio_of_sums
 from courtledger.functions.basketball import effective_fg_pct, plays_x100, true_shooting_pct
+from courtledger.operators.rows import join_summary
 from courtledger.plans.players.lines import (
     ROSTER_SPOT,
     lines_in_context,
@@ -72,6 +73,6 @@ def against_position(box_scores: DataFrame, players: DataFrame) -> DataFrame:
     side_by_side = (name for stat in _COMPARED for name in (stat, f"position_{stat}"))
     return (
         lines.withColumns(own)
-        .join(usual, peers)
+        .transform(join_summary, usual, peers)
         .select(*ROSTER_SPOT, "player_position", "min_played", *side_by_side)
     )

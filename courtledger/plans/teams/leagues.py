@@ -28,12 +28,14 @@ def standings(team_games: DataFrame, teams: DataFrame) -> DataFrame:
     A club's record counts its games wherever they were hosted. Results are added up per day
     before they are accumulated, so no window is longer than a season has days.
     """
-    members = teams.where(F.col("conference").isNotNull())
-    places = (
-        team_games.select("league_id", "season", "game_date")
-        .distinct()
-        .join(members.select("league_id", "team_id", "conference"), "league_id")
+    members, game_days = salted_pair(
+        teams.select("league_id", "team_id", "conference").dropna(),
+        team_games.select("league_id", "season", "game_date").distinct(),
+        ["league_id"],
+        "team_id",
+        _CLUBS_PER_TASK,
     )
+    places = members.join(game_days, ["league_id", SALT])
     results = (
         team_lines(team_games, "season", "game_date", "wl")
         .groupBy(*TEAM_SEASON, "game_date")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from courtledger.functions.arithmetic import ratio_of_sums, weighted_mean
 from courtledger.functions.basketball import lost, pace, plays_x100, possessions_x100, won
 from courtledger.operators.ridge import sparse_ridge
+from courtledger.operators.rows import join_summary
 from courtledger.plans.teams.games import TEAM_SEASON, paired_lines
 from courtledger.session import checkpoint
 
@@ -45,7 +46,7 @@ def pace_and_efficiency(team_games: DataFrame) -> DataFrame:
     )
     means = clubs.groupBy("season").agg(*(F.avg(of).alias(name) for name, of in _INDEXED.items()))
     indexes = {name: F.try_divide(of, name) for name, of in _INDEXED.items()}
-    return clubs.join(means, "season").withColumns(indexes)
+    return join_summary(clubs, means, ["season"]).withColumns(indexes)
 
 
 def four_factors(team_games: DataFrame) -> DataFrame:
@@ -99,7 +100,7 @@ def schedule_strength(team_games: DataFrame) -> DataFrame:
         *(figure.alias(f"opp_{name}") for name, figure in strength.items())
     )
     return (
-        series.join(opponents, ["season", "opponent_id"])
+        join_summary(series, opponents, ["season", "opponent_id"])
         .groupBy(*TEAM_SEASON)
         .agg(
             F.sum("meetings").alias("gp"),

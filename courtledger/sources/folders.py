@@ -15,11 +15,14 @@ class Folder:
         self._root = self._new_path(self.path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def names(self) -> list[str]:
-        """The names of the entries, sorted."""
-        if not self._files.exists(self._root):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._root))
+    def has(self, name: str) -> bool:
+        """Whether there is an entry of this name."""
+        return self._files.exists(self._entry(name))
+
+    def last_name(self, prefix: str) -> str | None:
+        """The greatest name that starts with a prefix, if there is any."""
+        in_order = self._files.globStatus(self._entry(f"{prefix}*"))
+        return in_order[len(in_order) - 1].getPath().getName() if in_order else None
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -41,10 +44,9 @@ class Folder:
 
     def rename(self, name: str, new_name: str) -> None:
         """Give an entry a name that is not taken."""
-        target = self._entry(new_name)
-        if self._files.exists(target):
+        if self.has(new_name):
             raise FileExistsError(f"{self.path}/{new_name} exists already.")
-        if not self._files.rename(self._entry(name), target):
+        if not self._files.rename(self._entry(name), self._entry(new_name)):
             raise OSError(f"Could not rename {name} to {new_name} in {self.path}.")
 
     def is_writable(self) -> bool:

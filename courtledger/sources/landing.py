@@ -48,8 +48,7 @@ class Landing:
         writer = rows.select("*", delivery).write.partitionBy("delivery").options(**_FORMAT)
         writer.save(f"{self.path}/{held_back}", self.file_format)
         folder = Folder(self.spark, self.path)
-        written = Folder(self.spark, f"{self.path}/{held_back}").names()
         for part in range(parts):
-            if f"delivery={part}" in written:
+            if folder.has(f"{held_back}/delivery={part}"):
                 folder.rename(f"{held_back}/delivery={part}", f"delivery-{uuid.uuid4().hex}")
             yield part

@@ -29,8 +29,8 @@ class VersionedFolder:
 
     def last_commit(self) -> dict | None:
         """The newest ``version`` with the notes it was committed with; None before the first."""
-        commits = [name for name in self._folder.names() if name.startswith(_COMMIT_PREFIX)]
-        return json.loads(self._folder.read_text(commits[-1])) if commits else None
+        name = self._folder.last_name(_COMMIT_PREFIX)
+        return json.loads(self._folder.read_text(name)) if name else None
 
     def current_path(self) -> str | None:
         """Where the files of the newest version lie; None before the first."""
@@ -39,8 +39,11 @@ class VersionedFolder:
 
     def commit(self, write: Callable[[str], None], **notes) -> str:
         """Call ``write`` with the path of a new version, make it visible and return the path."""
-        folders = [name for name in self._folder.names() if name.startswith(f"{VERSION}=")]
-        version = 1 + max((int(name.partition("=")[2]) for name in folders), default=0)
+        last = self.last_commit()
+        version = last["version"] + 1 if last else 1
+        # A failed write may have left its folder behind.
+        while self._folder.has(f"{VERSION}={version}"):
+            version += 1
         write(self.path_of(version))
         self._folder.write_text(
             f"{_COMMIT_PREFIX}{version:012d}.json", json.dumps({"version": version, **notes})

@@ -66,9 +66,11 @@ class LiveBoxScores(StreamJob):
 
     def _newer_rows(self, usable: DataFrame) -> DataFrame:
         arrival = F.struct(*ARRIVAL)
-        stored = self.table.read().where(F.col("row_pos").isNull() | (F.col("row_pos") == 0))
+        candidates = usable.withColumnRenamed("subject", "game_id")
+        first_rows = self.table.read().where(F.col("row_pos").isNull() | (F.col("row_pos") == 0))
+        stored = first_rows.join(candidates.select(*GAME).distinct(), GAME, "left_semi")
         winners = (
-            newest(usable.withColumnRenamed("subject", "game_id"), GAME)
+            newest(candidates, GAME)
             .join(stored.select(*GAME, arrival.alias("stored")), GAME, "left")
             .where(F.col("stored").isNull() | (arrival > F.col("stored")))
         )

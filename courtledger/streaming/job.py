@@ -1,15 +1,34 @@
 """What the streaming jobs share."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from courtledger.session import SHUFFLE_PARTITIONS
 from courtledger.sources.landing import Landing
 
 _POLL_SECONDS = 5
 
 
+@contextmanager
+def _state_per_core(spark: SparkSession) -> Iterator[None]:
+    """Unless the session chooses a number of partitions, start queries with one per core.
+
+    Each partition is a state store that every batch must commit, and Spark never merges them.
+    """
+    if spark.conf.get(SHUFFLE_PARTITIONS, None):
+        yield
+        return
+    spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(SHUFFLE_PARTITIONS)
+
+
 class StreamJob(ABC):
     """Follows a stream of records of ``SCHEMA``, with its tables and progress under ``path``.
 
@@ -33,10 +52,12 @@ class StreamJob(ABC):
 
     def start(self, records: DataFrame, **trigger) -> list[StreamingQuery]:
         """Start from the saved progress with a trigger, such as ``processingTime="1 minute"``."""
-        return [
-            sink.trigger(**trigger).start(checkpointLocation=f"{self.path}/progress/{name}")
-            for name, sink in self.sinks(records).items()
-        ]
+        sinks = self.sinks(records)
+        with _state_per_core(records.sparkSession):
+            return [
+                sink.trigger(**trigger).start(checkpointLocation=f"{self.path}/progress/{name}")
+                for name, sink in sinks.items()
+            ]
 
     def follow(self, landing: Landing, every: str | None = None) -> None:
         """Process what has landed since the last time, and stop; with ``every``, keep going."""

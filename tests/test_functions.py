@@ -44,7 +44,7 @@ def test_only_minutes_colon_seconds_is_a_clock(spark):
 def test_elapsed_time_counts_short_overtimes(spark):
     moments = [{"period_no": period, "pctimestring": "1:00"} for period in (0, 1, 4, 5, 6)]
     rows = literal_rows(spark, moments, "period_no int, pctimestring string")
-    elapsed = [row.elapsed for row in rows.select(events.elapsed()).collect()]
+    elapsed = [row.elapsed for row in rows.select(events.elapsed(events.clock())).collect()]
     assert elapsed == [None, 660, 2820, 3120, 3420]
 
 

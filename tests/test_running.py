@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from courtledger.operators.hot_groups import HotGroups
 from courtledger.operators.ranking import with_ranks
+from courtledger.operators.rows import join_summary
 from courtledger.operators.running import (
     BEFORE,
     WHOLE_GROUP,
@@ -97,6 +98,24 @@ def test_a_hot_group_is_spread_over_the_tasks(spark):
     assert max(Counter(row.task for row in found).values()) < len(found) / 4
 
 
+def test_a_hot_key_is_split_when_its_rows_are_joined_to_their_summary(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "8k")
+    key = F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id") % 1000)
+    rows = session.range(0, 80_000, numPartitions=8).withColumn("key", key)
+    summary = rows.groupBy("key").count()
+
+    def most_hot_rows_in_a_task(joined):
+        found = joined.withColumn("task", F.spark_partition_id()).collect()
+        assert len(found) == 80_000
+        return max(Counter(row.task for row in found if row.key == -1).values())
+
+    assert most_hot_rows_in_a_task(rows.join(summary, "key")) == 40_000
+    assert most_hot_rows_in_a_task(join_summary(rows, summary, ["key"])) < 40_000 / 4
+
+
 def test_ranks_share_ties_and_skip_nulls(either_spark):
     values = [3.0, None, 1.5, 3.0, 0.0, -0.0, -2.0, *range(10, 30)]
     rows = [{"season": "s", "player": number, "pts": pts} for number, pts in enumerate(values)]
