@@ -14,6 +14,9 @@ SEASON_TYPES = {"Pre Season": "001", REGULAR_SEASON: "002", "All Star": "003", "
 # Each shooting percentage with its makes and attempts.
 PERCENTAGES = {"fg_pct": ("fgm", "fga"), "fg3_pct": ("fg3m", "fg3a"), "ft_pct": ("ftm", "fta")}
 
+# The stats from which possessions are estimated.
+POSSESSION_STATS = ("fga", "fta", "oreb", "tov")
+
 PLAYERS_ON_COURT = 5
 GAME_MINUTES = 48
 

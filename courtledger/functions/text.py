@@ -9,7 +9,7 @@ INTEGER = r"-?\d+"
 NUMBER = r"-?\d+(\.\d+)?([eE][-+]?\d+)?"
 
 # The two kinds of word boundary in a mixed-case name, in the order in which they are split.
-WORD_BOUNDARIES = (r"([^\n])([A-Z][a-z]+)", r"([a-z0-9])([A-Z])")
+WORD_BOUNDARIES = (r"(.)([A-Z][a-z]+)", r"([a-z0-9])([A-Z])")
 
 
 def _whole(pattern: str) -> str:
@@ -37,7 +37,8 @@ def whole_number(text: Column) -> Column:
 def snake_case(name: Column) -> Column:
     """``GPSFeed2Info`` becomes ``gps_feed2_info``."""
     for boundary in WORD_BOUNDARIES:
-        name = F.regexp_replace(name, boundary, "$1_$2")
+        # With (?d), a line feed is the only character that a dot does not match.
+        name = F.regexp_replace(name, f"(?d){boundary}", "$1_$2")
     return F.btrim(F.lower(name), F.lit("_"))
 
 

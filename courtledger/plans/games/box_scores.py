@@ -23,7 +23,7 @@ from courtledger.plans.players.lines import PLAYER_GAME, lines_in_context, minut
 from courtledger.plans.teams.games import TEAM_GAME
 from courtledger.sources.schemas import COUNTED_STATS
 
-_RANGE_COLUMNS = ("fgm", "fga", "fg3m", "ftm", "fta", "reb", "ast", "stl", "blk", "tov", "pf")
+_CREDITED = ("fgm", "fga", "fg3m", "ftm", "fta", "reb", "ast", "stl", "blk", "tov", "pf")
 _PROVIDER_RATINGS = ("off_rating", "def_rating", "pie")
 
 
@@ -37,6 +37,24 @@ def _credits(role: Column) -> dict[str, Column]:
     }
 
 
+def _credited(play_by_play: DataFrame, chosen: Column, by: list[str]) -> DataFrame:
+    """What the chosen events credit to each player in each group."""
+    people = ("player1_id", "player2_id", "player3_id")
+    columns = ["season", "period_no", "eventmsgtype", event.points(), *people]
+    credits = _credits(F.col("role"))
+    return (
+        game_events(play_by_play, columns, where=chosen)
+        .select("*", F.posexplode(F.array(*people)).alias("role", "player_id"))
+        .where(F.col("player_id").isNotNull())
+        .groupBy(*by, "player_id")
+        .agg(
+            *(F.count_if(credits[stat]).alias(stat) for stat in _CREDITED),
+            total_if(F.col("role") == 0, "points").alias("pts"),
+        )
+        .where(F.greatest(*_CREDITED) > 0)
+    )
+
+
 def from_events(
     play_by_play: DataFrame,
     start_period: int = 0,
@@ -53,19 +71,12 @@ def from_events(
     if end_range is not None:
         in_range &= tenths <= end_range
     chosen = F.col("period_no").between(start_period, end_period) & in_range
-    people = ("player1_id", "player2_id", "player3_id")
-    credits = _credits(F.col("role"))
-    return (
-        game_events(play_by_play, ["eventmsgtype", event.points(), *people], where=chosen)
-        .select("*", F.posexplode(F.array(*people)).alias("role", "player_id"))
-        .where(F.col("player_id").isNotNull())
-        .groupBy(*PLAYER_GAME)
-        .agg(
-            *(F.count_if(credits[stat]).alias(stat) for stat in _RANGE_COLUMNS),
-            total_if(F.col("role") == 0, "points").alias("pts"),
-        )
-        .where(F.greatest(*_RANGE_COLUMNS) > 0)
-    )
+    return _credited(play_by_play, chosen, ["game_id"])
+
+
+def by_period(play_by_play: DataFrame) -> DataFrame:
+    """Each player's box score counts of a season, period by period."""
+    return _credited(play_by_play, F.col("period_no") >= 1, ["season", "period_no"])
 
 
 def team_totals(box_scores: DataFrame) -> DataFrame:

@@ -86,6 +86,11 @@ def box_score_range(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def player_period_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every player's season totals by period, over all games that have events."""
+    return box_scores.by_period(Dataset(spark, data_dir).play_by_play)
+
+
 def team_box_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both clubs' totals, pace and ratings in every box score."""
     return box_scores.team_totals(Dataset(spark, data_dir).box_scores)

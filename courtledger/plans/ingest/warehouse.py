@@ -9,6 +9,7 @@ from courtledger.functions.text import padded_game_id
 from courtledger.plans.ingest.artifacts import (
     ARTIFACTS,
     BOX_SCORES,
+    EVENTS,
     SCHEDULE,
     SOURCE_GAME,
     SOURCE_SEASON,
@@ -32,6 +33,8 @@ class Warehouse:
 
     With ``adopting``, the warehouse starts from the schedule, box scores, events and progress
     files of that dataset. They are never changed, and not copied until :meth:`compact`.
+
+    The tables keep every row that was sent. The reports are given only those with a whole key.
     """
 
     spark: SparkSession
@@ -59,6 +62,25 @@ class Warehouse:
         """What the runs have added to the monitoring counters."""
         return self._table("metric_events", schemas.METRIC_EVENTS, ["worker"])
 
+    @property
+    def team_games(self) -> DataFrame:
+        """The published schedule in the form that the reports take."""
+        rows = self.table(SCHEDULE).read()
+        dated = rows.withColumn("game_date", F.col("game_date").try_cast("date"))
+        return dated.dropna(subset=["season", "game_id", "team_id", "game_date"])
+
+    @property
+    def box_scores(self) -> DataFrame:
+        """The published box scores in the form that the reports take."""
+        rows = self.table(BOX_SCORES).read()
+        return rows.dropna(subset=["season", "game_id", "team_id", "player_id"])
+
+    @property
+    def play_by_play(self) -> DataFrame:
+        """The published events in the form that the reports take."""
+        rows = self.table(EVENTS).read()
+        return rows.dropna(subset=["season", "game_id", "eventnum", "eventmsgtype", "period_no"])
+
     def table(self, artifact: Artifact) -> Table:
         """The published table of an artifact, partitioned by season."""
         source = f"league_id bigint, {SOURCE_SEASON} string"

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from courtledger.functions.arithmetic import per_row, total
 from courtledger.functions.basketball import (
     PERCENTAGES,
+    POSSESSION_STATS,
     percentage,
     possessions_x100,
     record,
@@ -22,16 +23,14 @@ from courtledger.plans.players.lines import (
     roster,
     summed_lines,
 )
+from courtledger.plans.scaling import PER_MODES, SCALED_STATS, in_modes
 from courtledger.plans.teams.games import TEAM_GAME, team_lines
 from courtledger.plans.teams.seasons import AVERAGED, SHOOTING
 from courtledger.session import checkpoint
 
-PER_MODES = ("Totals", "PerGame", "PerMinute", "Per36", "Per100Possessions")
-
 # Ten or more in two of these is a double-double, in three a triple-double.
 DOUBLE_STATS = ("pts", "reb", "ast", "stl", "blk")
 
-_POSSESSION_STATS = ("fga", "fta", "oreb", "tov")
 _MAIN_STATS = ("pts", "reb", "ast")
 
 
@@ -54,33 +53,24 @@ def season_table(box_scores: DataFrame, team_games: DataFrame) -> DataFrame:
 
 
 def scaled_table(
-    box_scores: DataFrame,
-    modes: Sequence[str] = PER_MODES,
-    stats: Sequence[str] = (*_MAIN_STATS, "tov"),
+    box_scores: DataFrame, modes: Sequence[str] = PER_MODES, stats: Sequence[str] = SCALED_STATS
 ) -> DataFrame:
     """Season sums in each of the ``modes``, one row per ``per_mode``.
 
     A player is credited with the club's possessions in proportion to their time on court.
     """
-    if unknown := set(modes) - set(PER_MODES):
-        raise ValueError(f"Unknown modes {sorted(unknown)}; choose from {PER_MODES}.")
-    needed = list(dict.fromkeys([*stats, *_POSSESSION_STATS]))
-    divisors = {
-        "Totals": F.lit(1.0),
-        "PerGame": F.count("*"),
-        "PerMinute": minutes(),
-        "Per36": minutes() / 36,
-        "Per100Possessions": total("possessions") / 100,
-    }
-    chosen = F.map_from_arrays(F.lit(list(modes)), F.array(*(divisors[mode] for mode in modes)))
-    return (
+    needed = list(dict.fromkeys([*stats, *POSSESSION_STATS]))
+    sums = (
         lines_in_context(box_scores, needed, {"team_possessions": possessions_x100()})
-        .withColumn("possessions", F.col("floor_share") * F.col("team_possessions") / 100)
         .groupBy(*ROSTER_SPOT)
-        .agg(chosen.alias("divisors"), *(F.sum(stat).alias(stat) for stat in stats))
-        .select("*", F.explode("divisors").alias("per_mode", "divisor"))
-        .select(*ROSTER_SPOT, "per_mode", *(F.try_divide(s, "divisor").alias(s) for s in stats))
+        .agg(
+            F.count("*").alias("gp"),
+            minutes(),
+            total(F.col("floor_share") * F.col("team_possessions") / 100).alias("possessions"),
+            *(F.sum(stat).alias(stat) for stat in stats),
+        )
     )
+    return in_modes(sums, ROSTER_SPOT, stats, modes)
 
 
 def ranked_table(box_scores: DataFrame) -> DataFrame:

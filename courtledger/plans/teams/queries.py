@@ -15,6 +15,16 @@ def team_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasons.season_table(regular_season(data.team_games), data.teams)
 
 
+def team_per_mode_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every club's season in all five scalings."""
+    return seasons.scaled_table(regular_season(Dataset(spark, data_dir).team_games))
+
+
+def team_stat_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every club's record, scoring and shooting with their ranks over all leagues."""
+    return seasons.ranked_table(regular_season(Dataset(spark, data_dir).team_games))
+
+
 def team_game_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every club's games in order with its running record."""
     return seasons.game_log(regular_season(Dataset(spark, data_dir).team_games))

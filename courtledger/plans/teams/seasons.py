@@ -1,37 +1,71 @@
 """A club's season: in total, game by game, and split in several ways."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtledger.functions.arithmetic import per_row, total
 from courtledger.functions.basketball import (
     PERCENTAGES,
+    PLAYERS_ON_COURT,
+    POSSESSION_STATS,
     location,
     lost,
     percentage,
+    possessions_x100,
     record,
     season_segment,
     win_pct,
     won,
 )
+from courtledger.operators.ranking import with_ranks
 from courtledger.operators.rows import stacked
 from courtledger.operators.running import previous, running_count, walk
+from courtledger.plans.scaling import PER_MODES, SCALED_STATS, in_modes
 from courtledger.plans.teams.games import GAME_ORDER, TEAM_SEASON, team_lines, with_team_names
+from courtledger.session import checkpoint
 
 AVERAGED = ("pts", "reb", "ast", "stl", "blk", "tov", "plus_minus")
 SHOOTING = tuple(name for pair in PERCENTAGES.values() for name in pair)
 FULL_REST_DAYS = 3
 
 
-def season_table(team_games: DataFrame, teams: DataFrame) -> DataFrame:
-    """Each club's record, averages per game and shooting percentages in every season."""
-    seasons = (
+def _averages(team_games: DataFrame) -> DataFrame:
+    return (
         team_lines(team_games, "season", "wl", *AVERAGED, *SHOOTING)
         .groupBy(*TEAM_SEASON)
         .agg(*record(), *map(per_row, AVERAGED), *map(percentage, PERCENTAGES))
         .select(*TEAM_SEASON, "gp", "w", "l", win_pct(), *AVERAGED, *PERCENTAGES)
     )
-    return with_team_names(seasons, teams)
+
+
+def season_table(team_games: DataFrame, teams: DataFrame) -> DataFrame:
+    """Each club's record, averages per game and shooting percentages in every season."""
+    return with_team_names(_averages(team_games), teams)
+
+
+def ranked_table(
+    team_games: DataFrame, measures: Sequence[str] = ("w_pct", "pts", "plus_minus", "fg_pct")
+) -> DataFrame:
+    """Some columns of the season table with their ranks among all clubs of the season."""
+    table = checkpoint(_averages(team_games).select(*TEAM_SEASON, "gp", *measures))
+    return with_ranks(table, ["season"], ["team_id"], measures)
+
+
+def scaled_table(
+    team_games: DataFrame, modes: Sequence[str] = PER_MODES, stats: Sequence[str] = SCALED_STATS
+) -> DataFrame:
+    """Season sums in each of the ``modes``; minutes are those of the game, not of all players."""
+    needed = list(dict.fromkeys(["min_played", *stats, *POSSESSION_STATS]))
+    sums = (
+        team_lines(team_games, "season", *needed)
+        .groupBy(*TEAM_SEASON)
+        .agg(F.count("*").alias("gp"), *(total(name).alias(name) for name in needed))
+        .withColumn("min_played", F.col("min_played") / PLAYERS_ON_COURT)
+        .withColumn("possessions", possessions_x100() / 100)
+    )
+    return in_modes(sums, TEAM_SEASON, stats, modes)
 
 
 def game_log(team_games: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The command line, from landed files to exports and snapshots."""
 
 import logging
+import re
 from pathlib import Path
 
 import pytest
@@ -72,6 +73,11 @@ def test_ready_fails_if_the_output_cannot_be_written(spark, folders, tmp_path):
     assert [main([*command, str(tmp_path)]), main([*command, f"{tmp_path}/file/output"])] == [0, 1]
 
 
+def test_every_query_is_described_in_the_guide():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert set(re.findall(r"^\| `(\w+)` \|", guide, re.M)) == set(named_queries())
+
+
 def test_queries_are_listed_and_run_by_name(spark, folders, tmp_path, capsys):
     assert main(["list"]) == 0
     assert len(capsys.readouterr().out.splitlines()) == len(named_queries())

@@ -4,6 +4,7 @@ import json
 
 import pytest
 
+from courtledger.plans.audits.completeness import reconciliation
 from courtledger.plans.ingest.artifacts import (
     ARTIFACTS,
     BOX_SCORES,
@@ -17,6 +18,7 @@ from courtledger.plans.ingest.csv_folder import CsvFolder
 from courtledger.plans.ingest.run import Run, ingest
 from courtledger.plans.ingest.warehouse import Warehouse
 from courtledger.plans.manifest.backlog import is_completed
+from courtledger.sources.dataset import Dataset
 from tests.support.made_up import (
     BOX,
     FINDER,
@@ -195,6 +197,16 @@ def test_cells_of_undeclared_headers_are_kept_whatever_their_type(spark, warehou
     assert kept == ["0.456", "true", "n/a", None, "7"]
 
 
+def test_reports_run_on_what_was_loaded(spark, folders, tmp_path):
+    data = Dataset(spark, folders["tiny"])
+    warehouse = Warehouse(spark, str(tmp_path), adopting=data)
+    loaded = ingest(data.payloads, warehouse, "games").game_report().where("outcome = 'loaded'")
+    audit = reconciliation(warehouse.box_scores, warehouse.team_games, warehouse.play_by_play)
+    new_lines = audit.join(loaded, "game_id").collect()
+    assert new_lines and all(line.players > 0 for line in new_lines)
+    assert "ok" in {line.verdict for line in new_lines}
+
+
 def test_an_unknown_job_is_refused(spark, warehouse):
     with pytest.raises(ValueError, match="Unknown job"):
         ingest(payloads(spark), warehouse, "referees")
