@@ -5,18 +5,33 @@ from pyspark.sql import functions as F
 
 from courtledger.operators.rows import with_costly_column
 
+_START_MARK = "é"
 _END_MARK = "end of the document"
 
+WRONG_CHARSET = (
+    "This JVM would garble non-ASCII text in JSON. "
+    "Start it with LC_ALL=C.UTF-8 or -Dfile.encoding=UTF-8."
+)
+
 
 def with_document(rows: DataFrame, text: Column) -> DataFrame:
     """Add ``document``: the text as a VARIANT, null unless all of it is one JSON value.
 
-    If an object repeats a name the last one counts; the session is told to allow that. Spark's
-    parser stops after the first value and ignores the rest, so the text is parsed inside a list
-    whose second entry has to be a known mark.
+    If an object repeats a name the last one counts; the session is told to allow that.
+
+    The text is parsed in a list between two marks. Spark's parser ignores whatever follows the
+    first value, which the end mark exposes. It also decodes strings in the JVM's default charset,
+    which before Java 18 need not be UTF-8; then the start mark comes back changed, and the task
+    fails instead of publishing damaged names.
     """
+
+    def entry(place: int, data_type: str) -> Column:
+        return F.try_variant_get("document", f"$[{place}]", data_type)
+
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    is_whole = F.try_variant_get("document", "$[1]", "string") == _END_MARK
-    value = F.when(is_whole, F.try_variant_get("document", "$[0]", "variant"))
-    return with_costly_column(with_costly_column(rows, "document", wrapped), "document", value)
+    marked = F.concat(F.lit(f'["{_START_MARK}",'), text, F.lit(f',"{_END_MARK}"]'))
+    parsed = with_costly_column(rows, "document", F.try_parse_json(marked))
+    value = F.when(entry(0, "string") != _START_MARK, F.raise_error(WRONG_CHARSET)).when(
+        entry(2, "string") == _END_MARK, entry(1, "variant")
+    )
+    return with_costly_column(parsed, "document", value)

@@ -1,13 +1,17 @@
 """The command line, from landed files to exports and snapshots."""
 
 import logging
+import os
 import re
+import subprocess
+import sys
 from pathlib import Path
 
 import pytest
 
 from courtledger.catalog import named_queries
 from courtledger.cli import log_formatter, main
+from courtledger.operators.documents import WRONG_CHARSET
 from courtledger.plans.ingest.artifacts import BOX_SCORES
 from courtledger.plans.ingest.warehouse import Warehouse
 from courtledger.plans.logs.runs import summaries
@@ -17,6 +21,8 @@ from courtledger.streaming.game_completion import GameCompletion
 from tests.support.made_up import game, listing, log_lines, payloads, season_answers
 from tests.support.tables import stored_rows, tuples_of
 
+ROOT = Path(__file__).parents[1]
+
 
 @pytest.fixture
 def landing(spark, tmp_path):
@@ -73,8 +79,21 @@ def test_ready_fails_if_the_output_cannot_be_written(spark, folders, tmp_path):
     assert [main([*command, str(tmp_path)]), main([*command, f"{tmp_path}/file/output"])] == [0, 1]
 
 
+def test_a_jvm_that_would_garble_names_refuses_to_parse(folders):
+    command = ["query", "enumerate_game_ids", "--data", folders["tiny"]]
+    finished = subprocess.run(
+        [sys.executable, "-m", "courtledger", *command],
+        cwd=ROOT,
+        env=os.environ | {"JAVA_TOOL_OPTIONS": "-Dfile.encoding=US-ASCII"},
+        capture_output=True,
+        text=True,
+        timeout=300,
+    )
+    assert finished.returncode == 1 and WRONG_CHARSET in finished.stderr
+
+
 def test_every_query_is_described_in_the_guide():
-    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    guide = (ROOT / "docs" / "queries.md").read_text()
     assert set(re.findall(r"^\| `(\w+)` \|", guide, re.M)) == set(named_queries())
 
 
