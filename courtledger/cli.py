@@ -50,11 +50,11 @@ def _spark() -> SparkSession:
 def _ingest(args: Arguments) -> bool:
     """Load the landed responses of one domain or all into a warehouse."""
     warehouse = Warehouse(_spark(), args.warehouse)
-    payloads = Landing(_spark(), args.landing, schemas.PAYLOADS, args.format).read()
+    landing = Landing(_spark(), args.landing, schemas.PAYLOADS, args.format)
     about = f"subcommand={args.job} season={args.season or 'all'}"
     LOG.info("run.start %s", about)
     try:
-        run = ingest(payloads, warehouse, args.job, args.season, args.run_id)
+        run = ingest(landing.read(), warehouse, args.job, args.season, args.run_id)
         warehouse.metric_events.replace(counter_increments(run))
     except Exception:
         LOG.exception("run.failed %s", about)

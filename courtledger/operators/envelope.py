@@ -5,7 +5,6 @@ Everything here works within one row, so reading envelopes never needs a shuffle
 """
 
 from collections.abc import Callable
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -90,7 +89,6 @@ def _set_fault(result_set: Column, set_pos: Column) -> Column:
     )
 
 
-@cache
 def _first_fault() -> Column:
     document, sets = F.col("document"), F.col("sets")
     return (

@@ -25,6 +25,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ROWS_PER_TASK = 100_000
 
+_CELLS_PER_CORE = 8
 _MAX_CELLS = 32_768
 _SAMPLE_PER_CELL = 32
 _POINTS_PER_LEAF = 128
@@ -83,8 +84,8 @@ def nearest(
 def _cell_tree(candidates: DataFrame, rows_per_task: int) -> SplitTree:
     """Cells from a sample of bounded size. The sample affects the balance, never the result."""
     n_candidates = candidates.count()
-    tasks = candidates.sparkSession.sparkContext.defaultParallelism
-    n_cells = min(max(n_candidates // rows_per_task, tasks), _MAX_CELLS)
+    cores = candidates.sparkSession.sparkContext.defaultParallelism
+    n_cells = min(max(n_candidates // rows_per_task, _CELLS_PER_CORE * cores), _MAX_CELLS)
     fraction = min(1.0, n_cells * _SAMPLE_PER_CELL / max(n_candidates, 1))
     sample = candidates.select("position").sample(fraction, seed=0).collect()
     return SplitTree(np.array([row.position for row in sample]), _SAMPLE_PER_CELL)
@@ -103,7 +104,8 @@ def _search_cell(queries: pd.DataFrame, candidates: pd.DataFrame, count: int) ->
         for leaf, rows in tree.cells_near(asking, reach):
             if leaf in leaves:
                 columns = leaves[leaf]
-                squared = np.square(asking[rows, None] - offered[columns]).sum(axis=2)
+                axes = zip(asking[rows].T, offered[columns].T)
+                squared = sum(np.square(np.subtract.outer(*axis)) for axis in axes)
                 squared[askers[rows, None] == owners[columns]] = np.nan
                 yield rows, columns, squared
 

@@ -24,6 +24,7 @@ BLOCK_SIZE = 1_500
 MAX_STEPS = 1_000
 
 _MERGE_HOPS = 5
+_PARTS_PER_BLOCK = 8
 _UNKNOWN = ["problem", "unknown"]
 _OTHER = ["problem", "other"]
 _CLUSTER = ["problem", "cluster"]
@@ -89,8 +90,8 @@ def _merged_clusters(memberships: DataFrame, unknowns: DataFrame) -> DataFrame:
 def _unknowns(terms: DataFrame, block_size: int) -> DataFrame:
     """Each unknown with its ``block`` and its entry of b, which is the first residual ``r``.
 
-    Linked clusters make one block if they fit into it. Otherwise each cluster has its own, or
-    several if it is too large itself.
+    Linked clusters make one block if they fit into it. Otherwise they are dealt out, large ones in
+    parts, to so many blocks that even an unlucky one stays near the size.
     """
     memberships = checkpoint(
         terms.groupBy(*_UNKNOWN, "cluster").agg(F.sum(F.col("pull") * F.col("target")).alias("r"))
@@ -100,11 +101,13 @@ def _unknowns(terms: DataFrame, block_size: int) -> DataFrame:
     )
     unknowns = checkpoint(unknowns.join(_merged_clusters(memberships, unknowns), _CLUSTER))
     sizes = unknowns.groupBy("problem", "merged").count()
-    block = F.when(F.col("count") <= block_size, F.col("merged"))
+    part_size = math.ceil(block_size / _PARTS_PER_BLOCK)
+    dealt_to = F.pmod(F.xxhash64("cluster", SALT), F.ceil(F.col("count") / part_size))
+    block = F.xxhash64("merged", F.when(F.col("count") > block_size, dealt_to))
     return (
-        salted(unknowns, _CLUSTER, "unknown", block_size)
+        salted(unknowns, _CLUSTER, "unknown", part_size)
         .transform(join_summary, sizes, ["problem", "merged"])
-        .select(*_UNKNOWN, "r", block.otherwise(F.xxhash64("cluster", SALT)).alias("block"))
+        .select(*_UNKNOWN, "r", block.alias("block"))
     )
 
 

@@ -82,7 +82,7 @@ class Run:
         )
 
     def record_abort(self) -> None:
-        """Record an error for every league season, none of which has had anything marked."""
+        """Record an error for every league season of a run that could not finish."""
         aborted = {"outcome": F.lit(ERROR), "rows_written": F.lit(None).cast("bigint")}
         self._record(self.outcomes().withColumns(aborted))
 
@@ -152,8 +152,8 @@ def ingest(
     run = Run.start(payloads, warehouse, job, season, run_id)
     try:
         run.write()
+        run.settle()
     except Exception:
         run.record_abort()
         raise
-    run.settle()
     return run

@@ -7,6 +7,7 @@ from courtledger.functions.json_values import string_value
 from courtledger.functions.times import parse_utc
 from courtledger.operators.documents import with_document
 from courtledger.operators.rows import first_row, flag_matches
+from courtledger.session import shuffle_partitions
 from courtledger.sources.versions import VersionedFolder
 
 MARK = ["league_id", "domain", "mark_key"]
@@ -86,6 +87,8 @@ def save_documents(marks: DataFrame, leagues: DataFrame, path: str) -> None:
         .agg(F.to_json(_sorted_object("domain", "marks")).alias("body"))
     )
     files = leagues.select("league_id").distinct().join(documents, "league_id", "left").fillna("{}")
+    # Every row becomes a file, which takes far longer than its size suggests.
+    files = files.repartition(shuffle_partitions(marks.sparkSession))
     VersionedFolder(marks.sparkSession, path).commit(files.write.partitionBy("league_id").text)
 
 

@@ -68,15 +68,19 @@ def merged_marks(stored: DataFrame, new: DataFrame) -> DataFrame:
 def merge_marks(manifest: Table, new: DataFrame, quarantine: Table) -> DataFrame:
     """Merge marks into the manifest and return :func:`merged_marks`.
 
-    Marks with an empty domain or key go to ``quarantine``. Only changed marks are written.
+    Marks with an empty domain or key go to ``quarantine``. Once the manifest has been written in
+    full, only changed marks are added to it.
     """
     is_named = (F.col("domain") != "") & (F.col("mark_key") != "")
     merged = checkpoint(merged_marks(manifest.read(), new.where(is_named)))
-    concurrently(
-        new.sparkSession,
-        lambda: manifest.replace(merged.where(F.col("change") != "kept").drop("change")),
-        lambda: quarantine.overwrite(new.where(~is_named)),
-    )
+
+    def save() -> None:
+        if manifest.exists():
+            manifest.replace(merged.where(F.col("change") != "kept").drop("change"))
+        else:
+            manifest.overwrite(merged.drop("change"))
+
+    concurrently(new.sparkSession, save, lambda: quarantine.overwrite(new.where(~is_named)))
     return merged
 
 

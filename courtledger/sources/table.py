@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from courtledger.functions.text import quoted
+from courtledger.session import checkpoint_as_table
 from courtledger.sources.literals import literal_rows
 from courtledger.sources.versions import VERSION, VersionedFolder
 
@@ -122,7 +123,9 @@ class Table:
         return literal_rows(self.spark, [], self.schema).limit(0)
 
     def _without_replaced(self, rows: DataFrame, later: DataFrame) -> DataFrame:
-        newest = later.groupBy(*self.key).agg(F.max(VERSION).alias(VERSION))
+        # Once the keys are written Spark knows their size, and where they are few it broadcasts
+        # them instead of shuffling the table.
+        newest = checkpoint_as_table(later.groupBy(*self.key).agg(F.max(VERSION).alias(VERSION)))
         same_key = [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in self.key]
         is_older = F.col(f"old.{VERSION}") < F.col(f"new.{VERSION}")
         return rows.alias("old").join(newest.alias("new"), [*same_key, is_older], "left_anti")

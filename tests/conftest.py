@@ -13,8 +13,6 @@ def spark(tmp_path_factory):
     """A session in a time zone with an odd offset and summer time, which no result may show."""
     settings = {
         "spark.driver.memory": "6g",
-        # Short jobs are over before the optimising compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
