@@ -3,6 +3,7 @@
 import math
 
 from courtledger.plans.logs.records import publish_records
+from courtledger.plans.logs.runs import traces
 from courtledger.plans.metrics import events, exposition, registry
 from courtledger.sources.table import Table
 from tests.support.made_up import log_lines, metric_event, metric_events, record
@@ -70,3 +71,12 @@ def test_records_are_published_by_day_and_orphan_lines_set_aside(spark, tmp_path
     assert list(tmp_path.glob("records/**/log_date=2026-04-13/*.parquet"))
     orphans = Table(spark, f"{tmp_path}/orphan_lines").read()
     assert tuples_of(orphans, "line_no", "log_line") == [(1, "tail of a traceback")]
+
+
+def test_one_runs_trace_spans_rotated_files(spark):
+    older = log_lines(spark, record(0, "GET a"), record(1, "GET b", run="r2"), record(2, "quiet"))
+    newer = log_lines(spark, record(9, "gave up", level="ERROR"), log_id=0)
+    trace = traces(newer.union(older), run_id="r1")
+    assert tuples_of(trace, "seq", "message", "gap_seconds", "problems_so_far") == [
+        (1, "GET a", None, 0), (2, "gave up", 9, 1),
+    ]

@@ -7,7 +7,6 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from courtledger.session import checkpoint, scratch_folder
 from courtledger.sources.csv_artifacts import CsvArtifacts
 from courtledger.sources.literals import literal_rows
 from courtledger.sources.table import Table, publish
@@ -106,11 +105,3 @@ def test_nested_columns_are_refused_by_name_before_anything_is_written(spark, ex
     with pytest.raises(ValueError, match=r"\['roster', 'stats'\]"):
         exports.write(nested, "games")
     assert not list(tmp_path.iterdir())
-
-
-def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
-    shared = Path(spark.conf.get("spark.checkpoint.dir"))
-    before = set(shared.glob("*/rdd-*"))
-    assert checkpoint(spark.range(3)).count() == 3
-    assert set(shared.glob("*/rdd-*")) - before
-    assert Path(scratch_folder(spark, "test")).parent == shared

@@ -1,7 +1,12 @@
 """The streaming jobs across restarts, with made-up records that come late, twice or reversed."""
 
+from concurrent.futures import ThreadPoolExecutor, wait
 from pathlib import Path
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
+from courtledger.session import SHUFFLE_PARTITIONS
 from courtledger.sources.landing import Landing
 from courtledger.streaming.box_scores import LiveBoxScores
 from courtledger.streaming.counter_windows import CounterWindows
@@ -71,6 +76,38 @@ def test_counter_windows_count_once_and_set_late_increments_aside(spark, tmp_pat
     assert tuples_of(job.late_events.read(), "amount") == [(50,)]
 
 
+def test_a_watermark_lets_counter_windows_forget_old_state(spark, tmp_path):
+    job = CounterWindows(spark, str(tmp_path), forget_after="1 hour")
+    land_and_run(job, metric_events(spark, metric_event("m", 1), metric_event("m", 2, second=9000)))
+    behind = [metric_event("m", 10), metric_event("m", 20, second=9001)]
+    result = land_and_run(job, metric_events(spark, *behind))
+    assert tuples_of(result, "total") == [(1,)] * 5 + [(22,)] * 5
+
+
+def test_state_has_a_partition_per_core_unless_the_session_chooses(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.unset(SHUFFLE_PARTITIONS)
+    land_and_run(RunActivity(session, str(tmp_path)), log_lines(session, record(0, "a")))
+    stores = list(tmp_path.glob("progress/stretches/state/0/[0-9]*"))
+    assert len(stores) == spark.sparkContext.defaultParallelism
+    assert session.conf.get(SHUFFLE_PARTITIONS, None) is None
+
+
+def test_following_goes_on_until_a_query_fails(spark, tmp_path):
+    job = RunActivity(spark, str(tmp_path))
+    landing = Landing(spark, f"{tmp_path}/landing", job.SCHEMA)
+    landing.deliver(log_lines(spark, record(0, "a")))
+    with ThreadPoolExecutor(1) as pool:
+        following = pool.submit(job.follow, landing, every="1 second")
+        while not job.table.exists():
+            assert not wait([following], timeout=0.5).done
+        (tmp_path / "draft").write_text("no JSON\n")
+        (tmp_path / "draft").rename(tmp_path / "landing" / "broken.json")
+        with pytest.raises(StreamingQueryException, match="broken.json"):
+            following.result()
+    assert job.result().count() == 1
+
+
 def test_a_late_line_unites_two_stretches(spark, tmp_path):
     job = RunActivity(spark, str(tmp_path))
     first = log_lines(spark, record(0, "a"), record(60, "b"), record(180, "c", level="ERROR"))
