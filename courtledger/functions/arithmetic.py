@@ -16,6 +16,11 @@ def finite(name: str) -> Column:
     return F.when(is_finite(name), F.col(name))
 
 
+def clamped(value: Column, lowest: float, highest: float) -> Column:
+    """A value that is not null, moved into a range."""
+    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
+
+
 def total(value: Column | str) -> Column:
     """Aggregate: the sum, which is 0 if there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))

@@ -1,11 +1,11 @@
 """Possessions, and what happens when the ball changes hands."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtledger.functions import events as event
 from courtledger.functions.arithmetic import total_if
-from courtledger.operators.running import WHOLE_GROUP, previous, running_count
+from courtledger.operators.running import previous, running_count
 from courtledger.plans.games.events import game_events
 
 POSSESSION = ["game_id", "possession_no"]
@@ -41,26 +41,20 @@ def possession_events(play_by_play: DataFrame, *columns: str) -> DataFrame:
 
 def sequences(play_by_play: DataFrame) -> DataFrame:
     """One row per possession: its events, its points, and the seconds it took."""
-    # A window keeps the events in order for the path, which an aggregation would not.
-    whole = Window.partitionBy(*POSSESSION).orderBy("eventnum").rowsBetween(*WHOLE_GROUP)
-    types = F.collect_list(F.col("eventmsgtype").cast("string")).over(whole)
-    seconds = F.first("after_clock").over(whole) - F.col("clock")
+    types_in_order = F.sort_array(F.collect_list(F.struct("eventnum", "eventmsgtype")))
+    path = F.array_join(types_in_order["eventmsgtype"].cast("array<string>"), "-")
+    seconds = F.max("after_clock") - F.max_by("clock", "eventnum")
     return (
         possession_events(play_by_play)
-        .select(
-            *POSSESSION,
-            "team_id",
-            "period_no",
-            F.first("eventnum").over(whole).alias("first_eventnum"),
-            F.last("eventnum").over(whole).alias("last_eventnum"),
-            F.count("*").over(whole).alias("n_events"),
-            F.sum("points").over(whole).alias("points"),
-            F.array_join(types, "-").alias("event_path"),
+        .groupBy(*POSSESSION, "team_id", "period_no")
+        .agg(
+            F.min("eventnum").alias("first_eventnum"),
+            F.max("eventnum").alias("last_eventnum"),
+            F.count("*").alias("n_events"),
+            F.sum("points").alias("points"),
+            path.alias("event_path"),
             F.when(seconds >= 0, seconds).alias("seconds"),
-            "eventnum",
         )
-        .where(F.col("eventnum") == F.col("last_eventnum"))
-        .drop("eventnum")
     )
 
 

@@ -5,7 +5,7 @@ both carry that number, so matching them is a plain equi-join, and events can be
 segment before it. Lost substitutions are not repaired: a unit may not have five members.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtledger.functions import events as event
@@ -48,8 +48,10 @@ def _moves(play_by_play: DataFrame, box_scores: DataFrame) -> DataFrame:
     Each club with a starter also gets a null player who never leaves, so that it has a unit
     even while nobody is known to be on court.
     """
+    charted = play_by_play.select("game_id").distinct()
     starts = (
         box_scores.where(is_starter())
+        .transform(join_summary, charted, ["game_id"], "left_semi")
         .select(*TEAM_GAME, F.explode(F.array("player_id", F.lit(None))).alias("player_id"))
         .withColumns({"segment": F.lit(0), "enters": F.lit(True)})
     )
@@ -84,10 +86,6 @@ def _stays(play_by_play: DataFrame, box_scores: DataFrame) -> DataFrame:
     return stays.where("enters").select(*_CLUB_PLAYER, segment.alias("since"), until)
 
 
-def _by_segment(stays: DataFrame) -> DataFrame:
-    return stays.select(*_CLUB_PLAYER, F.explode(F.sequence("since", "until")).alias("segment"))
-
-
 def segment_units(play_by_play: DataFrame, box_scores: DataFrame) -> DataFrame:
     """``group_id`` and ``n_players`` per game, segment and club that has a starter."""
     stays = walk(
@@ -97,16 +95,13 @@ def segment_units(play_by_play: DataFrame, box_scores: DataFrame) -> DataFrame:
         {"starters": running_count(F.col("since") == 0)},
         hot=hot_games(play_by_play),
     )
-    members = F.collect_list("player_id").over(Window.partitionBy(*TEAM_GAME, "segment"))
     return (
-        _by_segment(stays.where(F.col("starters") > 0))
-        .withColumn("members", members)
-        .where(F.col("player_id").isNull())
-        .select(
-            *SEGMENT,
-            "team_id",
-            group_id_of(F.sort_array("members")),
-            F.array_size("members").alias("n_players"),
+        stays.where(F.col("starters") > 0)
+        .withColumn("segment", F.explode(F.sequence("since", "until")))
+        .groupBy(*SEGMENT, "team_id")
+        .agg(
+            group_id_of(F.sort_array(F.collect_list("player_id"))),
+            F.count("player_id").cast("int").alias("n_players"),
         )
     )
 
@@ -204,8 +199,7 @@ def clutch_splits(
         _stays(play_by_play, box_scores)
         .join(lines, _CLUB_PLAYER)
         .where(F.col("until") >= F.col("first_segment"))
-        .withColumn("since", F.greatest("since", "first_segment"))
-        .transform(_by_segment)
+        .withColumn("segment", F.explode(F.sequence(F.greatest("since", "first_segment"), "until")))
         .join(scoring, SEGMENT)
         .groupBy(*_CLUB_PLAYER)
         .agg(total_if(is_own, "points").alias("for"), total_if(~is_own, "points").alias("against"))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtledger.functions import events as event
+from courtledger.functions.arithmetic import clamped
 from courtledger.operators.linear_models import LinearModel, fit_logistic
 from courtledger.operators.rows import stacked
 from courtledger.plans.games.events import EVENT, game_events
@@ -64,9 +65,7 @@ def fit(training: DataFrame) -> LinearModel:
 
 def predict(attempts: DataFrame, model: LinearModel) -> DataFrame:
     """The :func:`shots` with their ``make_probability``, which is never a certainty."""
-    probability = F.least(
-        F.greatest(model.probability(), F.lit(LEAST_PROBABILITY)), F.lit(1 - LEAST_PROBABILITY)
-    )
+    probability = clamped(model.probability(), LEAST_PROBABILITY, 1 - LEAST_PROBABILITY)
     return attempts.withColumns(_features()).select(
         *EVENT, "season", "player_id", "shot_value", "made", probability.alias("make_probability")
     )

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtledger.functions import events as event
+from courtledger.functions.arithmetic import clamped
 from courtledger.functions.basketball import location, lost, won
 from courtledger.operators.linear_models import LinearModel, fit_logistic
 from courtledger.operators.rows import join_summary, stacked
@@ -22,6 +23,9 @@ GAME_SECONDS = event.QUARTERS * event.QUARTER_SECONDS
 # Even at 0:00 a last shot or free throws may follow.
 LAST_PLAY_SECONDS = 10
 
+# No lead counts for more than so many points at the tip-off, so a mistyped score cannot sway a fit.
+DECISIVE_LEAD = 60
+
 # What is assumed before any game is seen: the log odds per point of lead with a whole game left,
 # held as firmly as if so many events, about twenty games, had shown it.
 PRIOR_LOG_ODDS_PER_POINT = 0.13
@@ -50,7 +54,8 @@ def moments(play_by_play: DataFrame, team_games: DataFrame) -> DataFrame:
 
 def _features() -> dict[str, Column]:
     root_of_time = F.sqrt((F.col("seconds_left") + LAST_PLAY_SECONDS) / GAME_SECONDS)
-    return {"scaled_lead": F.col("margin_before") / root_of_time, "root_of_time": root_of_time}
+    scaled_lead = clamped(F.col("margin_before") / root_of_time, -DECISIVE_LEAD, DECISIVE_LEAD)
+    return {"scaled_lead": scaled_lead, "root_of_time": root_of_time}
 
 
 def _prior_examples(spark: SparkSession) -> DataFrame:

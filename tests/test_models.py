@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from courtledger.catalog import named_queries, sql_definitions, with_sql_terms
 from courtledger.operators.linear_models import LinearModel
 from courtledger.plans.lineups import rotations
-from courtledger.plans.models import player_value, shot_quality, styles
+from courtledger.plans.models import player_value, shot_quality, styles, win_probability
 from courtledger.sources import schemas
 from courtledger.sources.dataset import Dataset
 from courtledger.sources.literals import literal_rows
@@ -195,6 +195,14 @@ def test_win_probability_is_sharp_and_sure_of_late_leads(medium):
     assert np.square(chance - rows.home_won).mean() <= 0.21
 
 
+def test_a_mistyped_margin_does_not_sway_the_win_model(spark):
+    schema = "margin_before int, seconds_left int, home_won boolean"
+    typo = {"margin_before": 9999, "seconds_left": 0, "home_won": False}
+    model = win_probability.fit(literal_rows(spark, [typo], schema))
+    prior = win_probability.PRIOR_LOG_ODDS_PER_POINT
+    assert model.weights["scaled_lead"] == pytest.approx(prior, rel=0.01)
+
+
 def test_award_candidates_are_ranked_and_really_outscore_their_opponents(medium):
     found = medium.query("award_ranking_model", ["league_id", "season", "place"])
     for _, ranking in found.groupby(level=["league_id", "season"]):
