@@ -6,8 +6,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtledger.functions.arithmetic import total
 from courtledger.session import shuffle_partitions
 
+# What a row takes in a broadcast table besides its values.
+_BROADCAST_BYTES_PER_ROW = 100
+
 
 def top_rows(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], count: int
@@ -36,6 +40,16 @@ def join_summary(
     return rows.join(summary.coalesce(shuffle_partitions(rows.sparkSession)), list(on), how)
 
 
+def narrowed_to(rows: DataFrame, keys: DataFrame, max_bytes: int = 64 << 20) -> DataFrame:
+    """Drop the rows that match no key before they are shuffled, if the keys can be broadcast.
+
+    Otherwise all rows stay, so this only saves work for a join on those keys that follows.
+    """
+    key_bytes = F.octet_length(F.concat_ws("", *keys.columns)) + _BROADCAST_BYTES_PER_ROW
+    (size,) = keys.agg(total(key_bytes)).first()
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if size <= max_bytes else rows
+
+
 def flag_matches(rows: DataFrame, others: DataFrame, on: Sequence[str], name: str) -> DataFrame:
     """Add the column ``name``: whether ``others`` has a row that is equal in the columns ``on``."""
     keys = others.select(*on).distinct().withColumn(name, F.lit(True))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from courtledger.operators.cells import lower_headers
 from courtledger.operators.envelope import answered, primary_set, validated
-from courtledger.operators.rows import flag_matches, stacked
+from courtledger.operators.rows import flag_matches, narrowed_to, stacked
 from courtledger.operators.running import BEFORE
 from courtledger.plans.ingest.artifacts import BOX_SCORES, EVENTS, Stage
 from courtledger.plans.manifest.backlog import GAMES_DOMAIN, LEAGUE_GAME, marked_games
@@ -19,7 +19,7 @@ from courtledger.plans.manifest.files import MARK
 from courtledger.plans.payloads.listings import games_in
 from courtledger.plans.payloads.pulls import LEAGUE_SEASON, PULL, current_responses, newest
 from courtledger.plans.payloads.requests import HTTP_ERROR
-from courtledger.session import checkpoint_as_table
+from courtledger.session import checkpoint, checkpoint_as_table
 from courtledger.sources.literals import literal_array
 
 LOADED, FAILED, SKIPPED, NOT_RUN = "loaded", "failed", "skipped", "not_run"
@@ -29,6 +29,7 @@ LISTED = "listed"
 # whose sets are missing or malformed.
 BAD_ENVELOPE = "ValueError"
 
+_GAME = [*LEAGUE_SEASON, "subject"]
 _PULL_COLUMNS = [*LEAGUE_SEASON, "domain", "mark_key", "artifact", "outcome", "reason"]
 _STAGE = "domain string, endpoint string, artifact string, subject string, stage int"
 
@@ -104,12 +105,12 @@ def _season_pulls(payloads: DataFrame, marks: DataFrame, stages: Sequence[Stage]
 def _game_pulls(payloads: DataFrame, marks: DataFrame, listings: DataFrame) -> DataFrame:
     """Both pulls of every listed game. They load together or not at all."""
     artifacts = (BOX_SCORES, EVENTS)
-    game = [*LEAGUE_SEASON, "subject"]
     games = flag_matches(games_in(listings), marked_games(marks), LEAGUE_GAME, "done")
-    games = games.withColumnRenamed("game_id", "subject").select(*game, "done")
+    games = checkpoint(games.withColumnRenamed("game_id", "subject").select(*_GAME, "done"))
+    payloads = narrowed_to(payloads, games.where(~F.col("done")).select(*_GAME))
     for artifact in artifacts:
         responses = current_responses(payloads, artifact.endpoint)
-        games = _with_response(games, responses, game, artifact.name)
+        games = _with_response(games, responses, _GAME, artifact.name)
     first_fault = F.coalesce(*(f"{artifact.name}_reason" for artifact in artifacts))
     decided = checkpoint_as_table(
         games.withColumn("reason", first_fault).withColumn("outcome", _outcome(LOADED))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from courtledger.operators.hot_groups import HotGroups
 from courtledger.operators.ranking import with_ranks
-from courtledger.operators.rows import join_summary
+from courtledger.operators.rows import join_summary, narrowed_to
 from courtledger.operators.running import (
     BEFORE,
     WHOLE_GROUP,
@@ -116,6 +116,12 @@ def test_a_hot_key_is_split_when_its_rows_are_joined_to_their_summary(spark):
     assert most_hot_rows_in_a_task(join_summary(rows, summary, ["key"])) < 40_000 / 4
 
 
+def test_keys_are_broadcast_only_while_they_are_small(spark):
+    rows, keys = spark.range(100), spark.range(3)
+    assert narrowed_to(rows, keys).count() == 3
+    assert narrowed_to(rows, keys, max_bytes=10) is rows
+
+
 def test_ranks_share_ties_and_skip_nulls(either_spark):
     values = [3.0, None, 1.5, 3.0, 0.0, -0.0, -2.0, *range(10, 30)]
     rows = [{"season": "s", "player": number, "pts": pts} for number, pts in enumerate(values)]
