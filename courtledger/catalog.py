@@ -1,4 +1,4 @@
-"""The named queries, and their definitions in SQL."""
+"""The named basketball queries, and their definitions in SQL."""
 
 import importlib
 import inspect
@@ -9,11 +9,16 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 _PACKAGE = Path(__file__).parent
+_SUBPACKAGES = ("plans", "streaming")
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of all ``queries`` modules; each takes a session and a data folder."""
-    names = (entry.name for entry in pkgutil.walk_packages([str(_PACKAGE)], f"{__package__}."))
+    names = (
+        entry.name
+        for part in _SUBPACKAGES
+        for entry in pkgutil.walk_packages([str(_PACKAGE / part)], f"{__package__}.{part}.")
+    )
     modules = [importlib.import_module(name) for name in names if name.endswith(".queries")]
     return {
         name: function
@@ -36,5 +41,6 @@ def sql_definitions() -> dict[str, str]:
     """
     return {
         path.stem: with_sql_terms(path.read_text(encoding="utf-8"))
-        for path in sorted(_PACKAGE.glob("*/**/*.sql"))
+        for part in _SUBPACKAGES
+        for path in sorted((_PACKAGE / part).rglob("*.sql"))
     }

@@ -15,6 +15,14 @@ class Folder:
         self._root = self._new_path(self.path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The path with the scheme of its file system."""
+        return self._files.makeQualified(self._root).toString()
+
+    def create(self) -> None:
+        """Make the folder and its parents, unless they exist."""
+        self._files.mkdirs(self._root)
+
     def has(self, name: str) -> bool:
         """Whether there is an entry of this name."""
         return self._files.exists(self._entry(name))
