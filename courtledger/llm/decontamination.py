@@ -18,7 +18,7 @@ from courtledger.llm.columns import whole_text
 from courtledger.operators.rows import stacked
 from courtledger.session import checkpoint_as_table
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_WORD = r"[a-z0-9\x{80}-\x{10FFFF}]+"
 
 # Texts are searched in overlapping segments, so that no row carries more words than this.
 _SEGMENT_WORDS = 512

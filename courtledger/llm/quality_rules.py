@@ -3,7 +3,7 @@
 Everything here is a Spark SQL expression. Judging is one scan without a shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +14,8 @@ from courtledger.operators.rows import top_rows
 from courtledger.session import checkpoint_as_table
 from courtledger.sources.literals import literal_array
 
-_WORD = r"[^\x20\x09-\x0D]+"
+# Anything but ASCII white space; Java matches a class faster than its negation.
+_WORD = r"[\x21-\x{10FFFF}\x00-\x08\x0E-\x1F]+"
 _SYMBOL = "[#*$%&|<>]"
 _LOWER_CASE_OR_SPACE = r"[\p{Ll}\x20\x09-\x0D]+"
 
@@ -158,27 +159,38 @@ def _duplicate_lines(text: Column) -> Column:
     return bind(lines, lambda found: F.size(found) - F.size(F.array_distinct(found)))
 
 
+def _twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values that share their key with another. They must sort by that key first."""
+
+    def beside_an_equal(in_order: Column) -> Column:
+        def has_twin(value: Column, at: Column) -> Column:
+            before, after = F.get(in_order, at - 1), F.get(in_order, at + 1)
+            return (key(value) == key(before)) | (key(value) == key(after))
+
+        return F.filter(in_order, has_twin)
+
+    return bind(F.sort_array(values), beside_an_equal)
+
+
 def _repeated_words(words: Column) -> Column:
-    """Sorting brings equal windows together, so that no text takes quadratic time."""
+    """Windows are first sorted as numbers, a hash above a position; only twins are then read."""
 
-    def window_at(start: Column) -> Column:
-        phrase = F.concat_ws(" ", *[words[start + i] for i in range(_REPEAT_WINDOW)])
-        return F.struct(phrase.alias("phrase"), start.alias("start"))
+    def window(start: Column) -> list[Column]:
+        return [words[start + i] for i in range(_REPEAT_WINDOW)]
 
-    def covered(windows: Column) -> Column:
-        def has_twin(window: Column, at: Column) -> Column:
-            before, after = F.get(windows, at - 1), F.get(windows, at + 1)
-            return (window.phrase == before.phrase) | (window.phrase == after.phrase)
+    def as_number(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(start)), 32).bitwiseOR(start)
 
-        places = F.transform(
-            F.filter(windows, has_twin),
-            lambda window: F.sequence(window.start, window.start + _REPEAT_WINDOW - 1),
-        )
-        return F.size(F.array_distinct(F.flatten(places)))
+    def as_text(number: Column) -> Column:
+        start = number.bitwiseAND(0x7FFFFFFF).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("phrase"), start.alias("start"))
 
     starts = F.sequence(F.lit(0), F.size(words) - _REPEAT_WINDOW)
-    in_order = F.sort_array(F.transform(starts, window_at))
-    return F.when(F.size(words) > _REPEAT_WINDOW, bind(in_order, covered)).otherwise(0)
+    suspects = _twins(F.transform(starts, as_number), lambda number: F.shiftright(number, 32))
+    repeated = _twins(F.transform(suspects, as_text), lambda suspect: suspect.phrase)
+    places = F.transform(repeated.start, lambda at: F.sequence(at, at + _REPEAT_WINDOW - 1))
+    covered = F.size(F.array_distinct(F.flatten(places)))
+    return F.when(F.size(words) > _REPEAT_WINDOW, covered).otherwise(0)
 
 
 def _profile(text: Column, words: Column, references: Column) -> Column:
