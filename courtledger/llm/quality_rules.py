@@ -57,9 +57,9 @@ class Rules:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    max_class_distance: float = 0.22
+    max_class_distance: float = 0.25
     min_chars_for_classes: int = 200
-    max_word_distance: float = 0.38
+    max_word_distance: float = 0.27
     min_words_for_words: int = 100
 
 
