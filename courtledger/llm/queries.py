@@ -3,8 +3,21 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtledger.llm import bpe, decontamination, html_extraction, quality_rules, warc
+from courtledger.llm import (
+    bpe,
+    decontamination,
+    html_extraction,
+    jaccard_join,
+    language_id,
+    lm_scoring,
+    quality_classifier,
+    quality_rules,
+    toxicity,
+    warc,
+)
+from courtledger.llm.columns import fold
 from courtledger.llm.corpus import Corpus, standard_tokenizer
+from courtledger.llm.shingle_sets import Similarity
 from courtledger.session import scratch_folder
 
 
@@ -27,6 +40,36 @@ def warc_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the third marked ``held_out``."""
+    docs, held_out = Corpus(spark, sf_dir).documents, fold(3) == 1
+    predicted = language_id.predict(docs, language_id.train(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def jaccard_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of near copies: 85 in 100 four-word shingles in common make a link."""
+    docs = Corpus(spark, sf_dir).documents
+    return jaccard_join.near_duplicates(docs, Similarity(shingle_words=4, percent=85))
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's quality, by a model that has not seen the fifth marked ``held_out``."""
+    corpus, held_out = Corpus(spark, sf_dir), fold(5) == 0
+    model = quality_classifier.train(corpus.documents, corpus.labels.where(~held_out))
+    scored = quality_classifier.score(corpus.documents, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def toxicity_severity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's severity, by a model that has not seen the fifth marked ``held_out``."""
+    corpus, held_out = Corpus(spark, sf_dir), fold(5) == 0
+    model = toxicity.train(corpus.documents, corpus.labels.where(~held_out))
+    return toxicity.assess(corpus.documents, model).select(
+        "doc_id", "toxic", "score", "expected_severity", "grade", held_out.alias("held_out")
+    )
+
+
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document lie in benchmark passages, and from which items."""
     corpus = Corpus(spark, sf_dir)
@@ -40,6 +83,22 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def ppm_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's probability, by models that have not seen the tenth marked ``held_out``."""
+    docs, held_out = Corpus(spark, sf_dir).documents, fold(10) == 0
+    model = lm_scoring.train(docs.where(~held_out))
+    return lm_scoring.score(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+        "bits_per_byte",
+    )
+
+
 def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The article of each page, without what surrounds it."""
     pages = html_extraction.extract(Corpus(spark, sf_dir).pages)
