@@ -1,11 +1,9 @@
-import os
-from pathlib import Path
-
 import pytest
 
 from courtledger.operators.hot_groups import MIN_ROWS_SETTING
 from courtledger.session import build_session
 from tests.support.hostile import write_empty_copy, write_hostile_copy
+from tests.support.tables import data_folder
 
 
 @pytest.fixture(scope="session")
@@ -34,8 +32,7 @@ def splitting_spark(spark):
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory) -> dict[str, str]:
     """The input tables in three sizes, a copy that is full of odd rows, and one without rows."""
-    root = Path(os.environ["TEST_DATA_DIR"])
-    tiny, small, medium = (str(root / scale) for scale in ("sf0.001", "sf0.01", "sf0.1"))
+    tiny, small, medium = map(data_folder, ("sf0.001", "sf0.01", "sf0.1"))
     return {
         "tiny": tiny,
         "small": small,

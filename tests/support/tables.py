@@ -1,11 +1,13 @@
 """Reading and comparing tables outside Spark."""
 
 import math
+import os
 from collections.abc import Iterable
 from functools import partial
 
 import duckdb
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 TABLES = (
@@ -14,6 +16,12 @@ TABLES = (
 )
 
 
+def data_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 def stored_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
