@@ -3,23 +3,36 @@
 import re
 from collections import Counter
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 TEXT = "#text"
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
-# HTML elements that begin a block of their own, that have no content, and that show no prose.
+# HTML elements that begin a block of their own, that have no content, whose content is not markup,
+# and that show no prose.
 _BLOCKS = HEADINGS | set(
     "address article aside blockquote caption center dd details dialog div dl dt fieldset "
     "figcaption figure footer form header hgroup hr legend li main menu nav ol p pre section "
     "summary table tbody td tfoot th thead tr ul".split()
 )
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_NO_PROSE = set(
-    "audio button canvas iframe noscript object script select style svg template textarea title "
-    "video".split()
+_RAW_TEXT = set("iframe noembed noframes noscript script style textarea title".split())
+_NO_PROSE = set("audio button canvas object select svg template video".split())
+
+# A comment, a tag, or a declaration. Whatever is cut off runs to the end of the page, so no
+# attempt to match fails late, and reading takes linear time.
+_MARKUP = re.compile(
+    r"""<!-- (?: -?> | .*? (?: --!?> | \Z ) )
+    | < (?P<end> /? ) (?P<tag> [a-zA-Z][^\s/>]*+ )
+      (?P<attributes> (?: [^>=]++ | =\s*+ (?: "[^"]*+"? | '[^']*+'? )? )*+ ) >?
+    | <[!?/] [^>]*+ >?""",
+    re.DOTALL | re.VERBOSE,
 )
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)\s*+(?:=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?""")
+
+# Python refuses to read a number this long.
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
 
 # The open elements that a start tag ends. Every block also ends an open paragraph.
 _ENDED_BY = {
@@ -71,24 +84,39 @@ class _Open(NamedTuple):
     unseen: bool = False
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
     def __init__(self):
-        super().__init__()
         self.nodes = [Node("body", None)]
         self._stack = [_Open("body", self.nodes[0])]
         self._open = Counter()
         self._run = None
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def read(self, html: str) -> None:
+        position = 0
+        while markup := _MARKUP.search(html, position):
+            self._add_text(html[position : markup.start()])
+            position, tag = markup.end(), (markup["tag"] or "").lower()
+            if markup["end"]:
+                self._end(tag)
+            elif tag in _RAW_TEXT and not markup["attributes"].endswith("/"):
+                end = re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE)
+                position = end.search(html, position).start()
+            elif tag and not (tag in _NO_PROSE and markup["attributes"].endswith("/")):
+                self._start(tag, markup["attributes"])
+        self._add_text(html[position:])
+
+    def _start(self, tag: str, attribute_text: str) -> None:
         if tag in ("html", "head", "body"):
             return
         if tag in _BLOCKS:
             self._end_implied(tag)
         elif tag == "br":
-            self.handle_data(" ")
+            self._add_text(" ")
         if tag in _VOID:
             return
-        outer, attributes = self._stack[-1], dict(attrs)
+        pairs = reversed(_ATTRIBUTE.findall(attribute_text))
+        attributes = {name.lower(): value.strip("\"'") for name, value in pairs}
+        outer = self._stack[-1]
         surrounding = _is_surrounding(tag, attributes, outer.in_article)
         unseen = outer.unseen or tag in _NO_PROSE or _is_hidden(attributes)
         block = outer.block
@@ -107,7 +135,7 @@ class _TreeBuilder(HTMLParser):
         self._stack.append(_Open(tag, block, outer.in_link or tag == "a", in_article, unseen))
         self._open[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
         while self._open[tag]:
             ended = self._stack.pop().tag
             self._open[ended] -= 1
@@ -116,18 +144,20 @@ class _TreeBuilder(HTMLParser):
             if ended == tag:
                 break
 
-    def handle_data(self, data: str) -> None:
+    def _add_text(self, text: str) -> None:
         inner = self._stack[-1]
-        if not inner.unseen and (self._run or not data.isspace()):
+        if text and not inner.unseen and (self._run or not text.isspace()):
+            if "&" in text:
+                text = unescape(_ENDLESS_REFERENCE.sub("\ufffd", text))
             run = self._current_run()
-            run.pieces.append(data)
+            run.pieces.append(text)
             if inner.in_link:
-                run.link_chars += len(data.strip())
+                run.link_chars += len(text.strip())
 
     def _end_implied(self, tag: str) -> None:
         self._run = None
         while (inner := self._stack[-1].block.tag) == "p" or inner in _ENDED_BY.get(tag, ()):
-            self.handle_endtag(inner)
+            self._end(inner)
 
     def _current_run(self) -> Node:
         if not self._run:
@@ -153,8 +183,7 @@ def _is_surrounding(tag: str, attributes: dict, in_article: bool) -> bool:
 def parse(html: str) -> list[Node]:
     """The nodes of a page in page order, the body first, with their counts."""
     builder = _TreeBuilder()
-    builder.feed(html)
-    builder.close()
+    builder.read(html)
     for node in reversed(builder.nodes[1:]):
         if node.tag == TEXT:
             node.text = " ".join("".join(node.pieces).split())
