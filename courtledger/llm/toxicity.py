@@ -6,7 +6,6 @@ the weights; only the ordered thresholds differ. No weight is negative, so frien
 cancel abusive ones.
 """
 
-import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtledger.functions.arithmetic import total_if
 from courtledger.llm.batches import chunks, map_texts, records
 from courtledger.llm.columns import whole_text, with_fields
 from courtledger.llm.features import Occurrences, SparseRows
@@ -26,7 +26,7 @@ MAX_CHANCE = 0.5
 
 # Words consist of ASCII letters and digits and of other characters outside the Unicode blocks of
 # punctuation, symbols and pictographs.
-_WORD_BYTES = np.isin(range(256), [*(string.ascii_letters + string.digits).encode(), *range(128, 256)])
+_WORD_BYTES = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 _PUNCTUATION = r"[\x{80}-\x{BF}\x{2000}-\x{2BFF}\x{3000}-\x{303F}\x{1F000}-\x{1FAFF}]"
 
 _FLOOR = 1e-12
@@ -60,12 +60,12 @@ class SeverityModel:
     settings: Settings
     grades: np.ndarray
     thresholds: np.ndarray
-    weight_of_bucket: np.ndarray
+    weight_number: np.ndarray
     weights: np.ndarray
 
     def assess(self, texts: pa.Array) -> pa.StructArray:
         """Each text's expected grade, median grade, and probability of a grade above 0."""
-        latent = _features(texts, self.settings).renumbered(self.weight_of_bucket)
+        latent = _features(texts, self.settings).renumbered(self.weight_number)
         at_least = _at_least(latent.times(self.weights), self.thresholds)
         chances = -np.diff(at_least)
         return records(
@@ -84,13 +84,13 @@ def train(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) -
     graded = labels.select("doc_id", F.col("toxic").cast("int").alias("label"))
     sample = Sample.draw(docs, graded, settings.sample)
     buckets = _screen(sample, settings)
-    weight_of_bucket = np.full(1 << settings.bits, -1, np.int32)
-    weight_of_bucket[buckets] = np.arange(len(buckets))
-    examples = sample.examples(lambda texts: _features(texts, settings).renumbered(weight_of_bucket))
+    weight_number = np.full(1 << settings.bits, -1, np.int32)
+    weight_number[buckets] = np.arange(len(buckets))
+    examples = sample.examples(lambda texts: _features(texts, settings).renumbered(weight_number))
     present, targets = np.unique(examples.targets, return_inverse=True)
     grades = np.array([sample.classes[target] for target in present] or [0], np.float64)
     weights, thresholds = fit(examples._replace(targets=targets), len(buckets), settings)
-    return SeverityModel(settings, grades, thresholds, weight_of_bucket, weights)
+    return SeverityModel(settings, grades, thresholds, weight_number, weights)
 
 
 def assess(docs: DataFrame, model: SeverityModel, max_chance: float = MAX_CHANCE) -> DataFrame:
@@ -125,8 +125,9 @@ def fit(examples: Examples, n_features: int, settings: Settings) -> tuple[np.nda
         scale = example_weights / np.maximum(reaches - exceeds, _FLOOR)
         below, above = reaches * (1 - reaches) * scale, exceeds * (1 - exceeds) * scale
         by_score = features.spread((reaches + exceeds - 1) * example_weights) * features.values
+        penalty = settings.l1 + settings.l2 * weights
         gradient = np.concatenate([
-            np.bincount(features.columns, by_score, n_features) + settings.l1 + settings.l2 * weights,
+            np.bincount(features.columns, by_score, n_features) + penalty,
             (np.bincount(targets, below, levels) - np.bincount(targets + 1, above, levels))[1:-1],
         ])
         mean += 0.1 * (gradient - mean)
@@ -162,31 +163,35 @@ def _features(texts: pa.Array, settings: Settings) -> SparseRows:
 
 
 def _screen(sample: Sample, settings: Settings) -> np.ndarray:
-    """The buckets that pass a Cochran-Armitage test for a trend with the grade."""
-    count, mean, variance = sample.rows.agg(F.count("*"), F.avg("label"), F.var_pop("label")).first()
-    if not variance:
+    """The buckets that are clearly more common above some threshold than in the whole sample."""
+    drawn = dict(sorted(sample.rows.groupBy("label").count().collect()))
+    grades, total = list(drawn), sum(drawn.values())
+    if len(grades) < 2:
         return np.zeros(0, np.int64)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts_with, grade_sum = np.zeros((2, 1 << settings.bits), np.int64)
+        texts_with = np.zeros((len(grades), 1 << settings.bits), np.int64)
         for batch in batches:
-            grades = batch["label"].to_numpy().astype(np.int64)
-            for texts in chunks([batch["text"]]):
-                features = _features(texts, settings)
-                np.add.at(texts_with, features.columns, 1)
-                np.add.at(grade_sum, features.columns, features.spread(grades[: len(texts)]))
-                grades = grades[len(texts) :]
-        seen = np.flatnonzero(texts_with)
-        yield pa.record_batch({"bucket": seen, "n": texts_with[seen], "grades": grade_sum[seen]})
-
-    n = F.sum("n")
-    evidence = F.try_divide(F.sum("grades") - n * mean, F.sqrt(variance * n * (1 - n / count)))
+            for counts, grade in zip(texts_with, grades):
+                for texts in chunks([batch["text"].filter(pc.equal(batch["label"], grade))]):
+                    np.add.at(counts, _features(texts, settings).columns, 1)
+        level, bucket = np.nonzero(texts_with)
+        yield pa.record_batch({"level": level, "bucket": bucket, "n": texts_with[level, bucket]})
+
+    def excess_from(level: int) -> Column:
+        n, share = F.sum("n"), sum(drawn[grade] for grade in grades[level:]) / total
+        standard_error = F.sqrt(share * (1 - share) * n * (1 - n / total))
+        return F.try_divide(total_if(F.col("level") >= level, "n") - n * share, standard_error)
+
+    evidence = F.array_max(F.array(*map(excess_from, range(1, len(grades)))))
+    # No feature can exceed the root of the sample's size, so less is asked of a tiny sample.
+    needed = min(settings.min_evidence, total**0.5 / 4)
     clearest = (
         sample.rows.select("label", whole_text("text").alias("text"))
-        .mapInArrow(tally, "bucket bigint, n bigint, grades bigint")
+        .mapInArrow(tally, "level bigint, bucket bigint, n bigint")
         .groupBy("bucket")
         .agg(evidence.alias("evidence"))
-        .where(F.col("evidence") >= min(settings.min_evidence, count**0.5 / 4))
+        .where(F.col("evidence") >= needed)
         .orderBy(F.desc("evidence"), "bucket")
         .take(settings.max_features)
     )
