@@ -21,6 +21,7 @@ from courtledger.llm.hashing import Words
 from courtledger.llm.ppm import BOUNDARY, Trie, byte_grams
 from courtledger.session import checkpoint_as_table
 
+ORDER = 4
 HEAD_SIZE = 1 << 20
 
 # What the baseline adds to every word's count.
@@ -53,7 +54,7 @@ class CorpusModel:
         return self.n_words + self.n_texts
 
 
-def train(docs: DataFrame, order: int = 4) -> CorpusModel:
+def train(docs: DataFrame, order: int = ORDER) -> CorpusModel:
     """Count every whole ``text``, with A-Z in lower case and null as empty, once for each row."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
