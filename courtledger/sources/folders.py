@@ -32,6 +32,15 @@ class Folder:
         in_order = self._files.globStatus(self._entry(f"{prefix}*"))
         return in_order[len(in_order) - 1].getPath().getName() if in_order else None
 
+    def sizes(self, pattern: str) -> dict[str, int]:
+        """The bytes under each entry that matches a pattern, by its path from here."""
+        depth = pattern.count("/") + 1
+        paths = (entry.getPath() for entry in self._files.globStatus(self._entry(pattern)) or ())
+        return {
+            "/".join(str(path).split("/")[-depth:]): self._files.getContentSummary(path).getLength()
+            for path in paths
+        }
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._entry(name))

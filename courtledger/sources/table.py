@@ -1,11 +1,11 @@
 """Published Parquet tables.
 
 Plain Parquet folders cannot have rows replaced while readers look on, and a job cannot overwrite
-a folder that it reads. So each change is a Parquet folder of its own, and reading is a union
-and an anti-join.
+a folder that it reads. So each change writes its rows and its keys to a folder of its own, and
+reading is one anti-join of all rows with the keys of later changes.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,26 +13,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from courtledger.functions.text import quoted
-from courtledger.session import checkpoint_as_table
+from courtledger.sources.folders import Folder
 from courtledger.sources.literals import literal_rows
 from courtledger.sources.versions import VERSION, VersionedFolder
 
-REMOVED = "_removed"
+_ROWS, _KEYS = "_kind=rows", "_kind=keys"
+_REPLACED_IN = "_replaced_in"
 
 # Spark reads an empty partition value back as null, so it is stored under this name instead.
 _EMPTY_PARTITION = "__EMPTY_STRING__"
 
+# For each subfolder of rows or keys: the versions that have a piece of it, with the pieces' bytes.
+Pieces = Mapping[str, Sequence[Sequence[int]]]
+
 
 @dataclass(frozen=True)
 class Table:
     """A Parquet table whose rows are replaced by ``key``, all in one step.
 
-    A change writes only its own rows, so its cost does not grow with the table. Reading keeps,
-    for each key, the rows of the newest version that names it; a key may have many rows. Once
-    there are ``max_versions``, they are folded into one.
+    A change writes only its own rows and keys. Reading writes nothing, and keeps for each key the
+    rows of the newest version that names it; a key may have many rows. Once a partition ends in
+    ``fold_at`` small pieces, just those are folded into one, so a row is rewritten only a
+    logarithmic number of times.
 
-    Before its first change the table has the rows that ``initial`` returns, which are read
-    where they lie, or else is empty with ``schema``.
+    Until it is overwritten the table also has the rows that ``initial`` returns, which are read
+    where they lie. Without them it starts empty, with ``schema``.
     """
 
     spark: SparkSession
@@ -41,29 +46,28 @@ class Table:
     key: Sequence[str] = ()
     partition_by: str | None = None
     initial: Callable[[], DataFrame] | None = None
-    max_versions: int = 32
+    fold_at: int = 8
 
     def exists(self) -> bool:
         """Whether anything has been written."""
         return self._folder().last_commit() is not None
 
-    def read(self) -> DataFrame:
-        """The rows as of now. Later changes do not alter the returned DataFrame."""
+    def read(self, partitions: Sequence | None = None) -> DataFrame:
+        """The rows as of now, of some partitions or all. Later changes do not alter the result."""
         commit = self._folder().last_commit()
         if commit is None:
-            return self._unchanged_rows()
-        versions = [*commit["builds_on"], commit["version"]]
-        changes = self._scan(versions, StructType.fromJson(commit["schema"]))
-        rows = changes.where(~F.col(REMOVED)).drop(REMOVED)
+            return self._within(self._unchanged_rows(), partitions)
+        rows = self._scan(_ROWS, commit["pieces"], commit)
         if commit["keeps_initial"]:
             if self.initial is None:
                 raise ValueError(f"{self.path} builds on initial rows, but none were given.")
-            versions.insert(0, 0)
             initial = self.initial().withColumn(VERSION, F.lit(0))
             rows = initial.unionByName(rows, allowMissingColumns=True)
-        if len(versions) > 1:
-            rows = self._without_replaced(rows, changes.where(F.col(VERSION) > versions[0]))
-        return rows.drop(VERSION)
+        return self._without_replaced(self._within(rows, partitions), commit, 0, partitions)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows whose keys are known to be new."""
+        self._change(rows, None, None, replacing=False)
 
     def replace(
         self, rows: DataFrame, clearing: DataFrame | None = None, batch_id: int | None = None
@@ -75,38 +79,14 @@ class Table:
         """
         if not self.key:
             raise ValueError("Only a table with a key can have rows replaced.")
-        last = self._folder().last_commit()
-        seen = last["batch_id"] if last else -1
-        if batch_id is not None and batch_id <= seen:
-            return
-        changes = rows.withColumn(REMOVED, F.lit(False))
-        if clearing is not None:
-            removals = clearing.select(*self.key, F.lit(True).alias(REMOVED))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
-        stored = StructType.fromJson(last["schema"]) if last else StructType()
-        added = [field for field in changes.schema if field.name not in stored.names]
-        earlier = [*last["builds_on"], last["version"]] if last else []
-        self._commit(
-            changes,
-            schema=StructType([*stored, *added]).jsonValue(),
-            builds_on=earlier,
-            keeps_initial=last["keeps_initial"] if last else self.initial is not None,
-            batch_id=seen if batch_id is None else batch_id,
-        )
-        if len(earlier) + 1 >= self.max_versions:
-            self.compact()
+        if batch_id is None or batch_id > self._last()["batch_id"]:
+            self._change(rows, clearing, batch_id, replacing=True)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Let ``rows``, which may be computed from this table, replace all of it."""
-        last = self._folder().last_commit()
-        changes = rows.withColumn(REMOVED, F.lit(False))
-        self._commit(
-            changes,
-            schema=changes.schema.jsonValue(),
-            builds_on=[],
-            keeps_initial=False,
-            batch_id=last["batch_id"] if last else -1,
-        )
+        version = self._folder().unused_version()
+        fresh = {"schema": rows.schema.jsonValue(), "pieces": {}, "keeps_initial": False}
+        self._commit(version, self._last() | fresh, self._write(rows, _ROWS, version))
 
     def compact(self) -> None:
         """Rewrite the table as one version, after which the older folders are not read."""
@@ -115,6 +95,14 @@ class Table:
     def _folder(self) -> VersionedFolder:
         return VersionedFolder(self.spark, self.path)
 
+    def _last(self) -> dict:
+        return self._folder().last_commit() or {
+            "schema": StructType().jsonValue(),
+            "pieces": {},
+            "keeps_initial": self.initial is not None,
+            "batch_id": -1,
+        }
+
     def _unchanged_rows(self) -> DataFrame:
         if self.initial is not None:
             return self.initial()
@@ -122,36 +110,107 @@ class Table:
             raise FileNotFoundError(f"Nothing has been published in {self.path}.")
         return literal_rows(self.spark, [], self.schema).limit(0)
 
-    def _without_replaced(self, rows: DataFrame, later: DataFrame) -> DataFrame:
-        # Once the keys are written Spark knows their size, and where they are few it broadcasts
-        # them instead of shuffling the table.
-        newest = checkpoint_as_table(later.groupBy(*self.key).agg(F.max(VERSION).alias(VERSION)))
-        same_key = [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in self.key]
-        is_older = F.col(f"old.{VERSION}") < F.col(f"new.{VERSION}")
-        return rows.alias("old").join(newest.alias("new"), [*same_key, is_older], "left_anti")
-
-    def _scan(self, versions: list[int], schema: StructType) -> DataFrame:
-        folder = self._folder()
-        changes = (
-            self.spark.read.schema(StructType(list(schema)).add(VERSION, "integer"))
-            .option("basePath", folder.path)
-            .parquet(*map(folder.path_of, versions))
-        )
-        in_written_order = changes.selectExpr(*map(quoted, schema.names), VERSION)
-        return self._rename_partition(in_written_order, _EMPTY_PARTITION, "")
-
-    def _commit(self, changes: DataFrame, **notes) -> None:
-        folders = [REMOVED, self.partition_by] if self.partition_by else [REMOVED]
-        writer = self._rename_partition(changes, "", _EMPTY_PARTITION).write.partitionBy(*folders)
-        self._folder().commit(writer.parquet, **notes)
+    def _change(
+        self, rows: DataFrame, clearing: DataFrame | None, batch_id: int | None, replacing: bool
+    ) -> None:
+        commit, version = self._last(), self._folder().unused_version()
+        stored = StructType.fromJson(commit["schema"])
+        added = [field for field in rows.schema if field.name not in stored.names]
+        commit["schema"] = StructType([*stored, *added]).jsonValue()
+        if batch_id is not None:
+            commit["batch_id"] = batch_id
+        written = self._write(rows, _ROWS, version)
+        if replacing and (commit["pieces"] or commit["keeps_initial"]):
+            keys = self._scan(_ROWS, written, commit).select(*self.key)
+            if clearing is not None:
+                keys = keys.unionByName(clearing.select(*self.key))
+            keys = keys.distinct().withColumn(_REPLACED_IN, F.lit(version))
+            written |= self._write(keys, _KEYS, version)
+        self._fold(self._commit(version, commit, written))
+
+    def _fold(self, commit: dict) -> None:
+        tails = {name: _small_tail(pieces) for name, pieces in commit["pieces"].items()}
+        tails = {name: tail for name, tail in tails.items() if len(tail) >= self.fold_at}
+        if not tails:
+            return
+        version, written = self._folder().unused_version(), {}
+        if starts := [tail[0][0] for name, tail in tails.items() if name.startswith(_ROWS)]:
+            rows = self._without_replaced(self._scan(_ROWS, tails, commit), commit, min(starts))
+            written |= self._write(rows.hint("rebalance", *self._folders(rows)), _ROWS, version)
+        if len(starts) < len(tails):
+            latest = F.max(_REPLACED_IN).alias(_REPLACED_IN)
+            keys = self._scan(_KEYS, tails, commit).groupBy(*self.key).agg(latest)
+            written |= self._write(keys, _KEYS, version)
+        for name, tail in tails.items():
+            commit["pieces"][name] = commit["pieces"][name][: -len(tail)]
+        self._commit(version, commit, written)
+
+    def _without_replaced(
+        self, rows: DataFrame, commit: dict, oldest: int, partitions: Sequence | None = None
+    ) -> DataFrame:
+        """Spark knows the size of the saved keys, and broadcasts them where they are few."""
+        later = {
+            name: [piece for piece in pieces if piece[0] > oldest]
+            for name, pieces in commit["pieces"].items()
+            if name.startswith(_KEYS)
+        }
+        if any(later.values()):
+            keys = self._within(self._scan(_KEYS, later, commit), partitions)
+            same = [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in self.key]
+            is_older = F.col(f"old.{VERSION}") < F.col(_REPLACED_IN)
+            rows = rows.alias("old").join(keys.alias("new"), [*same, is_older], "left_anti")
+        return rows.drop(VERSION)
+
+    def _scan(self, kind: str, pieces: Pieces, commit: dict) -> DataFrame:
+        folder, schema = self._folder(), StructType.fromJson(commit["schema"])
+        if kind == _KEYS:
+            schema = StructType([schema[name] for name in self.key]).add(_REPLACED_IN, "integer")
+        # Of the characters that patterns use, Spark leaves only this one in a folder's name.
+        paths = [
+            folder.path_of(version) + "/" + name.replace("}", "\\}")
+            for name in pieces
+            for version, _ in pieces[name]
+            if name.startswith(kind)
+        ]
+        reader = self.spark.read.schema(schema.add(VERSION, "integer"))
+        rows = reader.option("basePath", folder.path).parquet(*paths)
+        return self._rename_partition(rows.select(*map(quoted, schema.names)), _EMPTY_PARTITION, "")
+
+    def _write(self, rows: DataFrame, kind: str, version: int) -> dict:
+        path, folders = self._folder().path_of(version), self._folders(rows)
+        rows = self._rename_partition(rows, "", _EMPTY_PARTITION)
+        rows.write.parquet(f"{path}/{kind}", partitionBy=folders)
+        sizes = Folder(self.spark, path).sizes("/".join([kind, *(f"{name}=*" for name in folders)]))
+        return {name: [(version, size)] for name, size in sizes.items()}
+
+    def _commit(self, version: int, commit: dict, written: Pieces) -> dict:
+        for name, pieces in written.items():
+            commit["pieces"][name] = [*commit["pieces"].get(name, ()), *pieces]
+        self._folder().make_visible(version, commit)
+        return commit
+
+    def _folders(self, rows: DataFrame) -> list[str]:
+        return [self.partition_by] if self.partition_by in rows.columns else []
+
+    def _within(self, rows: DataFrame, partitions: Sequence | None) -> DataFrame:
+        if partitions is None or not self._folders(rows):
+            return rows
+        return rows.where(F.col(self.partition_by).isin(list(partitions)))
 
     def _rename_partition(self, rows: DataFrame, old: str, new: str) -> DataFrame:
         name = self.partition_by
-        if name is None or not isinstance(rows.schema[name].dataType, StringType):
+        if not self._folders(rows) or not isinstance(rows.schema[name].dataType, StringType):
             return rows
         return rows.withColumn(name, F.when(F.col(name) == old, new).otherwise(F.col(name)))
 
 
+def _small_tail(pieces: Sequence[Sequence[int]]) -> Sequence[Sequence[int]]:
+    """The pieces from the first one on that is no larger than all those after it together."""
+    sizes = [size for _, size in pieces]
+    starts = (n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :]))
+    return pieces[next(starts, len(pieces)) :]
+
+
 def _rebalanced(rows: DataFrame, partition_by: str | None) -> DataFrame:
     """Gather small partitions into few files and split large ones over many tasks."""
     return rows.hint("rebalance", partition_by) if partition_by else rows

@@ -37,15 +37,23 @@ class VersionedFolder:
         commit = self.last_commit()
         return self.path_of(commit["version"]) if commit else None
 
-    def commit(self, write: Callable[[str], None], **notes) -> str:
-        """Call ``write`` with the path of a new version, make it visible and return the path."""
+    def unused_version(self) -> int:
+        """The number for the next write."""
         last = self.last_commit()
         version = last["version"] + 1 if last else 1
         # A failed write may have left its folder behind.
         while self._folder.has(f"{VERSION}={version}"):
             version += 1
+        return version
+
+    def make_visible(self, version: int, notes: dict) -> None:
+        """Commit a version whose files are all written."""
+        text = json.dumps(notes | {"version": version})
+        self._folder.write_text(f"{_COMMIT_PREFIX}{version:012d}.json", text)
+
+    def commit(self, write: Callable[[str], None], **notes) -> str:
+        """Call ``write`` with the path of a new version, make it visible and return the path."""
+        version = self.unused_version()
         write(self.path_of(version))
-        self._folder.write_text(
-            f"{_COMMIT_PREFIX}{version:012d}.json", json.dumps({"version": version, **notes})
-        )
+        self.make_visible(version, notes)
         return self.path_of(version)

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from courtledger.session import shared_folder
 from courtledger.sources.csv_artifacts import CsvArtifacts
 from courtledger.sources.literals import literal_rows
 from courtledger.sources.table import Table, publish
@@ -55,19 +56,40 @@ def test_a_failed_write_is_never_seen_and_does_not_block_the_next(spark, table):
     assert tuples_of(table.read()) == [("a", 1), ("b", 3)]
 
 
-def test_versions_are_folded_and_a_replayed_batch_is_still_ignored(spark, table):
-    adopting = replace(table, initial=lambda: scores(spark, ("old", 0), ("a", 0)), max_versions=2)
+def test_compacting_takes_in_initial_rows_and_a_replayed_batch_is_still_ignored(spark, table):
+    adopting = replace(table, initial=lambda: scores(spark, ("old", 0), ("a", 0)))
     adopting.replace(scores(spark, ("a", 1)), batch_id=0)
     with pytest.raises(ValueError, match="initial rows"):
         table.read()
     adopting.replace(scores(spark, ("b", 2)), batch_id=1)
+    adopting.compact()
     table.replace(scores(spark, ("b", 99)), batch_id=1)
     assert tuples_of(table.read()) == [("a", 1), ("b", 2), ("old", 0)]
     assert all("_version=3" in file for file in table.read().inputFiles())
 
 
+def test_many_small_changes_are_folded_and_leave_other_partitions_alone(spark, table):
+    def in_season(season, *rows):
+        return scores(spark, *rows).withColumn("season", F.lit(season))
+
+    table, expected = replace(table, partition_by="season"), {"past": 0}
+    table.replace(in_season("old", ("past", 0), ("0", 0)))
+    untouched = set(table.read().inputFiles())
+    for number in range(100):
+        game, cleared = str(number * 7 % 23), str(number * 5 % 23)
+        table.replace(in_season("new", (game, number)), clearing=scores(spark, (cleared, 0)))
+        expected.pop(cleared, None)
+        expected[game] = number
+    scratch = set(Path(shared_folder(spark)).iterdir())
+    assert tuples_of(table.read(), "game", "pts") == sorted(expected.items())
+    assert tuples_of(table.read(["old"]), "game") == [("past",)]
+    assert set(Path(shared_folder(spark)).iterdir()) == scratch
+    files = table.read().inputFiles()
+    assert {file for file in files if "season=old" in file} == untouched and len(files) < 25
+
+
 def test_odd_partition_values_survive(spark, tmp_path):
-    rows = [(None, 1), ("", 2), ("007", 3), ("a/b=c", 4)]
+    rows = [(None, 1), ("", 2), ("007", 3), ("a/b=c", 4), ("{x}*", 5)]
     assert tuples_of(publish(scores(spark, *rows), str(tmp_path), partition_by="game")) == rows
 
 
