@@ -2,19 +2,22 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtledger.functions.arithmetic import total_if
-from courtledger.functions.times import DAY, HOUR, MINUTE, add_seconds
+from courtledger.functions.times import DAY, HOUR, MICROS, MINUTE, add_seconds, floor_time
 from courtledger.operators.hot_groups import HotGroups
-from courtledger.operators.running import running_total, walk
+from courtledger.operators.running import running_max, walk
 from courtledger.plans.metrics import registry
 from courtledger.plans.metrics.dashboard import RATE_SECONDS, rises
 
 MAX_FAILED_GAMES_PER_HOUR = 10
 MIN_REQUESTS_PER_RETRY = 5
 
+# A worker's sums are worked out in slices of this length, so that no task takes all its history.
+_SLICE_SECONDS = 6 * HOUR
+
 
 class _Increase(NamedTuple):
     """How much a metric, with one outcome or any, rose in the last so many seconds."""
@@ -28,65 +31,69 @@ class _Increase(NamedTuple):
         return of_metric & (F.col("outcome") == self.outcome) if self.outcome else of_metric
 
 
-_INCREASES = {
+# The increases of which an alert only asks whether there was any, and those whose size it needs.
+_NOTICED = {
     "failures": _Increase(registry.REQUEST_FAILURES, DAY),
-    "retries": _Increase(registry.RETRIES, RATE_SECONDS),
-    "requests": _Increase(registry.REQUESTS, RATE_SECONDS),
     "any_requests": _Increase(registry.REQUESTS, 10 * MINUTE),
-    "failed_games": _Increase(registry.GAMES_FAILED, HOUR),
     "run_errors": _Increase(registry.RUNS, DAY, outcome="error"),
     "rows_written": _Increase(registry.ROWS_WRITTEN, HOUR),
 }
+_SUMMED = {
+    "retries": _Increase(registry.RETRIES, RATE_SECONDS),
+    "requests": _Increase(registry.REQUESTS, RATE_SECONDS),
+    "failed_games": _Increase(registry.GAMES_FAILED, HOUR),
+}
+
+
+def _noticed(scrapes: DataFrame, hot: HotGroups) -> DataFrame:
+    """Replace each rise of ``_NOTICED`` by whether its latest one above 0 is within the span."""
+    now = F.unix_micros("scraped_at")
+    latest = {f"{name}_at": running_max(F.when(F.col(name) > 0, now)) for name in _NOTICED}
+    recent = {
+        name: F.coalesce(now - F.col(f"{name}_at") < increase.seconds * MICROS, F.lit(False))
+        for name, increase in _NOTICED.items()
+    }
+    return walk(scrapes, ["worker"], ["scraped_at"], latest, hot=hot).withColumns(recent)
 
 
-def _recent_increases(samples: DataFrame) -> DataFrame:
-    """Every entry of ``_INCREASES`` per worker and scrape.
+def _summed(scrapes: DataFrame) -> DataFrame:
+    """Replace each rise of ``_SUMMED`` by its sum over the span.
 
-    A rise is added when it is scraped and taken away again when its span is over, so an increase
-    is a running total. The totals are decimals, so that taking away is exact.
+    Every span is added up anew, so a rise of any size leaves no trace once it is out. The last
+    scrapes of a slice are repeated in the next, whose first spans reach back to them.
     """
-    scrapes = (
-        rises(samples)
-        .groupBy("worker", "scraped_at")
-        .agg(
-            *(
-                total_if(increase.counts_sample(), "rise").try_cast("decimal(34, 9)").alias(name)
-                for name, increase in _INCREASES.items()
-            )
-        )
-    )
-    age = F.col("age")
-    ages = F.lit([0, *sorted({increase.seconds for increase in _INCREASES.values()})])
-    changes = scrapes.withColumn("age", F.explode(ages)).select(
-        "worker",
-        add_seconds(F.col("scraped_at"), age).alias("moment"),
-        "scraped_at",
-        *(
-            F.when(age == 0, F.col(name)).when(age == increase.seconds, -F.col(name)).alias(name)
-            for name, increase in _INCREASES.items()
-        ),
+    scraped_at, reach = F.col("scraped_at"), max(increase.seconds for increase in _SUMMED.values())
+    own = floor_time(scraped_at, _SLICE_SECONDS)
+    reached = floor_time(add_seconds(scraped_at, F.lit(reach)), _SLICE_SECONDS)
+    in_time = Window.partitionBy("worker", "slice").orderBy("micros")
+    sums = {
+        name: F.sum(name).over(in_time.rangeBetween(1 - increase.seconds * MICROS, 0))
+        for name, increase in _SUMMED.items()
+    }
+    return (
+        scrapes.withColumn("micros", F.unix_micros(scraped_at))
+        .withColumn("slice", F.explode(F.array_distinct(F.array(own, reached))))
+        .withColumns(sums)
+        .where(F.col("slice") == own)
     )
-    is_scrape = F.col("moment") == F.col("scraped_at")
-    is_change = F.greatest(*map(F.abs, _INCREASES)) > 0
-    return walk(
-        changes.where(is_scrape | is_change),
-        ["worker"],
-        ["moment", "scraped_at"],
-        {name: running_total(F.col(name)) for name in _INCREASES},
-        hot=HotGroups.among(samples, ["worker"]),
-    ).where(is_scrape)
 
 
 def flags(samples: DataFrame) -> DataFrame:
     """One row per worker and scrape, with a boolean per alert."""
+    increases = (_NOTICED | _SUMMED).items()
+    scrapes = (
+        rises(samples)
+        .groupBy("worker", "scraped_at")
+        .agg(*(total_if(each.counts_sample(), "rise").alias(name) for name, each in increases))
+    )
     requests = F.greatest("requests", F.lit(RATE_SECONDS))
-    return _recent_increases(samples).select(
+    return _summed(_noticed(scrapes, HotGroups.among(samples, ["worker"]))).select(
         "worker",
         "scraped_at",
-        (F.col("failures") > 0).alias("permanent_failure"),
+        F.col("failures").alias("permanent_failure"),
         (F.col("retries") * MIN_REQUESTS_PER_RETRY > requests).alias("retry_pressure"),
-        (F.col("any_requests") == 0).alias("zero_requests"),
+        (~F.col("any_requests")).alias("zero_requests"),
         (F.col("failed_games") > MAX_FAILED_GAMES_PER_HOUR).alias("games_failing"),
-        (F.col("run_errors") > 0).alias("run_error"),
-        (F.col("rows_written") == 0).alias("zero_rows"),
+        F.col("run_errors").alias("run_error"),
+        (~F.col("rows_written")).alias("zero_rows"),
     )

@@ -4,9 +4,11 @@ import math
 
 from courtledger.plans.logs.records import publish_records
 from courtledger.plans.logs.runs import traces
-from courtledger.plans.metrics import events, exposition, registry
+from courtledger.plans.metrics import alerts, events, exposition, registry
+from courtledger.sources import schemas
+from courtledger.sources.literals import literal_rows
 from courtledger.sources.table import Table
-from tests.support.made_up import log_lines, metric_event, metric_events, record
+from tests.support.made_up import at, log_lines, metric_event, metric_events, record
 from tests.support.tables import tuples_of
 
 
@@ -80,3 +82,24 @@ def test_one_runs_trace_spans_rotated_files(spark):
     assert tuples_of(trace, "seq", "message", "gap_seconds", "problems_so_far") == [
         (1, "GET a", None, 0), (2, "gave up", 9, 1),
     ]
+
+
+def test_alerts_see_rises_of_any_size_and_forget_them_exactly(spark):
+    def scrapes(worker, metric, *readings):
+        series = dict.fromkeys(("endpoint", "reason", "job", "artifact", "outcome"), "")
+        series |= {"worker": worker, "metric": metric}
+        times = (at(second) + "Z" for second in (21_000, 21_590, 21_650, 25_200))
+        return [series | {"scraped_at": time, "reading": x} for time, x in zip(times, readings)]
+
+    samples = [
+        *scrapes("huge", registry.REQUEST_FAILURES, 0, 1e26),
+        *scrapes("tiny", registry.REQUEST_FAILURES, 0, 1e-10),
+        *scrapes("games", registry.GAMES_FAILED, 0, 1e300, 10, 10),
+        *scrapes("retries", registry.RETRIES, 0, 1e30, 1e30),
+        *scrapes("retries", registry.REQUESTS, 0, 4e30, 6e30),
+    ]
+    raised = alerts.flags(literal_rows(spark, samples, schemas.METRIC_SAMPLES))
+    flags = ("permanent_failure", "games_failing", "retry_pressure")
+    assert [any(row[2:]) for row in tuples_of(raised, "worker", "scraped_at", *flags)] == [
+        *(False, True, True, False), *(False, True), *(False, True, False), *(False, True),
+    ]
