@@ -1,9 +1,9 @@
-"""Filters that narrow any report down to some games or some players.
+"""Filters that narrow a report down to some games, some moments or some players.
 
-The reports take whatever rows they are given, so a filter is applied to their input.
+The reports take whatever rows they are given, so most filters are applied to their input.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from courtledger.functions import basketball
 from courtledger.functions.basketball import REGULAR_SEASON, in_season_type
+from courtledger.functions.events import QUARTERS
 from courtledger.operators.rows import join_summary, top_rows
-from courtledger.plans.players.lines import ROSTER_SPOT, roster
+from courtledger.plans.games.clutch import EITHER_WAY, Clutch, in_standing
+from courtledger.plans.players.lines import PLAYER_SEASON, ROSTER_SPOT, roster
 from courtledger.plans.teams.games import (
     GAME_ORDER,
     TEAM_GAME,
@@ -24,10 +26,31 @@ from courtledger.plans.teams.games import (
 # The columns of the schedule, besides its key, that a filter looks at.
 FILTERED_COLUMNS = ("league_id", "season", "game_date", "matchup", "wl")
 
+# The first and the last period of each part of a game.
+GAME_SEGMENTS = {"First Half": (1, 2), "Second Half": (3, 4), "Overtime": (QUARTERS + 1, 2**31 - 1)}
+
+
+class _Conditions:
+    """A dataclass of conditions. One that is None, empty or 0 does not apply."""
+
+    def __post_init__(self):
+        for field in fields(self):
+            value = getattr(self, field.name)
+            if value is not False and value in ("", "0", 0):
+                object.__setattr__(self, field.name, None)
+
+
+def _all_equal(*wanted: tuple[Column, object]) -> Column:
+    condition = F.lit(True)
+    for column, value in wanted:
+        if value is not None:
+            condition &= column == value
+    return condition
+
 
 @dataclass(frozen=True)
-class GameFilter:
-    """Conditions on a club's game; one that is None does not apply."""
+class GameFilter(_Conditions):
+    """Conditions on a club's game; one that is None, empty or 0 does not apply."""
 
     season_type: str | None = REGULAR_SEASON
     season: str | None = None
@@ -48,15 +71,18 @@ class GameFilter:
     within_division: bool | None = None
     last_n_games: int | None = None
 
+    def on_ids(self) -> Column:
+        """What can be told from ``game_id`` alone."""
+        return in_season_type(self.season_type) & _all_equal((F.col("game_id"), self.game_id))
+
     def condition(self) -> Column:
         """Everything but ``last_n_games``, as a condition on the rows of :func:`in_context`."""
         same_division = (F.col("club.league_id") == F.col("rival.league_id")) & (
             F.col("club.division") == F.col("rival.division")
         )
-        wanted = [
+        condition = self.on_ids() & _all_equal(
             (F.col("season"), self.season),
             (F.col("league_id"), self.league_id),
-            (F.col("game_id"), self.game_id),
             (F.col("team_id"), self.team_id),
             (F.month("game_date"), self.month),
             (basketball.season_segment(), self.season_segment),
@@ -68,19 +94,15 @@ class GameFilter:
             (F.col("rival.conference"), self.vs_conference),
             (F.col("rival.division"), self.vs_division),
             (same_division, self.within_division),
-        ]
-        condition = in_season_type(self.season_type)
-        for column, value in wanted:
-            if value is not None:
-                condition &= column == value
+        )
         if self.date_from:
             condition &= F.col("game_date") >= self.date_from
         if self.date_to:
             condition &= F.col("game_date") <= self.date_to
         return condition
 
-    def games(self, team_games: DataFrame, teams: DataFrame) -> DataFrame:
-        """The ``game_id`` and ``team_id`` of the matching games.
+    def games(self, team_games: DataFrame, teams: DataFrame, *columns: Column) -> DataFrame:
+        """The ``game_id`` and ``team_id`` of the matching games, and any other columns.
 
         ``last_n_games`` keeps each club's latest matching games of a season.
         """
@@ -90,16 +112,56 @@ class GameFilter:
         if self.last_n_games:
             latest_first = [F.desc(name) for name in GAME_ORDER]
             matching = top_rows(matching, TEAM_SEASON, latest_first, self.last_n_games)
-        return matching.select(*TEAM_GAME)
+        return matching.select(*TEAM_GAME, *columns)
 
     def restrict(self, rows: DataFrame, team_games: DataFrame, teams: DataFrame) -> DataFrame:
-        """The rows of the schedule or the box scores that belong to the matching games."""
-        rows = rows.where(in_season_type(self.season_type))
-        if self.season is not None:
-            rows = rows.where(F.col("season") == self.season)
-        if self == GameFilter(self.season_type, self.season):
+        """The rows of a table that belong to the matching games.
+
+        Events are kept for whole games, since a margin or a unit depends on all that came before.
+        To count only the matching club's side, give the report :meth:`games` as well. Season
+        totals have no games, so they can only be narrowed to a season and a club.
+        """
+        rows = rows.where(_all_equal((F.col("season"), self.season)))
+        if "game_id" not in rows.columns:
+            if replace(self, season=None, team_id=None) != GameFilter():
+                raise ValueError("Season totals have no games; build the table from the events.")
+            return rows.where(_all_equal((F.col("team_id"), self.team_id)))
+        rows = rows.where(self.on_ids())
+        if self == GameFilter(self.season_type, self.season, game_id=self.game_id):
             return rows
-        return rows.join(self.games(team_games, teams), TEAM_GAME, "left_semi")
+        key = [name for name in TEAM_GAME if name in rows.columns]
+        return rows.join(self.games(team_games, teams), key, "left_semi")
+
+
+@dataclass(frozen=True)
+class Situation(_Conditions):
+    """Conditions on a club's game and on a moment in it; empty ones do not apply."""
+
+    games: GameFilter = GameFilter()
+    period: int | None = None
+    game_segment: str | None = None
+    clutch: Clutch | None = None
+    standing: str | None = None
+
+    def holds_event(self) -> Column:
+        """The condition on an event; a clutch window needs ``clock`` and ``margin_before``."""
+        condition = _all_equal((F.col("period_no"), self.period))
+        if self.game_segment:
+            if self.game_segment not in GAME_SEGMENTS:
+                raise ValueError(f"Unknown game segment; choose from {list(GAME_SEGMENTS)}.")
+            condition &= F.col("period_no").between(*GAME_SEGMENTS[self.game_segment])
+        return condition & self.clutch.applies() if self.clutch else condition
+
+    def holds_standing(self, location: Column, home_lead: Column) -> Column:
+        """Whether the club at a location was ahead or behind as asked for."""
+        lead = F.when(location == "Home", home_lead).when(location == "Road", -home_lead)
+        return in_standing(lead, self.standing or EITHER_WAY)
+
+
+def in_playoff_round(rows: DataFrame, playoff_games: DataFrame, number: int | None) -> DataFrame:
+    """The rows, of any table with a ``game_id``, of one round of the playoffs; for 0, all rows."""
+    of_round = playoff_games.where(F.col("playoff_round") == number).select("game_id")
+    return rows.join(of_round, "game_id", "left_semi") if number else rows
 
 
 def in_context(lines: DataFrame, teams: DataFrame) -> DataFrame:
@@ -115,8 +177,8 @@ def in_context(lines: DataFrame, teams: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class PlayerFilter:
-    """Conditions on a player's line; one that is None does not apply."""
+class PlayerFilter(_Conditions):
+    """Conditions on a player's line; one that is None, empty or 0 does not apply."""
 
     player_id: int | None = None
     position: str | None = None
@@ -132,3 +194,34 @@ class PlayerFilter:
             return box_scores
         in_position = players.where(F.col("player_position") == self.position)
         return join_summary(box_scores, roster(in_position), ROSTER_SPOT, "left_semi")
+
+
+@dataclass(frozen=True)
+class Background(_Conditions):
+    """Conditions on a player's build and background in a season; empty ones do not apply.
+
+    A pair is a range that includes both ends. Names match whatever their case and outer spaces.
+    """
+
+    height_inches: tuple[int, int] | None = None
+    weight_lbs: tuple[int, int] | None = None
+    experience: tuple[int, int] | None = None
+    draft_pick: tuple[int, int] | None = None
+    draft_year: int | None = None
+    drafted: bool | None = None
+    college: str | None = None
+    country: str | None = None
+
+    def restrict(self, rows: DataFrame, player_bios: DataFrame) -> DataFrame:
+        """The rows, of any table with a ``player_id`` and a ``season``, of the matching players."""
+        if self == Background():
+            return rows
+        year = F.col("draft_year")
+        condition = _all_equal((year, self.draft_year), (year.isNotNull(), self.drafted))
+        for name in ("height_inches", "weight_lbs", "experience", "draft_pick"):
+            if span := getattr(self, name):
+                condition &= F.col(name).between(*span)
+        for name in ("college", "country"):
+            if text := getattr(self, name):
+                condition &= F.lower(F.trim(name)) == text.strip().lower()
+        return rows.join(player_bios.where(condition), PLAYER_SEASON, "left_semi")

@@ -24,6 +24,7 @@ from courtledger.plans.teams.games import TEAM_GAME
 from courtledger.sources.schemas import COUNTED_STATS
 
 _CREDITED = ("fgm", "fga", "fg3m", "ftm", "fta", "reb", "ast", "stl", "blk", "tov", "pf")
+_PEOPLE = ("player1_id", "player2_id", "player3_id")
 _PROVIDER_RATINGS = ("off_rating", "def_rating", "pie")
 
 
@@ -37,14 +38,11 @@ def _credits(role: Column) -> dict[str, Column]:
     }
 
 
-def _credited(play_by_play: DataFrame, chosen: Column, by: list[str]) -> DataFrame:
-    """What the chosen events credit to each player in each group."""
-    people = ("player1_id", "player2_id", "player3_id")
-    columns = ["season", "period_no", "eventmsgtype", event.points(), *people]
+def _credited(events: DataFrame, by: list[Column | str]) -> DataFrame:
+    """What some events credit to each player in each group."""
     credits = _credits(F.col("role"))
     return (
-        game_events(play_by_play, columns, where=chosen)
-        .select("*", F.posexplode(F.array(*people)).alias("role", "player_id"))
+        events.select("*", F.posexplode(F.array(*_PEOPLE)).alias("role", "player_id"))
         .where(F.col("player_id").isNotNull())
         .groupBy(*by, "player_id")
         .agg(
@@ -55,6 +53,11 @@ def _credited(play_by_play: DataFrame, chosen: Column, by: list[str]) -> DataFra
     )
 
 
+def _plays(play_by_play: DataFrame, chosen: Column, *columns: str) -> DataFrame:
+    named = ["eventmsgtype", event.points(), *_PEOPLE, *columns]
+    return game_events(play_by_play, named, where=chosen)
+
+
 def from_events(
     play_by_play: DataFrame,
     start_period: int = 0,
@@ -71,12 +74,25 @@ def from_events(
     if end_range is not None:
         in_range &= tenths <= end_range
     chosen = F.col("period_no").between(start_period, end_period) & in_range
-    return _credited(play_by_play, chosen, ["game_id"])
+    return _credited(_plays(play_by_play, chosen), ["game_id"])
+
 
+def by_period(play_by_play: DataFrame, box_scores: DataFrame) -> DataFrame:
+    """Each player's box score counts of a season with a club, period by period.
 
-def by_period(play_by_play: DataFrame) -> DataFrame:
-    """Each player's box score counts of a season, period by period."""
-    return _credited(play_by_play, F.col("period_no") >= 1, ["season", "period_no"])
+    The club is the one that the event names for the player. It names none for a block; then the
+    game's box score tells, and failing that the club is null.
+    """
+    clubs = ("player1_team_id", "player2_team_id")
+    events = _plays(play_by_play, F.col("period_no") >= 1, "season", "period_no", *clubs)
+    named = F.get(F.array(*clubs), F.col("role")).alias("named")
+    return (
+        _credited(events, ["game_id", "season", "period_no", named])
+        .join(box_scores.select(*PLAYER_GAME, "team_id").distinct(), PLAYER_GAME, "left")
+        .withColumn("team_id", F.coalesce("named", "team_id"))
+        .groupBy("season", "period_no", "player_id", "team_id")
+        .agg(*(F.sum(stat).alias(stat) for stat in (*_CREDITED, "pts")))
+    )
 
 
 def team_totals(box_scores: DataFrame) -> DataFrame:

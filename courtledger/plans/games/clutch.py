@@ -10,6 +10,7 @@ from courtledger.functions.basketball import true_shooting_pct
 from courtledger.operators.running import WHOLE_GROUP, running_total, walk
 from courtledger.plans.games.events import EVENT, game_events, hot_games, margin_before
 from courtledger.plans.players.lines import PLAYER_GAME, ROSTER_SPOT
+from courtledger.plans.scaling import in_mode
 from courtledger.plans.teams.games import TEAM_GAME
 
 EITHER_WAY, AHEAD_OR_TIED, BEHIND_OR_TIED = "Ahead or Behind", "Ahead or Tied", "Behind or Tied"
@@ -44,6 +45,14 @@ class Clutch:
         ).where(self.applies())
 
 
+def in_standing(lead: Column, standing: str) -> Column:
+    """Whether a club with this lead is ahead, behind or either."""
+    conditions = {EITHER_WAY: F.lit(True), AHEAD_OR_TIED: lead >= 0, BEHIND_OR_TIED: lead <= 0}
+    if standing not in conditions:
+        raise ValueError(f"Choose from {list(conditions)}.")
+    return conditions[standing]
+
+
 def _shooter() -> Column:
     return F.col("player1_id").alias("player_id")
 
@@ -58,8 +67,6 @@ def _while_standing(play_by_play: DataFrame, clutch: Clutch, standing: str, *col
     """The clutch events before which the acting club was ahead, behind or either."""
     if standing == EITHER_WAY:
         return clutch.events(play_by_play, *columns)
-    if standing not in (AHEAD_OR_TIED, BEHIND_OR_TIED):
-        raise ValueError(f"Choose from {[EITHER_WAY, AHEAD_OR_TIED, BEHIND_OR_TIED]}.")
     events = walk(
         clutch.events(play_by_play, *columns, _side()),
         TEAM_GAME,
@@ -67,19 +74,31 @@ def _while_standing(play_by_play: DataFrame, clutch: Clutch, standing: str, *col
         {"sides": running_total(F.col("side"), WHOLE_GROUP)},
         hot=hot_games(play_by_play),
     )
-    lead = F.signum("sides") * F.col("margin_before")
-    return events.where(lead >= 0 if standing == AHEAD_OR_TIED else lead <= 0)
+    return events.where(in_standing(F.signum("sides") * F.col("margin_before"), standing))
 
 
 def player_table(
-    play_by_play: DataFrame, clutch: Clutch = Clutch(), standing: str = EITHER_WAY
+    play_by_play: DataFrame,
+    clutch: Clutch = Clutch(),
+    standing: str = EITHER_WAY,
+    club_games: DataFrame | None = None,
+    period: int | None = None,
+    per_mode: str | None = None,
 ) -> DataFrame:
-    """Each player's shots, free throws, rebounds and turnovers in a season's clutch time."""
+    """Each player's shots, free throws, rebounds and turnovers in a season's clutch time.
+
+    ``club_games`` keeps only some clubs' games, and ``period`` only one period. The stats are
+    whole counts unless ``per_mode`` scales them.
+    """
     columns = ("season", "eventmsgtype", _shooter(), event.team(), event.points())
     counted = {stat: applies for stat, applies in event.tallies().items() if stat != "pf"}
-    return (
-        _while_standing(play_by_play, clutch, standing, *columns)
-        .where(event.is_type(*event.SHOTS, event.FREE_THROW, event.REBOUND, event.TURNOVER))
+    events = _while_standing(play_by_play, clutch, standing, *columns)
+    if club_games is not None:
+        events = events.join(club_games, TEAM_GAME, "left_semi")
+    if period:
+        events = events.where(F.col("period_no") == period)
+    table = (
+        events.where(event.is_type(*event.SHOTS, event.FREE_THROW, event.REBOUND, event.TURNOVER))
         .dropna(subset=["player_id", "team_id"])
         .groupBy(*ROSTER_SPOT)
         .agg(
@@ -90,6 +109,7 @@ def player_table(
         .withColumn("pts_per_game", F.col("pts") / F.col("gp"))
         .withColumn("fg_pct", F.try_divide("fgm", "fga"))
     )
+    return in_mode(table, [*counted, "pts"], per_mode) if per_mode else table
 
 
 def shots(play_by_play: DataFrame, box_scores: DataFrame, clutch: Clutch = Clutch()) -> DataFrame:

@@ -10,6 +10,11 @@ from courtledger.plans.games.events import game_events
 
 POSSESSION = ["game_id", "possession_no"]
 FAST_BREAK_SECONDS = 7
+PAINT_FEET = 8
+
+
+def _is_play() -> Column:
+    return event.is_type(*event.SHOTS, event.FREE_THROW, event.TURNOVER)
 
 
 def possession_events(play_by_play: DataFrame, *columns: str) -> DataFrame:
@@ -26,8 +31,7 @@ def possession_events(play_by_play: DataFrame, *columns: str) -> DataFrame:
         ["period_no", "eventmsgtype", event.team(), event.clock(), event.points(), *columns],
         {"before": previous(F.struct("team_id", "period_no", "eventmsgtype", "clock"))},
         {"possession_no": running_count(~(same_period & same_team))},
-        where=event.is_type(*event.SHOTS, event.FREE_THROW, event.TURNOVER)
-        & event.team().isNotNull(),
+        where=_is_play() & event.team().isNotNull(),
     )
     takes_over = same_period & ~same_team
     return events.withColumns(
@@ -99,3 +103,61 @@ def fast_breaks_conceded(play_by_play: DataFrame, seconds: int = FAST_BREAK_SECO
         )
         .withColumn("points_per_chance", F.col("break_points") / F.col("chances"))
     )
+
+
+def _in_paint() -> Column:
+    """Whether a made shot's home description, or else its visitor one, names a short distance."""
+    told = ("homedescription", "visitordescription")
+    feet = (F.regexp_extract(name, r"(?<!\d)(\d++)'", 1).try_cast("double") for name in told)
+    return (event.is_type(event.MADE_SHOT) & (F.coalesce(*feet) <= PAINT_FEET)).alias("in_paint")
+
+
+def misc_table(play_by_play: DataFrame, seconds: int = FAST_BREAK_SECONDS) -> DataFrame:
+    """How each player's points of a season came about, with shots blocked and fouls drawn.
+
+    Points are off a turnover if the possession before, in the same period, ended in one, and a
+    fast break if they come within ``seconds`` of that end. They are a second chance if the club
+    has rebounded since its possession began. The kinds overlap.
+    """
+    team, is_foul = F.col("team_id"), event.is_type(event.FOUL)
+    is_play = _is_play() & team.isNotNull()
+    origin = F.when(F.col("before.period_no") == F.col("period_no"), F.col("before"))
+    begins = is_play & ~origin["team_id"].eqNullSafe(team)
+    begun = F.when(begins, F.struct("eventnum", "team_id", origin.alias("origin")))
+    is_regained = event.is_type(event.REBOUND) & (team == F.col("ongoing.team_id"))
+    drawn_by = F.struct(F.col("player2_id").alias("id"), F.col("player2_team_id").alias("club"))
+    made_by = F.struct(F.col("player1_id").alias("id"), F.col("player1_team_id").alias("club"))
+    is_blocked = event.is_type(event.MISSED_SHOT) & F.col("player3_id").isNotNull()
+    columns = [
+        *("season", "period_no", "eventmsgtype", event.team(), event.clock(), event.points()),
+        F.when(is_foul, drawn_by).otherwise(made_by).alias("player"),
+        is_blocked.alias("is_blocked"),
+        _in_paint(),
+    ]
+    events = game_events(
+        play_by_play,
+        columns,
+        {"before": previous(F.when(is_play, F.struct(team, "period_no", "eventmsgtype", "clock")))},
+        {"ongoing": previous(begun)},
+        {"regained_at": previous(F.when(is_regained, F.col("eventnum")))},
+        where=_is_play() | event.is_type(event.REBOUND, event.FOUL),
+    )
+    possession = F.coalesce(begun, "ongoing")
+    kinds = {
+        "pts": F.lit(True),
+        "pts_off_tov": possession["origin"]["eventmsgtype"] == event.TURNOVER,
+        "pts_2nd_chance": F.col("regained_at") > possession["eventnum"],
+        "pts_fast_break": (possession["origin"]["clock"] - F.col("clock")).between(0, seconds),
+        "pts_paint": F.col("in_paint"),
+    }
+    return (
+        events.where(is_play | is_foul)
+        .groupBy("season", F.col("player.id").alias("player_id"), F.col("player.club"))
+        .agg(
+            *(total_if(applies, "points").alias(name) for name, applies in kinds.items()),
+            F.count_if("is_blocked").alias("blka"),
+            F.count_if(is_foul).alias("pfd"),
+        )
+        .withColumnRenamed("club", "team_id")
+        .dropna(subset=["player_id", "team_id"])
+    )

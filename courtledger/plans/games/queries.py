@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtledger.plans.filters import GameFilter, PlayerFilter
 from courtledger.plans.games import box_scores, clutch, events, possessions, schedule
-from courtledger.plans.teams.games import regular_season
+from courtledger.plans.scaling import PER_GAME
+from courtledger.plans.teams.games import TEAM_GAME, regular_season
 from courtledger.session import scratch_folder
 from courtledger.sources.dataset import Dataset
 from courtledger.sources.table import publish
@@ -87,8 +88,19 @@ def box_score_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def player_period_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every player's season totals by period, over all games that have events."""
-    return box_scores.by_period(Dataset(spark, data_dir).play_by_play)
+    """Every player's regular-season totals with each club by period, where games have events."""
+    data = Dataset(spark, data_dir)
+    return box_scores.by_period(*map(regular_season, (data.play_by_play, data.box_scores)))
+
+
+def player_misc_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every player's regular-season points by their origin, with fouls and blocks suffered."""
+    return possessions.misc_table(regular_season(Dataset(spark, data_dir).play_by_play))
+
+
+def team_game_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each club's leaders in points, rebounds and assists in every game."""
+    return schedule.game_leaders(Dataset(spark, data_dir).box_scores, TEAM_GAME)
 
 
 def team_box_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,6 +125,20 @@ def player_clutch_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return clutch.player_table(regular_season(Dataset(spark, data_dir).play_by_play))
 
 
+def player_clutch_filtered(
+    spark: SparkSession,
+    data_dir: str,
+    games: GameFilter = GameFilter(location="Road"),
+    period: int | None = 4,
+    per_mode: str = PER_GAME,
+) -> DataFrame:
+    """The clutch table under filters: per game, in the fourth quarters of road games."""
+    data = Dataset(spark, data_dir)
+    plays = games.restrict(data.play_by_play, data.team_games, data.teams)
+    club_games = games.games(data.team_games, data.teams)
+    return clutch.player_table(plays, club_games=club_games, period=period, per_mode=per_mode)
+
+
 def clutch_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every late shot in a close game."""
     data = Dataset(spark, data_dir)

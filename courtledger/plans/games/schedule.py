@@ -1,6 +1,6 @@
 """Finding games, and showing them as a schedule, a scoreboard or a story."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +19,7 @@ from courtledger.plans.teams.games import (
     team_lines,
     with_team_names,
 )
+from courtledger.session import checkpoint
 
 # The leaders of a game, each with the stat that decides.
 LEADERS = {"scorer": "pts", "rebounder": "reb", "passer": "ast"}
@@ -91,18 +92,27 @@ def find_player_games(
 def scoreboard(
     team_games: DataFrame, teams: DataFrame, game_date: date, day_offset: int = 0
 ) -> DataFrame:
-    """The lines of one day, each with the club's record and its last meeting with the opponent."""
+    """The lines of one day, each with the club's record and its last meeting with the opponent.
+
+    Only the games that this day's clubs have played up to it are paired.
+    """
     played_on, day = F.col("game_date"), game_date + timedelta(days=day_offset)
     board = team_lines(
         team_games.where(played_on == day), "season", "league_id", "matchup", "wl", "pts"
     )
+    of_these_clubs = join_summary(
+        team_games.where(played_on <= day), board.select("team_id").distinct(), ["team_id"], "semi"
+    )
     records = (
-        team_lines(regular_season(team_games).where(played_on <= day), "season", "wl")
+        team_lines(regular_season(of_these_clubs), "season", "wl")
         .groupBy(*TEAM_SEASON)
         .agg(*record())
     )
-    meetings = paired_lines(team_games, "game_date", "pts").select(
-        *TEAM_GAME, "game_date", *_opponent_columns()
+    their_games = team_games.join(of_these_clubs.select("game_id"), "game_id", "left_semi")
+    meetings = checkpoint(
+        paired_lines(their_games, "game_date", "pts").select(
+            *TEAM_GAME, "game_date", *_opponent_columns()
+        )
     )
     last_meetings = (
         meetings.where(played_on < day)
@@ -124,8 +134,8 @@ def scoreboard(
     )
 
 
-def game_leaders(box_scores: DataFrame) -> DataFrame:
-    """Who had the most points, rebounds and assists in each game; ties go to the lowest id."""
+def game_leaders(box_scores: DataFrame, by: Sequence[str] = ("game_id",)) -> DataFrame:
+    """Who had the most points, rebounds and assists in each group; ties go to the lowest id."""
 
     def of_leader(stat: str, value: Column | str) -> Column:
         best_first = F.struct(-F.col(stat).cast("bigint"), "player_id")
@@ -138,7 +148,7 @@ def game_leaders(box_scores: DataFrame) -> DataFrame:
             columns.append(of_leader(stat, F.trim("player_name")).alias(f"{leader}_name"))
         columns.append(F.max(stat).alias(f"{leader}_{stat}"))
     played = box_scores.where(clock_seconds("min_played").isNotNull())
-    return played.groupBy("game_id").agg(*columns)
+    return played.groupBy(*by).agg(*columns)
 
 
 def stories(team_games: DataFrame, box_scores: DataFrame) -> DataFrame:

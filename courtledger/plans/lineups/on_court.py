@@ -5,6 +5,9 @@ both carry that number, so matching them is a plain equi-join, and events can be
 segment before it. Lost substitutions are not repaired: a unit may not have five members.
 """
 
+from dataclasses import dataclass
+from typing import Self
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +18,6 @@ from courtledger.functions.lineup_ids import group_id_of
 from courtledger.operators.rows import join_summary
 from courtledger.operators.running import (
     BEFORE,
-    WHOLE_GROUP,
     Running,
     previous,
     running_count,
@@ -26,132 +28,155 @@ from courtledger.plans.games.clutch import Clutch
 from courtledger.plans.games.events import EVENT, game_events, hot_games, margin_before
 from courtledger.plans.lineups.units import full_units
 from courtledger.plans.teams.games import TEAM_GAME, TEAM_SEASON
-from courtledger.session import checkpoint
+from courtledger.session import checkpoint_as_table
 
 SEGMENT = ["game_id", "segment"]
+CLUB_PLAYER = [*TEAM_GAME, "player_id"]
 
-_CLUB_PLAYER = [*TEAM_GAME, "player_id"]
+# A stay is spread over tasks in blocks of so many segments before it is written out for each one.
+_BLOCK_SEGMENTS = 1024
 
 
 def _is_substitution() -> Column:
     return event.is_type(event.SUBSTITUTION)
 
 
-def _segment() -> dict[str, Running]:
-    """The step that adds the ``segment`` in force once an event has happened."""
-    return {"segment": running_count(_is_substitution())}
+def _segment_after() -> Column:
+    """The segment in force once an event has happened."""
+    return (F.col("segment") + _is_substitution().cast("int")).alias("segment")
+
+
+@dataclass(frozen=True)
+class Court:
+    """The numbered ``events`` of some games, and the ``stays`` of the players in them.
+
+    An event has the ``segment`` in which it happened, its ``scorer`` and ``points``, and the
+    ``seconds`` since the one before. Events entered late lie earlier in game time than their
+    numbers say; they take no time. A stay lasts from segment ``since`` to segment ``until``.
+    """
+
+    events: DataFrame
+    stays: DataFrame
+
+    @classmethod
+    def of(
+        cls,
+        play_by_play: DataFrame,
+        box_scores: DataFrame,
+        *columns: Column | str,
+        where: Column | None = None,
+        **running: Running,
+    ) -> Self:
+        """Sort the events once, with more columns and running values, and save them.
+
+        With ``where``, only those events and the substitutions are kept.
+        """
+        elapsed = event.elapsed(F.col("clock"))
+        earlier = {
+            "reached": running_max(elapsed, BEFORE),
+            "segment": running_count(_is_substitution(), BEFORE),
+        }
+        named = F.array(F.nullif("player1_id", "player2_id"), "player2_id")
+        always = [
+            *("period_no", event.clock(), "eventmsgtype", event.points()),
+            event.team().alias("scorer"),
+            F.when(_is_substitution(), named).alias("exchanged"),
+        ]
+        kept = None if where is None else where | _is_substitution()
+        events = checkpoint_as_table(
+            game_events(play_by_play, [*always, *columns], earlier | running, where=kept)
+            .withColumn("seconds", F.greatest(elapsed - F.greatest("reached", F.lit(0)), F.lit(0)))
+            .drop("reached")
+        )
+        segment = F.col("segment")
+        moves = walk(
+            _moves(events, box_scores).withColumn("backwards", -segment),
+            CLUB_PLAYER,
+            ["backwards"],
+            {"next_move": previous(segment)},
+            hot=hot_games(play_by_play),
+        )
+        until = F.coalesce(F.col("next_move") - 1, "last_segment").alias("until")
+        stays = moves.where("enters").select(*CLUB_PLAYER, segment.alias("since"), until)
+        return cls(events, stays)
+
+    def presence(self) -> DataFrame:
+        """A row for each player and segment that they spend on court, partitioned by ``block``."""
+        size, start = _BLOCK_SEGMENTS, F.col("block") * _BLOCK_SEGMENTS
+        blocks = F.sequence(F.expr(f"since DIV {size}"), F.expr(f"until DIV {size}"))
+        segments = F.sequence(F.greatest("since", start), F.least("until", start + size - 1))
+        return (
+            self.stays.withColumn("block", F.explode(blocks))
+            .repartition(*TEAM_GAME, "block")
+            .select(*CLUB_PLAYER, "block", F.explode(segments).alias("segment"))
+        )
+
+    def units(self) -> DataFrame:
+        """``group_id`` and ``n_players`` per game, segment and club that has a starter."""
+        return (
+            self.presence()
+            .groupBy(*SEGMENT, "team_id", "block")
+            .agg(
+                group_id_of(F.sort_array(F.collect_list("player_id"))),
+                F.count("player_id").cast("int").alias("n_players"),
+                F.bool_or(F.isnull("player_id")).alias("has_starter"),
+            )
+            .where("has_starter")
+            .drop("block", "has_starter")
+        )
+
+    def fives(self) -> DataFrame:
+        """Those of the :meth:`units` that have five players."""
+        return self.units().where(F.col("n_players") == PLAYERS_ON_COURT).drop("n_players")
 
 
-def _moves(play_by_play: DataFrame, box_scores: DataFrame) -> DataFrame:
-    """The segments at which a player ``enters`` or leaves the court for a club.
+def _moves(events: DataFrame, box_scores: DataFrame) -> DataFrame:
+    """The segments at which a player ``enters`` or leaves the court, and the game's last one.
 
     Each club with a starter also gets a null player who never leaves, so that it has a unit
     even while nobody is known to be on court.
     """
-    charted = play_by_play.select("game_id").distinct()
     starts = (
         box_scores.where(is_starter())
-        .transform(join_summary, charted, ["game_id"], "left_semi")
         .select(*TEAM_GAME, F.explode(F.array("player_id", F.lit(None))).alias("player_id"))
         .withColumns({"segment": F.lit(0), "enters": F.lit(True)})
     )
-    leaving, entering = F.nullif("player1_id", "player2_id"), F.col("player2_id")
-    named = ["eventmsgtype", event.team(), "player1_id", "player2_id"]
     substitutions = (
-        game_events(play_by_play, named, _segment(), where=_is_substitution())
-        .select("*", F.posexplode(F.array(leaving, entering)).alias("role", "player_id"))
-        .withColumn("enters", F.when(F.col("player_id").isNotNull(), F.col("role") == 1))
-    )
-    return starts.unionByName(substitutions.select(*starts.columns))
-
-
-def _stays(play_by_play: DataFrame, box_scores: DataFrame) -> DataFrame:
-    """The stretches of segments, ``since`` and ``until``, for which a player is on court."""
-    segment, hot = F.col("segment"), hot_games(play_by_play)
-    moves = walk(
-        _moves(play_by_play, box_scores),
-        ["game_id"],
-        ["segment", "team_id", "player_id"],
-        {"last_segment": running_max(segment, WHOLE_GROUP)},
-        hot=hot,
-    )
-    stays = walk(
-        moves.where(F.col("enters").isNotNull()).withColumn("backwards", -segment),
-        _CLUB_PLAYER,
-        ["backwards"],
-        {"next_move": previous(segment)},
-        hot=hot,
-    )
-    until = F.coalesce(F.col("next_move") - 1, "last_segment").alias("until")
-    return stays.where("enters").select(*_CLUB_PLAYER, segment.alias("since"), until)
-
-
-def segment_units(play_by_play: DataFrame, box_scores: DataFrame) -> DataFrame:
-    """``group_id`` and ``n_players`` per game, segment and club that has a starter."""
-    stays = walk(
-        _stays(play_by_play, box_scores),
-        TEAM_GAME,
-        ["since", "player_id"],
-        {"starters": running_count(F.col("since") == 0)},
-        hot=hot_games(play_by_play),
-    )
-    return (
-        stays.where(F.col("starters") > 0)
-        .withColumn("segment", F.explode(F.sequence("since", "until")))
-        .groupBy(*SEGMENT, "team_id")
-        .agg(
-            group_id_of(F.sort_array(F.collect_list("player_id"))),
-            F.count("player_id").cast("int").alias("n_players"),
-        )
+        events.where(_is_substitution())
+        .select("*", F.posexplode("exchanged").alias("role", "player_id"))
+        .select("game_id", "scorer", "player_id", _segment_after(), F.col("role") == 1)
+        .dropna()
     )
+    games = events.groupBy("game_id").agg(F.max(_segment_after()).alias("last_segment"))
+    return join_summary(starts.union(substitutions), games, ["game_id"])
 
 
 def units_at_events(
     play_by_play: DataFrame, box_scores: DataFrame, lineups: DataFrame
 ) -> DataFrame:
     """Each club's unit at every event, and whether the provider lists it for that season."""
+    court = Court.of(play_by_play, box_scores, "season")
     listed = (
         full_units(lineups)
         .groupBy("team_id", group_id_of(F.col("members")))
         .agg(F.collect_set("season").alias("listed_in"))
     )
-    units = segment_units(play_by_play, box_scores)
-    units = join_summary(units, listed, ["team_id", "group_id"], "left")
+    units = join_summary(court.units(), listed, ["team_id", "group_id"], "left")
     in_lineups = F.coalesce(F.array_contains("listed_in", F.col("season")), F.lit(False))
     return (
-        game_events(play_by_play, ["season", "eventmsgtype"], _segment())
+        court.events.select(*EVENT, "season", _segment_after())
         .join(units, SEGMENT)
         .select(*EVENT, "team_id", "group_id", "n_players", in_lineups.alias("in_lineups"))
     )
 
 
-def _scoring_columns() -> list[Column | str]:
-    scorer = event.team().alias("scorer")
-    return ["period_no", event.clock(), "eventmsgtype", scorer, event.points()]
-
-
-def timed_events(play_by_play: DataFrame, *columns: Column | str, **running: Running) -> DataFrame:
-    """Events with the ``seconds`` since the one before, and the ``segment`` they were spent in.
-
-    Events entered late lie earlier in game time than their numbers say; they take no time.
-    """
-    elapsed = event.elapsed(F.col("clock"))
-    earlier = {
-        "reached": running_max(elapsed, BEFORE),
-        "segment": running_count(_is_substitution(), BEFORE),
-    }
-    events = game_events(play_by_play, [*_scoring_columns(), *columns], earlier | running)
-    gained = elapsed - F.greatest("reached", F.lit(0))
-    return events.withColumn("seconds", F.greatest(gained, F.lit(0)))
-
-
-def unit_totals(events: DataFrame, units: DataFrame, *by: str) -> DataFrame:
-    """Seconds and points of :func:`timed_events` per game, five-man unit and columns ``by``."""
+def unit_totals(events: DataFrame, fives: DataFrame, *by: str) -> DataFrame:
+    """Seconds and points of a court's events per game, five-man unit and columns ``by``."""
     segments = events.groupBy(*SEGMENT, "scorer", *by).agg(
         F.sum("seconds").alias("seconds"), F.sum("points").alias("points")
     )
     return (
-        segments.join(units.where(F.col("n_players") == PLAYERS_ON_COURT), SEGMENT)
+        segments.join(fives, SEGMENT)
         .groupBy(*TEAM_GAME, "group_id", *by)
         .agg(
             F.sum("seconds").alias("seconds"),
@@ -164,19 +189,8 @@ def unit_totals(events: DataFrame, units: DataFrame, *by: str) -> DataFrame:
 
 def plus_minus(play_by_play: DataFrame, box_scores: DataFrame) -> DataFrame:
     """The time and points of every game, attributed to the five-man units on court."""
-    return unit_totals(timed_events(play_by_play), segment_units(play_by_play, box_scores))
-
-
-def _clutch_scoring(play_by_play: DataFrame, clutch: Clutch) -> DataFrame:
-    """The clutch ``points`` per game, segment and ``scorer``."""
-    needed = F.col("scoremargin").isNotNull() | _is_substitution() | clutch.is_late(event.clock())
-    columns = [*_scoring_columns(), event.margin()]
-    return (
-        game_events(play_by_play, columns, _segment() | margin_before(), where=needed)
-        .where(clutch.applies() & F.col("scorer").isNotNull() & (F.col("points") > 0))
-        .groupBy(*SEGMENT, "scorer")
-        .agg(F.sum("points").alias("points"))
-    )
+    court = Court.of(play_by_play, box_scores)
+    return unit_totals(court.events, court.fives())
 
 
 def clutch_splits(
@@ -186,26 +200,27 @@ def clutch_splits(
 
     Only the players on court are matched with segments; off court is the rest of the game's total.
     """
-    scoring = checkpoint(_clutch_scoring(play_by_play, clutch))
-    games = scoring.groupBy("game_id").agg(
-        F.sum("points").alias("all_pts"), F.min("segment").alias("first_segment")
+    needed = F.col("scoremargin").isNotNull() | clutch.is_late(event.clock())
+    court = Court.of(play_by_play, box_scores, event.margin(), where=needed, **margin_before())
+    scoring = (
+        court.events.where(clutch.applies() & F.col("scorer").isNotNull() & (F.col("points") > 0))
+        .groupBy(*SEGMENT, "scorer")
+        .agg(F.sum("points").alias("points"))
     )
+    games = scoring.groupBy("game_id").agg(F.sum("points").alias("all_pts"))
     clubs = scoring.groupBy("game_id", F.col("scorer").alias("team_id")).agg(
         F.sum("points").alias("own_pts")
     )
-    lines = join_summary(box_scores.select(*_CLUB_PLAYER, "season"), games, ["game_id"]).distinct()
+    lines = join_summary(box_scores.select(*CLUB_PLAYER, "season"), games, ["game_id"]).distinct()
     is_own = F.col("scorer") == F.col("team_id")
     while_on = (
-        _stays(play_by_play, box_scores)
-        .join(lines, _CLUB_PLAYER)
-        .where(F.col("until") >= F.col("first_segment"))
-        .withColumn("segment", F.explode(F.sequence(F.greatest("since", "first_segment"), "until")))
+        court.presence()
         .join(scoring, SEGMENT)
-        .groupBy(*_CLUB_PLAYER)
+        .groupBy(*CLUB_PLAYER)
         .agg(total_if(is_own, "points").alias("for"), total_if(~is_own, "points").alias("against"))
     )
     return (
-        lines.join(while_on, _CLUB_PLAYER, "left")
+        lines.join(while_on, CLUB_PLAYER, "left")
         .transform(join_summary, clubs, TEAM_GAME, "left")
         .groupBy(*TEAM_SEASON, "player_id")
         .agg(

@@ -2,10 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtledger.plans.lineups import on_court, rotations, units
+from courtledger.plans.filters import GameFilter, Situation
+from courtledger.plans.games.clutch import BEHIND_OR_TIED, Clutch
+from courtledger.plans.lineups import from_events, on_court, rotations, units
 from courtledger.plans.teams.games import regular_season
 from courtledger.sources.dataset import Dataset
 
+SAVED_SITUATIONS = {
+    "second_half_vs_east": Situation(GameFilter(vs_conference="East"), game_segment="Second Half"),
+    "road_clutch_behind": Situation(
+        GameFilter(location="Road"), clutch=Clutch(), standing=BEHIND_OR_TIED
+    ),
+}
+
 
 def lineup_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every lineup id dissolved into its players."""
@@ -28,6 +37,25 @@ def lineup_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return units.ratings(Dataset(spark, data_dir).lineups)
 
 
+def lineup_per_mode_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every five-man unit's season in all five scalings."""
+    return units.scaled_units(Dataset(spark, data_dir).lineups)
+
+
+def lineup_stats_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lineup table per game in each of the saved situations."""
+    data = Dataset(spark, data_dir)
+    tables = (data.play_by_play, data.box_scores, data.team_games, data.teams)
+    return from_events.unit_tables(*tables, SAVED_SITUATIONS)
+
+
+def on_court_advanced_box(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every player's ratings and shares in each game, from the second quarter to the fourth."""
+    data = Dataset(spark, data_dir)
+    tables = (data.play_by_play, data.box_scores)
+    return from_events.advanced_box(*tables, start_period=2, end_period=4)
+
+
 def player_on_off(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each club did with every player on and off the court."""
     return units.on_off(Dataset(spark, data_dir).lineups)

@@ -8,7 +8,7 @@ from courtledger.functions.basketball import GAME_MINUTES, location
 from courtledger.operators.rows import join_summary, top_rows
 from courtledger.plans.games.clutch import Clutch
 from courtledger.plans.games.events import margin_before
-from courtledger.plans.lineups.on_court import segment_units, timed_events, unit_totals
+from courtledger.plans.lineups.on_court import Court, unit_totals
 from courtledger.plans.lineups.units import merged_units, per_48
 from courtledger.plans.teams.games import TEAM_GAME, TEAM_SEASON, team_lines
 from courtledger.session import checkpoint
@@ -16,6 +16,9 @@ from courtledger.session import checkpoint
 # Every rate is pulled toward its expectation as if by so many minutes that met it exactly.
 PRIOR_MINUTES = 48
 
+# The standard deviation, in points, of a whole game's margin between evenly matched sides.
+MARGIN_DEVIATION = 13
+
 CONTEXT = ["context_set", "context"]
 
 
@@ -25,14 +28,13 @@ def unit_contexts(
     """Each unit's minutes and plus-minus of a season by location, by period and in the clutch."""
     period = F.col("period_no")
     quarter = F.when(period.between(1, event.QUARTERS), F.concat(F.lit("Q"), period))
-    events = (
-        timed_events(play_by_play, "season", event.margin(), **margin_before())
-        .withColumn("Period", quarter.when(period > event.QUARTERS, "OT"))
-        .withColumn("Clutch", F.when(Clutch().applies(), "Clutch").otherwise("Other"))
-    )
-    units = segment_units(play_by_play, box_scores)
+    court = Court.of(play_by_play, box_scores, "season", event.margin(), **margin_before())
+    contexts = {
+        "Period": quarter.when(period > event.QUARTERS, "OT"),
+        "Clutch": F.when(Clutch().applies(), "Clutch").otherwise("Other"),
+    }
     return (
-        unit_totals(events, units, "season", "Period", "Clutch")
+        unit_totals(court.events.withColumns(contexts), court.fives(), "season", *contexts)
         .join(team_lines(team_games, location().alias("Location")), TEAM_GAME, "left")
         .unpivot(
             [*TEAM_SEASON, "group_id", "seconds", "plus_minus"],
@@ -66,24 +68,28 @@ def overachievers(
     """Each club's units that beat expectation by most in every context of :func:`unit_contexts`.
 
     A unit is expected to play at its season's rate in the provider's totals, 0 if it is not
-    listed, plus what the context does to its whole club.
+    listed, plus what the context does to its whole club. Units are ranked by ``z_score``: how many
+    standard errors of so few minutes they are above that. Below about 2, a surplus may be luck.
     """
     contexts = checkpoint(contexts)
     season_rates = merged_units(lineups, "plus_minus").select(
         *TEAM_SEASON, "group_id", _surplus_over(F.lit(0)).alias("season_rate")
     )
-    surplus = F.col("surplus_per_48")
+    actual, z_score = per_48("plus_minus", "min_played"), F.col("z_score")
+    error = MARGIN_DEVIATION * F.sqrt(F.try_divide(F.lit(GAME_MINUTES), "min_played"))
     rated = (
         contexts.where(F.col("min_played") >= min_minutes)
         .join(season_rates, [*TEAM_SEASON, "group_id"], "left")
         .transform(join_summary, _context_effects(contexts), [*TEAM_SEASON, *CONTEXT])
         .withColumn("expected_per_48", F.zeroifnull("season_rate") + F.col("context_effect"))
         .withColumn("surplus_per_48", F.round(_surplus_over(F.col("expected_per_48")), 9))
+        .withColumn("z_score", F.round((actual - F.col("expected_per_48")) / error, 9))
     )
     best = top_rows(
-        rated.where(surplus > 0), [*TEAM_SEASON, *CONTEXT], [surplus.desc(), "group_id"], count
+        rated.where(z_score > 0), [*TEAM_SEASON, *CONTEXT], [z_score.desc(), "group_id"], count
     )
     return best.select(
         *TEAM_SEASON, *CONTEXT, "place", "group_id", "min_played", "plus_minus",
-        per_48("plus_minus", "min_played").alias("actual_per_48"), "expected_per_48", surplus,
+        actual.alias("actual_per_48"), "expected_per_48", "surplus_per_48",
+        error.alias("standard_error"), z_score,
     )

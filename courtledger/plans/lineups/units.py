@@ -10,6 +10,7 @@ from courtledger.functions.arithmetic import finite, total
 from courtledger.functions.basketball import (
     GAME_MINUTES,
     PLAYERS_ON_COURT,
+    POSSESSION_STATS,
     percentage,
     possessions_x100,
 )
@@ -18,6 +19,7 @@ from courtledger.operators.ridge import sparse_ridge
 from courtledger.operators.rows import join_summary, top_rows, with_costly_column
 from courtledger.operators.running import walk
 from courtledger.plans.players.lines import PLAYER_SEASON, ROSTER_SPOT, roster
+from courtledger.plans.scaling import PER_MODES, SCALED_STATS, in_modes
 from courtledger.plans.teams.games import TEAM_SEASON
 from courtledger.session import checkpoint
 
@@ -107,21 +109,38 @@ def best_units(lineups: DataFrame, count: int = 3, min_minutes: float = 20) -> D
     )
 
 
+def scaled_units(lineups: DataFrame, modes: Sequence[str] = PER_MODES) -> DataFrame:
+    """Each five-man unit's season in each of the ``modes``, one row per ``per_mode``."""
+    sums = merged_units(lineups, *dict.fromkeys(["gp", *SCALED_STATS, *POSSESSION_STATS]))
+    sums = sums.withColumn("possessions", F.when(possessions_x100() > 0, possessions_x100() / 100))
+    return in_modes(sums, [*TEAM_SEASON, "group_id"], SCALED_STATS, modes)
+
+
 def ratings(lineups: DataFrame) -> DataFrame:
-    """The points that each five-man unit scored and allowed per 100 of its possessions."""
-    possessions, scored, margin = F.col("possessions"), F.col("pts"), F.col("plus_minus")
+    """The points that each five-man unit scored and allowed per 100 of its possessions.
+
+    Only rows that have all the figures count toward these. A unit without possessions in such
+    rows stays, with null ratings.
+    """
+    inputs = ("pts", "plus_minus", *POSSESSION_STATS)
+    is_complete = ~F.exists(F.array(*inputs), F.isnull)
+    scored, margin = F.col("pts"), F.col("plus_minus")
+    hundreds = F.when(possessions_x100() > 0, possessions_x100() / 10_000)
     return (
-        merged_units(lineups, "pts", "plus_minus", "fga", "fta", "oreb", "tov")
-        .withColumn("possessions", possessions_x100() / 100)
-        .where(possessions > 0)
+        full_units(lineups, *inputs)
+        .groupBy(*TEAM_SEASON, group_id_of(F.col("members")))
+        .agg(
+            total("min_played").alias("min_played"),
+            *(F.sum(F.when(is_complete, F.col(name))).alias(name) for name in inputs),
+        )
         .select(
             *TEAM_SEASON,
             "group_id",
             "min_played",
-            possessions,
-            (100 * scored / possessions).alias("off_rating"),
-            (100 * (scored - margin) / possessions).alias("def_rating"),
-            (100 * margin / possessions).alias("net_rating"),
+            (possessions_x100() / 100).alias("possessions"),
+            (scored / hundreds).alias("off_rating"),
+            ((scored - margin) / hundreds).alias("def_rating"),
+            (margin / hundreds).alias("net_rating"),
         )
     )
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtledger.plans.filters import GameFilter, PlayerFilter
+from courtledger.plans.filters import Background, GameFilter, PlayerFilter, in_playoff_round
 from courtledger.plans.players import efficiency, game_logs, seasons, tracking
 from courtledger.plans.teams.games import regular_season
 from courtledger.sources.dataset import Dataset
@@ -26,6 +26,24 @@ def player_filtered_stats(
     return seasons.season_table(players.restrict(lines, data.players), data.team_games)
 
 
+def player_background_stats(
+    spark: SparkSession,
+    data_dir: str,
+    background: Background = Background(height_inches=(80, 99), experience=(0, 3)),
+) -> DataFrame:
+    """The season table by build and background: tall players in their first four seasons."""
+    data = Dataset(spark, data_dir)
+    lines = background.restrict(regular_season(data.box_scores), data.player_bios)
+    return seasons.season_table(lines, data.team_games)
+
+
+def player_playoff_stats(spark: SparkSession, data_dir: str, playoff_round: int = 1) -> DataFrame:
+    """The season table of one round of the playoffs, by default the first."""
+    data = Dataset(spark, data_dir)
+    lines = in_playoff_round(data.box_scores, data.playoff_games, playoff_round)
+    return seasons.season_table(lines, data.team_games)
+
+
 def player_advanced_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player's regular-season efficiency, usage and sources of points."""
     return efficiency.advanced_table(regular_season(Dataset(spark, data_dir).box_scores))
@@ -58,6 +76,11 @@ def player_career_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasons.career_table(Dataset(spark, data_dir).box_scores)
 
 
+def career_per_mode_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every player's seasons and career, per game and per 36 minutes."""
+    return seasons.scaled_careers(Dataset(spark, data_dir).box_scores)
+
+
 def career_benchmarks_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated regular-season scoring benchmarks by position and age."""
     data = Dataset(spark, data_dir)
@@ -83,6 +106,11 @@ def player_tracking_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracking.wide_table(data.players, data.player_tracking)
 
 
+def tracking_per_mode_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every player's distances, touches and passes, per game and per 36 minutes."""
+    return tracking.scaled_table(Dataset(spark, data_dir).player_tracking)
+
+
 def team_tracking_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players' speed and distance rolled up to their clubs."""
     data = Dataset(spark, data_dir)

@@ -23,7 +23,7 @@ from courtledger.plans.players.lines import (
     roster,
     summed_lines,
 )
-from courtledger.plans.scaling import PER_MODES, SCALED_STATS, in_modes
+from courtledger.plans.scaling import PER_GAME, PER_MODES, SCALED_STATS, in_modes
 from courtledger.plans.teams.games import TEAM_GAME, team_lines
 from courtledger.plans.teams.seasons import AVERAGED, SHOOTING
 from courtledger.session import checkpoint
@@ -109,6 +109,12 @@ def career_table(box_scores: DataFrame) -> DataFrame:
     )
 
 
+def scaled_careers(box_scores: DataFrame, modes: Sequence[str] = (PER_GAME, "Per36")) -> DataFrame:
+    """The main stats of :func:`career_table` in each of the ``modes``, one row per ``per_mode``."""
+    key = ["player_id", "season_type", "is_career", "season"]
+    return in_modes(career_table(box_scores), key, _MAIN_STATS, modes)
+
+
 def scoring_benchmarks(
     box_scores: DataFrame,
     players: DataFrame,

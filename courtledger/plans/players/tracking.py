@@ -1,11 +1,14 @@
 """Tracking figures: how far and fast players move, and how they handle the ball."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtledger.functions.arithmetic import finite, is_finite, ratio_of_sums, weighted_mean
 from courtledger.functions.text import matches
 from courtledger.plans.players.lines import ROSTER_SPOT, roster
+from courtledger.plans.scaling import PER_GAME, in_modes
 from courtledger.plans.teams.games import TEAM_SEASON, with_team_names
 
 SPEED_DISTANCE, POSSESSIONS, PASSING = "SpeedDistance", "Possessions", "Passing"
@@ -53,6 +56,14 @@ def wide_table(players: DataFrame, tracking: DataFrame) -> DataFrame:
     )
 
 
+def scaled_table(tracking: DataFrame, modes: Sequence[str] = (PER_GAME, "Per36")) -> DataFrame:
+    """The totals of each measure type in each of the ``modes``, one row per ``per_mode``."""
+    totals = ("dist_miles", "touches", "time_of_poss", "passes_made", "passes_received")
+    figures = (finite(name).alias(name) for name in ("min_played", *totals))
+    rows = roster(tracking, "pt_measure_type", "gp", *figures)
+    return in_modes(rows, [*ROSTER_SPOT, "pt_measure_type"], totals, modes)
+
+
 def team_table(tracking: DataFrame, teams: DataFrame) -> DataFrame:
     """Distances summed per club and season, and its speed weighted by minutes."""
     summed = ("min_played", "dist_miles", "dist_miles_off", "dist_miles_def")

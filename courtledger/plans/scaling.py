@@ -2,27 +2,41 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-PER_MODES = ("Totals", "PerGame", "PerMinute", "Per36", "Per100Possessions")
+TOTALS, PER_GAME = "Totals", "PerGame"
 SCALED_STATS = ("pts", "reb", "ast", "tov")
 
+# Each scaling but the totals, with the column that it divides by and how much of it is one unit.
+_UNITS = {
+    PER_GAME: ("gp", 1),
+    "PerMinute": ("min_played", 1),
+    "Per36": ("min_played", 36),
+    "Per100Possessions": ("possessions", 100),
+}
+PER_MODES = (TOTALS, *_UNITS)
+
+
+def _divisor(sums: DataFrame, mode: str) -> Column:
+    possible = [TOTALS, *(name for name, (column, _) in _UNITS.items() if column in sums.columns)]
+    if mode not in possible:
+        raise ValueError(f"{mode!r} is none of the modes of this table; choose from {possible}.")
+    return F.lit(1.0) if mode == TOTALS else F.col(_UNITS[mode][0]) / _UNITS[mode][1]
+
+
+def in_mode(sums: DataFrame, stats: Sequence[str], mode: str = PER_GAME) -> DataFrame:
+    """Scale some stats of any table of sums that has ``gp``, minutes or ``possessions``."""
+    divisor = _divisor(sums, mode)
+    return sums.withColumns({stat: F.try_divide(stat, divisor) for stat in stats})
+
 
 def in_modes(
     sums: DataFrame, key: Sequence[str], stats: Sequence[str], modes: Sequence[str]
 ) -> DataFrame:
-    """One row per ``key`` and ``per_mode``, from sums with ``gp``, minutes and ``possessions``."""
-    if unknown := set(modes) - set(PER_MODES):
-        raise ValueError(f"Unknown modes {sorted(unknown)}; choose from {PER_MODES}.")
-    divisors = {
-        "Totals": F.lit(1.0),
-        "PerGame": F.col("gp"),
-        "PerMinute": F.col("min_played"),
-        "Per36": F.col("min_played") / 36,
-        "Per100Possessions": F.col("possessions") / 100,
-    }
-    chosen = F.map_from_arrays(F.lit(list(modes)), F.array(*(divisors[mode] for mode in modes)))
+    """Like :func:`in_mode`, with one row per ``key`` and ``per_mode``."""
+    divisors = F.array(*(_divisor(sums, mode) for mode in modes))
+    chosen = F.map_from_arrays(F.lit(list(modes)), divisors)
     return sums.select("*", F.explode(chosen).alias("per_mode", "divisor")).select(
         *key, "per_mode", *(F.try_divide(stat, "divisor").alias(stat) for stat in stats)
     )

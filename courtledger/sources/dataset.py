@@ -37,9 +37,11 @@ class Dataset:
     checkpoint_files = _InputTable(schemas.CHECKPOINT_FILES)
     teams = _InputTable(schemas.TEAMS)
     players = _InputTable(schemas.PLAYERS)
+    player_bios = _InputTable(schemas.PLAYER_BIOS)
     player_tracking = _InputTable(schemas.PLAYER_TRACKING)
     lineups = _InputTable(schemas.LINEUPS)
     team_games = _InputTable(schemas.TEAM_GAMES)
+    playoff_games = _InputTable(schemas.PLAYOFF_GAMES)
     box_scores = _InputTable(schemas.BOX_SCORES)
     play_by_play = _InputTable(schemas.PLAY_BY_PLAY)
     run_logs = _InputTable(schemas.RUN_LOGS)

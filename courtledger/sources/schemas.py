@@ -22,6 +22,12 @@ PLAYERS = """
     player_id bigint, season string, team_id bigint, player_name string, player_position string,
     age double, off_rating double, def_rating double"""
 
+PLAYER_BIOS = """
+    player_id bigint, season string, height_inches int, weight_lbs int, college string,
+    country string, draft_year int, draft_pick int, experience int"""
+
+PLAYOFF_GAMES = "game_id string, league_id bigint, season string, playoff_round int"
+
 PLAYER_TRACKING = """
     player_id bigint, season string, team_id bigint, pt_measure_type string, gp int,
     min_played double, dist_miles double, dist_miles_off double, dist_miles_def double,

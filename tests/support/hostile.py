@@ -82,6 +82,8 @@ KEYS = {
     "teams": ("team_id",),
     "players": ("player_id", "season", "team_id"),
     "player_tracking": ("player_id", "season", "team_id", "pt_measure_type"),
+    "player_bios": ("player_id", "season"),
+    "playoff_games": ("game_id",),
     "lineups": ("group_id", "season", "team_id"),
     "team_games": ("game_id", "team_id"),
     "box_scores": ("game_id", "player_id"),

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 TABLES = (
     "payloads", "checkpoint_files", "teams", "players", "player_tracking", "lineups",
     "team_games", "box_scores", "play_by_play", "run_logs", "metric_events", "metric_samples",
+    "player_bios", "playoff_games",
 )
 
 
@@ -41,10 +42,10 @@ def physical_plan(frame: DataFrame, mode: str = "simple") -> str:
     return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), mode)
 
 
-def run_sql(data_dir: str, statement: str) -> list[dict]:
+def run_sql(data_dir: str, statement: str, tables: Iterable[str] = TABLES) -> list[dict]:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in TABLES:
+        for table in tables:
             connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
         return connection.sql(statement).to_arrow_table().to_pylist()
 

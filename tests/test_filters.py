@@ -5,10 +5,10 @@ from datetime import date
 import pytest
 
 from courtledger.catalog import with_sql_terms
-from courtledger.plans.filters import GameFilter, PlayerFilter
-from courtledger.plans.games import clutch
+from courtledger.plans.filters import Background, GameFilter, PlayerFilter, Situation
+from courtledger.plans.games import box_scores, clutch
 from courtledger.plans.games.queries import daily_scoreboard, line_scores
-from courtledger.plans.lineups import units
+from courtledger.plans.lineups import from_events, units
 from courtledger.plans.players import seasons
 from courtledger.sources import schemas
 from courtledger.sources.dataset import Dataset
@@ -83,6 +83,66 @@ def test_clutch_parameters(spark, window, standing, shooters):
     assert [player for (player,) in tuples_of(table, "player_id")] == shooters
 
 
+def test_empty_conditions_do_not_apply():
+    assert GameFilter(season="", month=0, opponent_id="0") == GameFilter()
+    assert GameFilter(within_division=False) != GameFilter()
+    assert Situation(period=0, game_segment="") == Situation()
+
+
+def test_events_are_kept_for_whole_games_and_totals_for_whole_seasons(data):
+    visits = GameFilter(team_id=TOURING_CLUB, outcome="L")
+    kept = visits.restrict(data.play_by_play, data.team_games, data.teams)
+    statement = f"""SELECT count(*) AS n FROM play_by_play WHERE game_id IN (
+        SELECT game_id FROM regular_lines WHERE team_id = {TOURING_CLUB} AND wl = 'L')"""
+    assert 0 < kept.count() == run_sql(data.folder, with_sql_terms(statement))[0]["n"]
+    one_season = GameFilter(season="2024-25").restrict(data.lineups, data.team_games, data.teams)
+    assert tuples_of(one_season.select("season").distinct()) == [("2024-25",)]
+    with pytest.raises(ValueError, match="from the events"):
+        visits.restrict(data.lineups, data.team_games, data.teams)
+
+
+def test_the_units_periods_add_up_to_their_half(data):
+    situations = {f"Q{number}": Situation(period=number) for number in (1, 2)}
+    situations["half"] = Situation(game_segment="First Half")
+    tables = (data.play_by_play, data.box_scores, data.team_games, data.teams)
+    table = from_events.unit_tables(*tables, situations, per_mode="Totals")
+    points = dict(tuples_of(table.groupBy("filter_name").sum("pts")))
+    assert points["Q1"] + points["Q2"] == points["half"] > 0
+
+
+def test_countries_match_whatever_their_spelling(data):
+    bios = data.player_bios
+    assert set(tuples_of(Background(drafted=False).restrict(bios, bios), "draft_year")) == {(None,)}
+    kept = Background(country="veldmark").restrict(bios, bios)
+    assert set(tuples_of(kept, "country")) == {("Veldmark",), ("Veldmark ",), ("VELDMARK",)}
+
+
+def test_a_units_rating_comes_only_from_its_complete_rows(spark):
+    sound = {"pts": 30, "plus_minus": 5, "fga": 20, "fta": 0, "oreb": 1, "tov": 6}
+    figures = {
+        "1-2-3-4-5": sound, "5-4-3-2-1": sound | {"fga": None}, "2-3-4-5-6": sound | {"pts": None},
+    }
+    rows = [{"season": "s", "team_id": 1, "group_id": unit} | figures[unit] for unit in figures]
+    rated = units.ratings(literal_rows(spark, rows, schemas.LINEUPS))
+    assert tuples_of(rated, "group_id", "possessions", "off_rating", "def_rating") == [
+        ("-1-2-3-4-5-", 25, 120, 100), ("-2-3-4-5-6-", None, None, None),
+    ]
+
+
+def test_period_totals_follow_a_traded_player_to_each_club(spark):
+    plays = [
+        {"game_id": "a", "eventmsgtype": 1, "player1_id": 7, "player1_team_id": 1},
+        {"game_id": "b", "eventmsgtype": 2, "player1_team_id": 1, "player3_id": 7},
+    ]
+    plays = [play | {"season": "s", "eventnum": 1, "period_no": 1} for play in plays]
+    line = {"game_id": "b", "player_id": 7, "team_id": 2}
+    table = box_scores.by_period(
+        literal_rows(spark, plays, schemas.PLAY_BY_PLAY),
+        literal_rows(spark, [line], schemas.BOX_SCORES),
+    )
+    assert tuples_of(table, "team_id", "pts", "blk") == [(1, 2, 0), (2, 0, 1)]
+
+
 def test_unknown_parameters_are_refused(data):
     with pytest.raises(ValueError, match="season type"):
         GameFilter("Summer").condition()

@@ -7,10 +7,14 @@ from courtledger.plans.games import events, possessions
 from courtledger.plans.lineups import on_court
 from courtledger.sources import schemas
 from courtledger.sources.literals import literal_rows
-from tests.support.tables import tuples_of
+from tests.support.tables import physical_plan, tuples_of
 
 N_EVENTS = 200_000
 SUBSTITUTION_AT = 150_000
+STARTERS = [
+    {"game_id": "giant", "team_id": 1, "player_id": player, "start_position": "G"}
+    for player in range(1, 6)
+]
 
 
 @pytest.fixture(scope="module")
@@ -38,12 +42,22 @@ def test_a_possession_runs_on_across_the_pieces(play_by_play):
 
 
 def test_points_go_to_the_unit_on_either_side_of_the_substitution(spark, play_by_play):
-    starters = [
-        {"game_id": "giant", "team_id": 1, "player_id": player, "start_position": "G"}
-        for player in range(1, 6)
-    ]
-    units = on_court.plus_minus(play_by_play, literal_rows(spark, starters, schemas.BOX_SCORES))
+    units = on_court.plus_minus(play_by_play, literal_rows(spark, STARTERS, schemas.BOX_SCORES))
     assert tuples_of(units, "group_id", "pts_for") == [
         ("-1-2-3-4-5-", 2 * SUBSTITUTION_AT),
         ("-2-3-4-5-6-", 2 * (N_EVENTS - SUBSTITUTION_AT - 1)),
     ]
+
+
+def test_a_game_full_of_substitutions_is_sorted_once_and_spread_in_blocks(spark, play_by_play):
+    # Players 1 and 6 take turns at every other event, while the other four never leave.
+    number = F.col("eventnum")
+    leaving = F.when(number % 4 == 1, 1).otherwise(6).cast("bigint")
+    turns = {"eventmsgtype": F.when(number % 2 == 1, 8).otherwise(1), "player1_id": leaving}
+    busy = play_by_play.withColumns(turns | {"player2_id": 7 - leaving})
+    court = on_court.Court.of(busy, literal_rows(spark, STARTERS, schemas.BOX_SCORES))
+    assert f"Range (0, {N_EVENTS}," not in physical_plan(court.fives())
+    assert court.presence().groupBy("block").count().agg(F.max("count")).first()[0] < 10_000
+    assert tuples_of(on_court.unit_totals(court.events, court.fives()), "group_id", "pts_for") == [
+        ("-1-2-3-4-5-", N_EVENTS // 2), ("-2-3-4-5-6-", N_EVENTS // 2),
+    ]

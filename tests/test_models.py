@@ -15,6 +15,8 @@ from courtledger.sources.literals import literal_rows
 from tests.support.tables import rows_of, run_sql, tuples_of
 
 QUERIES = named_queries()
+CONTEXTS = """season string, team_id bigint, context_set string, context string,
+    group_id string, min_played double, plus_minus bigint"""
 PLAYER_SEASON = ["season", "player_id"]
 
 
@@ -232,9 +234,19 @@ def test_a_unit_beats_expectation_only_by_doing_better_than_its_season(spark):
         | {"plus_minus": margin}
         for unit, margin in ((stars, 20), (reserves, 10))
     ]
-    schema = """season string, team_id bigint, context_set string, context string,
-        group_id string, min_played double, plus_minus bigint"""
     found = rotations.overachievers(
-        literal_rows(spark, at_home, schema), literal_rows(spark, season, schemas.LINEUPS)
+        literal_rows(spark, at_home, CONTEXTS), literal_rows(spark, season, schemas.LINEUPS)
     )
     assert tuples_of(found, "group_id", "surplus_per_48") == [(reserves, 5.0)]
+
+
+def test_a_planted_strong_unit_stands_out_from_many_brief_lucky_ones(spark):
+    luck = np.random.default_rng(0).normal(0, rotations.MARGIN_DEVIATION * (4 / 48) ** 0.5, 300)
+    played = [("strong", 240, 150), *((f"brief {n}", 4, round(x)) for n, x in enumerate(luck))]
+    place = {"season": "s", "team_id": 1, "context_set": "Location", "context": "Home"}
+    rows = [place | dict(zip(("group_id", "min_played", "plus_minus"), unit)) for unit in played]
+    found = rotations.overachievers(
+        literal_rows(spark, rows, CONTEXTS), literal_rows(spark, [], schemas.LINEUPS)
+    )
+    (_, best, z_score), (_, _, runner_up), _ = tuples_of(found, "place", "group_id", "z_score")
+    assert best == "strong" and z_score > 5 > 3.5 > runner_up
