@@ -11,10 +11,11 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from courtledger.catalog import named_queries
-from courtledger.plans.ingest.artifacts import ARTIFACTS
-from courtledger.plans.ingest.counters import counter_increments
+from courtledger.plans.ingest import dashboard
+from courtledger.plans.ingest.adoption import adopt
+from courtledger.plans.ingest.artifacts import ARTIFACTS, JOBS
 from courtledger.plans.ingest.csv_folder import CsvFolder
-from courtledger.plans.ingest.run import ERROR, JOBS, ingest
+from courtledger.plans.ingest.run import ERROR, ROWS_PER_STEP, ingest
 from courtledger.plans.ingest.warehouse import Warehouse
 from courtledger.plans.logs.records import RUN_PREFIX
 from courtledger.plans.manifest.maintenance import without_domains
@@ -54,8 +55,7 @@ def _ingest(args: Arguments) -> bool:
     about = f"subcommand={args.job} season={args.season or 'all'}"
     LOG.info("run.start %s", about)
     try:
-        run = ingest(landing.read(), warehouse, args.job, args.season, args.run_id)
-        warehouse.metric_events.replace(counter_increments(run))
+        run = ingest(landing, warehouse, args.job, args.season, args.run_id, args.rows_per_step)
     except Exception:
         LOG.exception("run.failed %s", about)
         return False
@@ -66,18 +66,22 @@ def _ingest(args: Arguments) -> bool:
     return True
 
 
+def _dashboard(args: Arguments) -> bool:
+    """Load the season tables into a warehouse, and publish the player dashboard there."""
+    landing = Landing(_spark(), args.landing, schemas.PAYLOADS, args.format)
+    dashboard.refresh(landing, Warehouse(_spark(), args.warehouse), args.season, args.run_id).show()
+    return True
+
+
 def _adopt(args: Arguments) -> bool:
-    """Start a new warehouse from existing tables, or from one league's CSV files."""
-    if args.league is None:
-        source = Dataset(_spark(), args.source)
-    else:
-        source = CsvFolder(_spark(), args.source, args.league)
-    warehouse = Warehouse(_spark(), args.warehouse, adopting=source)
+    """Start a new warehouse from a folder of CSV artifacts, or from one of input tables."""
+    warehouse = Warehouse(_spark(), args.warehouse)
     if warehouse.manifest.exists():
         LOG.error("%s is in use; only a new warehouse can adopt anything.", args.warehouse)
         return False
-    warehouse.compact()
-    return True
+    if args.csv or args.league is not None:
+        return not adopt(CsvFolder(_spark(), args.source, args.league), warehouse).faults
+    return not adopt(Dataset(_spark(), args.source), warehouse).faults
 
 
 def _reset(args: Arguments) -> bool:
@@ -160,10 +164,13 @@ def _parser() -> argparse.ArgumentParser:
 
     load = add("ingest", _ingest, "landing", "warehouse")
     load.add_argument("job", choices=JOBS)
-    load.add_argument("--season", help="such as 2025-26; all seasons if left out")
+    load.add_argument("--rows-per-step", type=int, default=ROWS_PER_STEP, help="between commits")
+    for command in (load, add("dashboard", _dashboard, "landing", "warehouse")):
+        command.add_argument("--season", help="such as 2025-26; all seasons if left out")
 
-    adopt = add("adopt", _adopt, "source", "warehouse")
-    adopt.add_argument("--league", type=int, help="the source holds this league's CSV files")
+    takeover = add("adopt", _adopt, "source", "warehouse")
+    takeover.add_argument("--csv", action="store_true", help="the source holds CSV artifacts")
+    takeover.add_argument("--league", type=int, help="the source holds this league's CSV artifacts")
 
     domains = add("reset", _reset, "warehouse").add_mutually_exclusive_group(required=True)
     domains.add_argument("--domain", action="append")

@@ -1,6 +1,6 @@
 """Turning the rows of a result set into typed columns."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -14,15 +14,15 @@ from courtledger.operators.rows import with_costly_column
 # The columns that are named differently from the header they are read from.
 HEADER_OF = {"min_played": "min", "period_no": "period", "dnp_comment": "comment"}
 
-# The kind of a column whose header is not declared: text that may stand for any scalar.
-ANY_SCALAR = "any"
+# Two arrays of equal length: the headers that no column declares, and their cells as text. However
+# many there are, they do not widen a table.
+OTHER_HEADERS, OTHER_CELLS = "other_headers", "other_cells"
 
 _READERS = {
     "int": lambda cells: as_integers(cells).try_cast("array<int>"),
     "bigint": as_integers,
     "double": as_doubles,
     "string": as_strings,
-    ANY_SCALAR: as_texts,
 }
 
 
@@ -42,27 +42,33 @@ def declared_columns(schema: str) -> list[CellColumn]:
     ]
 
 
-def with_extra_columns(
-    declared: Sequence[CellColumn], headers: Iterable[str], reserved: Iterable[str]
-) -> list[CellColumn]:
-    """The declared columns, and a text column for each of the other headers.
+def flattened(rows: DataFrame) -> DataFrame:
+    """Give each of the other headers a text column, and a repeated header as many as it needs.
 
     Such a column is named like its header, with ``header_`` in front if that name is not free.
+    Only these names are collected, as any schema's must be.
     """
-    columns = list(declared)
-    taken = {"", *reserved, *(column.name for column in declared)}
-    for header in sorted(set(headers) - {column.header for column in declared}):
-        name = header
-        while name in taken or name.startswith("_"):
-            name = f"header_{name}"
-        taken.add(name)
-        columns.append(CellColumn(name, header, ANY_SCALAR))
-    return columns
+    repeats = (
+        rows.select(OTHER_HEADERS)
+        .distinct()
+        .withColumn("layout", F.xxhash64(OTHER_HEADERS))
+        .withColumn("header", F.explode(OTHER_HEADERS))
+        .groupBy("layout", "header")
+        .count()
+    )
 
+    def cells_under(header: str) -> Column:
+        return F.filter(OTHER_CELLS, lambda _, place: F.col(OTHER_HEADERS)[place] == header)
 
-def lower_headers() -> Column:
-    """The primary set's headers in lower case."""
-    return F.transform(primary_set()["headers"], lambda header: F.lower(header))
+    taken, columns = {"", *rows.columns}, []
+    for header, count in sorted(repeats.groupBy("header").max("count").collect()):
+        for number in range(count):
+            name = f"{header}_{number + 1}" if number else header
+            while name in taken or name.startswith("_"):
+                name = f"header_{name}"
+            taken.add(name)
+            columns.append(F.get(cells_under(header), number).alias(name))
+    return rows.select("*", *columns).drop(OTHER_HEADERS, OTHER_CELLS)
 
 
 def _place_of(header: Column) -> Column:
@@ -75,13 +81,15 @@ def primary_rows(
     columns: Sequence[CellColumn],
     defaults: Mapping[str, Column] | None = None,
     keep_empty: bool = False,
+    keep_others: bool = False,
 ) -> DataFrame:
     """One row per row of each response's primary set, with ``keep`` and ``columns``.
 
     ``keep`` may name the response's columns and ``row_pos``, the row's place from 0.
     A column is read under the first header that matches, case aside, which is looked up once
     per response. Where a set lacks the header the column is null, or its entry in ``defaults``.
-    With ``keep_empty``, a set without rows gives one row of nulls.
+    With ``keep_empty``, a set without rows gives one row of nulls. With ``keep_others``, the
+    cells that no column takes are added with their headers in lower case.
     """
     defaults = defaults or {}
     explode = F.posexplode_outer if keep_empty else F.posexplode
@@ -97,6 +105,14 @@ def primary_rows(
         cells = F.transform(f"_{kind}_places", lambda place: F.get("_cells", place))
         values[f"_{kind}_values"] = _READERS[kind](cells)
 
+    others = {}
+    if keep_others:
+        unused = F.array_except(F.transform("_headers", lambda _, place: place), F.concat(*places))
+        others["_other_places"] = unused
+        others[OTHER_HEADERS] = F.transform(unused, lambda place: F.get("_headers", place))
+        values[OTHER_CELLS] = as_texts(F.transform("_other_places", lambda at: F.get("_cells", at)))
+        keep = [*keep, OTHER_HEADERS, OTHER_CELLS]
+
     def value(column: CellColumn) -> Column:
         kind, number = column.kind, headers_by_kind[column.kind].index(column.header)
         cell = F.expr(f"_{kind}_values[{number}]")
@@ -106,9 +122,11 @@ def primary_rows(
         return cell.alias(column.name)
 
     rows = explode(F.transform(primary_set()["rows"], entries))
+    headers = F.transform(primary_set()["headers"], lambda header: F.lower(header))
     return (
-        with_costly_column(responses, "_headers", lower_headers())
+        with_costly_column(responses, "_headers", headers)
         .withColumns(places)
+        .withColumns(others)
         .select("*", rows.alias("row_pos", "_cells"))
         .withColumns(values)
         .select(*keep, *map(value, columns))

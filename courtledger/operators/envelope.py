@@ -23,7 +23,7 @@ HTTP_OK = 200
 
 # Whatever has the wrong JSON type becomes null in this cast; only strings pass as BINARY.
 _SET_AS_SENT = "struct<name: binary, headers: array<binary>, rowSet: array<variant>>"
-_SET = "struct<name: string, headers: array<string>, rows: array<variant>>"
+SET_TYPE = "struct<name: string, headers: array<string>, rows: array<variant>>"
 
 
 def answered(status: str = "http_status") -> Column:
@@ -39,7 +39,8 @@ def first_index(items: Column, condition: Callable[[Column], Column]) -> Column:
 
 def sets_in_list(container: Column) -> Column:
     """The objects in a JSON list as sets of ``name``, ``headers`` and ``rows``; else null."""
-    return F.array_compact(container.try_cast(f"array<{_SET_AS_SENT}>")).cast(f"array<{_SET}>")
+    as_sent = container.try_cast(f"array<{_SET_AS_SENT}>")
+    return F.array_compact(as_sent).cast(f"array<{SET_TYPE}>")
 
 
 def _container() -> Column:
@@ -58,7 +59,7 @@ def with_sets(responses: DataFrame) -> DataFrame:
     A name or header that is no string is null, and so are headers or rows that are no list. Each
     row stays one JSON value, so that its cells are decoded only by whoever needs them.
     """
-    lone_set = _container().try_cast(_SET_AS_SENT).cast(_SET)
+    lone_set = _container().try_cast(_SET_AS_SENT).cast(SET_TYPE)
     sets = F.coalesce(sets_in_list(_container()), F.array_compact(F.array(lone_set)))
     return with_costly_column(with_body_document(responses), "sets", sets)
 

@@ -3,6 +3,12 @@
 from dataclasses import dataclass
 from typing import NamedTuple
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
+
+from courtledger.functions.text import matches
+from courtledger.operators.cells import OTHER_CELLS, OTHER_HEADERS
 from courtledger.plans.manifest.backlog import GAMES_DOMAIN
 from courtledger.plans.payloads import pulls
 from courtledger.sources import schemas
@@ -11,6 +17,22 @@ from courtledger.sources import schemas
 # so only these columns let a repeated load replace exactly what the earlier one wrote.
 SOURCE_SEASON = "source_season"
 SOURCE_GAME = "source_game_id"
+SOURCE_ROW = "source_row"
+
+# The column by which rows are put into folders. No cell decides it, so none can spoil a path.
+SHELF = "shelf"
+
+
+def shelf_of(season: Column) -> Column:
+    """The folder for a season: its own name if that has the usual form, else ``other``."""
+    return F.when(matches(season, r"\d{4}-\d\d"), season).otherwise("other").alias(SHELF)
+
+
+def on_shelf(rows: DataFrame, season: str | None) -> DataFrame:
+    """The rows of one season, read from its folder alone, or all of them."""
+    if season is None:
+        return rows
+    return rows.where((F.col(SHELF) == shelf_of(F.lit(season))) & (F.col("season") == season))
 
 
 @dataclass(frozen=True)
@@ -33,6 +55,20 @@ class Artifact:
             return {SOURCE_GAME: "mark_key"}
         return {"league_id": "league_id", SOURCE_SEASON: "season"}
 
+    @property
+    def stored_schema(self) -> str:
+        """The declared columns, the other cells, and where each row came from."""
+        source = f"league_id bigint, {SOURCE_SEASON} string"
+        if self.per_game:
+            source = f"{SOURCE_GAME} string"
+        return f"""{self.columns}, {OTHER_HEADERS} array<string>, {OTHER_CELLS} array<string>,
+            {source}, {SOURCE_ROW} int, {SHELF} string"""
+
+    @property
+    def stored_columns(self) -> list[str]:
+        """The names in :attr:`stored_schema`."""
+        return DataType.fromDDL(self.stored_schema).names
+
 
 BOX_SCORES = Artifact("games", pulls.BOX_SCORE, schemas.BOX_SCORES, per_game=True)
 EVENTS = Artifact("play_by_play", pulls.PLAY_BY_PLAY, schemas.PLAY_BY_PLAY, per_game=True)
@@ -43,29 +79,41 @@ SCHEDULE = Artifact(
     f"""season string, season_id string, game_id string, team_id bigint, game_date string,
     matchup string, wl string, min_played int, {schemas.STAT_COLUMNS}""",
 )
+
+# The numeric headers that the service documents for its season tables. Their figures are per
+# game, unless ``per_mode`` says otherwise.
+_RECORD = "gp int, w int, l int, w_pct double, min_played double"
+_FIGURES = ", ".join(
+    f"{name} double" for name in (*schemas.STATS, "fg_pct", "fg3_pct", "ft_pct", "blka", "pfd")
+)
+
 TEAMS = Artifact(
     "teams",
     pulls.TEAM_STATS,
-    """season string, team_id bigint, team_name string, gp int, w int, l int, w_pct double,
-    min_played double, pts double, reb double, ast double, plus_minus double""",
+    f"""season string, team_id bigint, team_name string, {_RECORD}, {_FIGURES},
+    conference string, division string""",
 )
 PLAYERS = Artifact(
     "players",
     pulls.PLAYER_STATS,
-    """season string, player_id bigint, player_name string, team_id bigint, age double, gp int,
-    min_played double, pts double, reb double, ast double, fg_pct double""",
+    f"""season string, player_id bigint, player_name string, team_id bigint, age double,
+    {_RECORD}, {_FIGURES}, dd2 int, td3 int, player_position string, off_rating double,
+    def_rating double""",
 )
 PLAYER_TRACKING = Artifact(
     "player_tracking",
     pulls.PLAYER_TRACKING,
-    """season string, player_id bigint, player_name string, team_id bigint, gp int,
-    min_played double, dist_miles double, dist_miles_def double, avg_speed double""",
+    f"""season string, player_id bigint, player_name string, team_id bigint, {_RECORD},
+    dist_feet double, dist_miles double, dist_miles_off double, dist_miles_def double,
+    avg_speed double, avg_speed_off double, avg_speed_def double, touches double,
+    time_of_poss double, elbow_touches double, elbow_touch_pts double, passes_made double,
+    passes_received double, pt_measure_type string, per_mode string""",
 )
 LINEUPS = Artifact(
     "lineups",
     pulls.LINEUPS,
-    """season string, group_set string, group_id string, team_id bigint, gp int,
-    min_played double, pts double, plus_minus double""",
+    f"""season string, group_set string, group_id string, team_id bigint, {_RECORD}, {_FIGURES},
+    per_mode string""",
 )
 
 ARTIFACTS = {
@@ -75,12 +123,13 @@ ARTIFACTS = {
 
 
 class Stage(NamedTuple):
-    """A pull that every league season has to pass before it goes on to the next."""
+    """A pull of every league season. If it ``stops_others``, none is run after its failure."""
 
     domain: str
     endpoint: str
     artifact: str | None
     subject: str = ""
+    stops_others: bool = True
 
 
 # The games domain publishes nothing per league season: its stage only lists the games.
@@ -93,3 +142,15 @@ STAGES = (
     Stage("lineups", LINEUPS.endpoint, LINEUPS.name),
 )
 DOMAINS = tuple(dict.fromkeys(stage.domain for stage in STAGES))
+
+# The stages of each job: one domain, all in order, or the four season tables each on its own.
+ALL_DOMAINS, SEASON_TABLES = "all", "season_tables"
+JOBS = {
+    **{domain: [stage for stage in STAGES if stage.domain == domain] for domain in DOMAINS},
+    ALL_DOMAINS: STAGES,
+    SEASON_TABLES: [
+        stage._replace(stops_others=False)
+        for stage in STAGES
+        if stage.endpoint != pulls.GAME_FINDER
+    ],
+}

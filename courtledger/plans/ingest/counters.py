@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from courtledger.functions.labels import label
 from courtledger.operators.rows import stacked
-from courtledger.plans.ingest.artifacts import BOX_SCORES
+from courtledger.plans.ingest.artifacts import ALL_DOMAINS, BOX_SCORES
 from courtledger.plans.ingest.decisions import FAILED, LOADED
-from courtledger.plans.ingest.run import ALL_DOMAINS, Run
 from courtledger.plans.metrics.events import INCREMENT
 from courtledger.plans.metrics.registry import GAMES_FAILED, ROWS_WRITTEN, RUNS
 
@@ -20,29 +19,28 @@ def _job_label(job: str) -> Column:
 
 def _counter(rows: DataFrame, metric: str, amount: Column, **values: Column) -> DataFrame:
     labels = F.array(*(label(name, value) for name, value in values.items()))
-    return rows.groupBy(F.lit(metric).alias("metric"), labels.alias("labels")).agg(
-        amount.cast("double").alias("amount")
-    )
-
-
-def counter_increments(run: Run) -> DataFrame:
-    """Rows written, failed games and outcomes as metric events, with the run as their worker."""
-    outcome, artifact = F.col("outcome"), F.col("artifact")
-    written = run.pulls.where(outcome == LOADED)
-    failed_games = run.pulls.where((outcome == FAILED) & (artifact == BOX_SCORES.name))
-    n_rows, count = F.sum("n_rows"), F.count("*")
-    counters = [
-        _counter(written, ROWS_WRITTEN, n_rows, job=_job_label("domain"), artifact=artifact),
-        _counter(failed_games, GAMES_FAILED, count, reason=F.col("reason")),
-        _counter(run.outcomes(), RUNS, count, job=_job_label("job"), outcome=outcome),
-    ]
-    return stacked(counters).select(
-        F.xxhash64(F.lit(run.run_id), "metric", "labels").alias("event_id"),
-        F.lit(run.run_id).alias("worker"),
+    return rows.select(F.lit(metric), labels, amount).toDF("metric", "labels", "amount")
+
+
+def counter_increments(run_id: str, outcomes: DataFrame, pulls: DataFrame | None) -> DataFrame:
+    """A run's outcomes, and its pulls' rows and failed games, as events with the run as worker."""
+    outcome, artifact, one = F.col("outcome"), F.col("artifact"), F.lit(1)
+    counters = [_counter(outcomes, RUNS, one, job=_job_label("job"), outcome=outcome)]
+    if pulls is not None:
+        written, job = pulls.where(outcome == LOADED), _job_label("domain")
+        failed_games = pulls.where((outcome == FAILED) & (artifact == BOX_SCORES.name))
+        counters += [
+            _counter(written, ROWS_WRITTEN, F.col("n_rows"), job=job, artifact=artifact),
+            _counter(failed_games, GAMES_FAILED, one, reason=F.col("reason")),
+        ]
+    totals = stacked(counters).groupBy("metric", "labels").agg(F.sum("amount").alias("amount"))
+    return totals.select(
+        F.xxhash64(F.lit(run_id), "metric", "labels").alias("event_id"),
+        F.lit(run_id).alias("worker"),
         F.current_timestamp().alias("emitted_at"),
         F.current_timestamp().alias("received_at"),
         F.lit(INCREMENT).alias("kind"),
         "metric",
         "labels",
-        "amount",
+        F.col("amount").cast("double"),
     )

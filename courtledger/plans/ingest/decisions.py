@@ -1,4 +1,4 @@
-"""Deciding what becomes of every pull in a run.
+"""Deciding what becomes of every pull in a run, from the narrow columns of the staged responses.
 
 The decisions are written to the shared folder before anything is published. The rows written
 and the marks set afterwards therefore agree, whatever lands or is lost in the meantime.
@@ -9,62 +9,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtledger.operators.cells import lower_headers
-from courtledger.operators.envelope import answered, primary_set, validated
-from courtledger.operators.rows import flag_matches, narrowed_to, stacked
+from courtledger.operators.rows import flag_matches, stacked
 from courtledger.operators.running import BEFORE
 from courtledger.plans.ingest.artifacts import BOX_SCORES, EVENTS, Stage
 from courtledger.plans.manifest.backlog import GAMES_DOMAIN, LEAGUE_GAME, marked_games
 from courtledger.plans.manifest.files import MARK
-from courtledger.plans.payloads.listings import games_in
 from courtledger.plans.payloads.pulls import LEAGUE_SEASON, PULL, current_responses, newest
-from courtledger.plans.payloads.requests import HTTP_ERROR
-from courtledger.session import checkpoint, checkpoint_as_table
+from courtledger.session import checkpoint_as_table
 from courtledger.sources.literals import literal_array
 
 LOADED, FAILED, SKIPPED, NOT_RUN = "loaded", "failed", "skipped", "not_run"
 LISTED = "listed"
 
-# A pull fails with the class of error that a client would raise. This one is for a JSON object
-# whose sets are missing or malformed.
-BAD_ENVELOPE = "ValueError"
-
 _GAME = [*LEAGUE_SEASON, "subject"]
-_PULL_COLUMNS = [*LEAGUE_SEASON, "domain", "mark_key", "artifact", "outcome", "reason"]
+_PULL_COLUMNS = [*LEAGUE_SEASON, "domain", "mark_key", "artifact", "outcome", "reason", "replaces"]
 _STAGE = "domain string, endpoint string, artifact string, subject string, stage int"
 
 
-def _failure_reason() -> Column:
-    verdict = F.col("fault.verdict")
-    return (
-        F.when(F.col("payload_id").isNull(), "Missing")
-        .when(~answered(), F.coalesce("error_class", F.lit(HTTP_ERROR)))
-        .when(verdict == "not_json", "JSONDecodeError")
-        .when(verdict == "not_object", "TypeError")
-        .when(verdict.isNotNull(), BAD_ENVELOPE)
-    )
-
-
-def _with_response(pulls: DataFrame, responses: DataFrame, on: list[str], name: str) -> DataFrame:
-    """Add each pull's response as the struct ``name``, and ``NAME_reason`` if it cannot load.
-
-    The bodies of pulls that are ``done`` are neither parsed nor kept.
-    """
-    is_due = ~F.col("done")
-    # Were the bodies broadcast, the few tasks that hold the pulls would have to parse them all.
-    bodies = responses.select(*on, "payload_id", "http_status", "error_class", "body").hint("merge")
-    joined = pulls.join(bodies, on, "left")
-    response = F.struct(
-        "http_status",
-        "body",
-        lower_headers().alias("headers"),
-        F.array_size(primary_set()["rows"]).cast("bigint").alias("n_rows"),
-    )
-    return validated(joined.withColumn("body", F.when(is_due, F.col("body")))).select(
-        *pulls.columns,
-        response.alias(name),
-        F.when(is_due, _failure_reason()).alias(f"{name}_reason"),
-    )
+def _failure_reason(response: str) -> Column:
+    return F.when(F.col(response).isNull(), "Missing").otherwise(F.col(response)["reason"])
 
 
 def _outcome(if_passed: Column | str) -> Column:
@@ -72,67 +35,77 @@ def _outcome(if_passed: Column | str) -> Column:
     return F.when(F.col("done"), SKIPPED).when(failed, FAILED).otherwise(if_passed)
 
 
-def _season_pulls(payloads: DataFrame, marks: DataFrame, stages: Sequence[Stage]) -> DataFrame:
-    """Every stage of every league season; those after its first failure are not run."""
+def _season_pulls(
+    seasons: DataFrame, staged: DataFrame, marks: DataFrame, stages: Sequence[Stage]
+) -> DataFrame:
+    """Every stage of every league season; those after a failure that stops it are not run."""
     numbered = [stage._asdict() | {"stage": number} for number, stage in enumerate(stages)]
-    is_listing, reason = F.col("artifact").isNull(), F.col("response_reason")
     pulls = (
-        payloads.select(*LEAGUE_SEASON)
+        seasons.select(*LEAGUE_SEASON)
         .distinct()
-        .select("*", F.inline(literal_array(numbered, _STAGE)))
+        .select("*", F.inline(literal_array(numbered, f"{_STAGE}, stops_others boolean")))
         .withColumn("mark_key", F.concat_ws(":", "endpoint", "season"))
     )
     marked_domains = [stage.domain for stage in stages if stage.artifact]
     pulls = flag_matches(pulls, marks.where(F.col("domain").isin(marked_domains)), MARK, "done")
-    responses = payloads.where(
+    responses = staged.where(
         F.col("endpoint").isin([stage.endpoint for stage in stages])
         & F.col("subject").isin([stage.subject for stage in stages])
     )
+    response = F.struct("reason", "can_list", "game_ids", "n_rows", "address").alias("response")
+    is_listing = F.col("artifact").isNull()
+    is_forgiven = F.col("done") | (is_listing & F.col("response.can_list").eqNullSafe(True))
     earlier_stages = Window.partitionBy(*LEAGUE_SEASON).orderBy("stage").rowsBetween(*BEFORE)
-    is_stopped = F.count("reason").over(earlier_stages) > 0
+    is_stopped = F.count(F.when(F.col("stops_others"), F.col("reason"))).over(earlier_stages) > 0
     own_outcome = _outcome(F.when(is_listing, LISTED).otherwise(LOADED))
-    # Games can be listed from any JSON object, whatever else is wrong with it.
-    is_forgiven = is_listing & answered("response.http_status") & (reason == BAD_ENVELOPE)
-    decided = (
-        _with_response(pulls, newest(responses, PULL), PULL, "response")
-        .withColumn("reason", F.when(~is_forgiven, reason))
+    return checkpoint_as_table(
+        pulls.join(newest(responses, PULL).select(*PULL, response), PULL, "left")
+        .withColumn("reason", F.when(~is_forgiven, _failure_reason("response")))
         .withColumn("outcome", F.when(is_stopped, NOT_RUN).otherwise(own_outcome))
         .withColumn("reason", F.when(F.col("outcome") == FAILED, F.col("reason")))
+        .withColumn("replaces", F.col("outcome") == LOADED)
+        .select(*_PULL_COLUMNS, "response.n_rows", "response.address", "response.game_ids")
     )
-    return checkpoint_as_table(decided.select(*_PULL_COLUMNS, "response.*"))
 
 
-def _game_pulls(payloads: DataFrame, marks: DataFrame, listings: DataFrame) -> DataFrame:
+def _game_pulls(staged: DataFrame, marks: DataFrame, listings: DataFrame) -> DataFrame:
     """Both pulls of every listed game. They load together or not at all."""
-    artifacts = (BOX_SCORES, EVENTS)
-    games = flag_matches(games_in(listings), marked_games(marks), LEAGUE_GAME, "done")
-    games = checkpoint(games.withColumnRenamed("game_id", "subject").select(*_GAME, "done"))
-    payloads = narrowed_to(payloads, games.where(~F.col("done")).select(*_GAME))
+    artifacts, outcome = (BOX_SCORES, EVENTS), F.col("outcome")
+    listed = listings.select(*LEAGUE_SEASON, F.explode("game_ids").alias("game_id"))
+    games = flag_matches(listed, marked_games(marks), LEAGUE_GAME, "done")
+    games = games.withColumnRenamed("game_id", "subject")
     for artifact in artifacts:
-        responses = current_responses(payloads, artifact.endpoint)
-        games = _with_response(games, responses, _GAME, artifact.name)
-    first_fault = F.coalesce(*(f"{artifact.name}_reason" for artifact in artifacts))
+        response = F.struct("reason", "n_rows", "address").alias(artifact.name)
+        responses = current_responses(staged, artifact.endpoint).select(*_GAME, response)
+        games = games.join(responses, _GAME, "left")
+    first_fault = F.coalesce(*(_failure_reason(artifact.name) for artifact in artifacts))
+    # Stored rows of an unmarked game are left over from a stopped run. Once its league season
+    # loads anything they go, even if the game itself fails. The window holds one response's games.
+    loads_any = F.bool_or(outcome == LOADED).over(Window.partitionBy(*LEAGUE_SEASON))
     decided = checkpoint_as_table(
-        games.withColumn("reason", first_fault).withColumn("outcome", _outcome(LOADED))
+        games.withColumn("reason", F.when(~F.col("done"), first_fault))
+        .withColumn("outcome", _outcome(LOADED))
+        .withColumn("replaces", loads_any & (outcome != SKIPPED))
     ).withColumns({"domain": F.lit(GAMES_DOMAIN), "mark_key": F.col("subject")})
     return stacked(
-        decided.withColumn("artifact", F.lit(artifact.name)).select(
-            *_PULL_COLUMNS, f"{artifact.name}.*"
+        decided.withColumn("artifact", F.lit(name)).select(
+            *_PULL_COLUMNS, f"{name}.n_rows", f"{name}.address"
         )
-        for artifact in artifacts
+        for name in (artifact.name for artifact in artifacts)
     )
 
 
-def decide(payloads: DataFrame, marks: DataFrame, stages: Sequence[Stage]) -> DataFrame:
-    """One row per pull that the stages call for, with its ``outcome`` and its current response.
+def decide(
+    seasons: DataFrame, staged: DataFrame, marks: DataFrame, stages: Sequence[Stage]
+) -> DataFrame:
+    """One row per pull that the stages call for in some league seasons, with its ``outcome``.
 
-    A pull belongs to a league season and is marked as ``mark_key`` in a ``domain``. It feeds an
-    ``artifact``, unless it only has the games ``listed``. A failed pull has a ``reason``; a
-    loaded one has a ``body`` whose primary set has these ``headers`` and adds ``n_rows``.
+    A pull is marked as ``mark_key`` in a ``domain``. It feeds an ``artifact``, unless it only has
+    the games ``listed``. A failed pull has a ``reason``; a loaded one adds the ``n_rows`` of the
+    response staged at ``address``. ``replaces`` says that the pull's stored rows have to go.
     """
-    pulls = _season_pulls(payloads, marks, stages)
-    outcome = F.col("outcome")
+    per_season, outcome = _season_pulls(seasons, staged, marks, stages), F.col("outcome")
+    pulls = per_season.drop("game_ids")
     if any(stage.domain == GAMES_DOMAIN for stage in stages):
-        listings = pulls.where(outcome == LISTED)
-        pulls = pulls.unionByName(_game_pulls(payloads, marks, listings))
+        pulls = pulls.unionByName(_game_pulls(staged, marks, per_season.where(outcome == LISTED)))
     return pulls.withColumn("n_rows", F.when(outcome == LOADED, F.col("n_rows")).otherwise(0))

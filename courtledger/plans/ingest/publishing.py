@@ -6,73 +6,52 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtledger.functions.text import padded_game_id, quoted
-from courtledger.operators.cells import declared_columns, primary_rows, with_extra_columns
-from courtledger.operators.envelope import with_sets
-from courtledger.plans.ingest.artifacts import ARTIFACTS, Artifact
-from courtledger.plans.ingest.decisions import FAILED, LOADED
+from courtledger.functions.text import padded_game_id
+from courtledger.operators.cells import declared_columns, primary_rows
+from courtledger.plans.ingest.artifacts import ARTIFACTS, SOURCE_ROW, Artifact, shelf_of
+from courtledger.plans.ingest.decisions import LOADED
 from courtledger.plans.ingest.warehouse import Warehouse
 from courtledger.plans.payloads.pulls import LEAGUE_SEASON
 from courtledger.session import concurrently
 
-# More distinct headers than this means that values have ended up among them.
-MAX_HEADERS = 10_000
 
-
-def publish_pulls(pulls: DataFrame, warehouse: Warehouse) -> None:
+def publish_pulls(pulls: DataFrame, staged: DataFrame, warehouse: Warehouse) -> None:
     """Merge the loaded pulls into their tables. Doing so again doubles no rows."""
+    # These are no more names than Spark has listed in order to plan a scan of the staged files.
+    files = F.collect_set(F.when(F.col("outcome") == LOADED, F.col("address.file")))
+    changing = pulls.where("replaces")
     writes = [
-        partial(_merge, pulls, ARTIFACTS[name], headers, warehouse)
-        for name, headers in _loaded_headers(pulls).items()
+        partial(_merge, changing, _in_files(staged, needed), ARTIFACTS[name], warehouse)
+        for name, needed in changing.groupBy("artifact").agg(files).collect()
     ]
     concurrently(warehouse.spark, *writes)
 
 
-def _loaded_headers(pulls: DataFrame) -> dict[str, list[str]]:
-    """The artifacts that have a loaded pull, each with all the headers that their sets use."""
-    found = (
-        pulls.where(F.col("outcome") == LOADED)
-        .select("artifact", F.explode_outer("headers"))
-        .distinct()
-        .take(MAX_HEADERS + 1)
-    )
-    if len(found) > MAX_HEADERS:
-        raise ValueError(f"The responses have over {MAX_HEADERS} distinct headers.")
-    headers = {artifact: [] for artifact, _ in found}
-    for artifact, header in found:
-        if header is not None:
-            headers[artifact].append(header)
-    return headers
+def _in_files(staged: DataFrame, files: Sequence[str]) -> DataFrame:
+    """Spark opens no other files than these."""
+    return staged.where(F.col("address.file").isin(files))
 
 
-def _merge(
-    pulls: DataFrame, artifact: Artifact, headers: Sequence[str], warehouse: Warehouse
-) -> None:
+def _merge(pulls: DataFrame, staged: DataFrame, artifact: Artifact, warehouse: Warehouse) -> None:
     own = pulls.where(F.col("artifact") == artifact.name)
-    loaded = replaced = own.where(F.col("outcome") == LOADED)
-    rows = _flat_rows(loaded, artifact, headers)
-    if artifact.per_game:
-        rows = rows.withColumn("game_id", padded_game_id())
-        # Stored rows of an unmarked game are left over from a stopped run. Once its league
-        # season loads anything they go, even if the game itself fails.
-        replaced = own.where(F.col("outcome").isin(LOADED, FAILED)).join(
-            loaded.select(*LEAGUE_SEASON).distinct(), LEAGUE_SEASON, "left_semi"
-        )
-    keys = replaced.select(*(F.col(field).alias(name) for name, field in artifact.key.items()))
+    addresses = own.where(F.col("outcome") == LOADED).select("address")
+    rows = _flat_rows(staged.join(addresses, "address", "left_semi"), artifact)
+    keys = own.select(*(F.col(field).alias(name) for name, field in artifact.key.items()))
     warehouse.table(artifact).replace(rows, clearing=keys)
 
 
-def _flat_rows(loaded: DataFrame, artifact: Artifact, headers: Sequence[str]) -> DataFrame:
-    """The rows of the primary sets, with a column per header and the key of their pull."""
-    columns = with_extra_columns(declared_columns(artifact.columns), headers, artifact.key)
-    responses = loaded.select(
-        F.struct(*LEAGUE_SEASON, "mark_key").alias("pull"), "http_status", "body"
-    )
+def _flat_rows(responses: DataFrame, artifact: Artifact) -> DataFrame:
+    """The rows of the primary sets, with the key of their pull."""
+    pull = F.struct(*LEAGUE_SEASON, F.col("subject").alias("mark_key")).alias("pull")
+    key = [F.col(f"pull.{field}").alias(name) for name, field in artifact.key.items()]
+    defaults = {"season": F.col("pull.season")}
+    if artifact.per_game:
+        defaults["game_id"] = F.col("pull.mark_key")
     rows = primary_rows(
-        with_sets(responses),
-        [F.col(f"pull.{field}").alias(name) for name, field in artifact.key.items()],
-        columns,
-        defaults={"season": F.col("pull.season")}
-        | ({"game_id": F.col("pull.mark_key")} if artifact.per_game else {}),
-    )
-    return rows.select(*(quoted(column.name) for column in columns), *artifact.key)
+        responses.select(pull, "sets"),
+        [*key, F.col("row_pos").alias(SOURCE_ROW), shelf_of(F.col("pull.season"))],
+        declared_columns(artifact.columns),
+        defaults,
+        keep_others=True,
+    ).select(*artifact.stored_columns)
+    return rows.withColumn("game_id", padded_game_id()) if artifact.per_game else rows

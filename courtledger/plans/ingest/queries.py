@@ -1,10 +1,11 @@
 """The loads, each run on a folder of input tables into a new warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from courtledger.plans.ingest import artifacts
+from courtledger.plans.ingest import artifacts, dashboard
 from courtledger.plans.ingest.artifacts import Artifact
-from courtledger.plans.ingest.counters import counter_increments
+from courtledger.plans.ingest.decisions import SKIPPED
 from courtledger.plans.ingest.run import Run, ingest
 from courtledger.plans.ingest.warehouse import Warehouse
 from courtledger.plans.metrics.events import worker_counters
@@ -90,19 +91,31 @@ def ingest_all_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_run_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """What one full run adds to the counters of rows written, failed games and run outcomes."""
     data = Dataset(spark, data_dir)
-    increments = counter_increments(ingest(data.payloads, _new_warehouse(data)))
+    increments = ingest(data.payloads, _new_warehouse(data)).warehouse.metric_events.read()
     return worker_counters(increments).select("metric", "label_text", "total")
 
 
 def games_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: stop the games load between its write and its marks, then restart it.
+    """A recovery drill: stop the games load halfway, between a write and its marks, and restart it.
 
-    Returns the restarted load's account of every listed game.
+    Returns one account of every listed game. The restarted load skips the games that were marked
+    before the stop, so for those the account is the one of the step that loaded them.
     """
     data = Dataset(spark, data_dir)
     warehouse = _new_warehouse(data)
-    Run.start(data.payloads, warehouse, "games").write()
-    return ingest(data.payloads, warehouse, "games").game_report()
+    finished, stopped = Run.start(data.payloads, warehouse, "games").steps(2)
+    finished.write()
+    finished.mark()
+    stopped.write()
+    before = finished.game_report().where(F.col("outcome") != SKIPPED)
+    after = ingest(data.payloads, warehouse, "games").game_report()
+    return before.unionByName(after.join(before, ["league_id", "season", "game_id"], "left_anti"))
+
+
+def loaded_player_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the four season tables into an empty warehouse, and build the player dashboard."""
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    return dashboard.refresh(Dataset(spark, data_dir).payloads, warehouse)
 
 
 def csv_artifact_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,30 +1,46 @@
 """A run of the loads: decide, write, and only then mark."""
 
 import logging
+import math
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from courtledger.functions.arithmetic import total_if
-from courtledger.plans.ingest.artifacts import BOX_SCORES, DOMAINS, EVENTS, STAGES
+from courtledger.functions.arithmetic import total, total_if
+from courtledger.plans.ingest.artifacts import (
+    ALL_DOMAINS,
+    BOX_SCORES,
+    DOMAINS,
+    EVENTS,
+    JOBS,
+    on_shelf,
+)
+from courtledger.plans.ingest.counters import counter_increments
 from courtledger.plans.ingest.decisions import FAILED, LOADED, NOT_RUN, SKIPPED, decide
 from courtledger.plans.ingest.publishing import publish_pulls
+from courtledger.plans.ingest.staging import catch_up, stage_unmarked
 from courtledger.plans.ingest.warehouse import Warehouse
 from courtledger.plans.manifest.files import MARK
 from courtledger.plans.payloads.pulls import LEAGUE_SEASON, in_season
 from courtledger.session import concurrently
+from courtledger.sources.landing import Landing
+from courtledger.sources.literals import literal_rows
 
 LOG = logging.getLogger(__name__)
 
-ALL_DOMAINS = "all"
-JOBS = (*DOMAINS, ALL_DOMAINS)
 SUCCESS, ERROR = "success", "error"
 
+# A backlog is written and marked in steps of about so many rows, which is all that a stop can lose.
+ROWS_PER_STEP = 1_000_000_000
+
+# Reasons are free text, so the log names only so many groups of pulls. The quarantine has all.
+_LOGGED_GROUPS = 200
+
 
 def _now() -> Column:
     return F.date_trunc("second", F.current_timestamp())
@@ -47,50 +63,66 @@ class Run:
     job: str
     run_id: str
     pulls: DataFrame
+    staged: DataFrame
 
     @classmethod
     def start(
         cls,
-        payloads: DataFrame,
+        payloads: Landing | DataFrame,
         warehouse: Warehouse,
         job: str = ALL_DOMAINS,
         season: str | None = None,
         run_id: str | None = None,
     ) -> Self:
-        """Decide against the manifest as it is now what to load. Nothing is published yet."""
-        if job not in JOBS:
-            raise ValueError(f"Unknown job {job!r}; choose from {JOBS}.")
-        stages = [stage for stage in STAGES if job in (stage.domain, ALL_DOMAINS)]
-        pulls = decide(in_season(payloads, season), warehouse.manifest.read(), stages)
-        return cls(warehouse, job, run_id or uuid.uuid4().hex, pulls)
+        """Decide against the manifest as it is now what to load. Nothing is published yet.
+
+        Each file of a landing folder is read once, and stays staged in the warehouse. A table of
+        payloads cannot tell what is new, and is scanned by every run.
+        """
+        marks = warehouse.manifest.read()
+        if isinstance(payloads, Landing):
+            seasons = staged = on_shelf(catch_up(payloads, f"{warehouse.path}/staged"), season)
+        else:
+            seasons = in_season(payloads, season)
+            staged = stage_unmarked(seasons, marks, JOBS[job])
+        pulls = decide(seasons, staged, marks, JOBS[job])
+        return cls(warehouse, job, run_id or uuid.uuid4().hex, pulls, staged)
+
+    def steps(self, count: int) -> list[Self]:
+        """The run cut into parts that are written and marked one after the other.
+
+        Pulls that replace the same rows are in one part. Those that load nothing are in the first.
+        """
+        target = F.when(_is_game(), F.xxhash64("mark_key")).otherwise(F.xxhash64(*LEAGUE_SEASON))
+        step = F.when(F.col("outcome") == LOADED, F.pmod(target, F.lit(count))).otherwise(0)
+        return [replace(self, pulls=self.pulls.where(step == number)) for number in range(count)]
 
     def write(self) -> None:
         """Publish the new rows. A run that stops after this can simply be started again."""
-        publish_pulls(self.pulls, self.warehouse)
+        publish_pulls(self.pulls, self.staged, self.warehouse)
+
+    def mark(self) -> None:
+        """Add what was written to the manifest."""
+        marks = self.pulls.where(F.col("outcome") == LOADED).select(*MARK).distinct()
+        self.warehouse.manifest.append(marks.withColumn("completed_at", _now()))
 
     def settle(self) -> None:
-        """Mark what was loaded, quarantine what failed, and record the run."""
+        """Quarantine what failed, and record the run with its counters."""
         loaded, failed = (self.pulls.where(F.col("outcome") == each) for each in (LOADED, FAILED))
-        marks = loaded.select(*MARK).distinct().withColumn("completed_at", _now())
         failures = failed.select(*LEAGUE_SEASON, "domain", "mark_key", "reason").distinct()
         concurrently(
             self.warehouse.spark,
-            lambda: self.warehouse.manifest.replace(marks),
             lambda: self.warehouse.quarantine.replace(failures, clearing=loaded),
-            lambda: self._record(self.outcomes()),
+            lambda: _record(self.warehouse, self.run_id, self.outcomes(), self.pulls),
             self._log_tally,
         )
 
-    def record_abort(self) -> None:
-        """Record an error for every league season of a run that could not finish."""
-        aborted = {"outcome": F.lit(ERROR), "rows_written": F.lit(None).cast("bigint")}
-        self._record(self.outcomes().withColumns(aborted))
-
     @cached_property
     def tally(self) -> Sequence[Row]:
-        """``n_pulls`` and ``n_rows`` per ``domain``, ``artifact``, ``outcome`` and ``reason``."""
+        """``n_pulls`` and ``n_rows`` by domain, artifact, outcome and the commonest reasons."""
         groups = self.pulls.groupBy("domain", "artifact", "outcome", "reason")
-        return groups.agg(F.count("*").alias("n_pulls"), F.sum("n_rows").alias("n_rows")).collect()
+        counted = groups.agg(F.count("*").alias("n_pulls"), F.sum("n_rows").alias("n_rows"))
+        return counted.orderBy(F.isnotnull("reason"), F.desc("n_pulls")).take(_LOGGED_GROUPS)
 
     def outcomes(self) -> DataFrame:
         """One ``success`` or ``error`` per league season, with the rows that it wrote."""
@@ -131,9 +163,6 @@ class Run:
             )
         )
 
-    def _record(self, outcomes: DataFrame) -> None:
-        self.warehouse.runs.replace(outcomes.withColumn("finished_at", _now()))
-
     def _log_tally(self) -> None:
         for group in self.tally:
             facts = (f"{name}={fact}" for name, fact in group.asDict().items() if fact is not None)
@@ -141,19 +170,46 @@ class Run:
             LOG.log(level, "job.complete %s", " ".join(facts))
 
 
+def _record(
+    warehouse: Warehouse, run_id: str, outcomes: DataFrame, pulls: DataFrame | None
+) -> None:
+    concurrently(
+        warehouse.spark,
+        lambda: warehouse.runs.replace(outcomes.withColumn("finished_at", _now())),
+        lambda: warehouse.metric_events.replace(counter_increments(run_id, outcomes, pulls)),
+    )
+
+
 def ingest(
-    payloads: DataFrame,
+    payloads: Landing | DataFrame,
     warehouse: Warehouse,
     job: str = ALL_DOMAINS,
     season: str | None = None,
     run_id: str | None = None,
+    rows_per_step: int = ROWS_PER_STEP,
 ) -> Run:
-    """Load one domain or all, for one season or all. Running again does only unmarked work."""
-    run = Run.start(payloads, warehouse, job, season, run_id)
+    """Load one domain or all, for one season or all. Running again does only unmarked work.
+
+    A run that crashes is recorded and counted as an error of each of its league seasons, or as
+    one error if it had not found them yet.
+    """
+    if job not in JOBS:
+        raise ValueError(f"Unknown job {job!r}; choose from {list(JOBS)}.")
+    run_id = run_id or uuid.uuid4().hex
+    whole_run = {"run_id": run_id, "job": job}
+    at_stake = literal_rows(warehouse.spark, [whole_run], warehouse.runs.schema)
     try:
-        run.write()
-        run.settle()
+        run = Run.start(payloads, warehouse, job, season, run_id)
+        at_stake = run.outcomes()
+        (n_rows,) = run.pulls.agg(total("n_rows")).first()
+        *earlier, last = run.steps(math.ceil(n_rows / rows_per_step) or 1)
+        for step in earlier:
+            step.write()
+            step.mark()
+        last.write()
+        concurrently(warehouse.spark, last.mark, run.settle)
     except Exception:
-        run.record_abort()
+        aborted = {"outcome": F.lit(ERROR), "rows_written": F.lit(None).cast("bigint")}
+        _record(warehouse, run_id, at_stake.withColumns(aborted), None)
         raise
     return run

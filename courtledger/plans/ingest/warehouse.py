@@ -2,20 +2,34 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, IntegerType
 
 from courtledger.functions.text import padded_game_id
+from courtledger.operators.cells import flattened
+from courtledger.operators.rows import first_row
 from courtledger.plans.ingest.artifacts import (
     ARTIFACTS,
     BOX_SCORES,
     EVENTS,
+    LINEUPS,
+    PLAYER_TRACKING,
+    PLAYERS,
     SCHEDULE,
+    SHELF,
     SOURCE_GAME,
+    SOURCE_ROW,
     SOURCE_SEASON,
+    TEAMS,
     Artifact,
+    shelf_of,
 )
 from courtledger.plans.manifest.files import MARK, MARK_SCHEMA, current_marks
+from courtledger.plans.players.lines import ROSTER_SPOT
+from courtledger.plans.players.tracking import SPEED_DISTANCE
+from courtledger.plans.scaling import TOTALS
+from courtledger.plans.teams.games import TEAM_SEASON
 from courtledger.sources import schemas
 from courtledger.sources.csv_artifacts import CsvArtifacts
 from courtledger.sources.dataset import Dataset
@@ -34,7 +48,8 @@ class Warehouse:
     With ``adopting``, the warehouse starts from the schedule, box scores, events and progress
     files of that dataset. They are never changed, and not copied until :meth:`compact`.
 
-    The tables keep every row that was sent. The reports are given only those with a whole key.
+    The tables keep every row that was sent. The reports are given only those with a whole key,
+    and of a season table only the first row for each key.
     """
 
     spark: SparkSession
@@ -81,24 +96,46 @@ class Warehouse:
         rows = self.table(EVENTS).read()
         return rows.dropna(subset=["season", "game_id", "eventnum", "eventmsgtype", "period_no"])
 
+    @property
+    def teams(self) -> DataFrame:
+        """Each club as of its latest season, in the form that the reports take."""
+        return _conformed(self._one_each(TEAMS, ["team_id"]), schemas.TEAMS)
+
+    @property
+    def players(self) -> DataFrame:
+        """The published players in the form that the reports take."""
+        return _conformed(self._one_each(PLAYERS, ROSTER_SPOT), schemas.PLAYERS)
+
+    @property
+    def player_tracking(self) -> DataFrame:
+        """The published tracking figures as the season totals that the reports take."""
+        rows = self._one_each(PLAYER_TRACKING, ROSTER_SPOT, pt_measure_type=SPEED_DISTANCE)
+        return _as_totals(rows, schemas.PLAYER_TRACKING, but="avg_speed")
+
+    @property
+    def lineups(self) -> DataFrame:
+        """The published units as the season totals that the reports take."""
+        return _as_totals(self._one_each(LINEUPS, [*TEAM_SEASON, "group_id"]), schemas.LINEUPS)
+
     def table(self, artifact: Artifact) -> Table:
-        """The published table of an artifact, partitioned by season."""
-        source = f"league_id bigint, {SOURCE_SEASON} string"
-        if artifact.per_game:
-            source = f"{SOURCE_GAME} string"
+        """The published table of an artifact, with a folder for each season."""
         is_adopted = self.adopting and (artifact.per_game or artifact == SCHEDULE)
         return self._table(
             artifact.name,
-            f"{artifact.columns}, {source}",
+            artifact.stored_schema,
             list(artifact.key),
             initial=(lambda: self._adopted_rows(artifact)) if is_adopted else None,
-            partition_by="season",
+            partition_by=SHELF,
         )
 
+    def flat(self, artifact: Artifact) -> DataFrame:
+        """A published table with a column for every header that its rows came with."""
+        rows = self.table(artifact).read()
+        return flattened(rows.drop(SOURCE_GAME, SOURCE_SEASON, SOURCE_ROW, SHELF))
+
     def export(self, artifact: Artifact, exports: CsvArtifacts) -> str:
         """Write a published table as the CSV artifact of its name; return that one's folder."""
-        rows = self.table(artifact).read().drop(SOURCE_GAME, SOURCE_SEASON)
-        return exports.write(rows, artifact.name)
+        return exports.write(self.flat(artifact), artifact.name)
 
     def compact(self) -> None:
         """Fold every table into one version, after which nothing adopted is read any more."""
@@ -110,9 +147,45 @@ class Warehouse:
         return Table(self.spark, f"{self.path}/{name}", schema, key, **options)
 
     def _adopted_rows(self, artifact: Artifact) -> DataFrame:
-        if artifact == SCHEDULE:
-            return self.adopting.team_games.withColumns(
-                {"game_date": F.col("game_date").cast("string"), SOURCE_SEASON: F.col("season")}
-            )
-        rows = self.adopting.box_scores if artifact == BOX_SCORES else self.adopting.play_by_play
-        return rows.withColumns({"game_id": padded_game_id(), SOURCE_GAME: padded_game_id()})
+        return as_stored(input_table(self.adopting, artifact), artifact)
+
+    def _one_each(self, artifact: Artifact, key: list[str], **defaults: str) -> DataFrame:
+        rows = self.table(artifact).read().dropna(subset=key).fillna(defaults)
+        return first_row(rows, [*key, *defaults], [F.desc(SOURCE_SEASON), "league_id", SOURCE_ROW])
+
+
+def input_table(data: Dataset, artifact: Artifact) -> DataFrame:
+    """The input table that corresponds to an artifact."""
+    other_names = {SCHEDULE: "team_games", BOX_SCORES: "box_scores"}
+    return getattr(data, other_names.get(artifact, artifact.name))
+
+
+def as_stored(rows: DataFrame, artifact: Artifact) -> DataFrame:
+    """Rows that came from no pull in the form of a published table, keyed by their own cells."""
+    source = {SOURCE_SEASON: F.col("season")}
+    if artifact.per_game:
+        source = {"game_id": padded_game_id(), SOURCE_GAME: padded_game_id()}
+    placed = rows.withColumns(source | {SHELF: shelf_of(F.col("season"))})
+    return _conformed(placed, artifact.stored_schema)
+
+
+def _conformed(rows: DataFrame, schema: str) -> DataFrame:
+    """Just the columns of a schema, with its types; those that the rows lack are null."""
+    present = set(rows.columns)
+
+    def column(name: str, data_type: DataType) -> Column:
+        return (F.col(name) if name in present else F.lit(None)).try_cast(data_type).alias(name)
+
+    return rows.select(*(column(field.name, field.dataType) for field in DataType.fromDDL(schema)))
+
+
+def _as_totals(rows: DataFrame, schema: str, but: str | None = None) -> DataFrame:
+    """Figures per game multiplied by the games, and rounded where the schema counts."""
+    games = F.when(F.col("per_mode") == TOTALS, 1).otherwise(F.col("gp"))
+    figures = {name for name, kind in rows.dtypes if kind == "double"} - {but}
+    totals = {}
+    for field in DataType.fromDDL(schema):
+        if field.name in figures:
+            product = F.col(field.name) * games
+            totals[field.name] = F.round(product) if field.dataType == IntegerType() else product
+    return _conformed(rows.withColumns(totals), schema)

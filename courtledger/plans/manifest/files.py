@@ -97,6 +97,11 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     current = VersionedFolder(spark, path).current_path()
     if current is None:
         raise FileNotFoundError(f"No progress files have been saved in {path}.")
+    return read_league_files(spark, current)
+
+
+def read_league_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``league_id`` and ``body`` of the text files in a path's folders ``league_id=ID``."""
     league_id = F.regexp_extract("_metadata.file_path", r"/league_id=(-?\d+)/[^/]*$", 1)
-    files = spark.read.text(current, wholetext=True, recursiveFileLookup=True)
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
     return files.select(league_id.cast("bigint").alias("league_id"), F.col("value").alias("body"))

@@ -11,8 +11,8 @@ from courtledger.plans.payloads.pulls import GAME_FINDER, LEAGUE_SEASON, current
 GAME_ID_HEADER = "GAME_ID"
 
 
-def _with_ids(responses: DataFrame) -> DataFrame:
-    """Add ``game_ids``, the id in each row of the listing; null where a row has none.
+def with_game_ids(documents: DataFrame) -> DataFrame:
+    """Add ``game_ids``, the id in each row of a ``document``'s listing; null where a row has none.
 
     Listing is more lenient than loading: the ids come from the first set that has the header,
     whatever else is wrong with the response.
@@ -25,20 +25,14 @@ def _with_ids(responses: DataFrame) -> DataFrame:
     def as_id(cell: Column) -> Column:
         return F.coalesce(string_value(cell), integer_digits(cell))
 
-    listings = with_costly_column(with_body_document(responses), "listing", F.get(with_ids, 0))
+    listings = with_costly_column(documents, "listing", F.get(with_ids, 0))
     return with_costly_column(listings, "game_ids", F.transform(cells, as_id))
 
 
-def games_in(responses: DataFrame) -> DataFrame:
-    """Each ``game_id`` once for every schedule response that names it, with its league season."""
-    game_id = F.explode(F.array_distinct(F.array_compact("game_ids"))).alias("game_id")
-    return _with_ids(responses).select(*LEAGUE_SEASON, game_id)
-
-
 def listed_games(payloads: DataFrame) -> DataFrame:
     """The games of each league season's current schedule, numbered by their first rows."""
     first_seen = (
-        _with_ids(current_responses(payloads, GAME_FINDER, subject=""))
+        with_game_ids(with_body_document(current_responses(payloads, GAME_FINDER, subject="")))
         .select(*LEAGUE_SEASON, F.posexplode("game_ids").alias("row_pos", "game_id"))
         .where(F.col("game_id").isNotNull())
         .groupBy(*LEAGUE_SEASON, "game_id")

@@ -29,8 +29,8 @@ class Landing:
         return self.spark.read.schema(self.schema).load(self.path, self.file_format, **_READ)
 
     def stream(self, max_bytes_per_batch: int = 256 << 30) -> DataFrame:
-        """The records as a stream that takes every file once."""
-        reader = self.spark.readStream.schema(self.schema).options(**_READ)
+        """The records as a stream that takes every file once, however old it is when it lands."""
+        reader = self.spark.readStream.schema(self.schema).options(**_READ, maxFileAge="36500d")
         return reader.load(self.path, self.file_format, maxBytesPerTrigger=max_bytes_per_batch)
 
     def deliver(self, rows: DataFrame) -> None:

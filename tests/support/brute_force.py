@@ -320,6 +320,64 @@ class BruteForce:
     def games_resume_after_stop(self):
         return (game for league_season in self._seasons for game in self._games(*league_season))
 
+    def _first_rows(self, pull, ids, types):
+        response = self._current.get(pull)
+        rows = response.table(ids | types) if response and response.usable else []
+        keyed = {tuple(row[name] for name in ids): row for row in reversed(rows)}
+        return {key: row for key, row in keyed.items() if None not in key}
+
+    def loaded_player_dashboard(self):
+        club, played = {"team_id": "bigint"}, {"gp": "int", "min_played": "double"}
+        player = club | {"player_id": "bigint"}
+        tables = [
+            (PULLS["teams"][0], club, {"team_name": "string", "w_pct": "double"}),
+            (PULLS["players"][0], player, played | {"player_name": "string", "pts": "double"}),
+            (PULLS["players"][1], player, played | {"avg_speed": "double", "dist_miles": "double"}),
+            (PULLS["lineups"][0], club | {"group_id": "string"}, played),
+        ]
+        for league, season in self._seasons:
+            teams, players, tracking, lineups = (
+                self._first_rows((league, season, *pull), *types) for pull, *types in tables
+            )
+            minutes = defaultdict(list)
+            for (team_id, group_id), unit in lineups.items():
+                members = {int(p) for p in group_id.split("-") if re.fullmatch("[0-9]{1,18}", p)}
+                for member in members if len(members) == 5 else ():
+                    minutes[team_id, member].append((unit["gp"] or 0) * (unit["min_played"] or 0))
+            for key, row in players.items():
+                tracked = tracking.get(key, {})
+                games, miles = tracked.get("gp"), tracked.get("dist_miles")
+                yield dict.fromkeys(self._types) | teams.get(key[:1], {}) | row | dict(
+                    league_id=league, season=season, avg_speed=tracked.get("avg_speed"),
+                    total_miles=None if None in (games, miles) else games * miles,
+                    n_units=len(minutes[key]), unit_minutes=float(sum(minutes[key])),
+                )
+
+    def adopted_marks(self):
+        league_of = {row["team_id"]: row["league_id"] for row in stored_rows(self._dir, "teams")}
+        behind = Counter()
+        for table in ("box_scores", "play_by_play"):
+            ids = (row["game_id"] for row in stored_rows(self._dir, table))
+            behind.update((table, pad(game_id)) for game_id in ids if game_id)
+        tables = {
+            FINDER: "team_games", "leaguedashplayerstats": "players", TRACKING: "player_tracking",
+            "leaguedashlineups": "lineups", "leaguedashteamstats": "teams",
+        }
+        for endpoint, table in tables.items():
+            for row in stored_rows(self._dir, table):
+                league = row.get("league_id", league_of.get(row["team_id"]))
+                behind[league, endpoint, row.get("season")] += 1
+        for league, domain, key in self._marks:
+            endpoint, _, season = key.partition(":")
+            n_rows, event_rows = behind["box_scores", key], behind["play_by_play", key]
+            if domain != "games":
+                found = behind[league, endpoint, season] + behind[league, endpoint, None]
+                n_rows, event_rows = found if season else 0, 0
+            yield dict(
+                league_id=league, domain=domain, mark_key=key, n_rows=n_rows,
+                event_rows=event_rows, kept=n_rows > 0,
+            )
+
     def enumerate_game_ids(self):
         for league, season in self._seasons:
             listed = self._listed(league, season)

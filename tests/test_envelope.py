@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from courtledger.operators.cells import declared_columns, primary_rows, with_extra_columns
+from courtledger.operators.cells import declared_columns, flattened, primary_rows
 from courtledger.operators.envelope import usable
 from courtledger.plans.payloads import contents, listings, validation
 from tests.support.made_up import BOX, FINDER, envelope, payloads, response, result_set
@@ -70,12 +70,15 @@ def test_columns_are_read_under_the_first_matching_header(spark):
     assert tuples_of(rows) == [(0, 7, "1:30", None), (1, None, "5", None)]
 
 
-def test_extra_headers_never_take_a_name_in_use():
-    headers = ["min", "min_played", "league_id", "_version", "", "pace"]
-    columns = with_extra_columns(declared_columns("min_played string"), headers, ["league_id"])
-    assert [column.name for column in columns] == [
-        "min_played", "header_", "header__version", "header_league_id", "header_min_played", "pace",
-    ]
+def test_extra_headers_never_take_a_name_in_use(spark):
+    headers = ["min", "min_played", "league_id", "_version", "", "pace", "PACE"]
+    responses = usable(payloads(spark, response(BOX, envelope(result_set(headers, [*"abcdefg"])))))
+    columns = declared_columns("min_played string")
+    flat = flattened(primary_rows(responses, ["league_id"], columns, keep_others=True))
+    assert flat.first().asDict() == {
+        "league_id": 1, "min_played": "a", "header_": "e", "header__version": "d",
+        "header_league_id": "c", "header_min_played": "b", "pace": "f", "pace_2": "g",
+    }
 
 
 def test_games_are_listed_in_first_seen_order_from_the_first_set_with_ids(spark):

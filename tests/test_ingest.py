@@ -5,6 +5,8 @@ import json
 import pytest
 
 from courtledger.plans.audits.completeness import reconciliation
+from courtledger.plans.ingest import dashboard
+from courtledger.plans.ingest.adoption import adopt
 from courtledger.plans.ingest.artifacts import (
     ARTIFACTS,
     BOX_SCORES,
@@ -16,9 +18,15 @@ from courtledger.plans.ingest.artifacts import (
 )
 from courtledger.plans.ingest.csv_folder import CsvFolder
 from courtledger.plans.ingest.run import Run, ingest
-from courtledger.plans.ingest.warehouse import Warehouse
+from courtledger.plans.ingest.warehouse import Warehouse, input_table
+from courtledger.plans.lineups import units
 from courtledger.plans.manifest.backlog import is_completed
+from courtledger.plans.metrics.events import worker_counters
+from courtledger.plans.players import tracking
+from courtledger.sources import schemas
 from courtledger.sources.dataset import Dataset
+from courtledger.sources.landing import Landing
+from tests.support.brute_force import BruteForce
 from tests.support.made_up import (
     BOX,
     FINDER,
@@ -33,7 +41,7 @@ from tests.support.made_up import (
     result_set,
     season_answers,
 )
-from tests.support.tables import tuples_of
+from tests.support.tables import assert_same_rows, tuples_of
 
 G1, G2, G3, G4 = (f"002250000{number}" for number in range(1, 5))
 
@@ -48,7 +56,7 @@ def team_stats(headers, *rows, **other):
 
 
 def stored(warehouse, artifact, *columns):
-    return tuples_of(warehouse.table(artifact).read(), *columns)
+    return tuples_of(warehouse.flat(artifact), *columns)
 
 
 @pytest.fixture(scope="module")
@@ -168,6 +176,119 @@ def test_nothing_is_marked_if_the_write_fails(spark, warehouse, tmp_path):
         ingest(payloads(spark, team_stats(["TEAM_ID"], [1])), warehouse, "teams")
     assert warehouse.manifest.read().isEmpty()
     assert tuples_of(warehouse.runs.read(), "league_id", "outcome") == [(1, "error")]
+    assert tuples_of(worker_counters(warehouse.metric_events.read()), "label_text", "total") == [
+        ('{job="ingest_teams",outcome="error"}', 1)
+    ]
+
+
+def test_a_run_that_cannot_read_its_landing_counts_as_an_error(spark, warehouse, tmp_path):
+    with pytest.raises(Exception, match="nowhere"):
+        ingest(Landing(spark, f"{tmp_path}/nowhere", schemas.PAYLOADS), warehouse)
+    assert tuples_of(worker_counters(warehouse.metric_events.read()), "label_text", "total") == [
+        ('{job="all",outcome="error"}', 1)
+    ]
+
+
+def test_no_width_and_no_cell_of_one_response_stops_the_others(spark, warehouse):
+    many, long_season = [f"H{number}" for number in range(10_001)], "x" * 300
+    wide = envelope(result_set(many, list(range(10_001))))
+    landed = payloads(
+        spark,
+        *(team_stats(["TEAM_ID"], [1]), response("leaguedashteamstats", wide, league_id=2)),
+        team_stats(["SEASON"], [long_season], league_id=3),
+        team_stats(["TEAM_ID"], [4], league_id=4, season=long_season),
+        *(listing(G1, G2), *game(G1), response(BOX, wide, G2), play_by_play(G2)),
+    )
+    for job in ("teams", "games"):
+        ingest(landed, warehouse, job)
+    assert tuples_of(warehouse.manifest.read(), "domain", "league_id") == [
+        ("games", 1), ("games", 1), *(("teams", league) for league in (1, 2, 3, 4)),
+    ]
+    teams = warehouse.table(TEAMS).read()
+    assert tuples_of(teams, "season") == [(SEASON,)] * 2 + [(long_season,)] * 2
+    all_cells = ([header.lower() for header in many], [str(number) for number in range(10_001)])
+    for rows in (teams, warehouse.table(BOX_SCORES).read()):
+        assert tuples_of(rows, "other_headers", "other_cells")[-1] == all_cells
+
+
+def test_a_landed_file_is_read_once_and_a_marked_game_not_again(spark, warehouse, tmp_path):
+    landing = Landing(spark, f"{tmp_path}/landing", schemas.PAYLOADS)
+    first = payloads(spark, listing(G1, G2), *game(G1))
+    landing.deliver(first.union(first))
+    ingest(landing, warehouse, "games")
+    # Made-up junk, which would fail any run that read these files again.
+    assert [file.write_text("junk") for file in (tmp_path / "landing").glob("*.json")]
+    earlier = {file.name for file in (tmp_path / "warehouse/staged").rglob("*.parquet")}
+    landing.deliver(payloads(spark, *game(G2)))
+    run = ingest(landing, warehouse, "games", season=SEASON)
+    fetched = tuples_of(run.pulls.where("outcome = 'loaded'"), "address.file")
+    assert len(fetched) == 2 and not earlier & {file.rpartition("/")[2] for (file,) in fetched}
+    assert stored(warehouse, BOX_SCORES, "game_id") == [(G1,), (G1,), (G2,), (G2,)]
+
+
+def test_a_backlog_is_committed_in_steps_that_a_restart_keeps(spark, warehouse, monkeypatch):
+    ids = [f"00225000{number}" for number in range(10, 22)]
+    landed = payloads(spark, listing(*ids), *(each for one in ids for each in game(one)))
+    marks = [Run.mark]
+    with monkeypatch.context() as patch, pytest.raises(IndexError):
+        patch.setattr(Run, "mark", lambda step: marks.pop()(step))
+        ingest(landed, warehouse, "games", rows_per_step=20)
+    saved = tuples_of(warehouse.manifest.read(), "mark_key")
+    skipped = ingest(landed, warehouse, "games").game_report().where("outcome = 'skipped'")
+    assert 0 < len(saved) < len(ids) and tuples_of(skipped, "game_id") == saved
+    assert stored(warehouse, EVENTS, "game_id") == [(one,) for one in ids for _ in range(3)]
+
+
+def test_the_dashboard_of_one_season_leaves_the_others_and_needs_no_sound_club(spark, warehouse):
+    def players(season):
+        body = envelope(result_set(["PLAYER_ID", "TEAM_ID", "PTS"], [7, 1, 9], [7, 1, 5]))
+        return response("leaguedashplayerstats", body, season=season)
+
+    landed = payloads(spark, players(SEASON), players("2024-25"), team_stats(["TEAM_ID"], []))
+    for season in (SEASON, "2024-25", SEASON):
+        shown = dashboard.refresh(landed, warehouse, season)
+        assert tuples_of(shown, "season", "pts", "team_name", "n_units") == [(season, 9, None, 0)]
+    assert warehouse.manifest.read().count() == 2
+
+
+def test_all_seven_tables_are_adopted_row_for_row_and_once(spark, folders, warehouse, tmp_path):
+    data = Dataset(spark, folders["tiny"])
+    marks, faults = adopt(data, warehouse)
+    files = set(tmp_path.rglob("*"))
+    assert_same_rows(adopt(data, warehouse).marks, BruteForce(data.folder).adopted_marks())
+    assert not faults and set(tmp_path.rglob("*")) == files
+    assert warehouse.manifest.read().count() == marks.where("kept").count()
+    for artifact in ARTIFACTS.values():
+        assert warehouse.table(artifact).read().count() == input_table(data, artifact).count()
+    assert tuples_of(warehouse.lineups) == tuples_of(data.lineups.distinct())
+
+
+def test_csv_cells_are_never_lost_and_a_bad_file_leaves_no_marks(spark, warehouse, tmp_path):
+    # Made-up files: two headers for the game id, a cell that is no number, and a torn row.
+    files = {
+        "games": f"season,GAME_ID,game_id,PTS\ns,{G1},,n/a\ns,,{G2},4\ns,{G3},{G4},5\n",
+        "play_by_play": "GAME_ID\n",
+        "teams": f"season,TEAM_ID\n{SEASON},1\n",
+        "players": f"season,PLAYER_ID\n{SEASON},1\n{SEASON}\n",
+        "lineups": "",
+    }
+    for name, text in files.items():
+        (tmp_path / f"{name}.csv").write_text(text)
+    keys = {
+        "games": [G1, G2, G4],
+        "teams": [f"leaguedashteamstats:{SEASON}", "leaguedashteamstats:2024-25"],
+        "players": [f"leaguedashplayerstats:{SEASON}", f"leaguedashptstats:{SEASON}"],
+    }
+    progress = {domain: dict.fromkeys(marked, "") for domain, marked in keys.items()}
+    (tmp_path / "checkpoint.json").write_text(json.dumps(progress))
+    assert adopt(CsvFolder(spark, str(tmp_path), league_id=1), warehouse).faults == {
+        "schedule": "missing", "player_tracking": "missing",
+        "players": "unreadable", "lineups": "unreadable",
+    }
+    assert tuples_of(warehouse.manifest.read(), "mark_key") == [(G1,), (G2,), (keys["teams"][0],)]
+    assert stored(warehouse, BOX_SCORES, "game_id", "pts", "header_pts", "header_game_id") == [
+        (G1, None, "n/a", None), (G2, 4, None, None), (G3, 5, None, G4),
+    ]
 
 
 def test_a_load_resumes_from_adopted_csv_files(spark, tmp_path):
@@ -175,10 +296,10 @@ def test_a_load_resumes_from_adopted_csv_files(spark, tmp_path):
     # rows of the unmarked games 2 and 3.
     rows = [f"{SEASON},{int(game_id)},1.0,33.0,x" for game_id in (G1, G2, G3, "0022400009")]
     (tmp_path / "games.csv").write_text("\n".join(["season,GAME_ID,PLAYER_ID,PTS,NOTE", *rows]))
-    (tmp_path / "play_by_play.csv").write_text("season,EVENTNUM\n2025-26,1\n")
+    (tmp_path / "play_by_play.csv").write_text("season,GAME_ID,EVENTNUM\n")
     (tmp_path / "checkpoint.json").write_text(json.dumps({"games": {G1: "some day"}}))
-    old_output = CsvFolder(spark, str(tmp_path), league_id=1)
-    warehouse = Warehouse(spark, str(tmp_path / "new"), adopting=old_output)
+    warehouse = Warehouse(spark, str(tmp_path / "new"))
+    adopt(CsvFolder(spark, str(tmp_path), league_id=1), warehouse)
     run = ingest(payloads(spark, listing(G1, G2, G3), *game(G1), *game(G2)), warehouse, "games")
     assert tuples_of(run.game_report(), "game_id", "outcome", "box_rows", "event_rows") == [
         (G1, "skipped", 0, 0), (G2, "loaded", 2, 3), (G3, "failed", 0, 0),
@@ -192,21 +313,45 @@ def test_a_load_resumes_from_adopted_csv_files(spark, tmp_path):
 
 def test_cells_of_undeclared_headers_are_kept_whatever_their_type(spark, warehouse):
     rows = ([1, 0.456], [2, True], [3, "n/a"], [4, None], [5, 7])
-    ingest(payloads(spark, team_stats(["TEAM_ID", "FG_PCT"], *rows)), warehouse, "teams")
-    kept = [text for _, text in stored(warehouse, TEAMS, "team_id", "fg_pct")]
+    ingest(payloads(spark, team_stats(["TEAM_ID", "PIE"], *rows)), warehouse, "teams")
+    kept = [text for _, text in stored(warehouse, TEAMS, "team_id", "pie")]
     assert kept == ["0.456", "true", "n/a", None, "7"]
 
 
 def test_reports_run_on_what_was_loaded(spark, folders, tmp_path):
     data = Dataset(spark, folders["tiny"])
     warehouse = Warehouse(spark, str(tmp_path), adopting=data)
-    loaded = ingest(data.payloads, warehouse, "games").game_report().where("outcome = 'loaded'")
+    loaded = ingest(data.payloads, warehouse).game_report().where("outcome = 'loaded'")
     audit = reconciliation(warehouse.box_scores, warehouse.team_games, warehouse.play_by_play)
     new_lines = audit.join(loaded, "game_id").collect()
     assert new_lines and all(line.players > 0 for line in new_lines)
     assert "ok" in {line.verdict for line in new_lines}
 
 
+def test_lineup_and_tracking_reports_run_on_loaded_figures_per_game(spark, warehouse):
+    def answer(endpoint, subject="", **cells):
+        cells = {"TEAM_ID": 1, "PLAYER_ID": 3, "GP": 10, "MIN": 4.5} | cells
+        return response(endpoint, envelope(result_set([*cells], [*cells.values()])), subject)
+
+    landed = payloads(
+        spark,
+        answer("leaguedashteamstats", TEAM_NAME="Owls", STL="7.5"),
+        answer("leaguedashplayerstats", PLAYER_NAME="Ana"),
+        answer("leaguedashptstats", "SpeedDistance", DIST_MILES=0.25, AVG_SPEED=4),
+        answer("leaguedashlineups", GROUP_ID="-1-2-3-4-5-", PTS=9.3, REB=2, FGM=1, FGA=4),
+    )
+    ingest(landed, warehouse, "season_tables")
+    assert stored(warehouse, TEAMS, "stl") == [(7.5,)]
+    table = units.groups(warehouse.lineups, sizes=[5])
+    assert tuples_of(table, "min_played", "pts", "reb", "fg_pct") == [(45, 93, 20, 0.25)]
+    members = units.members(warehouse.lineups, warehouse.players).where("on_roster")
+    assert tuples_of(members, "player_name") == [("Ana",)]
+    speeds = tracking.speed_year_over_year(warehouse.player_tracking)
+    assert tuples_of(speeds, "min_played", "avg_speed") == [(45, 4)]
+    clubs = tracking.team_table(warehouse.player_tracking, warehouse.teams)
+    assert tuples_of(clubs, "team_name", "dist_miles") == [("Owls", 2.5)]
+
+
 def test_an_unknown_job_is_refused(spark, warehouse):
     with pytest.raises(ValueError, match="Unknown job"):
         ingest(payloads(spark), warehouse, "referees")
