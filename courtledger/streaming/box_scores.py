@@ -8,18 +8,19 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from courtledger.operators.cells import declared_columns, primary_rows
 from courtledger.operators.envelope import answered, validated, with_sets
+from courtledger.plans.ingest.artifacts import SHELF, shelf_of
 from courtledger.plans.payloads.pulls import ARRIVAL, BOX_SCORE, LEAGUE_SEASON, newest
 from courtledger.session import checkpoint, concurrently
 from courtledger.sources import schemas
 from courtledger.sources.table import Table
-from courtledger.streaming.job import StreamJob
+from courtledger.streaming.job import StreamJob, values_of
 
 GAME = [*LEAGUE_SEASON, "game_id"]
 
 _CELLS = "team_id bigint, player_id bigint, min_played string, pts int, reb int, ast int"
 _STORED = f"""
     league_id bigint, season string, game_id string, row_pos int, received_at timestamp,
-    payload_id bigint, {_CELLS}"""
+    payload_id bigint, {SHELF} string, {_CELLS}"""
 
 
 class LiveBoxScores(StreamJob):
@@ -34,8 +35,8 @@ class LiveBoxScores(StreamJob):
 
     @cached_property
     def table(self) -> Table:
-        """The stored rows."""
-        return Table(self.spark, f"{self.path}/box_scores", _STORED, GAME, "season")
+        """The stored rows, in a folder for each season. A batch reads only its own seasons."""
+        return Table(self.spark, f"{self.path}/box_scores", _STORED, [*GAME, SHELF], SHELF)
 
     @cached_property
     def quarantine(self) -> Table:
@@ -66,13 +67,15 @@ class LiveBoxScores(StreamJob):
 
     def _newer_rows(self, usable: DataFrame) -> DataFrame:
         arrival = F.struct(*ARRIVAL)
-        candidates = usable.withColumnRenamed("subject", "game_id")
-        first_rows = self.table.read().where(F.col("row_pos").isNull() | (F.col("row_pos") == 0))
+        shelved = usable.withColumn(SHELF, shelf_of(F.col("season")))
+        candidates = shelved.withColumnRenamed("subject", "game_id")
+        touched = self.table.read(values_of(candidates, SHELF))
+        first_rows = touched.where(F.col("row_pos").isNull() | (F.col("row_pos") == 0))
         stored = first_rows.join(candidates.select(*GAME).distinct(), GAME, "left_semi")
         winners = (
             newest(candidates, GAME)
             .join(stored.select(*GAME, arrival.alias("stored")), GAME, "left")
             .where(F.col("stored").isNull() | (arrival > F.col("stored")))
         )
-        keep = [*GAME, "row_pos", *ARRIVAL]
+        keep = [*GAME, "row_pos", *ARRIVAL, SHELF]
         return primary_rows(with_sets(winners), keep, declared_columns(_CELLS), keep_empty=True)

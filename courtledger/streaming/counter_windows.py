@@ -2,7 +2,7 @@
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -47,16 +47,11 @@ class CounterWindows(StreamJob):
     """Keeps a table of :func:`window_totals` and sets late increments aside.
 
     Whether an increment is late follows from its own two times, not from when the job reads it,
-    so files may be read in any order. Where they are known to come in order, ``forget_after``,
-    such as ``"1 day"``, sets a watermark that keeps the state to that span.
+    so files may be read in any order, and every increment is either counted or set aside.
     """
 
     SCHEMA = schemas.METRIC_EVENTS
 
-    def __init__(self, spark: SparkSession, path: str, forget_after: str | None = None):
-        super().__init__(spark, path)
-        self._forget_after = forget_after
-
     @cached_property
     def table(self) -> Table:
         """One row per window and metric."""
@@ -69,8 +64,6 @@ class CounterWindows(StreamJob):
 
     def sinks(self, records: DataFrame) -> dict[str, DataStreamWriter]:
         late = _increments(records).where(_is_late()).writeStream
-        if self._forget_after:
-            records = records.withWatermark("emitted_at", self._forget_after)
         changed = window_totals(records).writeStream.outputMode("update")
         return {
             "totals": changed.foreachBatch(lambda totals, _: self.table.replace(totals)),

@@ -1,5 +1,6 @@
 """What the streaming jobs share."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -12,21 +13,39 @@ from courtledger.sources.landing import Landing
 
 _POLL_SECONDS = 5
 
+# The jobs accept records however late, so their state grows. RocksDB keeps it off the heap, and
+# with change logs a batch saves only what it has changed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_STARTING = threading.Lock()
+
 
 @contextmanager
-def _state_per_core(spark: SparkSession) -> Iterator[None]:
-    """Unless the session chooses a number of partitions, start queries with one per core.
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Start queries with the state's settings and a partition per core, unless the session chooses.
 
     Each partition is a state store that every batch must commit, and Spark never merges them.
     """
-    if spark.conf.get(SHUFFLE_PARTITIONS, None):
-        yield
-        return
-    spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.unset(SHUFFLE_PARTITIONS)
+    defaults = {**_STATE_SETTINGS, SHUFFLE_PARTITIONS: spark.sparkContext.defaultParallelism}
+    with _STARTING:
+        unset = [name for name in defaults if not spark.conf.get(name, None)]
+        for name in unset:
+            spark.conf.set(name, defaults[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
+
+
+def values_of(rows: DataFrame, partition_column: str) -> list:
+    """The partitions of a table that a batch touches; they are no more than it has folders."""
+    return [value for (value,) in rows.select(partition_column).distinct().collect()]
 
 
 class StreamJob(ABC):
@@ -53,7 +72,7 @@ class StreamJob(ABC):
     def start(self, records: DataFrame, **trigger) -> list[StreamingQuery]:
         """Start from the saved progress with a trigger, such as ``processingTime="1 minute"``."""
         sinks = self.sinks(records)
-        with _state_per_core(records.sparkSession):
+        with _state_defaults(records.sparkSession):
             return [
                 sink.trigger(**trigger).start(checkpointLocation=f"{self.path}/progress/{name}")
                 for name, sink in sinks.items()

@@ -6,16 +6,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from courtledger.functions.times import floor_time, seconds_between
+from courtledger.functions.times import floor_time, seconds_between, utc_date
 from courtledger.plans.logs.records import LINE, LOG_ORDER, is_problem, parsed_records
 from courtledger.plans.logs.runs import STALL_SECONDS
 from courtledger.session import checkpoint
 from courtledger.sources import schemas
 from courtledger.sources.table import Table
-from courtledger.streaming.job import StreamJob
+from courtledger.streaming.job import StreamJob, values_of
 
+_RUN_DAY = ["run_id", "day"]
 _STRETCHES = """
-    run_id string, started_at timestamp, ended_at timestamp, n_records bigint, problems bigint"""
+    run_id string, started_at timestamp, ended_at timestamp, n_records bigint, problems bigint,
+    day date"""
 
 
 def short_stretches(records: DataFrame) -> DataFrame:
@@ -28,18 +30,19 @@ def short_stretches(records: DataFrame) -> DataFrame:
             F.count("*").alias("n_records"),
             F.count_if(is_problem()).alias("problems"),
         )
+        .withColumn("day", utc_date(F.col("slice")))
         .drop("slice")
     )
 
 
-def united(stretches: DataFrame) -> DataFrame:
-    """Join the stretches of a run that overlap or have no stall between them."""
-    in_time = Window.partitionBy("run_id").orderBy("started_at")
+def united(stretches: DataFrame, by: list[str]) -> DataFrame:
+    """Join the stretches of each group that overlap or have no stall between them."""
+    in_time = Window.partitionBy(*by).orderBy("started_at")
     active_until = F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     return (
         stretches.withColumn("silence", seconds_between(active_until, "started_at"))
         .withColumn("stalls", F.count_if(F.col("silence") > STALL_SECONDS).over(in_time))
-        .groupBy("run_id", "stalls")
+        .groupBy(*by, "stalls")
         .agg(
             F.min("started_at").alias("started_at"),
             F.max("ended_at").alias("ended_at"),
@@ -54,15 +57,15 @@ class RunActivity(StreamJob):
     """Keeps a table of stretches, in which a late line may still unite two.
 
     Spark's session windows either drop late lines or emit all sessions in every batch. Here a
-    batch is united with the stored stretches of just the runs that it touches.
+    batch is united with the stored stretches of just the runs and days that it touches.
     """
 
     SCHEMA = schemas.RUN_LOGS
 
     @cached_property
     def table(self) -> Table:
-        """One row per run and stretch."""
-        return Table(self.spark, f"{self.path}/stretches", _STRETCHES, ["run_id"])
+        """One row per run and stretch, cut at midnight UTC, in a folder for each day."""
+        return Table(self.spark, f"{self.path}/stretches", _STRETCHES, _RUN_DAY, "day")
 
     def sinks(self, records: DataFrame) -> dict[str, DataStreamWriter]:
         unseen = (
@@ -74,10 +77,11 @@ class RunActivity(StreamJob):
         return {"stretches": unseen.writeStream.foreachBatch(self.apply)}
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return united(self.table.read(), ["run_id"])
 
     def apply(self, records: DataFrame, batch_id: int) -> None:
         """Add one batch of new records. A batch that was added before is ignored."""
         new = checkpoint(short_stretches(records))
-        touched = self.table.read().join(new.select("run_id").distinct(), "run_id", "left_semi")
-        self.table.replace(united(touched.unionByName(new)), batch_id=batch_id)
+        stored = self.table.read(values_of(new, "day"))
+        touched = stored.join(new.select(*_RUN_DAY).distinct(), _RUN_DAY, "left_semi")
+        self.table.replace(united(touched.unionByName(new), _RUN_DAY), batch_id=batch_id)

@@ -1,6 +1,9 @@
 """The streaming jobs across restarts, with made-up records that come late, twice or reversed."""
 
+import json
+import os
 from concurrent.futures import ThreadPoolExecutor, wait
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -76,21 +79,23 @@ def test_counter_windows_count_once_and_set_late_increments_aside(spark, tmp_pat
     assert tuples_of(job.late_events.read(), "amount") == [(50,)]
 
 
-def test_a_watermark_lets_counter_windows_forget_old_state(spark, tmp_path):
-    job = CounterWindows(spark, str(tmp_path), forget_after="1 hour")
+def test_timely_increments_count_however_late_their_file_is_read(spark, tmp_path):
+    job = CounterWindows(spark, str(tmp_path))
     land_and_run(job, metric_events(spark, metric_event("m", 1), metric_event("m", 2, second=9000)))
-    behind = [metric_event("m", 10), metric_event("m", 20, second=9001)]
-    result = land_and_run(job, metric_events(spark, *behind))
-    assert tuples_of(result, "total") == [(1,)] * 5 + [(22,)] * 5
+    long_delayed = tmp_path / "landing" / "delayed.json"
+    long_delayed.write_text(json.dumps(metric_event("m", 10)))
+    os.utime(long_delayed, (1e9, 1e9))
+    assert tuples_of(land_and_run(job), "total") == [(2,)] * 5 + [(11,)] * 5
 
 
-def test_state_has_a_partition_per_core_unless_the_session_chooses(spark, tmp_path):
+def test_state_is_off_the_heap_with_a_partition_per_core_by_default(spark, tmp_path):
     session = spark.newSession()
     session.conf.unset(SHUFFLE_PARTITIONS)
     land_and_run(RunActivity(session, str(tmp_path)), log_lines(session, record(0, "a")))
     stores = list(tmp_path.glob("progress/stretches/state/0/[0-9]*"))
     assert len(stores) == spark.sparkContext.defaultParallelism
     assert session.conf.get(SHUFFLE_PARTITIONS, None) is None
+    assert "RocksDBStateStoreProvider" in (tmp_path / "progress/stretches/offsets/0").read_text()
 
 
 def test_following_goes_on_until_a_query_fails(spark, tmp_path):
@@ -115,3 +120,27 @@ def test_a_late_line_unites_two_stretches(spark, tmp_path):
     land_and_run(job, first.union(log_lines(spark, record(120, "late"), log_id=2)))
     forget_that_the_last_batch_finished(job)
     assert tuples_of(land_and_run(job), "n_records", "problems") == [(4, 1)]
+
+
+def spoil(files):
+    """Overwrite stored files with made-up junk, so that any job that reads one fails."""
+    assert [file.write_text("junk") for file in files]
+
+
+def test_a_batch_reads_only_the_seasons_that_it_touches(spark, tmp_path):
+    job = LiveBoxScores(spark, str(tmp_path))
+    land_and_run(job, payloads(spark, box_score("old", 1, season="2024-25"), box_score("new", 1)))
+    spoil(tmp_path.glob("box_scores/**/shelf=2024-25/*.parquet"))
+    land_and_run(job, payloads(spark, box_score("new", 2, second=1)))
+    assert tuples_of(job.table.read(["2025-26"]), "pts") == [(2,)]
+
+
+def test_a_stretch_runs_past_midnight_though_a_batch_reads_only_its_days(spark, tmp_path):
+    job = RunActivity(spark, str(tmp_path))
+    next_day = [record(second, "b").replace("-13T", "-14T") for second in (10, 20)]
+    assert tuples_of(
+        land_and_run(job, log_lines(spark, record(86_390, "a"), next_day[0])), "n_records"
+    ) == [(2,)]
+    spoil(tmp_path.glob("stretches/**/day=2026-04-13/*.parquet"))
+    land_and_run(job, log_lines(spark, next_day[1], log_id=2))
+    assert tuples_of(job.table.read([date(2026, 4, 14)]), "n_records") == [(2,)]
