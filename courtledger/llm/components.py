@@ -30,7 +30,8 @@ def component_roots(links: DataFrame) -> DataFrame:
         lifted = lifted.select(node, F.coalesce(lowest, root).alias("root")).distinct()
         edges = checkpoint_as_table(
             join_summary(lifted, _lowest_neighbours(lifted), ["node"])
-            .select(F.when(root == lowest, node).otherwise(root).alias("node"), lowest.alias("root"))
+            .select(F.when(root == lowest, node).otherwise(root), lowest)
+            .toDF("node", "root")
             .distinct()
         )
     return edges

@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtledger.functions.arithmetic import total_if
 from courtledger.llm.batches import chunks, lists, map_texts, records, run_sums
 from courtledger.llm.columns import whole_text, with_fields
 from courtledger.llm.hashing import Words
@@ -76,10 +77,10 @@ def train(docs: DataFrame, order: int = ORDER) -> CorpusModel:
         .agg(F.sum(total).alias("count"))
     )
     is_end = ~is_word & (key % 256 == BOUNDARY)
-    sizes = counts.agg(F.sum(F.when(is_end, total)), F.sum(F.when(is_word, total)), F.count_if(is_word))
+    sizes = counts.agg(total_if(is_end, "count"), total_if(is_word, "count"), F.count_if(is_word))
     grams = counts.where(~is_word).select(key.alias("gram"), total)
     words = counts.where(is_word).select(key.alias("word"), total)
-    return CorpusModel(Trie.build(grams, order), grams, words, *(n or 0 for n in sizes.first()))
+    return CorpusModel(Trie.build(grams, order), grams, words, *sizes.first())
 
 
 def score(docs: DataFrame, model: CorpusModel, head_size: int = HEAD_SIZE) -> DataFrame:
@@ -117,7 +118,8 @@ def score(docs: DataFrame, model: CorpusModel, head_size: int = HEAD_SIZE) -> Da
 
     has_ends = int(model.n_texts > 0)
     mass = np.log10(model.n_tokens + _SMOOTHING * (model.distinct_words + has_ends + 1))
-    of_tokens = F.col("word_log10") + F.col("tail_word_log10") + np.log10(model.n_texts + _SMOOTHING)
+    of_end = np.log10(model.n_texts + _SMOOTHING)
+    of_tokens = F.col("word_log10") + F.col("tail_word_log10") + of_end
     n_tokens, log10 = F.col("n_words") + 1, F.col("log10") + F.col("tail_log10")
     return whole.select(
         "doc_id",
@@ -143,7 +145,8 @@ class _Tally:
     def drain(self, is_word: bool) -> pa.RecordBatch:
         keys, counts = self._merged()
         self._parts = [(keys[:0], counts[:0])]
-        return pa.record_batch({"is_word": np.full(len(keys), is_word), "key": keys, "count": counts})
+        kind = np.full(len(keys), is_word)
+        return pa.record_batch({"is_word": kind, "key": keys, "count": counts})
 
     def _merged(self) -> tuple[np.ndarray, np.ndarray]:
         keys, counts = map(np.concatenate, zip(*self._parts))
@@ -160,7 +163,7 @@ class _Head:
         self._values = np.append(values, 0.0)
 
     def split(self, keys: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:
-        """For each run of keys, the sum of the values that are here and a list of the other keys."""
+        """For each run of keys, the sum of the values that are here, and the other keys."""
         place = self._index.get_indexer(keys)
         missing = np.flatnonzero(place < 0)
         tail = lists(np.searchsorted(missing, offsets), keys[missing])

@@ -52,7 +52,8 @@ class Tile:
     def overlaps(self, row: int, others: np.ndarray) -> np.ndarray:
         """How many shingles a set shares with each other one."""
         values, offsets = self._departures
-        own, lengths = values[offsets[row] : offsets[row + 1]], offsets[others + 1] - offsets[others]
+        own = values[offsets[row] : offsets[row + 1]]
+        lengths = offsets[others + 1] - offsets[others]
         differences = len(own) + lengths
         if len(own):
             other, place = unrolled(lengths)
@@ -71,7 +72,8 @@ class Tile:
             others = np.arange(n_left if n_left < count else row + 1, count)
             for overlap in (self.overlap_bounds, self.overlaps):
                 if len(others):
-                    others = others[similarity.holds(overlap(row, others), sizes[row], sizes[others])]
+                    shared = overlap(row, others)
+                    others = others[similarity.holds(shared, sizes[row], sizes[others])]
             if len(others):
                 yield row, others
 

@@ -4,12 +4,12 @@ import random
 import re
 import string
 
-import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
+from tests.support import tables
 from tests.support.tables import physical_plan, rows_of
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -61,10 +61,7 @@ def words_of(text: str | None) -> list[str]:
 
 
 def run_sql(folder: str, statement: str) -> list[dict]:
-    with duckdb.connect() as connection:
-        for name in ("documents", "benchmark", "pages"):
-            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
-        return connection.sql(statement).to_arrow_table().to_pylist()
+    return tables.run_sql(folder, statement, ("documents", "benchmark", "pages"))
 
 
 def assert_one_scan_in_python(frame: DataFrame) -> None:

@@ -15,7 +15,7 @@ from tests.support.tables import assert_same_rows, stored_rows, tuples_of
 TITLE, *PARAGRAPHS = BLOCKS = [prose(0, 5), prose(1, 60), prose(2, 3), prose(3, 90), prose(4, 40)]
 HEADLINE = f"<h1>{TITLE}</h1>"
 MENU = "<ul>" + "".join(f"<li><a href='/{n}'>{prose(n, 2)}</a>" for n in range(10, 18)) + "</ul>"
-REMARKS = "".join(f"<div><a href='/u'>someone</a><p>{prose(n, 70)}</p></div>" for n in range(20, 26))
+REMARKS = "".join(f"<div><a href='/u'>anon</a><p>{prose(n, 70)}</p></div>" for n in range(20, 26))
 
 
 def paragraphs(texts: list[str] = PARAGRAPHS) -> str:

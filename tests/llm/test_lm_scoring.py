@@ -90,5 +90,6 @@ def test_the_probabilities_after_any_context_add_up_to_one(spark):
 def test_empty_tables(spark):
     docs = documents(spark, ["ab"])
     model = lm_scoring.train(docs.limit(0))
-    assert_same_rows(lm_scoring.score(docs, model), [{"doc_id": 0} | PlainModel([], 1).scores("ab")])
+    uniform = {"doc_id": 0} | PlainModel([], 1).scores("ab")
+    assert_same_rows(lm_scoring.score(docs, model), [uniform])
     assert lm_scoring.score(docs.limit(0), model).isEmpty()

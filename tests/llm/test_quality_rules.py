@@ -66,7 +66,8 @@ def test_base_measures_of_the_corpus(judged, small):
 
 def test_distances_reject_the_junk_that_the_base_lets_through(judged, small):
     quality = {row["doc_id"]: row["quality"] for row in stored_rows(small.folder, "labels")}
-    verdicts = Counter((quality.get(r["doc_id"]), r["kept"]) for r in judged if not r["base_failed"])
+    passed = [row for row in judged if not row["base_failed"]]
+    verdicts = Counter((quality.get(row["doc_id"]), row["kept"]) for row in passed)
     assert verdicts[1, False] <= 0.01 * verdicts[1, True]
     assert verdicts[0, True] <= 0.15 * verdicts[0, False]
     assert not any(row["kept"] for row in judged if row["base_failed"])
