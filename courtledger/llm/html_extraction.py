@@ -5,7 +5,7 @@ The measure is that of Sun, Song and Liao, "DOM based content extraction via tex
 """
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,6 +19,9 @@ _PARTS = HEADINGS | {TEXT} | set("blockquote dd dl figure li ol p pre table tbod
 # A dense subtree away from the main one counts if its density sum is this share of the main one's.
 _RIVAL_SHARE = 0.6
 
+# The longest text that may be the name and date over a reader's comment.
+_BYLINE_CHARS = 60
+
 
 def extract(pages: DataFrame) -> DataFrame:
     """Add ``text``, the main text of each row's ``html``; it replaces a column of that name.
@@ -54,30 +57,35 @@ def main_text(html: str) -> str:
     path = _path_to_body(densest[body])
     threshold = min(density[node] for node in path)
 
-    article = _frame(path)
+    article = _narrowed(_frame(path), {node: sums[densest[node]] for node in density})
     chosen = {article, *_companions(article, list(density))}
-    reached = {body}
+    rival_sum = math.inf if article.has_headline else _RIVAL_SHARE * sums[path[0]]
+    home = next((node for node in path if node.has_headline), body)
+    reached = {home}
     for node in density:
         if node.parent in reached and density[node] >= threshold:
             reached.add(node)
-            if article.tag != "article" and sums[densest[node]] >= _RIVAL_SHARE * sums[path[0]]:
+            if sums[densest[node]] >= rival_sum:
                 chosen.add(densest[node])
-        if node.parent in chosen and not (density[node] < threshold and _is_link_list(node)):
+        if node.parent in chosen and not (density[node] < threshold and _is_links(node)):
             chosen.add(node)
     return "\n".join(node.text for node in nodes if node.text and node in chosen)
 
 
 def _outside_surroundings(nodes: list[Node]) -> list[Node]:
-    """The nodes with text that the page itself does not mark as surroundings, in page order.
+    """The nodes with text that are neither marked as surroundings nor comments, in page order.
 
-    A mark is overruled on an element that holds the headline and most of the page's text.
+    The mark of a general element is overruled if it holds the headline and a third of the text.
     """
     body = nodes[0]
-    unmarked = {body}
+    unmarked, after_headline, after_prose = {body}, False, False
     for node in nodes[1:]:
-        holds_page = node.has_headline and 2 * (node.chars - node.link_chars) > body.chars
-        if node.parent in unmarked and (not node.surrounding or holds_page):
+        holds_page = node.has_headline and 3 * (node.chars - node.link_chars) > body.chars
+        is_marked = node.surrounding and (node.tag == "header" or not holds_page)
+        if node.parent in unmarked and not is_marked and not (after_prose and _is_thread(node)):
             unmarked.add(node)
+            after_headline |= node.tag == "h1"
+            after_prose |= after_headline and node.tag == "p" and node.chars > _BYLINE_CHARS
     with_text = {body}
     for node in reversed(nodes[1:]):
         if node in with_text or (node.text and node in unmarked):
@@ -85,6 +93,19 @@ def _outside_surroundings(nodes: list[Node]) -> list[Node]:
     return [node for node in nodes if node in with_text]
 
 
+def _is_thread(node: Node) -> bool:
+    """Whether a node has little but entries of one form that each open with a short byline."""
+    chars, entries = Counter(), Counter()
+    for child in node.children:
+        if child.tag in ("article", "div", "li") and len(child.children) > 1:
+            byline = child.children[-1]
+            if byline.chars <= _BYLINE_CHARS and byline.tag not in ("h1", "h2", "h3"):
+                chars[child.tag, child.classes] += child.chars
+                entries[child.tag, child.classes] += 1
+    fills = any(entries[form] > 1 and 10 * chars[form] > 9 * node.chars for form in chars)
+    return fills and not node.has_headline
+
+
 def _density_sums(density: dict[Node, float]) -> tuple[dict[Node, float], dict[Node, Node]]:
     """Each node's sum of its children's densities, and the node of its subtree with the most."""
     sums, densest = defaultdict(float), {}
@@ -111,6 +132,17 @@ def _frame(path: list[Node]) -> Node:
     return next(articles, None) or next(node for node in path if node.tag not in _PARTS)
 
 
+def _narrowed(frame: Node, best_sum: dict[Node, float]) -> Node:
+    """Go down from a wrapper, while its densest child is a frame with the headline in it."""
+    while frame.tag != "article":
+        unmarked = [node for node in frame.children if node in best_sum]
+        child = max(unmarked, key=best_sum.get, default=frame)
+        if child is frame or child.tag in _PARTS or not child.has_headline:
+            break
+        frame = child
+    return frame
+
+
 def _companions(article: Node, nodes: list[Node]) -> list[Node]:
     """A headline before the article's frame, and the siblings that continue it in the same form."""
     before = [] if article.has_headline else nodes[: nodes.index(article)]
@@ -121,6 +153,6 @@ def _companions(article: Node, nodes: list[Node]) -> list[Node]:
     return headlines[-1:] + siblings
 
 
-def _is_link_list(node: Node) -> bool:
-    prose = node.tag in (TEXT, "p", "tr", "td") or node.tag in HEADINGS
-    return not prose and node.links > 1 and 3 * node.link_chars > 2 * node.chars
+def _is_links(node: Node) -> bool:
+    prose = node.tag in (TEXT, "li", "p", "tr", "td") or node.tag in HEADINGS or node.has_headline
+    return not prose and 3 * node.link_chars > 2 * node.chars

@@ -53,18 +53,23 @@ _SURROUNDING_WORDS = set(
     "menu modal nav navbar navigation newsletter notice pager pagination popup promo related "
     "replies reply share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+_ARTICLE_WORDS = {"article", "entry", "post", "story"}
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 @dataclass(eq=False, repr=False)
 class Node:
-    """A block element, or a run of text with its inline elements. Counts cover the subtree."""
+    """A block element, or a run of text with its inline elements. Counts cover the subtree.
+
+    ``children`` are those that have text, the last one first.
+    """
 
     tag: str
     parent: "Node | None"
     classes: str = ""
     surrounding: bool = False
+    children: list["Node"] = field(default_factory=list)
     pieces: list[str] = field(default_factory=list)
     text: str = ""
     chars: int = 0
@@ -117,7 +122,10 @@ class _TreeBuilder:
         pairs = reversed(_ATTRIBUTE.findall(attribute_text))
         attributes = {name.lower(): value.strip("\"'") for name, value in pairs}
         outer = self._stack[-1]
-        surrounding = _is_surrounding(tag, attributes, outer.in_article)
+        names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
+        words = {tag, *(word.lower() for word in _NAME_WORD.findall(names))}
+        in_article = outer.in_article or tag == "main" or not words.isdisjoint(_ARTICLE_WORDS)
+        surrounding = _is_surrounding(tag, words, in_article)
         unseen = outer.unseen or tag in _NO_PROSE or _is_hidden(attributes)
         block = outer.block
         if tag in _BLOCKS:
@@ -131,7 +139,6 @@ class _TreeBuilder:
             if tag != "a" or "href" not in attributes:
                 return
             run.links += 1
-        in_article = outer.in_article or tag in ("article", "main")
         self._stack.append(_Open(tag, block, outer.in_link or tag == "a", in_article, unseen))
         self._open[tag] += 1
 
@@ -170,14 +177,11 @@ def _is_hidden(attributes: dict) -> bool:
     return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
 
 
-def _is_surrounding(tag: str, attributes: dict, in_article: bool) -> bool:
+def _is_surrounding(tag: str, words: set[str], in_article: bool) -> bool:
     """A header inside an article holds its headline, and a heading's id repeats its words."""
-    if tag in HEADINGS:
-        return False
-    names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-    words = {word.lower() for word in _NAME_WORD.findall(names)}
-    page_header = not in_article and (tag == "header" or "header" in words)
-    return page_header or tag in _SURROUNDING_TAGS or not words.isdisjoint(_SURROUNDING_WORDS)
+    is_page_header = "header" in words and not in_article
+    is_marked = tag in _SURROUNDING_TAGS or not words.isdisjoint(_SURROUNDING_WORDS)
+    return tag not in HEADINGS and (is_page_header or is_marked)
 
 
 def parse(html: str) -> list[Node]:
@@ -190,6 +194,8 @@ def parse(html: str) -> list[Node]:
             node.chars = len(node.text)
             node.link_chars = min(node.link_chars, node.chars)
         parent = node.parent
+        if node.chars:
+            parent.children.append(node)
         parent.chars += node.chars
         parent.link_chars += node.link_chars
         parent.tags += node.tags

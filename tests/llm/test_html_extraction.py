@@ -30,7 +30,9 @@ LAYOUTS = {
         <div class="post">{HEADLINE}{paragraphs(PARAGRAPHS[:2])}<div class="ad-slot">buy</div>
         {paragraphs(PARAGRAPHS[2:])}<form><p>subscribe here</p></form></div></div>""",
     "long comments": f"<div>{HEADLINE}{paragraphs()}</div><div id='comments'>{REMARKS}</div>",
-    "unnamed comments": f"<div>{MENU}</div><div>{HEADLINE}{paragraphs()}</div><div>{REMARKS}</div>",
+    "unnamed comments": f"{MENU}<div>{HEADLINE}{paragraphs()}</div><div>{REMARKS * 4}</div>",
+    "split frame": f"""<div class="entry-header">{HEADLINE}</div><div>{paragraphs(PARAGRAPHS[:2])}
+        <div><a href="/shop">buy this today</a></div>{paragraphs(PARAGRAPHS[2:])}</div>{MENU}""",
     "unnamed": f"""<div class="a1">{MENU}</div><div class="b2"><div class="c3">{HEADLINE}
         {paragraphs()}<div class="d4">{MENU}</div></div><div class="e5"><h3>More</h3>{MENU}</div>
         </div><div class="f6">{prose(6, 12)} <a href="/terms">terms</a></div>""",
