@@ -1,16 +1,17 @@
 """Writing pages to WARC archives and reading archives, each file streamed by one task."""
 
+import gzip
 import io
 import re
 import string
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, datetime
 from itertools import chain
-from urllib.parse import quote, urlsplit
+from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, FileType
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +23,8 @@ from courtledger.sources.folders import Folder
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
-# The stores that a task can stream from and to.
-_STREAMED_SCHEMES = ("file", "gs", "hdfs", "s3", "s3a")
+_EMPTY_MEMBER = gzip.compress(b"", mtime=0)
+_Members = Callable[[pa.RecordBatch], list[bytes]]
 
 _BATCH_BYTES = 4 << 20
 _BATCH_ROWS = 4096
@@ -43,31 +44,26 @@ _RECORDS = pa.schema({
 })
 
 
-def write(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, level: int = 4) -> int:
-    """Write a record for each row (page_id, url, html) into a new folder; return how many.
+def write(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, level: int = 4) -> None:
+    """Write a record for each row (page_id, url, html) into a new folder, a file per task.
 
     The payload is the html in UTF-8, and empty for null. Among equal payloads of at least
     ``min_revisit_bytes``, the largest page_id is a response and the others are revisits of it.
     Rows that tie for the largest id are all responses, and a null id ranks lowest. A null url
-    becomes about:blank; other columns are ignored; no rows make no files.
-
-    A task writes under a hidden name and renames at its end, and another attempt takes the same
-    final name, so lost executors leave neither half a file nor a second copy.
+    becomes about:blank; other columns are ignored; no rows make no records.
+    Lost executors leave neither half a file nor a second copy of one.
     """
     target = Folder(pages.sparkSession, folder)
     if target.last_name(""):
         raise FileExistsError(f"{folder} is not empty.")
     target.create()
-    uri, date = target.uri(), datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+    date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
-    def write_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        name = f"part-{TaskContext.get().partitionId():06d}.warc.gz"
-        rows = (row for batch in batches for row in batch.to_pylist())
-        count = _write_members(uri, name, (_member(date, level, **row) for row in rows))
-        yield pa.record_batch({"records": [count]})
+    def members(batch: pa.RecordBatch) -> list[bytes]:
+        return [_member(date, level, **row) for row in batch.to_pylist()]
 
-    counts = _with_originals(pages, min_revisit_bytes).mapInArrow(write_file, "records bigint")
-    return counts.agg(F.sum("records")).first()[0] or 0
+    save = _stream_out if _can_stream(target.uri()) else _write_through_spark
+    save(_with_originals(pages, min_revisit_bytes), members, target)
 
 
 def read(
@@ -81,7 +77,7 @@ def read(
     from a store that only Spark can open: there each file is handed to its task whole.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(path)
-    streamed = urlsplit(Folder(spark, path).uri()).scheme in _STREAMED_SCHEMES
+    streamed = _can_stream(Folder(spark, path).uri())
 
     def rows_of(path: str, content: bytes | None = None) -> Iterator[dict]:
         with _open(path) if streamed else io.BytesIO(content) as stream:
@@ -169,18 +165,48 @@ def _open(uri: str) -> io.BufferedReader:
     return io.BufferedReader(files.open_input_file(path), _BATCH_BYTES)
 
 
-def _write_members(uri: str, name: str, members: Iterator[bytes]) -> int:
-    first = next(members, None)
-    if first is None:
-        return 0
-    files, folder = _locate(uri)
-    draft, count = f"{folder}/_draft-{uuid.uuid4().hex}", 0
-    with files.open_output_stream(draft, buffer_size=_BATCH_BYTES) as stream:
-        for member in chain([first], members):
-            stream.write(member)
-            count += 1
-    files.move(draft, f"{folder}/{name}")
-    return count
+def _can_stream(uri: str) -> bool:
+    """Whether tasks can open the files at a location themselves."""
+    try:
+        files, path = _locate(uri)
+        return files.get_file_info(path).type != FileType.NotFound
+    except (ImportError, OSError, ValueError):
+        return False
+
+
+def _stream_out(rows: DataFrame, members: _Members, target: Folder) -> None:
+    """A task writes under a hidden name, and every attempt renames to the same final one."""
+    uri = target.uri()
+
+    def write_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if (first := next(batches, None)) is not None:
+            files, folder = _locate(uri)
+            draft = f"{folder}/_draft-{uuid.uuid4().hex}"
+            with files.open_output_stream(draft) as stream:
+                stream.writelines(b"".join(members(batch)) for batch in chain([first], batches))
+            name = f"part-{TaskContext.get().partitionId():06d}.warc.gz"
+            files.move(draft, f"{folder}/{name}")
+            yield pa.record_batch({"name": [name]})
+
+    rows.mapInArrow(write_file, "name string").write.format("noop").mode("append").save()
+
+
+def _write_through_spark(rows: DataFrame, members: _Members, target: Folder) -> None:
+    """Spark's text sink copies bytes as they are, but insists on a separator after each row.
+
+    A zero byte serves, since a gzip member of under 16 MiB ends in one. A larger member is
+    followed by an empty one.
+    """
+
+    def as_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ending_in_zero = (one + _EMPTY_MEMBER if one[-1] else one for one in members(batch))
+            yield pa.record_batch({"line": [member[:-1] for member in ending_in_zero]})
+
+    lines = rows.mapInArrow(as_lines, "line binary").select(F.col("line").cast("string"))
+    lines.write.mode("append").text(target.path, compression="none", lineSep="\0")
+    for name in target.sizes("part-*.txt"):
+        target.rename(name, f"{name.removesuffix('.txt')}.warc.gz")
 
 
 def _row(path: str, record: warc_records.Record, with_payload: bool) -> dict:

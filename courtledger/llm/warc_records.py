@@ -51,11 +51,13 @@ def read(stream: BinaryIO, max_record_bytes: int) -> Iterator[Record]:
     while members.has_more():
         offset = members.position
         try:
-            record = _parsed(offset, members.inflate(max_record_bytes))
+            member = members.inflate(max_record_bytes)
         except (zlib.error, EOFError) as fault:
             members.seek_magic(offset + 1)
-            record = Record(offset, "truncated" if isinstance(fault, EOFError) else "bad_gzip")
-        yield record
+            yield Record(offset, "truncated" if isinstance(fault, EOFError) else "bad_gzip")
+        else:
+            if member != b"":
+                yield _parsed(offset, member)
 
 
 class _Members:

@@ -34,7 +34,7 @@ def test_odd_pages_are_restored_exactly(spark, tmp_path):
     rows = [(n, "http://a.test/\r\nPage-ID: 7", html, "own") for n, html in enumerate(htmls)]
     pages = table(spark, f"{SCHEMA}, payload string", rows).repartition(3)
     folder = str(tmp_path / "a folder")
-    assert warc.write(pages, folder) == len(htmls)
+    warc.write(pages, folder)
     restored = warc.restore_pages(warc.read(spark, folder))
     url = "http://a.test/%0D%0APage-ID:%207"
     assert tuples_of(restored) == [(n, url, html or "") for n, html in enumerate(htmls)]
@@ -57,16 +57,18 @@ def test_the_largest_id_is_the_response_unless_the_payload_is_small(spark, tmp_p
 
 
 def test_no_pages_make_no_records(spark, tmp_path):
-    assert warc.write(table(spark, SCHEMA, []), str(tmp_path / "new")) == 0
+    warc.write(table(spark, SCHEMA, []), str(tmp_path / "new"))
     assert warc.read(spark, str(tmp_path / "new")).isEmpty()
 
 
-def test_archives_are_read_from_a_store_that_only_spark_knows(spark, tmp_path):
-    (tmp_path / "one.warc.gz").write_bytes(member(b"first") + member(b"second"))
+def test_a_store_that_only_spark_knows_takes_records_of_any_size(spark, tmp_path):
     settings = spark.sparkContext._jsc.hadoopConfiguration()
     settings.set("fs.viewfs.mounttable.archives.link./in", tmp_path.as_uri())
-    records = warc.read(spark, "viewfs://archives/in")
-    assert tuples_of(records, "payload") == [(b"first",), (b"second",)]
+    rows = [(n, "about:blank", html) for n, html in enumerate(["é", "x" * (17 << 20), "", "é"])]
+    warc.write(table(spark, SCHEMA, rows), "viewfs://archives/in/new")
+    assert tuples_of(warc.restore_pages(warc.read(spark, "viewfs://archives/in/new"))) == rows
+    plain = b"".join(gzip.decompress(file.read_bytes()) for file in tmp_path.glob("new/*.warc.gz"))
+    assert plain.count(b"WARC/1.1\r\n") == len(rows)
 
 
 def test_each_offset_is_the_start_of_a_gzip_member():
