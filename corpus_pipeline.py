@@ -5,13 +5,15 @@ corpus, where it finds labels and the benchmark. All but the last return their i
 whatever those are, and none fails on nulls, empty texts, repeated rows or an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtledger.llm import bpe, decontamination, jaccard_join, quality_classifier, toxicity
 from courtledger.llm.columns import whole_text
 from courtledger.llm.corpus import Corpus, standard_tokenizer
-from courtledger.session import checkpoint_as_table
+from courtledger.session import build_session, checkpoint_as_table
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,3 +76,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = checkpoint_as_table(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="the folder of the documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the token ids as Parquet")
+    args = parser.parse_args()
+    run(build_session(), args.corpus).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
