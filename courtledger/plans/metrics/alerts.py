@@ -6,18 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtledger.functions.arithmetic import total_if
-from courtledger.functions.times import DAY, HOUR, MICROS, MINUTE, add_seconds, floor_time
-from courtledger.operators.hot_groups import HotGroups
-from courtledger.operators.running import running_max, walk
+from courtledger.functions.times import DAY, HOUR, MICROS, MINUTE
 from courtledger.plans.metrics import registry
 from courtledger.plans.metrics.dashboard import RATE_SECONDS, rises
 
 MAX_FAILED_GAMES_PER_HOUR = 10
 MIN_REQUESTS_PER_RETRY = 5
 
-# A worker's sums are worked out in slices of this length, so that no task takes all its history.
-_SLICE_SECONDS = 6 * HOUR
-
 
 class _Increase(NamedTuple):
     """How much a metric, with one outcome or any, rose in the last so many seconds."""
@@ -31,69 +26,59 @@ class _Increase(NamedTuple):
         return of_metric & (F.col("outcome") == self.outcome) if self.outcome else of_metric
 
 
-# The increases of which an alert only asks whether there was any, and those whose size it needs.
-_NOTICED = {
+_INCREASES = {
     "failures": _Increase(registry.REQUEST_FAILURES, DAY),
-    "any_requests": _Increase(registry.REQUESTS, 10 * MINUTE),
-    "run_errors": _Increase(registry.RUNS, DAY, outcome="error"),
-    "rows_written": _Increase(registry.ROWS_WRITTEN, HOUR),
-}
-_SUMMED = {
     "retries": _Increase(registry.RETRIES, RATE_SECONDS),
     "requests": _Increase(registry.REQUESTS, RATE_SECONDS),
+    "any_requests": _Increase(registry.REQUESTS, 10 * MINUTE),
     "failed_games": _Increase(registry.GAMES_FAILED, HOUR),
+    "run_errors": _Increase(registry.RUNS, DAY, outcome="error"),
+    "rows_written": _Increase(registry.ROWS_WRITTEN, HOUR),
 }
 
 
-def _noticed(scrapes: DataFrame, hot: HotGroups) -> DataFrame:
-    """Replace each rise of ``_NOTICED`` by whether its latest one above 0 is within the span."""
-    now = F.unix_micros("scraped_at")
-    latest = {f"{name}_at": running_max(F.when(F.col(name) > 0, now)) for name in _NOTICED}
-    recent = {
-        name: F.coalesce(now - F.col(f"{name}_at") < increase.seconds * MICROS, F.lit(False))
-        for name, increase in _NOTICED.items()
-    }
-    return walk(scrapes, ["worker"], ["scraped_at"], latest, hot=hot).withColumns(recent)
+def _recent_increases(samples: DataFrame) -> DataFrame:
+    """Every entry of ``_INCREASES`` per worker and scrape.
 
-
-def _summed(scrapes: DataFrame) -> DataFrame:
-    """Replace each rise of ``_SUMMED`` by its sum over the span.
-
-    Every span is added up anew, so a rise of any size leaves no trace once it is out. The last
-    scrapes of a slice are repeated in the next, whose first spans reach back to them.
+    Each day of a worker is a group of its own, together with the day before. The last 24 hours
+    are today so far plus the rest of yesterday: two running totals. Nothing is ever taken away
+    from a total, so a rise of any size counts in full and leaves no trace once its span is over.
     """
-    scraped_at, reach = F.col("scraped_at"), max(increase.seconds for increase in _SUMMED.values())
-    own = floor_time(scraped_at, _SLICE_SECONDS)
-    reached = floor_time(add_seconds(scraped_at, F.lit(reach)), _SLICE_SECONDS)
-    in_time = Window.partitionBy("worker", "slice").orderBy("micros")
-    sums = {
-        name: F.sum(name).over(in_time.rangeBetween(1 - increase.seconds * MICROS, 0))
-        for name, increase in _SUMMED.items()
-    }
+    sums = (total_if(each.counts_sample(), "rise").alias(name) for name, each in _INCREASES.items())
+    micros, age = F.unix_micros("scraped_at"), F.col("age")
+    time_of_day = F.pmod(micros, F.lit(DAY * MICROS))
+    two_days = Window.partitionBy("worker", "day")
+    in_time, later_in_day = two_days.orderBy("micros"), two_days.orderBy(F.desc("time_of_day"))
+
+    def increase(rise: Column, seconds: int) -> Column:
+        if seconds < DAY:
+            return F.sum(rise).over(in_time.rangeBetween(1 - seconds * MICROS, 0))
+        today, yesterday = (F.sum(F.when(age == days, rise).otherwise(0)) for days in (0, 1))
+        rest = yesterday.over(later_in_day.rangeBetween(Window.unboundedPreceding, -1))
+        return today.over(in_time) + F.zeroifnull(rest)
+
     return (
-        scrapes.withColumn("micros", F.unix_micros(scraped_at))
-        .withColumn("slice", F.explode(F.array_distinct(F.array(own, reached))))
-        .withColumns(sums)
-        .where(F.col("slice") == own)
+        rises(samples)
+        .groupBy("worker", "scraped_at")
+        .agg(*sums)
+        .withColumn("age", F.explode(F.lit([0, 1])))
+        .withColumns({"micros": micros, "time_of_day": time_of_day})
+        .withColumn("day", micros - time_of_day + age * (DAY * MICROS))
+        .withColumns({name: increase(F.col(name), _INCREASES[name].seconds) for name in _INCREASES})
+        .where(age == 0)
     )
 
 
 def flags(samples: DataFrame) -> DataFrame:
     """One row per worker and scrape, with a boolean per alert."""
-    increases = (_NOTICED | _SUMMED).items()
-    scrapes = (
-        rises(samples)
-        .groupBy("worker", "scraped_at")
-        .agg(*(total_if(each.counts_sample(), "rise").alias(name) for name, each in increases))
-    )
     requests = F.greatest("requests", F.lit(RATE_SECONDS))
-    return _summed(_noticed(scrapes, HotGroups.among(samples, ["worker"]))).select(
+    return _recent_increases(samples).select(
         "worker",
         "scraped_at",
-        F.col("failures").alias("permanent_failure"),
+        (F.col("failures") > 0).alias("permanent_failure"),
         (F.col("retries") * MIN_REQUESTS_PER_RETRY > requests).alias("retry_pressure"),
-        (~F.col("any_requests")).alias("zero_requests"),
+        (F.col("any_requests") == 0).alias("zero_requests"),
         (F.col("failed_games") > MAX_FAILED_GAMES_PER_HOUR).alias("games_failing"),
-        F.col("run_errors").alias("run_error"),
-        (~F.col("rows_written")).alias("zero_rows"),
+        (F.col("run_errors") > 0).alias("run_error"),
+        (F.col("rows_written") == 0).alias("zero_rows"),
     )
