@@ -20,6 +20,16 @@ def team_per_mode_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasons.scaled_table(regular_season(Dataset(spark, data_dir).team_games))
 
 
+def team_opponent_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every club's opponents averaged against it in a regular season."""
+    return seasons.opponent_table(regular_season(Dataset(spark, data_dir).team_games))
+
+
+def team_pace_adjusted_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every club's regular-season averages at the season's usual pace."""
+    return seasons.pace_adjusted_table(regular_season(Dataset(spark, data_dir).team_games))
+
+
 def team_stat_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every club's record, scoring and shooting with their ranks over all leagues."""
     return seasons.ranked_table(regular_season(Dataset(spark, data_dir).team_games))

@@ -20,10 +20,16 @@ from courtledger.functions.basketball import (
     won,
 )
 from courtledger.operators.ranking import with_ranks
-from courtledger.operators.rows import stacked
+from courtledger.operators.rows import join_summary, stacked
 from courtledger.operators.running import previous, running_count, walk
 from courtledger.plans.scaling import PER_MODES, SCALED_STATS, in_modes
-from courtledger.plans.teams.games import GAME_ORDER, TEAM_SEASON, team_lines, with_team_names
+from courtledger.plans.teams.games import (
+    GAME_ORDER,
+    TEAM_SEASON,
+    paired_lines,
+    team_lines,
+    with_team_names,
+)
 from courtledger.session import checkpoint
 
 AVERAGED = ("pts", "reb", "ast", "stl", "blk", "tov", "plus_minus")
@@ -45,6 +51,34 @@ def season_table(team_games: DataFrame, teams: DataFrame) -> DataFrame:
     return with_team_names(_averages(team_games), teams)
 
 
+def opponent_table(team_games: DataFrame) -> DataFrame:
+    """What each club's opponents averaged against it, and how they shot, over its paired games."""
+    stats = list(dict.fromkeys([*AVERAGED, *SHOOTING]))
+    return (
+        paired_lines(team_games, "season", *stats)
+        .select(*TEAM_SEASON, *(f"opponent.{stat}" for stat in stats))
+        .groupBy(*TEAM_SEASON)
+        .agg(F.count("*").alias("gp"), *map(per_row, AVERAGED), *map(percentage, PERCENTAGES))
+    )
+
+
+def pace_adjusted_table(team_games: DataFrame, stats: Sequence[str] = SCALED_STATS) -> DataFrame:
+    """Each club's averages as if it had the season's usual number of possessions per game.
+
+    Only games with all the figures count. A club without possessions has nulls.
+    """
+    needed = list(dict.fromkeys([*stats, *POSSESSION_STATS]))
+    sums = (
+        team_lines(team_games.dropna(subset=needed), "season", *needed)
+        .groupBy(*TEAM_SEASON)
+        .agg(F.count("*").alias("gp"), *(F.sum(name).alias(name) for name in needed))
+    )
+    usual = sums.groupBy("season").agg((F.sum(possessions_x100()) / F.sum("gp")).alias("usual"))
+    scale = F.when(possessions_x100() > 0, F.col("usual") / possessions_x100())
+    adjusted = ((F.col(stat) * scale).alias(stat) for stat in stats)
+    return join_summary(sums, usual, ["season"]).select(*TEAM_SEASON, "gp", *adjusted)
+
+
 def ranked_table(
     team_games: DataFrame, measures: Sequence[str] = ("w_pct", "pts", "plus_minus", "fg_pct")
 ) -> DataFrame:
