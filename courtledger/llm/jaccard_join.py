@@ -3,29 +3,37 @@
 1. Documents with equal sets become one *class*, so copies cost nothing further.
 2. Signatures rule out the classes that cannot have a partner, and put the others into *blocks*
    that no link crosses. Without this, the next step would be quadratic in the corpus.
-3. A block is cut into size bands, and a band into *cells* of bounded size. A *tile* is two cells
-   of the same or of adjacent bands. Every possible pair lies in just one tile, where bitmap
+3. The *core* of a large block lies so close to one centre that all its classes are linked. They
+   need not be compared with each other, so a flood of slight variants costs linear work.
+4. A block is cut into size bands, and a band into *cells* of bounded size. A *tile* is two cells
+   of the same or of adjacent bands. Every other possible pair lies in just one tile, where bitmap
    signatures bound its overlap before the sorted sets are intersected.
-4. The tiles' spanning trees are merged into connected components.
+5. The spanning trees of the cores and the tiles are merged into connected components.
 """
 
+import math
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtledger.llm import tiles
 from courtledger.llm.batches import lists, map_texts, offsets_of, records
 from courtledger.llm.columns import with_fields
 from courtledger.llm.components import component_roots
 from courtledger.llm.shingle_sets import Similarity, fingerprint, shingle_sets, signatures
+from courtledger.llm.tiles import TILE_RESULT, compare
 from courtledger.operators.hot_groups import HotGroups
-from courtledger.operators.rows import first_row, join_summary, narrowed_to
+from courtledger.operators.rows import first_row, flag_matches, join_summary, narrowed_to, top_rows
 from courtledger.session import checkpoint_as_table, shuffle_partitions
 
 CELL_SETS = 512
 CELL_SHINGLES = 1 << 20
 
+# The centre of a block has the shingles that most of so many of its classes have.
+_VOTERS = 9
+
 
 def near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), cell_sets: int = CELL_SETS
@@ -44,7 +52,10 @@ def near_duplicates(
     is_first = (F.col("doc_id") == F.col("class_id")) & (F.col("n_shingles") > 0)
     classes = members.where(is_first).drop("class_id")
     blocks = checkpoint_as_table(_blocks(classes, sketches).join(classes, "doc_id"))
-    linked = checkpoint_as_table(_compare_tiles(docs, blocks, similarity, cell_sets))
+    sets = checkpoint_as_table(_with_shingles(blocks, docs, similarity))
+    cores = _cores(sets, similarity, cell_sets)
+    tiled = sets.join(_tiles_of(blocks, cores, similarity, cell_sets), "doc_id")
+    linked = checkpoint_as_table(_compared(tiled, similarity).unionByName(_as_cliques(cores)))
 
     roots = component_roots(linked.select("doc_id", "root")).withColumnRenamed("node", "class_id")
     degrees = linked.groupBy(F.col("doc_id").alias("class_id")).agg(F.sum("links").alias("links"))
@@ -145,22 +156,69 @@ def _blocks(classes: DataFrame, sketches: DataFrame) -> DataFrame:
     return roots.select(both_ends, F.col("root").alias("block")).distinct()
 
 
-def _with_tiles(blocks: DataFrame, similarity: Similarity, cell_sets: int) -> DataFrame:
-    """Add ``tiles``: the pairs of cells, the lesser on the left, that a class belongs to."""
-    band, size = F.col("band"), F.col("n_shingles")
+def _with_shingles(blocks: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Shingle the blocks' texts again, which is cheaper than having kept all sets."""
+
+    def shingle(texts: pa.Array) -> pa.Array:
+        sets = shingle_sets(texts, similarity.shingle_words)
+        return records(found=[fingerprint(shingles) for shingles in sets], shingles=_signed(sets))
+
+    texts = narrowed_to(docs, blocks.select("doc_id")).join(blocks, "doc_id")
+    sets = with_fields(texts, map_texts("text", shingle, "found binary, shingles array<bigint>"))
+    own = F.when(F.col("found") == F.col("fingerprint"), F.col("shingles"))
+    return sets.groupBy("doc_id", "block", "copies").agg(F.any_value(own, True).alias("shingles"))
+
+
+def _cores(sets: DataFrame, similarity: Similarity, cell_sets: int) -> DataFrame:
+    """The classes of large blocks that are at most half the linking distance from the centre.
+
+    Jaccard distance is a metric, so any two of them are linked, however the centre was chosen.
+    """
+    large = sets.groupBy("block").count().where(F.col("count") > cell_sets)
+    crowds = join_summary(sets.select("block", "doc_id"), large, ["block"], "left_semi")
+    voters = checkpoint_as_table(top_rows(crowds, ["block"], [F.xxhash64("doc_id")], _VOTERS))
+    centres = checkpoint_as_table(
+        sets.join(voters, "doc_id", "left_semi")
+        .select("block", F.explode("shingles").alias("shingle"))
+        .groupBy("block", "shingle")
+        .count()
+        .where(2 * F.col("count") > _VOTERS)
+        .groupBy("block")
+        .agg(F.collect_list("shingle").alias("centre"))
+    )
+    halfway = replace(similarity, percent=math.ceil((100 + similarity.percent) / 2))
+    arrays = (F.array_intersect("shingles", "centre"), "shingles", "centre")
+    is_close = halfway.holds(*(F.size(array).cast("bigint") for array in arrays))
+    close = sets.join(centres, "block").where(is_close)
+    return checkpoint_as_table(close.select("block", "doc_id", "copies"))
+
+
+def _as_cliques(cores: DataFrame) -> DataFrame:
+    whole = cores.groupBy("block").agg(F.min("doc_id").alias("root"), F.sum("copies").alias("all"))
+    links = (F.col("all") - F.col("copies")).alias("links")
+    return join_summary(cores, whole, ["block"]).select("doc_id", "root", links)
+
+
+def _tiles_of(
+    blocks: DataFrame, cores: DataFrame, similarity: Similarity, cell_sets: int
+) -> DataFrame:
+    """Each class with its ``tiles``: pairs of cells, the lesser on the left."""
+    band, size, in_core = F.col("band"), F.col("n_shingles"), F.col("in_core")
     starts = F.lit(similarity.band_starts)
     banded = blocks.withColumn("band", F.size(F.filter(starts, lambda start: start <= size)))
+    banded = flag_matches(banded, cores, ["doc_id"], "in_core")
     parts = F.ceil(F.greatest(F.count("*") / cell_sets, F.sum(size) / CELL_SHINGLES))
 
     def cell(part: Column) -> Column:
-        return F.shiftleft(band.cast("bigint"), 32) + part
+        return F.struct(band, in_core, part.alias("part"))
 
     cells = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), cell)
     nearby = Window.partitionBy("block").orderBy(band).rangeBetween(-1, 1)
     bands = (
-        banded.groupBy("block", "band")
+        banded.groupBy("block", band, in_core)
         .agg(parts.alias("parts"))
         .withColumn("partners", F.flatten(F.collect_list(cells).over(nearby)))
+        .withColumn("partners", F.filter("partners", lambda other: ~(in_core & other.in_core)))
     )
     own = cell(F.pmod(F.xxhash64("doc_id"), F.col("parts")))
 
@@ -168,32 +226,19 @@ def _with_tiles(blocks: DataFrame, similarity: Similarity, cell_sets: int) -> Da
         left, right = F.least(own, other).alias("left"), F.greatest(own, other).alias("right")
         return F.struct(left, right, (own > other).alias("is_right"))
 
-    return join_summary(banded, bands, ["block", "band"]).select(
-        "doc_id", "fingerprint", "copies", "block", F.transform("partners", tile).alias("tiles")
-    )
+    placed = join_summary(banded, bands, ["block", "band", "in_core"])
+    return placed.select("doc_id", F.transform("partners", tile).alias("tiles"))
 
 
-def _compare_tiles(
-    docs: DataFrame, blocks: DataFrame, similarity: Similarity, cell_sets: int
-) -> DataFrame:
-    """Shingle the texts of the blocks' classes again, which is cheaper than having kept all sets."""
+def _compared(tiled: DataFrame, similarity: Similarity) -> DataFrame:
+    def compare_tile(members: pa.Table) -> pa.Table:
+        return compare(members, members["left"][0] == members["right"][0], similarity)
 
-    def shingle(texts: pa.Array) -> pa.Array:
-        sets = shingle_sets(texts, similarity.shingle_words)
-        return records(found=[fingerprint(shingles) for shingles in sets], shingles=_signed(sets))
-
-    def compare(members: pa.Table) -> pa.Table:
-        return tiles.compare(members, similarity)
-
-    ids, tile = blocks.select("doc_id"), ["block", "left", "right"]
-    texts = narrowed_to(docs, ids).join(ids, "doc_id", "left_semi")
-    sets = with_fields(texts, map_texts("text", shingle, "found binary, shingles array<bigint>"))
+    tile = ["block", "left", "right"]
+    # Adaptive execution would merge these partitions by their bytes, which understate their work.
     return (
-        sets.select("doc_id", F.col("found").alias("fingerprint"), "shingles")
-        .dropDuplicates(["doc_id", "fingerprint"])
-        .join(_with_tiles(blocks, similarity, cell_sets), ["doc_id", "fingerprint"])
-        .select("doc_id", "copies", "shingles", "block", F.inline("tiles"))
-        .repartition(shuffle_partitions(docs.sparkSession), *tile)
+        tiled.select("doc_id", "copies", "shingles", "block", F.inline("tiles"))
+        .repartition(shuffle_partitions(tiled.sparkSession), *tile)
         .groupBy(*tile)
-        .applyInArrow(compare, tiles.TILE_RESULT)
+        .applyInArrow(compare_tile, TILE_RESULT)
     )

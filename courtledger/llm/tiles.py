@@ -62,14 +62,13 @@ class Tile:
             differences -= 2 * run_sums(common, offsets_of(lengths)).astype(np.int64)
         return (self.sizes[row] + self.sizes[others] - differences) // 2
 
-    def similar(self, n_left: int, similarity: Similarity) -> Iterator[tuple[int, np.ndarray]]:
-        """Each of the first ``n_left`` sets with its partners among the rest.
-
-        If there is no rest, the partners are the later of those sets themselves.
-        """
-        count, sizes = len(self.sizes), self.sizes
+    def similar(
+        self, n_left: int, with_itself: bool, similarity: Similarity
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Each of the first ``n_left`` sets with its partners among the rest, or all later ones."""
+        sizes = self.sizes
         for row in range(n_left):
-            others = np.arange(n_left if n_left < count else row + 1, count)
+            others = np.arange(row + 1 if with_itself else n_left, len(sizes))
             for overlap in (self.overlap_bounds, self.overlaps):
                 if len(others):
                     shared = overlap(row, others)
@@ -78,8 +77,8 @@ class Tile:
                 yield row, others
 
 
-def compare(members: pa.Table, similarity: Similarity) -> pa.Table:
-    """Link the sets (doc_id, copies, is_right, shingles) of a tile's left and right cell.
+def compare(members: pa.Table, with_itself: bool, similarity: Similarity) -> pa.Table:
+    """Link the sets (doc_id, copies, is_right, shingles) of two cells, or of one with itself.
 
     No pair leaves the tile. Each linked set gives one row of ``TILE_RESULT``: the smallest id
     that it is connected with here, and how many documents its partners stand for.
@@ -88,7 +87,8 @@ def compare(members: pa.Table, similarity: Similarity) -> pa.Table:
     ids, copies = members["doc_id"].to_numpy(), members["copies"].to_numpy()
     n_left = len(ids) - np.count_nonzero(members["is_right"].to_numpy())
     roots, links = ids.copy(), np.zeros(len(ids), np.int64)
-    for row, partners in Tile(members["shingles"].combine_chunks()).similar(n_left, similarity):
+    tile = Tile(members["shingles"].combine_chunks())
+    for row, partners in tile.similar(n_left, with_itself, similarity):
         links[row] += copies[partners].sum()
         links[partners] += copies[row]
         joined = np.append(roots[partners], roots[row])

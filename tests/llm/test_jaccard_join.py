@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from courtledger.llm import definitions, queries
 from courtledger.llm.components import component_roots
@@ -52,16 +53,23 @@ def test_the_corpus_has_the_components_that_its_sql_finds(spark, small):
     assert_same_rows(queries.jaccard_components(spark, small.folder), expected)
 
 
-@pytest.mark.parametrize("similarity", [Similarity(), Similarity(1, 50)], ids=str)
-def test_chains_across_bands_cells_and_hot_signatures(splitting_spark, similarity):
+@pytest.mark.parametrize("similarity, cell_sets", [(Similarity(), 2), (Similarity(1, 51), 8)])
+def test_chains_across_bands_cells_cores_and_hot_signatures(splitting_spark, similarity, cell_sets):
     texts = [text for n in (3, 9, 33, 66, 130, 500) for text in drifting_copies(n, n, 40)]
     texts += [*ODD_TEXTS, *ODD_TEXTS, ODD_TEXTS[-1] + " more", "two  words\n"]
     texts += [f"{prose(1, 12)} ending{n}" for n in range(150)]
+    texts += [f"{prose(2, 100)} {prose(n // 2 + 900, n % 50 // 2)}" for n in range(120)]
     random.Random(0).shuffle(texts)
-    found = near_duplicates(documents(splitting_spark, texts), similarity, cell_sets=8)
+    found = near_duplicates(documents(splitting_spark, texts), similarity, cell_sets)
     assert tuples_of(found) == all_pairs(texts, similarity)
 
 
+def test_a_flood_of_slight_variants_needs_no_comparison_of_all_pairs(spark):
+    count, text = 60_000, F.concat(F.lit(prose(1, 40) + " "), F.col("id"))
+    found = near_duplicates(spark.range(count).select("id", text).toDF("doc_id", "text"))
+    assert tuples_of(found.groupBy("component_id", "n_links").count()) == [(0, count - 1, count)]
+
+
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.integers(1, 600), st.integers(30, 100), st.floats(0, 1), st.integers(0, 1 << 30))
 def test_sets_at_the_threshold_share_a_quorum_and_lie_in_adjacent_bands(shared, percent, cut, seed):
