@@ -36,15 +36,17 @@ _FLOOR = 1e-12
 class Settings:
     """The features, the sample and the fit.
 
-    Features are words and their first ``stem_bytes``. Only those whose presence rises with the
-    grade by ``min_evidence`` standard errors are fitted, the ``max_features`` clearest at most.
-    A count is divided by the root of the text's number of words, taken as at least ``min_words``.
+    Features are words and their first ``stem_bytes``. Only those are fitted that are ``min_lift``
+    times as common above some grade as below, by ``min_evidence`` standard errors, and of those the
+    ``max_features`` clearest. A count is divided by the root of the text's length in units of
+    ``min_words`` words, taken as at least 1.
     """
 
     stem_bytes: range = range(4, 9)
     bits: int = 20
     min_words: int = 100
     sample: SampleSize = SampleSize(rows=30_000, text_bytes=256 << 20, classes=16)
+    min_lift: float = 3
     min_evidence: float = 3.5
     max_features: int = 4096
     l1: float = 0.2
@@ -163,7 +165,7 @@ def _features(texts: pa.Array, settings: Settings) -> SparseRows:
 
 
 def _screen(sample: Sample, settings: Settings) -> np.ndarray:
-    """The buckets that are clearly more common above some threshold than in the whole sample."""
+    """The buckets that are clearly more common above some threshold than below it."""
     drawn = dict(sorted(sample.rows.groupBy("label").count().collect()))
     grades, total = list(drawn), sum(drawn.values())
     if len(grades) < 2:
@@ -180,8 +182,10 @@ def _screen(sample: Sample, settings: Settings) -> np.ndarray:
 
     def excess_from(level: int) -> Column:
         n, share = F.sum("n"), sum(drawn[grade] for grade in grades[level:]) / total
+        above = total_if(F.col("level") >= level, "n")
+        is_lifted = above / share >= settings.min_lift * (n - above) / (1 - share)
         standard_error = F.sqrt(share * (1 - share) * n * (1 - n / total))
-        return F.try_divide(total_if(F.col("level") >= level, "n") - n * share, standard_error)
+        return F.when(is_lifted, F.try_divide(above - n * share, standard_error))
 
     evidence = F.array_max(F.array(*map(excess_from, range(1, len(grades)))))
     # No feature can exceed the root of the sample's size, so less is asked of a tiny sample.
