@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtledger.llm.columns import whole_text
@@ -13,6 +13,9 @@ from courtledger.llm.columns import whole_text
 CHUNK_BYTES = 1 << 18
 CHUNK_ROWS = 1 << 12
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
+
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string or binary array, not copied, and the offsets of its values in them."""
@@ -38,14 +41,33 @@ def chunks(batches: Iterable[pa.Array], max_bytes: int = CHUNK_BYTES) -> Iterato
             start += count
 
 
+def _keep_batches_small(spark: SparkSession) -> None:
+    """The JVM and the Python worker each hold several batches at once, outside the heap."""
+    if not spark.conf.get(_BATCH_BYTES_SETTING, None):
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
+def _then_release(results: Iterable) -> Iterator:
+    """Workers outlive their tasks, and Arrow would keep each task's peak of memory for the next."""
+    yield from results
+    pa.default_memory_pool().release_unused()
+
+
+def map_batches(rows: DataFrame, compute: Callable, returns: str) -> DataFrame:
+    """``mapInArrow`` over batches of a few megabytes."""
+    _keep_batches_small(rows.sparkSession)
+    return rows.mapInArrow(lambda batches: _then_release(compute(batches)), returns)
+
+
 def map_texts(
     name: str, compute: Callable[[pa.Array], pa.Array], returns: str, max_bytes: int = CHUNK_BYTES
 ) -> Column:
     """A column that ``compute`` makes from chunks of the column ``name``, with null as empty."""
 
     def over_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(compute, chunks(batches, max_bytes))
+        return _then_release(map(compute, chunks(batches, max_bytes)))
 
+    _keep_batches_small(SparkSession.active())
     return F.arrow_udf(over_chunks, returns)(whole_text(name))
 
 

@@ -25,8 +25,8 @@ from courtledger.llm.perfect_hash import PerfectHash
 # The pattern that splits a text into pre-tokens for the 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Each distinct pre-token of a chunk is looked up once, so large chunks save work.
-_CHUNK_BYTES = 4 << 20
+# Each distinct pre-token of a chunk is looked up once, so larger chunks trade memory for work.
+_CHUNK_BYTES = 1 << 20
 
 # A task remembers so many merged pre-tokens, of up to so many bytes.
 _REMEMBERED = 1 << 18

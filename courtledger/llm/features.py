@@ -5,6 +5,7 @@ from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from courtledger.llm.batches import CHUNK_ROWS, lists, offsets_of, records, run_sums
 
@@ -52,11 +53,11 @@ class SparseRows(NamedTuple):
         )
 
     @classmethod
-    def from_arrow(cls, rows: pa.StructArray) -> Self:
-        """The inverse of :meth:`to_arrow`."""
+    def from_arrow(cls, rows: pa.ChunkedArray) -> Self:
+        """The inverse of :meth:`to_arrow`, for any number of chunks."""
         columns, values = rows.flatten()
-        offsets = offsets_of(columns.value_lengths().to_numpy())
-        return cls(offsets, columns.flatten().to_numpy(), values.flatten().to_numpy())
+        offsets = offsets_of(pc.list_value_length(columns).to_numpy())
+        return cls(offsets, _joined(columns, np.int32), _joined(values, np.float32))
 
     def to_arrow(self) -> pa.StructArray:
         """The rows as values of the type ``SPARSE_ROW``."""
@@ -87,6 +88,11 @@ class SparseRows(NamedTuple):
         return run_sums((matrix.take(self.columns, axis=0).T * self.values).T, self.offsets)
 
 
+def _joined(chunked_lists: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    pieces = (chunk.flatten().to_numpy() for chunk in chunked_lists.chunks)
+    return np.concatenate([np.zeros(0, dtype), *pieces])
+
+
 def character_ngrams(
     texts: pa.Array, sizes: range, within_words: bool = False
 ) -> Iterator[Occurrences]:

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtledger.llm.batches import chunks, map_texts, records, run_sums
+from courtledger.llm.batches import chunks, map_batches, map_texts, records, run_sums
 from courtledger.llm.columns import whole_text, with_fields
 from courtledger.llm.features import SparseRows, character_ngrams, softmax
 from courtledger.llm.training import Examples, Sample, SampleSize, shuffled
@@ -153,7 +153,7 @@ def _inverse_frequencies(docs: DataFrame, settings: Settings) -> np.ndarray:
 
     counted = (
         docs.select(whole_text("text").alias("text"))
-        .mapInArrow(count, "bucket bigint, n bigint")
+        .transform(map_batches, count, "bucket bigint, n bigint")
         .groupBy("bucket")
         .agg(F.sum("n").alias("n"))
         .toArrow()

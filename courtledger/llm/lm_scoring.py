@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtledger.functions.arithmetic import total_if
-from courtledger.llm.batches import chunks, lists, map_texts, records, run_sums
+from courtledger.llm.batches import chunks, lists, map_batches, map_texts, records, run_sums
 from courtledger.llm.columns import whole_text, with_fields
 from courtledger.llm.hashing import Words
 from courtledger.llm.ppm import BOUNDARY, Trie, byte_grams
@@ -72,7 +72,7 @@ def train(docs: DataFrame, order: int = ORDER) -> CorpusModel:
     is_word, key, total = F.col("is_word"), F.col("key"), F.col("count")
     counts = checkpoint_as_table(
         docs.select(whole_text("text").alias("text"))
-        .mapInArrow(count, "is_word boolean, key bigint, count bigint")
+        .transform(map_batches, count, "is_word boolean, key bigint, count bigint")
         .groupBy(is_word, key)
         .agg(F.sum(total).alias("count"))
     )

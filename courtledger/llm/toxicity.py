@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtledger.functions.arithmetic import total_if
-from courtledger.llm.batches import chunks, map_texts, records
+from courtledger.llm.batches import chunks, map_batches, map_texts, records
 from courtledger.llm.columns import whole_text, with_fields
 from courtledger.llm.features import Occurrences, SparseRows
 from courtledger.llm.hashing import Words, mix, span_hashes
@@ -192,7 +192,7 @@ def _screen(sample: Sample, settings: Settings) -> np.ndarray:
     needed = min(settings.min_evidence, total**0.5 / 4)
     clearest = (
         sample.rows.select("label", whole_text("text").alias("text"))
-        .mapInArrow(tally, "level bigint, bucket bigint, n bigint")
+        .transform(map_batches, tally, "level bigint, bucket bigint, n bigint")
         .groupBy("bucket")
         .agg(evidence.alias("evidence"))
         .where(F.col("evidence") >= needed)

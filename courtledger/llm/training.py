@@ -78,13 +78,13 @@ class Sample:
     def examples(self, featurize: Callable[[pa.Array], SparseRows]) -> Examples:
         """Compute features on the executors and collect them, in the order of the ids."""
         features = map_texts("text", lambda texts: featurize(texts).to_arrow(), SPARSE_ROW)
-        table = self.rows.select("doc_id", "label", features.alias("features")).toArrow()
-        table = table.sort_by("doc_id")
+        in_order = self.rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+        table = in_order.select("label", features.alias("features")).toArrow()
         labels = table["label"].to_pylist()
         number_of, drawn = {label: n for n, label in enumerate(self.classes)}, Counter(labels)
         weights = np.array([self.label_counts[label] / drawn[label] for label in labels])
         return Examples(
-            SparseRows.from_arrow(table["features"].combine_chunks()),
+            SparseRows.from_arrow(table["features"]),
             np.array([number_of[label] for label in labels], np.int64),
             weights / weights.mean() if labels else weights,
         )

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from courtledger.llm import warc_records
+from courtledger.llm.batches import map_batches
 from courtledger.operators.rows import first_row, join_summary
 from courtledger.sources.folders import Folder
 
@@ -188,7 +189,7 @@ def _stream_out(rows: DataFrame, members: _Members, target: Folder) -> None:
             files.move(draft, f"{folder}/{name}")
             yield pa.record_batch({"name": [name]})
 
-    rows.mapInArrow(write_file, "name string").write.format("noop").mode("append").save()
+    map_batches(rows, write_file, "name string").write.format("noop").mode("append").save()
 
 
 def _write_through_spark(rows: DataFrame, members: _Members, target: Folder) -> None:
@@ -203,7 +204,7 @@ def _write_through_spark(rows: DataFrame, members: _Members, target: Folder) ->
             ending_in_zero = (one + _EMPTY_MEMBER if one[-1] else one for one in members(batch))
             yield pa.record_batch({"line": [member[:-1] for member in ending_in_zero]})
 
-    lines = rows.mapInArrow(as_lines, "line binary").select(F.col("line").cast("string"))
+    lines = map_batches(rows, as_lines, "line binary").select(F.col("line").cast("string"))
     lines.write.mode("append").text(target.path, compression="none", lineSep="\0")
     for name in target.sizes("part-*.txt"):
         target.rename(name, f"{name.removesuffix('.txt')}.warc.gz")
