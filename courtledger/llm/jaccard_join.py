@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtledger.functions.text import quoted
 from courtledger.llm.batches import lists, map_texts, offsets_of, records
 from courtledger.llm.columns import with_fields
 from courtledger.llm.components import component_roots
@@ -28,15 +29,19 @@ from courtledger.operators.hot_groups import HotGroups
 from courtledger.operators.rows import first_row, flag_matches, join_summary, narrowed_to, top_rows
 from courtledger.session import checkpoint_as_table, shuffle_partitions
 
-CELL_SETS = 512
-CELL_SHINGLES = 1 << 20
+# A cell has at most about so many shingles, and one task's share of the sets within these bounds.
+_CELL_SHINGLES = 1 << 20
+_FEWEST_CELL_SETS, _MOST_CELL_SETS = 96, 512
+
+# A cell's number is its band, then whether it is of the core, then so many bits for its part.
+_PART_BITS = 32
 
 # The centre of a block has the shingles that most of so many of its classes have.
 _VOTERS = 9
 
 
 def near_duplicates(
-    docs: DataFrame, similarity: Similarity = Similarity(), cell_sets: int = CELL_SETS
+    docs: DataFrame, similarity: Similarity = Similarity(), cell_sets: int | None = None
 ) -> DataFrame:
     """For each row (doc_id, text): n_shingles, component_id, and n_links to other rows.
 
@@ -44,14 +49,15 @@ def near_duplicates(
     hashes. A null text or one without words has no shingles and no links. A repeated row is a
     copy like any other. A row without an id is linked with nothing and has no component; if an
     id has different texts, one of them, the same in every run, stands for all its rows. Other
-    columns are ignored. ``cell_sets`` sizes the tasks and does not change the result.
+    columns are ignored. ``cell_sets`` overrides the size of cells, which never changes the result.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
     sketches = checkpoint_as_table(with_fields(docs, _sketch(similarity)).drop("text"))
     members = checkpoint_as_table(_members(sketches))
-    is_first = (F.col("doc_id") == F.col("class_id")) & (F.col("n_shingles") > 0)
-    classes = members.where(is_first).drop("class_id")
+    classes = members.where(F.col("doc_id") == F.col("class_id")).drop("class_id")
     blocks = checkpoint_as_table(_blocks(classes, sketches).join(classes, "doc_id"))
+    share = blocks.count() // shuffle_partitions(docs.sparkSession)
+    cell_sets = cell_sets or min(max(share, _FEWEST_CELL_SETS), _MOST_CELL_SETS)
     sets = checkpoint_as_table(_with_shingles(blocks, docs, similarity))
     cores = _cores(sets, similarity, cell_sets)
     tiled = sets.join(_tiles_of(blocks, cores, similarity, cell_sets), "doc_id")
@@ -92,7 +98,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         rows = narrowed_to(docs, repeated).join(repeated, "doc_id", "left_semi")
         packed = rows.select("doc_id", "text", F.struct("*").alias("row"))
         untouched = untouched.unionByName(first_row(packed, ["doc_id"], ["text"]).select("row.*"))
-    return untouched.select([F.col(f"`{name.replace('`', '``')}`") for name in docs.columns])
+    return untouched.select(*map(quoted, docs.columns))
 
 
 def _signed(arrays: list[np.ndarray]) -> pa.ListArray:
@@ -174,9 +180,13 @@ def _cores(sets: DataFrame, similarity: Similarity, cell_sets: int) -> DataFrame
 
     Jaccard distance is a metric, so any two of them are linked, however the centre was chosen.
     """
-    large = sets.groupBy("block").count().where(F.col("count") > cell_sets)
-    crowds = join_summary(sets.select("block", "doc_id"), large, ["block"], "left_semi")
-    voters = checkpoint_as_table(top_rows(crowds, ["block"], [F.xxhash64("doc_id")], _VOTERS))
+    voters = checkpoint_as_table(
+        sets.groupBy("block", F.pmod(F.xxhash64("doc_id"), F.lit(_VOTERS)))
+        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"))
+        .withColumn("block_size", F.sum("n").over(Window.partitionBy("block")))
+        .where(F.col("block_size") > cell_sets)
+        .select("doc_id")
+    )
     centres = checkpoint_as_table(
         sets.join(voters, "doc_id", "left_semi")
         .select("block", F.explode("shingles").alias("shingle"))
@@ -207,10 +217,13 @@ def _tiles_of(
     starts = F.lit(similarity.band_starts)
     banded = blocks.withColumn("band", F.size(F.filter(starts, lambda start: start <= size)))
     banded = flag_matches(banded, cores, ["doc_id"], "in_core")
-    parts = F.ceil(F.greatest(F.count("*") / cell_sets, F.sum(size) / CELL_SHINGLES))
+    parts = F.ceil(F.greatest(F.count("*") / cell_sets, F.sum(size) / _CELL_SHINGLES))
 
     def cell(part: Column) -> Column:
-        return F.struct(band, in_core, part.alias("part"))
+        return F.shiftleft(2 * band + in_core.cast("bigint"), _PART_BITS) + part
+
+    def needs_tile(other: Column) -> Column:
+        return ~in_core | (F.getbit(other, F.lit(_PART_BITS)) == 0)
 
     cells = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), cell)
     nearby = Window.partitionBy("block").orderBy(band).rangeBetween(-1, 1)
@@ -218,7 +231,7 @@ def _tiles_of(
         banded.groupBy("block", band, in_core)
         .agg(parts.alias("parts"))
         .withColumn("partners", F.flatten(F.collect_list(cells).over(nearby)))
-        .withColumn("partners", F.filter("partners", lambda other: ~(in_core & other.in_core)))
+        .withColumn("partners", F.filter("partners", needs_tile))
     )
     own = cell(F.pmod(F.xxhash64("doc_id"), F.col("parts")))
 
