@@ -80,11 +80,13 @@ class Sample:
         features = map_texts("text", lambda texts: featurize(texts).to_arrow(), SPARSE_ROW)
         in_order = self.rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
         table = in_order.select("label", features.alias("features")).toArrow()
-        labels = table["label"].to_pylist()
+        labels, matrix = table["label"].to_pylist(), SparseRows.from_arrow(table["features"])
+        del table
+        pa.default_memory_pool().release_unused()
         number_of, drawn = {label: n for n, label in enumerate(self.classes)}, Counter(labels)
         weights = np.array([self.label_counts[label] / drawn[label] for label in labels])
         return Examples(
-            SparseRows.from_arrow(table["features"]),
+            matrix,
             np.array([number_of[label] for label in labels], np.int64),
             weights / weights.mean() if labels else weights,
         )
