@@ -25,6 +25,22 @@ from courtledger.llm.perfect_hash import PerfectHash
 # The pattern that splits a text into pre-tokens for the 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and numbers that Unicode added after version 16. tiktoken splits them like symbols,
+# and a text's ids must not change when the regex package learns a script.
+_NEWER_CHARACTERS = (
+    "[\u0558\u058b-\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce-\ua7cf\ua7d2\ua7d4"
+    "\ua7dd\ua7e2\ua7f1\uab6c-\uab6d\U000107bb-\U000107bf\U00010940-\U00010959"
+    "\U00010ec5-\U00010ec7\U00010ed9-\U00010eee\U00011b0a\U00011db0-\U00011ddb"
+    "\U00011de0-\U00011de9\U00011df1\U0001246f\U00012475-\U0001247f\U00012550-\U00012686"
+    "\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff"
+    "\U00018cd6-\U00018cda\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191"
+    "\U000191a0-\U000191d2\U0001b123-\U0001b128\U0001b168\U0001d6a6\U0001df1f-\U0001df24"
+    "\U0001df2b-\U0001df81\U0001df90-\U0001df96\U0001dfcd-\U0001dfff\U0001e6c0-\U0001e6de"
+    "\U0001e6e0-\U0001e6e2\U0001e6e4-\U0001e6e5\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4"
+    "\U0001e6fe-\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead"
+    "\U000323b0-\U00033479\U0003d000-\U0003fc3f]"
+)
+
 # Each distinct pre-token of a chunk is looked up once, so larger chunks trade memory for work.
 _CHUNK_BYTES = 1 << 20
 
@@ -88,7 +104,8 @@ class Tokenizer:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        split = [pa.array(self._pattern.findall(text), pa.binary()) for text in texts.to_pylist()]
+        has_newer = pc.match_substring_regex(texts, _NEWER_CHARACTERS).to_pylist()
+        split = list(map(self._pre_tokens, texts.to_pylist(), has_newer))
         pieces = pa.chunked_array(split, pa.binary()).combine_chunks().dictionary_encode()
         packed, ends = flat_bytes(self._look_up(pieces.dictionary).take(pieces.indices))
         first_piece = offsets_of([len(of_text) for of_text in split])
@@ -103,6 +120,13 @@ class Tokenizer:
         joined = pc.binary_join(lists(offsets_of(lengths), tokens), b"")
         return pc.if_else(ids.is_valid(), joined, None)
 
+    def _pre_tokens(self, text: str, has_newer: bool) -> pa.Array:
+        """The matches of the pattern, to which ``_NEWER_CHARACTERS`` are shown as a symbol."""
+        if not has_newer:
+            return pa.array(self._pattern.findall(text), pa.binary())
+        matches = self._pattern.finditer(regex.sub(_NEWER_CHARACTERS, "\ufffd", text))
+        return pa.array([text[match.start() : match.end()] for match in matches], pa.binary())
+
     def _look_up(self, pieces: pa.Array) -> pa.Array:
         """The ids of each pre-token, packed into bytes."""
         index = self._whole_tokens.find(pieces)

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -56,6 +57,13 @@ def test_any_texts_are_encoded_as_by_the_library(tokenizer, library, texts):
     assert tokenizer.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+def test_every_letter_number_and_space_is_split_as_by_the_library(tokenizer, library):
+    characters = regex.findall(r"[\p{L}\p{N}\s]", "".join(map(chr, range(0x110000))))
+    texts = [f"a{character}'s  {character}1" for character in characters]
+    ids = tokenizer.encode(pa.array(texts)).to_pylist()
+    assert [text for text, found in zip(texts, ids) if found != library(text)] == []
+
+
 def test_odd_texts_repeated_rows_and_clashing_columns(spark, tokenizer, library):
     texts = [*ODD_TEXTS, *ODD_TEXTS[:4], "<|endoftext|>", "=" * 5001]
     docs = documents(spark, texts).withColumns({"token_ids": F.lit(1), "decoded": F.lit(2)})
