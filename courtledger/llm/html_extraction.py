@@ -75,12 +75,15 @@ def main_text(html: str) -> str:
 def _outside_surroundings(nodes: list[Node]) -> list[Node]:
     """The nodes with text that are neither marked as surroundings nor comments, in page order.
 
-    The mark of a general element is overruled if it holds the headline and a third of the text.
+    The mark of a general element is overruled if it holds the headline and a third of the text,
+    and that of a form if it wraps the whole page, surroundings and all.
     """
     body = nodes[0]
     unmarked, after_headline, after_prose = {body}, False, False
     for node in nodes[1:]:
         holds_page = node.has_headline and 3 * (node.chars - node.link_chars) > body.chars
+        if node.tag == "form" and node.chars == body.chars:
+            holds_page |= any(child.surrounding for child in node.children)
         is_marked = node.surrounding and (node.tag == "header" or not holds_page)
         if node.parent in unmarked and not is_marked and not (after_prose and _is_thread(node)):
             unmarked.add(node)

@@ -31,8 +31,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)\s*+(?:=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?""")
 
-# Python refuses to read a number this long.
-_ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
+# Python refuses to read a very long number, and eight digits are beyond Unicode already.
+_LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*;?")
 
 # The open elements that a start tag ends. Every block also ends an open paragraph.
 _ENDED_BY = {
@@ -54,6 +54,10 @@ _SURROUNDING_WORDS = set(
     "replies reply share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 _ARTICLE_WORDS = {"article", "entry", "post", "story"}
+# Names such as has-sidebar, tag-social or comments-open give a layout, a topic or a state.
+_NOT_A_ROLE = re.compile(
+    r"(?:category|has|no|tag|with|without)[-_].*|.*[-_](?:closed|disabled|enabled|open)"
+)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -103,10 +107,10 @@ class _TreeBuilder:
             position, tag = markup.end(), (markup["tag"] or "").lower()
             if markup["end"]:
                 self._end(tag)
-            elif tag in _RAW_TEXT and not markup["attributes"].endswith("/"):
+            elif tag in _RAW_TEXT and not _closes_itself(markup["attributes"]):
                 end = re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE)
                 position = end.search(html, position).start()
-            elif tag and not (tag in _NO_PROSE and markup["attributes"].endswith("/")):
+            elif tag and not (tag in _NO_PROSE and _closes_itself(markup["attributes"])):
                 self._start(tag, markup["attributes"])
         self._add_text(html[position:])
 
@@ -122,8 +126,7 @@ class _TreeBuilder:
         pairs = reversed(_ATTRIBUTE.findall(attribute_text))
         attributes = {name.lower(): value.strip("\"'") for name, value in pairs}
         outer = self._stack[-1]
-        names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-        words = {tag, *(word.lower() for word in _NAME_WORD.findall(names))}
+        words = {tag, *_role_words(attributes)}
         in_article = outer.in_article or tag == "main" or not words.isdisjoint(_ARTICLE_WORDS)
         surrounding = _is_surrounding(tag, words, in_article)
         unseen = outer.unseen or tag in _NO_PROSE or _is_hidden(attributes)
@@ -155,7 +158,7 @@ class _TreeBuilder:
         inner = self._stack[-1]
         if text and not inner.unseen and (self._run or not text.isspace()):
             if "&" in text:
-                text = unescape(_ENDLESS_REFERENCE.sub("\ufffd", text))
+                text = unescape(_LONG_REFERENCE.sub(r"&#\1;", text))
             run = self._current_run()
             run.pieces.append(text)
             if inner.in_link:
@@ -173,6 +176,19 @@ class _TreeBuilder:
         return self._run
 
 
+def _closes_itself(attribute_text: str) -> bool:
+    """Whether a tag ends in a slash that is not the end of an unquoted value."""
+    values = [value for _, value in _ATTRIBUTE.findall(attribute_text)] or [""]
+    return attribute_text.endswith("/") and not values[-1].endswith("/")
+
+
+def _role_words(attributes: dict) -> list[str]:
+    """The words, in lower case, with which an element's class, id and role say what it is."""
+    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).split()
+    roles = " ".join(name for name in names if not _NOT_A_ROLE.fullmatch(name))
+    return [word.lower() for word in _NAME_WORD.findall(roles)]
+
+
 def _is_hidden(attributes: dict) -> bool:
     return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
 

@@ -43,6 +43,13 @@ LAYOUTS = {
     "list": f"<div>{HEADLINE}<p>{PARAGRAPHS[0]}<ul><li>{'<li>'.join(PARAGRAPHS[1:])}</ul></div>",
     "unclosed": f"<title>t</title>{MENU}<div>{HEADLINE}<p><b>{'<p>'.join(PARAGRAPHS)}</i></span>",
     "in a form": f"<form><div>{MENU}</div><div>{HEADLINE}{paragraphs()}</div></form>",
+    "in a form, lesser headline": f"""<form><nav>{MENU}</nav><div><h2>{TITLE}</h2>{paragraphs()}
+        </div><footer>{prose(6, 30)}</footer></form>""",
+    "layout and topic names": f"""<div class="page has-sidebar"><aside>{prose(5, 200)}</aside>
+        <article class="post tag-social comments-open"><h2>{TITLE}</h2>{paragraphs()}</article>
+        <div class="comments comments-open">{REMARKS}</div></div>""",
+    "slashes in tags": f"""<div>{HEADLINE}<script src=/a/>run()</script><script src="b"/>
+        {paragraphs()}</div>""",
 }
 
 
@@ -86,6 +93,8 @@ def test_odd_pages_repeated_rows_and_clashing_columns(spark):
         "<![odd[ <p a=1 a class>one</p> </div></p>": "one",
         "<a " * 100_000: "",
         f"a < b &#{'9' * 5000};": "a < b \ufffd",
+        f"&#{'0' * 5000}65; &#{'0' * 5000};": "A \ufffd",
+        f"<form><h2>Write to us</h2>{paragraphs()}</form>": "",
         "<div>" * 20_000 + "deep": "deep",
         paragraphs(long): "\n".join(long),
     }
