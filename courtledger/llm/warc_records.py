@@ -106,7 +106,8 @@ def _headers(text: bytes) -> dict[str, str]:
 
 def _agrees(stated: str | None, data: bytes) -> bool:
     """Whether a digest in base 32 or 16 is right. An absent or unknown one is not held wrong."""
-    algorithm, _, value = (stated or "").lower().partition(":")
+    label, _, value = (stated or "").lower().partition(":")
+    algorithm = label.replace("-", "")
     if algorithm not in _DIGESTS:
         return True
     found = hashlib.new(algorithm, data).digest()

@@ -1,6 +1,7 @@
 """Archives written and read back, whole and damaged."""
 
 import gzip
+import hashlib
 import io
 import random
 from pathlib import Path
@@ -105,3 +106,13 @@ def test_a_damaged_record_is_reported_and_the_next_is_read(error, damaged):
 
 def test_a_cut_off_archive_ends_with_an_error():
     assert [record.error for record in read(member(b"a"), member(b"b")[:-9])] == [None, "truncated"]
+
+
+@pytest.mark.parametrize("label", ["sha1", "SHA-1", "sha256", "sha-256"])
+def test_a_digest_is_verified_however_its_algorithm_is_spelled(label):
+    stated = hashlib.new(label.lower().replace("-", ""), b"original").hexdigest()
+    headers = {"WARC-Type": "resource", "WARC-Payload-Digest": f"{label}:{stated}"}
+    # The second payload is altered on purpose, for this test.
+    members = [warc_records.compressed(headers, block, 1) for block in (b"original", b"altered")]
+    found = warc_records.read(io.BytesIO(b"".join(members)), 1 << 20)
+    assert [record.error for record in found] == [None, "bad_payload_digest"]
