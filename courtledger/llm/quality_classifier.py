@@ -5,6 +5,7 @@ hashed words and character n-grams each have a learned vector, a document is the
 vectors, and a softmax layer reads that mean.
 """
 
+import string
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtledger.llm.batches import map_texts, run_sums
+from courtledger.llm.batches import flat_bytes, map_texts, run_sums
 from courtledger.llm.features import Occurrences, SparseRows, character_ngrams, softmax
 from courtledger.llm.hashing import GOLDEN, Words
 from courtledger.llm.training import Examples, Sample, SampleSize, shuffled
@@ -20,6 +21,7 @@ from courtledger.llm.training import Examples, Sample, SampleSize, shuffled
 MIN_SCORE = 0.3
 
 _LABELS = (0, 1)
+_IS_PUNCTUATION = np.array([chr(byte) in string.punctuation for byte in range(256)])
 
 
 @dataclass(frozen=True)
@@ -99,12 +101,26 @@ def _shares(texts: pa.Array, settings: Settings) -> SparseRows:
     features = [
         Occurrences(rows, hashes),
         Occurrences(dittos, np.full(len(dittos), GOLDEN)),
+        _punctuation_pairs(texts),
         *character_ngrams(texts, settings.ngram_sizes, within_words=True),
     ]
     counts = SparseRows.counting(features, len(texts), settings.bits)
     return counts.divided_by(run_sums(counts.values, counts.offsets))
 
 
+def _punctuation_pairs(texts: pa.Array) -> Occurrences:
+    """One n-gram for any two ASCII punctuation marks in a row.
+
+    What is learned from runs of one symbol thus also holds for symbols that the sample lacks.
+    """
+    data, offsets = flat_bytes(texts)
+    is_mark = _IS_PUNCTUATION.take(data)
+    starts = np.flatnonzero(is_mark[:-1] & is_mark[1:])
+    rows = np.searchsorted(offsets, starts, "right") - 1
+    rows = rows[starts + 1 < offsets[rows + 1]].astype(np.uint32)
+    return Occurrences(rows, np.full(len(rows), ~GOLDEN))
+
+
 def _descend(examples: Examples, settings: Settings) -> QualityModel:
     """Stochastic gradient descent on the log loss, at a rate that falls linearly to zero.
 

@@ -109,6 +109,14 @@ def test_the_quality_model_does_not_depend_on_partitions_and_scores_odd_texts(sm
     assert dict(scores)[None] == dict(scores)[""]
 
 
+def test_runs_of_symbols_that_no_labelled_text_has_are_poor(spark, small):
+    good = small.documents.join(small.labels.where("quality = 1"), "doc_id").where("n_chars > 500")
+    model = quality_classifier.train(small.documents, small.labels)
+    # Good texts, corrupted on purpose for this test.
+    littered = good.withColumn("text", F.regexp_replace("text", " ", "~@^ "))
+    assert not good.isEmpty() and quality_classifier.drop_poor(littered, model).isEmpty()
+
+
 def test_held_out_toxic_documents_are_found(spark, medium):
     assessed = queries.toxicity_severity(spark, medium.folder)
     labels = medium.labels.where("quality = 1").select("doc_id", F.col("toxic").alias("label"))
