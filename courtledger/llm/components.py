@@ -7,7 +7,7 @@ in MapReduce and beyond" (SoCC 2014), and takes a polylogarithmic number of pass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtledger.operators.rows import join_summary
+from courtledger.operators.rows import join_summary, never_broadcast
 from courtledger.session import checkpoint_as_table
 
 
@@ -38,7 +38,7 @@ def component_roots(links: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("lowest"))
+    return never_broadcast(edges.groupBy("node").agg(F.min("root").alias("lowest")))
 
 
 def _only_stars(edges: DataFrame) -> bool:

@@ -9,6 +9,8 @@
    of the same or of adjacent bands. Every other possible pair lies in just one tile, where bitmap
    signatures bound its overlap before the sorted sets are intersected.
 5. The spanning trees of the cores and the tiles are merged into connected components.
+
+No table of documents, classes or links is broadcast, since all of them grow with the corpus.
 """
 
 import math
@@ -26,8 +28,15 @@ from courtledger.llm.components import component_roots
 from courtledger.llm.shingle_sets import Similarity, fingerprint, shingle_sets, signatures
 from courtledger.llm.tiles import TILE_RESULT, compare
 from courtledger.operators.hot_groups import HotGroups
-from courtledger.operators.rows import first_row, flag_matches, join_summary, narrowed_to, top_rows
-from courtledger.session import checkpoint_as_table, shuffle_partitions
+from courtledger.operators.rows import (
+    first_row,
+    flag_matches,
+    join_summary,
+    narrowed_to,
+    never_broadcast,
+    split_by_keys,
+)
+from courtledger.session import checkpoint_as_table, releasing_shuffles, shuffle_partitions
 
 # A cell has at most about so many shingles, and one task's share of the sets within these bounds.
 _CELL_SHINGLES = 1 << 20
@@ -52,24 +61,28 @@ def near_duplicates(
     columns are ignored. ``cell_sets`` overrides the size of cells, which never changes the result.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
-    sketches = checkpoint_as_table(with_fields(docs, _sketch(similarity)).drop("text"))
-    members = checkpoint_as_table(_members(sketches))
-    classes = members.where(F.col("doc_id") == F.col("class_id")).drop("class_id")
-    blocks = checkpoint_as_table(_blocks(classes, sketches).join(classes, "doc_id"))
-    share = blocks.count() // shuffle_partitions(docs.sparkSession)
-    cell_sets = cell_sets or min(max(share, _FEWEST_CELL_SETS), _MOST_CELL_SETS)
-    sets = checkpoint_as_table(_with_shingles(blocks, docs, similarity))
-    cores = _cores(sets, similarity, cell_sets)
-    tiled = sets.join(_tiles_of(blocks, cores, similarity, cell_sets), "doc_id")
-    linked = checkpoint_as_table(_compared(tiled, similarity).unionByName(_as_cliques(cores)))
-
-    roots = component_roots(linked.select("doc_id", "root")).withColumnRenamed("node", "class_id")
+    with releasing_shuffles(docs.sparkSession):
+        sketches = checkpoint_as_table(with_fields(docs, _sketch(similarity)).drop("text"))
+        members = checkpoint_as_table(_members(sketches))
+        is_first = F.col("doc_id") == F.col("class_id")
+        classes = never_broadcast(members.where(is_first).drop("class_id"))
+        blocks = checkpoint_as_table(_blocks(classes, sketches).join(classes, "doc_id"))
+        share = blocks.count() // shuffle_partitions(docs.sparkSession)
+        cell_sets = cell_sets or min(max(share, _FEWEST_CELL_SETS), _MOST_CELL_SETS)
+        sets = checkpoint_as_table(_with_shingles(blocks, docs, similarity))
+        cores = _cores(sets, similarity, cell_sets)
+        tiles = _tiles_of(blocks, cores, similarity, cell_sets)
+        tiled = sets.join(never_broadcast(tiles), "doc_id")
+        linked = checkpoint_as_table(_compared(tiled, similarity).unionByName(_as_cliques(cores)))
+        roots = component_roots(linked.select("doc_id", "root")).toDF("class_id", "root")
+
     degrees = linked.groupBy(F.col("doc_id").alias("class_id")).agg(F.sum("links").alias("links"))
-    placed = join_summary(members, degrees.join(roots, "class_id", "left"), ["class_id"], "left")
+    per_class = degrees.join(never_broadcast(roots), "class_id", "left")
+    placed = join_summary(members, never_broadcast(per_class), ["class_id"], "left")
     n_links = F.coalesce(F.col("copies") - 1, F.lit(0)) + F.coalesce("links", F.lit(0))
     return (
         sketches.select("doc_id", "n_shingles")
-        .join(placed.drop("n_shingles"), "doc_id", "left")
+        .join(never_broadcast(placed.drop("n_shingles")), "doc_id", "left")
         .select(
             "doc_id",
             "n_shingles",
@@ -92,13 +105,19 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         .count()
         .where(F.col("doc_id").isNotNull() & (doomed | (F.col("count") > 1)))
     )
-    untouched = docs.join(affected.select("doc_id"), "doc_id", "left_anti")
+    ids = affected.select("doc_id")
+    doubtful, untouched = split_by_keys(docs, ids)
+    kept = untouched.unionByName(doubtful.join(never_broadcast(ids), "doc_id", "left_anti"))
     repeated = affected.where(~doomed).select("doc_id")
     if not repeated.isEmpty():
-        rows = narrowed_to(docs, repeated).join(repeated, "doc_id", "left_semi")
-        packed = rows.select("doc_id", "text", F.struct("*").alias("row"))
-        untouched = untouched.unionByName(first_row(packed, ["doc_id"], ["text"]).select("row.*"))
-    return untouched.select(*map(quoted, docs.columns))
+        packed = _with_ids(docs, repeated).select("doc_id", "text", F.struct("*").alias("row"))
+        kept = kept.unionByName(first_row(packed, ["doc_id"], ["text"]).select("row.*"))
+    return kept.select(*map(quoted, docs.columns))
+
+
+def _with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows that have one of the ids. Few others are shuffled."""
+    return narrowed_to(rows, ids).join(never_broadcast(ids), "doc_id", "left_semi")
 
 
 def _signed(arrays: list[np.ndarray]) -> pa.ListArray:
@@ -133,7 +152,7 @@ def _members(sketches: DataFrame) -> DataFrame:
     classes = per_id.groupBy("fingerprint").agg(
         F.min("doc_id").alias("class_id"), F.sum("rows").alias("copies")
     )
-    return join_summary(per_id, classes, ["fingerprint"]).drop("rows")
+    return join_summary(per_id, never_broadcast(classes), ["fingerprint"]).drop("rows")
 
 
 def _blocks(classes: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -151,17 +170,34 @@ def _blocks(classes: DataFrame, sketches: DataFrame) -> DataFrame:
         .where("is_shared")
         .groupBy("doc_id")
         .agg(F.collect_list("signature").alias("signatures"))
-        .join(quorums, "doc_id")
+        .join(never_broadcast(quorums), "doc_id")
         .where(F.size("signatures") >= F.col("quorum"))
     )
-    shared = candidates.select("doc_id", signature)
-    first_holders = shared.groupBy("signature").agg(F.min("doc_id").alias("first"))
-    links = join_summary(shared, first_holders, ["signature"]).select("doc_id", "first")
-    roots = component_roots(links)
+    roots = component_roots(_rare_links(candidates))
     both_ends = F.explode(F.array("node", "root")).alias("doc_id")
     return roots.select(both_ends, F.col("root").alias("block")).distinct()
 
 
+def _rare_links(candidates: DataFrame) -> DataFrame:
+    """Each class with the first holders of its signatures, but for the ``quorum - 1`` commonest.
+
+    Similar sets share a quorum, so both keep the rarest signature that they share. The common
+    ones come from stock phrases, and would chain ever more of a growing corpus into one block.
+    """
+    shared = candidates.select("doc_id", "quorum", F.explode("signatures").alias("signature"))
+    holders = shared.groupBy("signature").agg(
+        F.count("*").alias("holders"), F.min("doc_id").alias("first")
+    )
+    by_rarity = F.sort_array(F.collect_list(F.struct("holders", "signature", "first")))
+    firsts = F.slice("by_rarity.first", 1, (F.size("by_rarity") - F.col("quorum") + 1).cast("int"))
+    return (
+        join_summary(shared, never_broadcast(holders), ["signature"])
+        .groupBy("doc_id", "quorum")
+        .agg(by_rarity.alias("by_rarity"))
+        .select("doc_id", F.explode(F.array_distinct(firsts)).alias("first"))
+    )
+
+
 def _with_shingles(blocks: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Shingle the blocks' texts again, which is cheaper than having kept all sets."""
 
@@ -169,7 +205,7 @@ def _with_shingles(blocks: DataFrame, docs: DataFrame, similarity: Similarity) -
         sets = shingle_sets(texts, similarity.shingle_words)
         return records(found=[fingerprint(shingles) for shingles in sets], shingles=_signed(sets))
 
-    texts = narrowed_to(docs, blocks.select("doc_id")).join(blocks, "doc_id")
+    texts = narrowed_to(docs, blocks.select("doc_id")).join(never_broadcast(blocks), "doc_id")
     sets = with_fields(texts, map_texts("text", shingle, "found binary, shingles array<bigint>"))
     own = F.when(F.col("found") == F.col("fingerprint"), F.col("shingles"))
     return sets.groupBy("doc_id", "block", "copies").agg(F.any_value(own, True).alias("shingles"))
@@ -188,7 +224,7 @@ def _cores(sets: DataFrame, similarity: Similarity, cell_sets: int) -> DataFrame
         .select("doc_id")
     )
     centres = checkpoint_as_table(
-        sets.join(voters, "doc_id", "left_semi")
+        _with_ids(sets, voters)
         .select("block", F.explode("shingles").alias("shingle"))
         .groupBy("block", "shingle")
         .count()
@@ -216,7 +252,7 @@ def _tiles_of(
     band, size, in_core = F.col("band"), F.col("n_shingles"), F.col("in_core")
     starts = F.lit(similarity.band_starts)
     banded = blocks.withColumn("band", F.size(F.filter(starts, lambda start: start <= size)))
-    banded = flag_matches(banded, cores, ["doc_id"], "in_core")
+    banded = flag_matches(banded, never_broadcast(cores), ["doc_id"], "in_core")
     parts = F.ceil(F.greatest(F.count("*") / cell_sets, F.sum(size) / _CELL_SHINGLES))
 
     def cell(part: Column) -> Column:
@@ -239,7 +275,7 @@ def _tiles_of(
         left, right = F.least(own, other).alias("left"), F.greatest(own, other).alias("right")
         return F.struct(left, right, (own > other).alias("is_right"))
 
-    placed = join_summary(banded, bands, ["block", "band", "in_core"])
+    placed = join_summary(banded, never_broadcast(bands), ["block", "band", "in_core"])
     return placed.select("doc_id", F.transform("partners", tile).alias("tiles"))
 
 

@@ -1,6 +1,7 @@
 """The Jaccard join against a comparison of all pairs."""
 
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -9,13 +10,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from courtledger.llm import definitions, queries
+from courtledger.llm import components, definitions, jaccard_join, queries
 from courtledger.llm.components import component_roots
 from courtledger.llm.jaccard_join import drop_near_duplicates, near_duplicates
 from courtledger.llm.shingle_sets import Similarity, signatures
 from courtledger.llm.tiles import Tile
+from courtledger.session import SHUFFLE_CLEANUP, checkpoint_as_table
 from tests.llm.support import ODD_TEXTS, documents, lowered, prose, run_sql, table, words_of
-from tests.support.tables import assert_same_rows, tuples_of
+from tests.support.tables import assert_same_rows, physical_plan, tuples_of
 
 
 def all_pairs(texts: list[str | None], similarity: Similarity) -> list[tuple]:
@@ -48,6 +50,40 @@ def drifting_copies(seed: int, n_words: int, count: int) -> list[str]:
     return [" ".join(words) for words in texts]
 
 
+@pytest.fixture
+def steps(monkeypatch) -> list[tuple]:
+    """The plan and the result of every table that the join saves."""
+    found = []
+
+    def save(rows):
+        found.append((physical_plan(rows), checkpoint_as_table(rows)))
+        return found[-1][1]
+
+    for module in (components, jaccard_join):
+        monkeypatch.setattr(module, "checkpoint_as_table", save)
+    return found
+
+
+def test_no_table_of_documents_or_links_passes_through_a_broadcast(spark, steps):
+    eager = spark.newSession()
+    eager.conf.set("spark.sql.autoBroadcastJoinThreshold", str(1 << 62))
+    rows = list(enumerate(drifting_copies(0, 66, 20)))
+    kept = drop_near_duplicates(table(eager, "doc_id bigint, text string", [rows[0], *rows]))
+    plans = "".join([physical_plan(kept), *(plan for plan, _ in steps)])
+    keys = re.findall(r"BroadcastHashJoin \[.*?\], \[([a-z]+)", plans)
+    assert set(keys) == {"number", "block"}, "only bitmaps and one row for each large block"
+    assert eager.conf.get(SHUFFLE_CLEANUP, None) is None
+
+
+def test_a_stock_phrase_does_not_chain_unrelated_pairs_into_one_block(spark, steps):
+    texts = [f"{prose(0, 25)} {prose(1 + n // 2, 100)} ending{n}" for n in range(200)]
+    found = near_duplicates(documents(spark, texts))
+    pairs = [(n, n - n % 2) for n in range(200)]
+    assert tuples_of(found, "doc_id", "component_id") == pairs
+    blocks = next(saved for _, saved in steps if "block" in saved.columns)
+    assert tuples_of(blocks, "doc_id", "block") == pairs
+
+
 def test_the_corpus_has_the_components_that_its_sql_finds(spark, small):
     expected = run_sql(small.folder, definitions.JACCARD_COMPONENTS)
     assert_same_rows(queries.jaccard_components(spark, small.folder), expected)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from courtledger.operators.hot_groups import HotGroups
 from courtledger.operators.ranking import with_ranks
-from courtledger.operators.rows import join_summary, narrowed_to
+from courtledger.operators.rows import join_summary, narrowed_to, split_by_keys
 from courtledger.operators.running import (
     BEFORE,
     WHOLE_GROUP,
@@ -122,6 +122,22 @@ def test_keys_are_broadcast_only_while_they_are_small(spark):
     assert narrowed_to(rows, keys, max_bytes=10) is rows
 
 
+def test_millions_of_keys_still_spare_most_rows_the_shuffle(spark):
+    rows, keys = spark.range(-100_000, 100_000), spark.range(2_000_000)
+    kept = dict(narrowed_to(rows, keys).groupBy(F.col("id") >= 0).count().collect())
+    assert kept[True] == 100_000 and kept[False] < 10_000
+
+
+def test_a_split_by_crowded_bitmaps_loses_no_row_and_no_match(spark):
+    number = F.nullif(F.col("id") % 1000, F.lit(1)).cast("int")
+    rows, keys = spark.range(2000).select(number.alias("id")), spark.range(0, 60_000, 2)
+    doubtful, others = (
+        Counter(row.id for row in part.collect()) for part in split_by_keys(rows, keys, 4096)
+    )
+    assert doubtful + others == dict.fromkeys([0, None, *range(2, 1000)], 2)
+    assert others.pop(None) == 2 and others and all(number % 2 for number in others)
+
+
 def test_ranks_share_ties_and_skip_nulls(either_spark):
     values = [3.0, None, 1.5, 3.0, 0.0, -0.0, -2.0, *range(10, 30)]
     rows = [{"season": "s", "player": number, "pts": pts} for number, pts in enumerate(values)]
