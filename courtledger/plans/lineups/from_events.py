on_court_advanced_box: shuffle each stay on court once

Symptom: on_court_advanced_box wrote and read 275 MB of shuffle for 62 MB of input.
Evidence: Repeating each player for every stretch between substitutions turned 0.5 million stays into 4.2 million rows, and that join with its sums moved 131 MB. Sorting all events, with clock columns that the report never uses, moved 110 MB.
Fix: Expand rows after the shuffles instead of before them. Whole stays are joined, by blocks of 64 stretches, to club totals and to the plays that name the player; only the events and columns in use are sorted. clutch_on_off shares the join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 697 -> 462 s, shuffle 2.90 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.71 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 705 -> 403 MB; at 6 GB of input CPU 2810 -> 1584 s, shuffle 19.47 -> 8.67 GB, spill 0.23 -> 0.18 GB, read 5.52 -> 4.32 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 1041 -> 1009 MB; with hot keys, at 1 GB of input CPU 753 -> 509 s, shuffle 3.57 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.76 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 705 -> 403 MB.

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from courtledger.functions import events as event
 from courtledger.functions.arithmetic import total_if
-from courtledger.functions.basketball import location, possessions_x100
-from courtledger.operators.rows import stacked
+from courtledger.functions.basketball import is_starter, location, possessions_x100
+from courtledger.operators.rows import join_summary, stacked
 from courtledger.operators.running import Running, previous
 from courtledger.plans.filters import Situation
 from courtledger.plans.games.events import margin_before
@@ -38,14 +38,22 @@ def _counted() -> dict[str, Column]:
     }
 
 
-def _sums(events: DataFrame, *by: Column | str) -> DataFrame:
+def _sums(events: DataFrame, *by: Column | str, timed: bool = True) -> DataFrame:
     return events.groupBy(*SEGMENT, "scorer", *by).agg(
-        F.sum("seconds").alias("seconds"),
+        *([F.sum("seconds").alias("seconds")] if timed else []),
         F.sum("points").alias("pts"),
         *(F.count_if(applies).alias(stat) for stat, applies in _counted().items()),
     )
 
 
+def _credits(plays: DataFrame) -> DataFrame:
+    """The plays that name an ``actor`` or an assisting ``helper``, as baskets and rebounds."""
+    named = (F.col("player1_id").alias("actor"), F.col("player2_id").alias("helper"))
+    counts = (_counted()[stat].cast("int").alias(stat) for stat in ("fgm", "oreb", "dreb"))
+    rows = plays.select(*SEGMENT, "scorer", *named, *counts)
+    return rows.dropna(how="all", subset=["actor", "helper"])
+
+
 def unit_tables(
     play_by_play: DataFrame,
     box_scores: DataFrame,
@@ -99,38 +107,57 @@ def advanced_box(
     Ratings are points per 100 possessions, which are the mean of both sides' estimates. The shares
     are of the team mates' baskets that the player assisted, and of the rebounds at each end.
     """
-    court = Court.of(play_by_play, box_scores, "player1_id", "player2_id", **_last_shooter())
-    plays = court.events.where(
+    is_play = (
         event.is_type(*event.SHOTS, event.FREE_THROW, event.REBOUND, event.TURNOVER)
-        & F.col("scorer").isNotNull()
+        & event.team().isNotNull()
         & F.col("period_no").between(start_period, end_period)
     )
-    is_credited = event.is_type(event.MADE_SHOT, event.REBOUND)
-    actor = F.when(is_credited, F.col("player1_id")).alias("actor")
-    helper = F.when(event.is_type(event.MADE_SHOT), F.col("player2_id")).alias("helper")
+    is_made, is_rebound = event.is_type(event.MADE_SHOT), event.is_type(event.REBOUND)
+    columns = {
+        "is_play": is_play,
+        "player1_id": F.when(is_play & (is_made | is_rebound), F.col("player1_id")),
+        "player2_id": F.when(is_play & is_made, F.col("player2_id")),
+    }
+    court = Court.of(
+        play_by_play,
+        box_scores,
+        *(value.alias(name) for name, value in columns.items()),
+        # An attempt that does not count itself still tells whether the next rebound is offensive.
+        where=is_play | event.is_type(*event.SHOTS, event.FREE_THROW),
+        only=[*columns, "eventmsgtype", "scorer", "points", "last_shot"],
+        **_last_shooter(),
+    )
+    plays = court.events.where("is_play")
+
+    # A player meets the clubs' totals of each segment, and only those plays that name them.
     player, is_own = F.col("player_id"), F.col("scorer") == F.col("team_id")
-    acted = F.col("actor").eqNullSafe(player)
+    is_total = F.isnull("actor") & F.isnull("helper")
+    acted, helped = F.col("actor").eqNullSafe(player), F.col("helper").eqNullSafe(player)
+    chances = {
+        "own_fgm": F.when(is_own, F.col("fgm")),
+        "attacking_reb": F.when(is_own, F.col("oreb")).otherwise(F.col("dreb")),
+        "defending_reb": F.when(is_own, F.col("dreb")).otherwise(F.col("oreb")),
+    }
 
-    def share(chances: Column, taken: Column) -> Column:
-        return F.try_divide(F.sum(F.when(taken, chances).otherwise(0)), F.sum(chances))
+    def share(rebounds: str) -> Column:
+        return F.try_divide(total_if(acted, rebounds), total_if(is_total, rebounds))
 
-    poss = F.sum(possessions_x100()) / 200
+    poss = F.sum(F.when(is_total, possessions_x100())) / 200
     scored, allowed = total_if(is_own, "pts"), total_if(~is_own, "pts")
     ratings = {"off_rating": scored, "def_rating": allowed, "net_rating": scored - allowed}
-    oreb, dreb = F.col("oreb"), F.col("dreb")
-    of_team_mates = F.when(is_own & ~acted, F.col("fgm")).otherwise(0)
-    with_starters = court.stays.where(player.isNull()).select(*TEAM_GAME)
+    of_team_mates = total_if(is_total, "own_fgm") - total_if(acted, "own_fgm")
+    with_starters = box_scores.where(is_starter()).select(*TEAM_GAME).distinct()
     return (
-        court.presence()
-        .where(player.isNotNull())
-        .join(_sums(plays, actor, helper), SEGMENT)
+        court.seen(stacked([_credits(plays), _sums(plays, timed=False)]))
+        .where(player.isNotNull() & (is_total | acted | helped))
+        .withColumns(chances)
         .groupBy(*CLUB_PLAYER)
         .agg(
             poss.alias("poss"),
             *(F.when(poss > 0, 100 * pts / poss).alias(name) for name, pts in ratings.items()),
-            share(of_team_mates, F.col("helper") == player).alias("ast_pct"),
-            share(F.when(is_own, oreb).otherwise(dreb), acted).alias("oreb_pct"),
-            share(F.when(is_own, dreb).otherwise(oreb), acted).alias("dreb_pct"),
+            F.try_divide(total_if(helped & ~acted, "own_fgm"), of_team_mates).alias("ast_pct"),
+            share("attacking_reb").alias("oreb_pct"),
+            share("defending_reb").alias("dreb_pct"),
         )
-        .join(with_starters, TEAM_GAME, "left_semi")
+        .transform(join_summary, with_starters, TEAM_GAME, "left_semi")
     )

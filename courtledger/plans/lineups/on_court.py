@@ -2,9 +2,11 @@
 
 A game's substitutions, by either club, cut it into segments numbered from 0. Events and units
 both carry that number, so matching them is a plain equi-join, and events can be added up per
-segment before it. Lost substitutions are not repaired: a unit may not have five members.
+segment before it. What lasts for many segments is joined by blocks of them, so that it is not
+repeated for each. Lost substitutions are not repaired: a unit may not have five members.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -15,7 +17,7 @@ from courtledger.functions import events as event
 from courtledger.functions.arithmetic import total, total_if
 from courtledger.functions.basketball import PLAYERS_ON_COURT, is_starter
 from courtledger.functions.lineup_ids import group_id_of
-from courtledger.operators.rows import join_summary
+from courtledger.operators.rows import join_summary, stacked
 from courtledger.operators.running import (
     BEFORE,
     Running,
@@ -31,10 +33,12 @@ from courtledger.plans.teams.games import TEAM_GAME, TEAM_SEASON
 from courtledger.session import checkpoint_as_table
 
 SEGMENT = ["game_id", "segment"]
+BLOCK = ["game_id", "block"]
 CLUB_PLAYER = [*TEAM_GAME, "player_id"]
 
-# A stay is spread over tasks in blocks of so many segments before it is written out for each one.
-_BLOCK_SEGMENTS = 1024
+# Blocks of so many segments spread a long game over tasks, and limit the stays that an event is
+# compared with to those under way when its block begins and one for each substitution in it.
+_BLOCK_SEGMENTS = 64
 
 
 def _is_substitution() -> Column:
@@ -43,7 +47,23 @@ def _is_substitution() -> Column:
 
 def _segment_after() -> Column:
     """The segment in force once an event has happened."""
-    return (F.col("segment") + _is_substitution().cast("int")).alias("segment")
+    return (F.col("segment") + F.col("is_substitution").cast("int")).alias("segment")
+
+
+def _block_of(segment: str) -> Column:
+    return F.expr(f"{segment} DIV {_BLOCK_SEGMENTS}")
+
+
+def _join_spans(rows: DataFrame, spans: DataFrame) -> DataFrame:
+    """Match each row with the spans of its block whose ``since`` to ``until`` cover its segment.
+
+    A block has few spans however many rows it has, so those are hashed and the rows are not sorted.
+    """
+    return (
+        rows.withColumn("block", _block_of("segment"))
+        .join(spans.hint("shuffle_hash"), BLOCK)
+        .where(F.col("segment").between(F.col("since"), F.col("until")))
+    )
 
 
 @dataclass(frozen=True)
@@ -65,28 +85,37 @@ class Court:
         box_scores: DataFrame,
         *columns: Column | str,
         where: Column | None = None,
+        only: Sequence[str] | None = None,
         **running: Running,
     ) -> Self:
         """Sort the events once, with more columns and running values, and save them.
 
-        With ``where``, only those events and the substitutions are kept.
+        With ``where``, only those events and the substitutions are kept. With ``only``, just those
+        columns are sorted and saved, besides the ones that number the events and give the stays.
         """
         elapsed = event.elapsed(F.col("clock"))
         earlier = {
             "reached": running_max(elapsed, BEFORE),
-            "segment": running_count(_is_substitution(), BEFORE),
+            "segment": running_count(F.col("is_substitution"), BEFORE),
         }
-        named = F.array(F.nullif("player1_id", "player2_id"), "player2_id")
+        named = F.struct(
+            event.team(),
+            F.nullif("player1_id", "player2_id").alias("leaving"),
+            F.col("player2_id").alias("entering"),
+        )
         always = [
             *("period_no", event.clock(), "eventmsgtype", event.points()),
             event.team().alias("scorer"),
+            _is_substitution().alias("is_substitution"),
             F.when(_is_substitution(), named).alias("exchanged"),
         ]
         kept = None if where is None else where | _is_substitution()
+        own = [*EVENT, "segment", "is_substitution", "exchanged"]
         events = checkpoint_as_table(
             game_events(play_by_play, [*always, *columns], earlier | running, where=kept)
             .withColumn("seconds", F.greatest(elapsed - F.greatest("reached", F.lit(0)), F.lit(0)))
             .drop("reached")
+            .select("*" if only is None else [*own, *only])
         )
         segment = F.col("segment")
         moves = walk(
@@ -101,20 +130,25 @@ class Court:
         return cls(events, stays)
 
     def presence(self) -> DataFrame:
-        """A row for each player and segment that they spend on court, partitioned by ``block``."""
-        size, start = _BLOCK_SEGMENTS, F.col("block") * _BLOCK_SEGMENTS
-        blocks = F.sequence(F.expr(f"since DIV {size}"), F.expr(f"until DIV {size}"))
-        segments = F.sequence(F.greatest("since", start), F.least("until", start + size - 1))
+        """The stays, each cut into one row for every ``block`` that it reaches into."""
+        start = F.col("block") * _BLOCK_SEGMENTS
+        blocks = F.sequence(_block_of("since"), _block_of("until"))
         return (
             self.stays.withColumn("block", F.explode(blocks))
-            .repartition(*TEAM_GAME, "block")
-            .select(*CLUB_PLAYER, "block", F.explode(segments).alias("segment"))
+            .withColumn("since", F.greatest("since", start))
+            .withColumn("until", F.least("until", start + _BLOCK_SEGMENTS - 1))
         )
 
+    def seen(self, rows: DataFrame) -> DataFrame:
+        """Rows that belong to a segment, each once for every stay that is under way in it."""
+        return _join_spans(rows, self.presence())
+
     def units(self) -> DataFrame:
         """``group_id`` and ``n_players`` per game, segment and club that has a starter."""
         return (
             self.presence()
+            .repartition(*TEAM_GAME, "block")
+            .withColumn("segment", F.explode(F.sequence("since", "until")))
             .groupBy(*SEGMENT, "team_id", "block")
             .agg(
                 group_id_of(F.sort_array(F.collect_list("player_id"))),
@@ -134,21 +168,25 @@ def _moves(events: DataFrame, box_scores: DataFrame) -> DataFrame:
     """The segments at which a player ``enters`` or leaves the court, and the game's last one.
 
     Each club with a starter also gets a null player who never leaves, so that it has a unit
-    even while nobody is known to be on court.
+    even while nobody is known to be on court. A row becomes its two moves only after the shuffle.
     """
-    starts = (
-        box_scores.where(is_starter())
-        .select(*TEAM_GAME, F.explode(F.array("player_id", F.lit(None))).alias("player_id"))
-        .withColumns({"segment": F.lit(0), "enters": F.lit(True)})
+    starts = box_scores.where(is_starter()).select(
+        *TEAM_GAME, F.col("player_id").alias("entering"), F.lit(0).alias("segment")
     )
     substitutions = (
-        events.where(_is_substitution())
-        .select("*", F.posexplode("exchanged").alias("role", "player_id"))
-        .select("game_id", "scorer", "player_id", _segment_after(), F.col("role") == 1)
-        .dropna()
+        events.where("is_substitution")
+        .select("game_id", "exchanged.*", _segment_after())
+        .dropna(subset=TEAM_GAME)
     )
     games = events.groupBy("game_id").agg(F.max(_segment_after()).alias("last_segment"))
-    return join_summary(starts.union(substitutions), games, ["game_id"])
+    is_start = F.col("segment") == 0
+    enters = (is_start | (F.col("role") == 1)).alias("enters")
+    return (
+        join_summary(stacked([substitutions, starts]), games, ["game_id"])
+        .select("*", F.posexplode(F.array("leaving", "entering")).alias("role", "player_id"))
+        .where(is_start | F.col("player_id").isNotNull())
+        .select(*CLUB_PLAYER, "segment", enters, "last_segment")
+    )
 
 
 def units_at_events(
@@ -214,8 +252,7 @@ def clutch_splits(
     lines = join_summary(box_scores.select(*CLUB_PLAYER, "season"), games, ["game_id"]).distinct()
     is_own = F.col("scorer") == F.col("team_id")
     while_on = (
-        court.presence()
-        .join(scoring, SEGMENT)
+        court.seen(scoring)
         .groupBy(*CLUB_PLAYER)
         .agg(total_if(is_own, "points").alias("for"), total_if(~is_own, "points").alias("against"))
     )

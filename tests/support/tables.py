@@ -2,7 +2,8 @@
 
 import math
 import os
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import duckdb
@@ -42,6 +43,22 @@ def physical_plan(frame: DataFrame, mode: str = "simple") -> str:
     return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), mode)
 
 
+def shuffles_of(frame: DataFrame) -> list[tuple[list[str], int]]:
+    """Run a query, and give the key columns and the number of rows of each of its shuffles."""
+
+    def below(node) -> Iterator[tuple[list[str], int]]:
+        if node.nodeName() == "Exchange":
+            keys = re.findall(r"(\w+)#", node.outputPartitioning().toString())
+            yield keys, node.metrics().apply("shuffleRecordsWritten").value()
+        if node.nodeName().endswith("QueryStage"):
+            yield from below(node.plan())
+        for number in range(node.children().size()):
+            yield from below(node.children().apply(number))
+
+    frame.collect()
+    return list(below(frame._jdf.queryExecution().executedPlan().executedPlan()))
+
+
 def run_sql(data_dir: str, statement: str, tables: Iterable[str] = TABLES) -> list[dict]:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
