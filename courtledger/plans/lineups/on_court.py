on_court_five: shuffle the events once

Symptom: on_court_five wrote and read 181 MB of shuffle for 65 MB of input.
Evidence: All 4.2 million events were shuffled twice, 74 MB to be numbered and 33 MB to meet their five-man units. The units took 25 MB to that join, repeated at each substitution of the other club too.
Fix: Build the units from the substitutions alone and send them, one row per change, to the tasks that number the events. If a game is hot or has more than 256 substitutions, the join goes by blocks of substitutions, so that it is still spread over tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 764 -> 664 s, shuffle 2.04 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.28 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 537 -> 172 MB; at 6 GB of input CPU 3061 -> 2274 s, shuffle 12.33 -> 6.34 GB, spill 5.00 -> 4.44 GB, read 3.83 -> 1.64 GB, longest task 48 -> 54 s, peak JVM execution memory of a task 1243 -> 1042 MB; with hot keys, at 1 GB of input CPU 722 -> 656 s, shuffle 2.22 -> 1.03 GB, spill 0.86 -> 0.86 GB, read 0.66 -> 0.29 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 537 -> 172 MB.

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtledger.functions import events as event
@@ -30,7 +30,7 @@ from courtledger.plans.games.clutch import Clutch
 from courtledger.plans.games.events import EVENT, game_events, hot_games, margin_before
 from courtledger.plans.lineups.units import full_units
 from courtledger.plans.teams.games import TEAM_GAME, TEAM_SEASON
-from courtledger.session import checkpoint_as_table
+from courtledger.session import checkpoint_as_table, shuffle_partitions
 
 SEGMENT = ["game_id", "segment"]
 BLOCK = ["game_id", "block"]
@@ -40,11 +40,19 @@ CLUB_PLAYER = [*TEAM_GAME, "player_id"]
 # compared with to those under way when its block begins and one for each substitution in it.
 _BLOCK_SEGMENTS = 64
 
+# Up to so many substitutions, an event may be compared with every unit of its game.
+_SHORT_GAME_SEGMENTS = 4 * _BLOCK_SEGMENTS
+
 
 def _is_substitution() -> Column:
     return event.is_type(event.SUBSTITUTION)
 
 
+def _segments() -> dict[str, Running]:
+    """The step that adds ``segment``: how many earlier events have ``is_substitution``."""
+    return {"segment": running_count(F.col("is_substitution"), BEFORE)}
+
+
 def _segment_after() -> Column:
     """The segment in force once an event has happened."""
     return (F.col("segment") + F.col("is_substitution").cast("int")).alias("segment")
@@ -54,14 +62,14 @@ def _block_of(segment: str) -> Column:
     return F.expr(f"{segment} DIV {_BLOCK_SEGMENTS}")
 
 
-def _join_spans(rows: DataFrame, spans: DataFrame) -> DataFrame:
-    """Match each row with the spans of its block whose ``since`` to ``until`` cover its segment.
+def _join_spans(rows: DataFrame, spans: DataFrame, on: Sequence[str] = BLOCK) -> DataFrame:
+    """Join rows to the spans whose ``since`` to ``until`` cover their segment, by default by block.
 
     A block has few spans however many rows it has, so those are hashed and the rows are not sorted.
     """
     return (
         rows.withColumn("block", _block_of("segment"))
-        .join(spans.hint("shuffle_hash"), BLOCK)
+        .join(spans.hint("shuffle_hash"), list(on))
         .where(F.col("segment").between(F.col("since"), F.col("until")))
     )
 
@@ -86,18 +94,17 @@ class Court:
         *columns: Column | str,
         where: Column | None = None,
         only: Sequence[str] | None = None,
+        every_game: bool = False,
         **running: Running,
     ) -> Self:
         """Sort the events once, with more columns and running values, and save them.
 
-        With ``where``, only those events and the substitutions are kept. With ``only``, just those
-        columns are sorted and saved, besides the ones that number the events and give the stays.
+        With ``where``, only those events and the substitutions are kept, and a game that has none
+        of them gets stays only with ``every_game``. With ``only``, just those columns are sorted
+        and saved, besides the ones that number the events and give the stays.
         """
         elapsed = event.elapsed(F.col("clock"))
-        earlier = {
-            "reached": running_max(elapsed, BEFORE),
-            "segment": running_count(F.col("is_substitution"), BEFORE),
-        }
+        earlier = {"reached": running_max(elapsed, BEFORE)} | _segments()
         named = F.struct(
             event.team(),
             F.nullif("player1_id", "player2_id").alias("leaving"),
@@ -117,9 +124,11 @@ class Court:
             .drop("reached")
             .select("*" if only is None else [*own, *only])
         )
-        segment = F.col("segment")
+        segment, reached = F.col("segment"), events.select("game_id", _segment_after())
+        if every_game:
+            reached = reached.union(play_by_play.select("game_id", F.lit(0)))
         moves = walk(
-            _moves(events, box_scores).withColumn("backwards", -segment),
+            _moves(events, box_scores, reached).withColumn("backwards", -segment),
             CLUB_PLAYER,
             ["backwards"],
             {"next_move": previous(segment)},
@@ -144,7 +153,7 @@ class Court:
         return _join_spans(rows, self.presence())
 
     def units(self) -> DataFrame:
-        """``group_id`` and ``n_players`` per game, segment and club that has a starter."""
+        """``group_id``, ``n_players`` and ``block`` per game, segment and club with a starter."""
         return (
             self.presence()
             .repartition(*TEAM_GAME, "block")
@@ -156,16 +165,16 @@ class Court:
                 F.bool_or(F.isnull("player_id")).alias("has_starter"),
             )
             .where("has_starter")
-            .drop("block", "has_starter")
+            .drop("has_starter")
         )
 
     def fives(self) -> DataFrame:
         """Those of the :meth:`units` that have five players."""
-        return self.units().where(F.col("n_players") == PLAYERS_ON_COURT).drop("n_players")
+        return self.units().where(F.col("n_players") == PLAYERS_ON_COURT).drop("n_players", "block")
 
 
-def _moves(events: DataFrame, box_scores: DataFrame) -> DataFrame:
-    """The segments at which a player ``enters`` or leaves the court, and the game's last one.
+def _moves(events: DataFrame, box_scores: DataFrame, reached: DataFrame) -> DataFrame:
+    """The segments at which a player ``enters`` or leaves, and the last that the game ``reached``.
 
     Each club with a starter also gets a null player who never leaves, so that it has a unit
     even while nobody is known to be on court. A row becomes its two moves only after the shuffle.
@@ -178,7 +187,7 @@ def _moves(events: DataFrame, box_scores: DataFrame) -> DataFrame:
         .select("game_id", "exchanged.*", _segment_after())
         .dropna(subset=TEAM_GAME)
     )
-    games = events.groupBy("game_id").agg(F.max(_segment_after()).alias("last_segment"))
+    games = reached.groupBy("game_id").agg(F.max("segment").alias("last_segment"))
     is_start = F.col("segment") == 0
     enters = (is_start | (F.col("role") == 1)).alias("enters")
     return (
@@ -189,23 +198,47 @@ def _moves(events: DataFrame, box_scores: DataFrame) -> DataFrame:
     )
 
 
+def _spells(units: DataFrame) -> DataFrame:
+    """A unit once for each run of segments, ``since`` to ``until``, that it lasts in a block."""
+    in_order = Window.partitionBy(*TEAM_GAME, "block").orderBy("segment")
+    next_block = (F.col("block") + 1) * _BLOCK_SEGMENTS
+    return (
+        units.withColumn("is_same", F.lag("group_id").over(in_order).eqNullSafe(F.col("group_id")))
+        .where("NOT is_same")
+        .withColumn("until", F.coalesce(F.lead("segment").over(in_order), next_block) - 1)
+        .withColumnRenamed("segment", "since")
+        .drop("is_same")
+    )
+
+
 def units_at_events(
     play_by_play: DataFrame, box_scores: DataFrame, lineups: DataFrame
 ) -> DataFrame:
-    """Each club's unit at every event, and whether the provider lists it for that season."""
-    court = Court.of(play_by_play, box_scores, "season")
+    """Each club's unit at every event, and whether the provider lists it for that season.
+
+    The units are built from the substitutions alone, and brought to the tasks that number the
+    events. Only if some game is too large for that are the events shuffled again, by block.
+    """
+    court = Court.of(play_by_play, box_scores, where=F.lit(False), only=[], every_game=True)
     listed = (
         full_units(lineups)
         .groupBy("team_id", group_id_of(F.col("members")))
         .agg(F.collect_set("season").alias("listed_in"))
     )
-    units = join_summary(court.units(), listed, ["team_id", "group_id"], "left")
+    spells = join_summary(_spells(court.units()), listed, ["team_id", "group_id"], "left")
+    columns = ["season", _is_substitution().alias("is_substitution")]
+    events = game_events(play_by_play, columns, _segments()).withColumn("segment", _segment_after())
+    in_long_games = court.events.where(F.col("segment") >= _SHORT_GAME_SEGMENTS)
+    if hot_games(play_by_play).hashes or not in_long_games.isEmpty():
+        matched = _join_spans(events, spells)
+    else:
+        # Without a count, Spark would merge these partitions by their compressed size, which is
+        # about a tenth of what their events take to sort.
+        by_game = spells.repartition(shuffle_partitions(spells.sparkSession), "game_id")
+        matched = _join_spans(events, by_game, ["game_id"])
     in_lineups = F.coalesce(F.array_contains("listed_in", F.col("season")), F.lit(False))
-    return (
-        court.events.select(*EVENT, "season", _segment_after())
-        .join(units, SEGMENT)
-        .select(*EVENT, "team_id", "group_id", "n_players", in_lineups.alias("in_lineups"))
-    )
+    unit = ("team_id", "group_id", "n_players", in_lineups.alias("in_lineups"))
+    return matched.select(*EVENT, *unit)
 
 
 def unit_totals(events: DataFrame, fives: DataFrame, *by: str) -> DataFrame:

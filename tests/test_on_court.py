@@ -4,6 +4,7 @@ import pytest
 
 from courtledger.functions.events import FOUL, MADE_SHOT, MISSED_SHOT, REBOUND, SUBSTITUTION
 from courtledger.plans.lineups.from_events import advanced_box
+from courtledger.plans.lineups.on_court import units_at_events
 from courtledger.sources import schemas
 from courtledger.sources.literals import literal_rows
 from tests.support.tables import shuffles_of, tuples_of
@@ -39,6 +40,11 @@ def tables(spark, plays, copies=1, **starters):
     )
 
 
+def listing(spark, *group_ids):
+    rows = [{"team_id": 1, "season": "s", "group_id": group_id} for group_id in group_ids]
+    return literal_rows(spark, rows, schemas.LINEUPS)
+
+
 def taking_turns(turns):
     """Players 1 and 6 replace each other, and whoever has come in scores on a pass from 2."""
     plays = []
@@ -89,3 +95,49 @@ def test_shares_of_plays_with_missing_and_odd_players(spark, copies):
 def test_nobody_has_a_box_score_without_events_or_without_starters(spark):
     assert advanced_box(*tables(spark, [], g=FIVES)).isEmpty()
     assert advanced_box(*tables(spark, taking_turns(2))).isEmpty()
+
+
+def test_units_are_brought_to_the_events_of_ordinary_games(shuffling_spark):
+    plays = taking_turns(100) + [play(FOUL, 1, 2)] * 100
+    units = units_at_events(*tables(shuffling_spark, plays, g=FIVES), listing(shuffling_spark))
+    assert [shuffle for shuffle in shuffles_of(units) if shuffle[1] >= 200] == [(["game_id"], 300)]
+
+
+@pytest.mark.parametrize("session, turns", [("shuffling_spark", 300), ("splitting_spark", 20)])
+def test_events_of_a_long_or_hot_game_meet_their_units_by_block(request, session, turns):
+    spark, plays = request.getfixturevalue(session), taking_turns(turns)
+    units = units_at_events(*tables(spark, plays, g=FIVES), listing(spark, "5-4-3-2-1"))
+    assert (["game_id", "block"], len(plays)) in shuffles_of(units)
+    expected = []
+    for number in range(len(plays)):
+        own = ("-1-2-3-4-5-", 5, True) if number // 2 % 2 else ("-2-3-4-5-6-", 5, False)
+        expected += [("g", number, 1, *own), ("g", number, 2, "-11-12-13-14-15-", 5, False)]
+    assert sorted(units.collect()) == expected
+
+
+@pytest.mark.parametrize("copies", [1, 2])
+def test_units_around_odd_substitutions_and_without_any(spark, copies):
+    plays = [
+        play(SUBSTITUTION, 1, 1, None),
+        play(SUBSTITUTION, None, None, 9),
+        play(SUBSTITUTION, 3, None, 21),  # of a club without starters
+        play(None, 1, 2),
+        play(SUBSTITUTION, 1, 7, 7),
+        play(SUBSTITUTION, 1, None, 1, eventnum=2**31 - 1),
+        play(FOUL, 1, game_id="quiet"),
+        play(FOUL, 1, game_id="quiet", season=None),
+        play(FOUL, 1, game_id="unknown"),
+        play(FOUL, 1, game_id=None),
+    ]
+    games = tables(spark, plays, copies, g={1: [1]}, quiet={1: FIVES[1]}, uncharted=FIVES)
+    assert tuples_of(units_at_events(*games, listing(spark, "-1-2-3-4-5-", "5-4-3-2-1", None))) == [
+        *(("g", number, 1, "-", 0, False) for number in range(3)),
+        ("g", 4, 1, "-7-", 1, False),
+        ("g", 2**31 - 1, 1, "-1-7-", 2, False),
+        ("quiet", 6, 1, "-1-2-3-4-5-", 5, True),
+        ("quiet", 7, 1, "-1-2-3-4-5-", 5, False),
+    ]
+
+
+def test_there_are_no_units_without_events(spark):
+    assert units_at_events(*tables(spark, [], g=FIVES), listing(spark)).isEmpty()
