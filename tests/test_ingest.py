@@ -5,7 +5,7 @@ import json
 import pytest
 
 from courtledger.plans.audits.completeness import reconciliation
-from courtledger.plans.ingest import dashboard
+from courtledger.plans.ingest import adoption, dashboard
 from courtledger.plans.ingest.adoption import adopt
 from courtledger.plans.ingest.artifacts import (
     ARTIFACTS,
@@ -26,6 +26,7 @@ from courtledger.plans.players import tracking
 from courtledger.sources import schemas
 from courtledger.sources.dataset import Dataset
 from courtledger.sources.landing import Landing
+from courtledger.sources.table import Table
 from tests.support.brute_force import BruteForce
 from tests.support.made_up import (
     BOX,
@@ -41,7 +42,7 @@ from tests.support.made_up import (
     result_set,
     season_answers,
 )
-from tests.support.tables import assert_same_rows, tuples_of
+from tests.support.tables import assert_same_rows, physical_plan, tuples_of
 
 G1, G2, G3, G4 = (f"002250000{number}" for number in range(1, 5))
 
@@ -291,6 +292,45 @@ def test_csv_cells_are_never_lost_and_a_bad_file_leaves_no_marks(spark, warehous
     ]
 
 
+def test_adoption_groups_the_clubs_once_and_counts_all_tables_together(
+    spark, folders, warehouse, monkeypatch
+):
+    plans = []
+
+    def noting(function):
+        def noted(*arguments):
+            plans.append(physical_plan(arguments[-1]))
+            return function(*arguments)
+
+        return noted
+
+    monkeypatch.setattr(Table, "overwrite", noting(Table.overwrite))
+    monkeypatch.setattr(adoption, "checkpoint_as_table", noting(adoption.checkpoint_as_table))
+    assert not adopt(Dataset(spark, folders["tiny"]), warehouse).faults
+    writes = "".join(plans)
+    assert (writes.count("partial_min("), writes.count("partial_count(")) == (0, 1)
+
+
+@pytest.mark.parametrize("has_teams", [True, False])
+def test_adopted_rows_without_a_league_count_for_their_clubs(spark, warehouse, tmp_path, has_teams):
+    # Made-up files: a club in two leagues, one in none, an unknown one, and empty cells.
+    if has_teams:
+        (tmp_path / "teams.csv").write_text("TEAM_ID,LEAGUE_ID\n1,8\n1,7\n2,\n,7\n")
+    rows = ["s,1,", "s,1,", "s,1,8", "s,2,", "s,3,", "s,,", ",1,"]
+    (tmp_path / "players.csv").write_text("\n".join(["season,TEAM_ID,LEAGUE_ID", *rows]))
+    (tmp_path / "lineups.csv").write_text("season,TEAM_ID\n")
+    progress = {"players": {"leaguedashplayerstats:s": ""}, "lineups": {"leaguedashlineups:s": ""}}
+    for league_id in (7, 8):
+        folder = tmp_path / "checkpoints" / f"league_id={league_id}"
+        folder.mkdir(parents=True)
+        (folder / "progress.json").write_text(json.dumps(progress))
+    marks = adopt(CsvFolder(spark, str(tmp_path)), warehouse).marks
+    assert tuples_of(marks, "league_id", "domain", "n_rows") == [
+        (7, "lineups", 0), (7, "players", 2 * has_teams), (8, "lineups", 0), (8, "players", 1),
+    ]
+    assert warehouse.table(PLAYERS).read().count() == len(rows)
+
+
 def test_a_load_resumes_from_adopted_csv_files(spark, tmp_path):
     # Made-up files as a stopped loader leaves them: ids without zeros, integers as floats, and
     # rows of the unmarked games 2 and 3.
