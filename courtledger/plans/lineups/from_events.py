on_court_advanced_box: build the play conditions once

Symptom: Planning on_court_advanced_box got slower when players' own plays were split from the club totals.
Evidence: The conditions for all stats were built anew for each of three columns; the Python process took 4.1 CPU s.
Fix: Build them once and pick the three. The Spark plan is the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 697 -> 462 s, shuffle 2.90 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.71 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 705 -> 403 MB; at 6 GB of input CPU 2810 -> 1584 s, shuffle 19.47 -> 8.67 GB, spill 0.23 -> 0.18 GB, read 5.52 -> 4.32 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 1041 -> 1009 MB; with hot keys, at 1 GB of input CPU 753 -> 509 s, shuffle 3.57 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.76 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 705 -> 403 MB.

@@ -49,7 +49,8 @@ def _sums(events: DataFrame, *by: Column | str, timed: bool = True) -> DataFrame
 def _credits(plays: DataFrame) -> DataFrame:
     """The plays that name an ``actor`` or an assisting ``helper``, as baskets and rebounds."""
     named = (F.col("player1_id").alias("actor"), F.col("player2_id").alias("helper"))
-    counts = (_counted()[stat].cast("int").alias(stat) for stat in ("fgm", "oreb", "dreb"))
+    counted = _counted()
+    counts = (counted[stat].cast("int").alias(stat) for stat in ("fgm", "oreb", "dreb"))
     rows = plays.select(*SEGMENT, "scorer", *named, *counts)
     return rows.dropna(how="all", subset=["actor", "helper"])
 
